@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import splittable_join, union_all
+from orderlake.operators.sequences import RunningSum, Sequences
 from orderlake.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.layers import Layer
@@ -26,22 +28,58 @@ def order_documents(spark: SparkSession, source: Source, target: str | None = No
     """Publish one record per order, with its customer and all its lines and payments by id.
 
     The table is ``order_documents`` in ``<target>/documents``. Each list is built on its own, so
-    the two never multiply.
+    the two never multiply. A record must fit in one Spark row; if an order can have tens of
+    millions of lines, use ``order_document_pages``.
     """
     shop = open_shop(spark, source).keeping(CUSTOMERS, ORDERS)
-    documents = shop.core(ORDERS, CUSTOMERS).select(*_HEADER)
-    for name, entries in _entries(shop).items():
-        lists = entries.groupBy("order_id").agg(F.sort_array(F.collect_list("entry")).alias(name))
-        documents = documents.join(lists, "order_id", "left")
-        documents = documents.withColumn(name, F.coalesce(name, F.array()))
-    layer = Layer(spark, f"{target_or_scratch(spark, target)}/documents")
-    return layer.replace("order_documents", documents)
+    headers = shop.core(ORDERS, CUSTOMERS).select(*_HEADER)
+    documents = _with_lists(headers, _entries(shop), ["order_id"])
+    return _documents_layer(spark, target).replace("order_documents", documents)
+
+
+def order_document_pages(
+    spark: SparkSession, source: Source, target: str | None = None, page_size: int = 100
+) -> DataFrame:
+    """As ``order_documents``, but in records of bounded size, numbered by ``page_no`` from 1.
+
+    Each page repeats the order's own columns and holds its next ``page_size`` lines and payments.
+    No task ever holds a whole order.
+    """
+    shop = open_shop(spark, source).keeping(CUSTOMERS, ORDERS)
+
+    def paged(entries: DataFrame) -> DataFrame:
+        numbered = Sequences.of(entries, ["order_id"], ["id"]).annotate(n=RunningSum(F.lit(1)))
+        return numbered.rows.withColumn("page_no", F.ceil(F.col("n") / page_size))
+
+    entries = {name: paged(rows) for name, rows in _entries(shop).items()}
+    headers = shop.core(ORDERS, CUSTOMERS).select(*_HEADER)
+    page_key = ["order_id", "page_no"]
+    first_pages = headers.selectExpr("order_id", "1L AS page_no")
+    further = union_all(rows[page_key] for rows in entries.values()).where("page_no > 1").distinct()
+    pages = splittable_join(first_pages.union(further), headers, "order_id")
+    documents = _with_lists(pages, entries, page_key)
+    return _documents_layer(spark, target).replace("order_document_pages", documents)
 
 
 def _entries(shop: Shop) -> dict[str, DataFrame]:
-    """By list, ``order_id`` and one ``entry`` per row."""
-    lines = shop.core(ORDER_ITEMS, PRODUCTS)
+    """By list, one row of ``order_id``, ``id`` and ``entry`` for each of its elements."""
+
+    def entries(rows: DataFrame, fields: list[str]) -> DataFrame:
+        return rows.selectExpr("order_id", f"{fields[0]} AS id", f"({', '.join(fields)}) AS entry")
+
     return {
-        "order_lines": lines.select("order_id", F.struct(*_LINE).alias("entry")),
-        "payments": shop.core(PAYMENTS).select("order_id", F.struct(*_PAYMENT).alias("entry")),
+        "order_lines": entries(shop.core(ORDER_ITEMS, PRODUCTS), _LINE),
+        "payments": entries(shop.core(PAYMENTS), _PAYMENT),
     }
+
+
+def _with_lists(rows: DataFrame, entries: dict[str, DataFrame], key: list[str]) -> DataFrame:
+    """Add each list: the entries with the row's key, in order of id."""
+    for name, elements in entries.items():
+        lists = elements.groupBy(*key).agg(F.sort_array(F.collect_list("entry")).alias(name))
+        rows = rows.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
+    return rows
+
+
+def _documents_layer(spark: SparkSession, target: str | None) -> Layer:
+    return Layer(spark, f"{target_or_scratch(spark, target)}/documents")

@@ -11,6 +11,8 @@ from collections.abc import Callable
 from pathlib import Path
 
 _SPACE = r"[ \t\n\v\f\r]*"
+_YES = "1|on|t(r(ue?)?)?|y(es?)?"
+_NO = "0|off?|f(a(l(se?)?)?)?|no?"
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME_OF_DAY = r"[ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?"
 
@@ -32,9 +34,8 @@ READERS = {
     "read_money": _decimal_reader(10, 2),
     "read_rate": _decimal_reader(4, 3),
     "read_flag": (
-        f"CASE WHEN regexp_full_match(lower(@), '{_SPACE}(1|on|t(r(ue?)?)?|y(es?)?){_SPACE}')"
-        f" THEN true WHEN regexp_full_match(lower(@), '{_SPACE}(0|off?|f(a(l(se?)?)?)?|no?){_SPACE}')"
-        " THEN false END"
+        f"CASE WHEN regexp_full_match(lower(@), '{_SPACE}({_YES}){_SPACE}') THEN true"
+        f" WHEN regexp_full_match(lower(@), '{_SPACE}({_NO}){_SPACE}') THEN false END"
     ),
     "read_time": (
         rf"CASE WHEN regexp_full_match(@, '{_SPACE}{_DATE}({_TIME_OF_DAY}(Z|[+-]\d\d(:\d\d)?)?)?"

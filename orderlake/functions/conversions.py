@@ -59,7 +59,8 @@ class Conversion:
 def integer(sql_type: str) -> Conversion:
     """An optional sign and ASCII digits, within the range of the type."""
     return Conversion(
-        sql_type, lambda text: f"IF({matches(text, _INTEGER)}, try_cast({text} AS {sql_type}), NULL)"
+        sql_type,
+        lambda text: f"IF({matches(text, _INTEGER)}, try_cast({text} AS {sql_type}), NULL)",
     )
 
 

@@ -23,7 +23,7 @@ def has_odd_quotes(text: Column) -> Column:
 
 def split_records(content: Column) -> Column:
     """The records of a whole file, without their line ends or a leading byte order mark."""
-    return F.regexp_extract_all(F.regexp_replace(content, r"\A﻿", ""), F.lit(_RECORD))
+    return F.regexp_extract_all(F.regexp_replace(content, r"\A\ufeff", ""), F.lit(_RECORD))
 
 
 def split_fields(record: Column) -> Column:

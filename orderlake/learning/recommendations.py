@@ -54,8 +54,9 @@ def related_products(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
         [F.desc("count"), "related_id"],
         NEIGHBOURS,
     )
-    weighted = closest.join(buyers, "product_id")
-    return weighted.selectExpr("product_id", "related_id", "CAST(count / n_buyers AS DECIMAL(8, 7)) AS weight")
+    # Decimals add up to the same score in any order, which keeps rankings repeatable.
+    weight = F.expr("CAST(count / n_buyers AS DECIMAL(8, 7)) AS weight")
+    return closest.join(buyers, "product_id").select("product_id", "related_id", weight)
 
 
 def best_sellers(buyers: DataFrame) -> DataFrame:
@@ -83,7 +84,9 @@ def recommend(purchases: DataFrame, related: DataFrame, chart: DataFrame, limit:
         fill_missing=True,
     )
     scores = votes.groupBy("customer_id", "product_id").agg(
-        F.sum("weight").alias("weight"), F.min("place").alias("place"), F.max("owned").alias("owned")
+        F.sum("weight").alias("weight"),
+        F.min("place").alias("place"),
+        F.max("owned").alias("owned"),
     )
     best_first = [F.desc_nulls_last("weight"), F.asc_nulls_last("place"), "product_id"]
     ranked = top_per_key(scores.where(F.isnull("owned")), ["customer_id"], best_first, limit)

@@ -124,6 +124,11 @@ class Table:
         """The tables that this one has a foreign key to."""
         return [other for other in (self.parent, self.lookup) if other]
 
+    @property
+    def lineage(self) -> set[Table]:
+        """This table and all that its foreign keys lead to, directly or not."""
+        return {self}.union(*(other.lineage for other in self.depends_on))
+
     @property
     def rules(self) -> list[Rule]:
         """Every row rule."""

@@ -44,10 +44,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours has the smallest hash."""
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS node", f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS end"
-    )
-    return ends.groupBy("node").agg(F.min_by("end", F.xxhash64("end", F.lit(seed))).alias("leader"))
+    lower_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS near")
+    return ends.groupBy("node").agg(F.expr(f"min_by(near, xxhash64(near, {seed})) AS leader"))
 
 
 def _merged(edges: DataFrame, leaders: DataFrame) -> DataFrame:

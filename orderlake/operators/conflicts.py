@@ -7,7 +7,6 @@ into another pass. Most data needs one or two; the first block is always settled
 one chain through all rows needs only a pass per block, not per link.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -38,7 +37,7 @@ def blocked_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         pending = claims.withColumn("first_pending", F.col("first_row_no"))
         granted = []
         while True:
-            replayed = scratch.keep(_replay(pending, math.ceil(pending.count() / BLOCK_CLAIMS) or 1))
+            replayed = scratch.keep(_replay(pending))
             granted.append(replayed.where("accepted").drop("accepted"))
             undecided = replayed.where("NOT accepted").drop("accepted")
             if undecided.isEmpty():
@@ -58,7 +57,7 @@ def _still_pending(undecided: DataFrame, granted: DataFrame) -> DataFrame:
     return splittable_join(pending, firsts, _CLAIM)
 
 
-def _replay(pending: DataFrame, n_blocks: int) -> DataFrame:
+def _replay(pending: DataFrame) -> DataFrame:
     """The claims of the rows that are not skipped: ``accepted``, or else still undecided."""
     columns = [ROW_NO, *_CLAIM, "accepted"]
 
@@ -77,6 +76,7 @@ def _replay(pending: DataFrame, n_blocks: int) -> DataFrame:
         if results:
             yield pa.record_batch([pa.array(values) for values in zip(*results)], names=columns)
 
+    n_blocks = pending.count() // BLOCK_CLAIMS + 1
     blocks = pending.repartitionByRange(n_blocks, ROW_NO).sortWithinPartitions(ROW_NO)
     return blocks.mapInArrow(
         replay_block, f"{ROW_NO} bigint, key_no bigint, first_row_no bigint, accepted boolean"

@@ -72,6 +72,7 @@ def shared_claims(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The columns are ``row_no``, the key's index ``key_no``, and the value's ``first_row_no``.
     """
     values = F.array(*(F.col(key).cast("string") for key in keys))
-    claims = rows.select(ROW_NO, F.posexplode(values)).where("col IS NOT NULL")
-    shared = rows_sharing_key(claims.selectExpr(ROW_NO, "concat(pos, ':', col) AS claim", "pos"), "claim")
-    return shared.selectExpr(ROW_NO, "bigint(pos) AS key_no", "first_row_no")
+    claims = rows.select(ROW_NO, F.posexplode(values).alias("key_no", "value"))
+    labelled = claims.withColumn("claim", F.expr("concat(key_no, ':', value)"))
+    shared = rows_sharing_key(labelled, "claim")
+    return shared.selectExpr(ROW_NO, "bigint(key_no) AS key_no", "first_row_no")

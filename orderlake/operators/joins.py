@@ -45,11 +45,9 @@ def not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """SQL's ``key NOT IN (other)``, for an ``other`` without null keys.
 
     Rows with a null key are returned only if ``other`` is empty. Spark's own ``NOT IN``
-    broadcasts ``other`` whatever its size; here at most one row of it is.
+    broadcasts ``other`` whatever its size.
     """
-    any_row = other.select(F.lit(True).alias("_no_key")).limit(1)
-    unmatched = keep_unmatched(rows, other, key).withColumn("_no_key", F.isnull(key))
-    return unmatched.join(F.broadcast(any_row), "_no_key", "left_anti").drop("_no_key")
+    return keep_unmatched(rows, other, key).where(F.isnotnull(key) | ~other.exists())
 
 
 def mark_matched(rows: DataFrame, other: DataFrame, key: str, flag: str) -> DataFrame:

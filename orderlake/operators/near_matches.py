@@ -49,7 +49,8 @@ def _candidate_links(spellings: DataFrame) -> DataFrame:
         .select(F.xxhash64("scope", shortened).alias("variant"), "spelling", "n", "deleted")
     )
     first, second = (
-        variants.toDF("variant", f"spelling_{side}", f"n_{side}", f"deleted_{side}") for side in "ab"
+        variants.toDF("variant", f"spelling_{side}", f"n_{side}", f"deleted_{side}")
+        for side in "ab"
     )
     one_edit = "spelling_a < spelling_b AND (deleted_a = deleted_b OR 0 IN (deleted_a, deleted_b))"
     shared = "spelling_a = spelling_b AND deleted_a = 0 AND n_a > 1"

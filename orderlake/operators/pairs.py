@@ -51,7 +51,7 @@ def tiled_join(
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A ``tiled_join`` that counts each key's rows itself, and so reads both sides twice."""
-    sides = union_all([left.selectExpr(*on, "true AS _left"), right.selectExpr(*on, "false AS _left")])
+    sides = left.selectExpr(*on, "true AS _left").union(right.selectExpr(*on, "false AS _left"))
     sizes = (
         sides.groupBy(*on)
         .agg(F.expr("count_if(_left) AS _n_left"), F.expr("count_if(NOT _left) AS _n_right"))
@@ -83,7 +83,8 @@ def frequent_pairs(entries: DataFrame, min_count: int) -> DataFrame:
     def missed(item: str, partner: str, partner_entries: DataFrame) -> DataFrame:
         """A row for each basket that ``item`` left out and in which its partner has an entry."""
         lookups = splittable_join(met, left_out.toDF("basket", item), item)
-        found = lookups.join(partner_entries.toDF("basket", partner), ["basket", partner], "left_semi")
+        wanted = ["basket", partner]
+        found = lookups.join(partner_entries.toDF(*wanted), wanted, "left_semi")
         return found.select("a", "b", F.lit(1).alias("n_both"))
 
     not_left_out = oversized[entry].join(left_out, entry, "left_anti")

@@ -145,7 +145,7 @@ class Sequences:
         return replace(self, _rows=self._rows.where(condition))
 
     def annotate(self, within: Sequence[str] = (), **measures: Measure) -> Sequences:
-        """Add a column for each measure, taken over each group or its part with equal ``within``."""
+        """Add a column per measure, taken over each group or its part with equal ``within``."""
         groups = [*self._group_by, *within]
         if _SLICE not in self._rows.columns:
             window = Window.partitionBy(*groups).orderBy(*self._order_by)

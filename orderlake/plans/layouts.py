@@ -26,6 +26,8 @@ from orderlake.sources.scratch import target_or_scratch
 
 # By default there is one bucket for this much of the largest staged table.
 BUCKET_BYTES = 512 << 20
+# Spark's default encoding of instants has no statistics to skip by.
+_SKIPPABLE_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def store_by_order(shop: Shop, layer: Layer, buckets: int | None = None) -> Snapshot:
@@ -157,8 +159,7 @@ def store_for_filters(shop: Shop, layer: Layer) -> Snapshot:
         rows = layout.arrange(shop.core(layout.table))
         draft.write(layout.table.name, rows, partitionBy=list(layout.folders()))
 
-    # Spark's default encoding of instants has no statistics to skip by.
-    with session_settings(shop.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+    with session_settings(shop.spark, _SKIPPABLE_INSTANTS):
         side_by_side(shop.spark, store, FILTER_LAYOUTS)
     return draft.publish()
 

@@ -18,7 +18,7 @@ from orderlake.schema import CUSTOMERS, ORDERS, STATUS_HISTORY
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.landing import Landing
 from orderlake.sources.layers import Layer
-from orderlake.sources.scratch import cached, materialize
+from orderlake.sources.scratch import cached
 
 
 def delivery_quarantine_name(table: Table) -> str:
@@ -64,7 +64,8 @@ def repair_statuses(layer: Layer, history: DataFrame) -> DataFrame:
     """
     draft = layer.draft()
     orders = draft.table(ORDERS.name)
-    latest = first_per_key(history, ["order_id"], [F.desc("changed_at"), F.desc("status_history_id")])
+    latest_first = [F.desc("changed_at"), F.desc("status_history_id")]
+    latest = first_per_key(history, ["order_id"], latest_first)
     outdated = orders.join(latest, "order_id").where(F.col("current_status") != F.col("status"))
     log = outdated.selectExpr(
         "order_id",
@@ -140,17 +141,18 @@ def sync_status_from_history(
 def _store_missing(shop: Shop, layer: Layer, *tables: Table) -> Shop:
     """Store the core tables that the layer lacks. Returns the shop, reading them from there."""
     draft = layer.draft()
+    missing = [table for table in tables if table.name not in draft.tables]
     for table in tables:
-        if table.name not in draft.tables:
+        if table in missing:
             draft.write(table.name, shop.core(table))
         shop = shop.with_stored({table: draft.table(table.name)})
-    if draft.written:
+    if missing:
         draft.publish()
     return shop
 
 
 def _with_stored_version(screened: DataFrame, orders: DataFrame, how: str) -> DataFrame:
-    """``order_id``, the delivery's last acceptable row as ``new``, and the stored one as ``old``."""
+    """``order_id``, the delivery's last acceptable row as ``new``, the stored one as ``old``."""
     whole_row = F.struct(*ORDERS.columns)
     last = first_per_key(screened.where(is_loaded()), ["order_id"], [F.desc(ROW_NO)])
     stored = orders.select("order_id", whole_row.alias("old"))

@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.execution import side_by_side
-from orderlake.model import Table
-from orderlake.operators.cleaning import converted_value
+from orderlake.model import RAW, Table
+from orderlake.operators.cleaning import converted_value, with_text
 from orderlake.operators.fates import (
     FATE,
     LOADED,
     VIOLATIONS,
-    core_rows,
     explode_violations,
+    is_loaded,
     is_refused,
-    judge,
     quarantine_name,
     quarantine_schema,
     quarantined_rows,
@@ -26,9 +25,9 @@ from orderlake.operators.fates import (
 from orderlake.operators.joins import union_all
 from orderlake.plans.totals import id_sum, row_counts
 from orderlake.schema import LOAD_WAVES, TABLES
-from orderlake.shop import STAGING_VERSION, Shop, Source, Warehouse, open_shop
+from orderlake.shop import Shop, Source, Warehouse, open_shop
 from orderlake.sources.layers import Draft, Layer, Snapshot
-from orderlake.sources.scratch import cached, target_or_scratch
+from orderlake.sources.scratch import target_or_scratch
 
 _log = logging.getLogger(__name__)
 
@@ -58,22 +57,26 @@ def core_layer(spark: SparkSession, target: str | None) -> Layer:
     return Warehouse(spark, target_or_scratch(spark, target)).core
 
 
-def write_judged(draft: Draft, table: Table, judged: DataFrame) -> None:
-    """Replace a core table and its quarantine, from one pass over the staged rows."""
-    with cached(judged):
-        outputs = {
-            table.name: core_rows(judged, table),
-            quarantine_name(table): quarantined_rows(judged, table),
-        }
-        missing = outputs.keys() - draft.written
-        side_by_side(judged.sparkSession, lambda name: draft.write(name, outputs[name]), missing)
+def write_table(shop: Shop, table: Table, draft: Draft) -> None:
+    """Replace a core table and its quarantine, unless the draft has them from an earlier attempt.
+
+    Rows are judged once, without their text. The few that do not load fetch it afterwards, which
+    is cheaper than carrying every row's text through each shuffle of the judging.
+    """
+
+    def write() -> None:
+        judged = shop.judged(table).drop(RAW)
+        unloaded = draft.write_matching(table.name, judged, is_loaded(), table.columns)
+        quarantine = quarantined_rows(with_text(unloaded, shop.staged(table)), table)
+        draft.write(quarantine_name(table), quarantine)
+
+    draft.step([table.name, quarantine_name(table)], write)
 
 
 def load_core(
     shop: Shop,
     layer: Layer,
     strict: bool = True,
-    staging_version: int | None = None,
     on_written: Callable[[Table], None] | None = None,
 ) -> Snapshot:
     """Replace core and its quarantine with the shop's staged rows, parents first.
@@ -85,16 +88,17 @@ def load_core(
     layer.create(CORE_SCHEMAS)
     draft = layer.draft(_resume_key(shop))
     for wave in LOAD_WAVES:
-        side_by_side(shop.spark, partial(_load_table, shop, draft), wave)
+        side_by_side(shop.spark, partial(write_table, shop, draft=draft), wave)
+        shop = shop.with_stored({table: draft.table(table.name) for table in wave})
         for table in wave if on_written else ():
             on_written(table)
     if strict and (counts := violation_counts(draft)):
         raise LoadCancelled(counts, draft)
-    return draft.publish(**{STAGING_VERSION: staging_version})
+    return draft.publish(**shop.origin_notes(layer))
 
 
 def read_quarantine(core: Snapshot) -> DataFrame:
-    """All rows set aside by a load: ``table_name``, ``fate``, ``violations`` and their own ``id``."""
+    """All rows set aside by a load: ``table_name``, ``fate``, ``violations`` and own ``id``."""
     return union_all(
         core.table(quarantine_name(table)).select(
             "table_name", FATE, VIOLATIONS, converted_value(table, table.key).alias("id")
@@ -118,9 +122,9 @@ def migrate_staging_to_core(
     One refused row anywhere cancels it. Then ``published`` is false and the counts per rule are
     logged; call ``load_core`` to get them as an exception instead.
     """
-    layer = core_layer(spark, target)
+    shop, layer = open_shop(spark, source, newest_staging=True), core_layer(spark, target)
     try:
-        attempt, published = load_core(open_shop(spark, source), layer), True
+        attempt, published = load_core(shop, layer), True
     except LoadCancelled as cancelled:
         _log.warning("%s", cancelled)
         attempt, published = cancelled.attempt, False
@@ -128,7 +132,10 @@ def migrate_staging_to_core(
     set_aside = (
         read_quarantine(attempt)
         .groupBy("table_name")
-        .agg(F.count_if(~is_refused()).alias("n_dropped"), F.count_if(is_refused()).alias("n_refused"))
+        .agg(
+            F.count_if(~is_refused()).alias("n_dropped"),
+            F.count_if(is_refused()).alias("n_refused"),
+        )
     )
     return (
         row_counts(attempt, "n_loaded")
@@ -153,7 +160,8 @@ def migrate_with_quarantine(
 
     Returns the number of rows and the sum of their ids for each table and fate, as stored.
     """
-    core = load_core(open_shop(spark, source), core_layer(spark, target), strict=False)
+    shop = open_shop(spark, source, newest_staging=True)
+    core = load_core(shop, core_layer(spark, target), strict=False)
     loaded = (
         core.table(table.name).select(
             F.lit(table.name).alias("table_name"),
@@ -166,13 +174,6 @@ def migrate_with_quarantine(
     return rows.groupBy("table_name", FATE).agg(F.count("*").alias("n_rows"), id_sum(F.col("id")))
 
 
-def _load_table(shop: Shop, draft: Draft, table: Table) -> None:
-    if {table.name, quarantine_name(table)} <= draft.written:
-        return
-    loaded = {other: draft.table(other.name) for other in table.depends_on}
-    write_judged(draft, table, judge(shop.staged(table), table, loaded, shop.zone))
-
-
 def _resume_key(shop: Shop) -> str | None:
     """Equal for two loads only if they have the same input and apply the same declarations."""
     if shop.fingerprint is None:

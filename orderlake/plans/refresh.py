@@ -38,4 +38,4 @@ def publish_shop(shop: Shop, warehouse: Warehouse, strict: bool = False) -> Shop
 
 def _load_staged(staging: Snapshot, warehouse: Warehouse, strict: bool, zone: str) -> Snapshot:
     shop = Shop.from_snapshots(staging, zone=zone)
-    return load_core(shop, warehouse.core, strict, staging.version)
+    return load_core(shop, warehouse.core, strict)

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.model import Table
-from orderlake.plans.migration import core_layer, write_judged
+from orderlake.plans.migration import core_layer, write_table
 from orderlake.schema import (
     CUSTOMERS,
     ORDER_AUDIT,
@@ -20,39 +20,46 @@ from orderlake.schema import (
     PRODUCTS,
     STATUS_HISTORY,
 )
-from orderlake.shop import Shop, Source, open_shop
+from orderlake.shop import Source, open_shop
 
 
-def load_table(shop: Shop, table: Table, target: str | None = None) -> DataFrame:
+def load_table(
+    spark: SparkSession,
+    source: Source,
+    table: Table,
+    target: str | None = None,
+    zone: str | None = None,
+) -> DataFrame:
     """Publish a table's loaded rows and its quarantine together, and return the former."""
-    draft = core_layer(shop.spark, target).draft()
-    write_judged(draft, table, shop.judged(table))
+    shop = open_shop(spark, source, newest_staging=True)
+    draft = core_layer(spark, target).draft()
+    write_table(replace(shop, zone=zone or shop.zone), table, draft)
     return draft.publish().table(table.name)
 
 
 def load_customers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the first valid account for each phone, unless its id or email came earlier."""
-    return load_table(open_shop(spark, source), CUSTOMERS, target)
+    return load_table(spark, source, CUSTOMERS, target)
 
 
 def load_products(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the valid catalogue entries whose id and SKU no earlier valid entry has."""
-    return load_table(open_shop(spark, source), PRODUCTS, target)
+    return load_table(spark, source, PRODUCTS, target)
 
 
 def load_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the first valid order for each id, dropping those whose customer did not load."""
-    return load_table(open_shop(spark, source), ORDERS, target)
+    return load_table(spark, source, ORDERS, target)
 
 
 def load_order_items(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the valid lines of loaded orders, refusing those whose product did not load."""
-    return load_table(open_shop(spark, source), ORDER_ITEMS, target)
+    return load_table(spark, source, ORDER_ITEMS, target)
 
 
 def load_payments(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the valid payments of loaded orders, dropping those not above zero after rounding."""
-    return load_table(open_shop(spark, source), PAYMENTS, target)
+    return load_table(spark, source, PAYMENTS, target)
 
 
 def load_order_status_history(
@@ -62,10 +69,9 @@ def load_order_status_history(
 
     Their wall-clock times become instants in ``zone``, by default the source's, which is UTC.
     """
-    shop = open_shop(spark, source)
-    return load_table(replace(shop, zone=zone or shop.zone), STATUS_HISTORY, target)
+    return load_table(spark, source, STATUS_HISTORY, target, zone)
 
 
 def load_order_audit(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Load the valid audit records of loaded orders."""
-    return load_table(open_shop(spark, source), ORDER_AUDIT, target)
+    return load_table(spark, source, ORDER_AUDIT, target)

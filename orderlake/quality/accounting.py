@@ -3,58 +3,68 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.execution import side_by_side
 from orderlake.functions.money import money_total
-from orderlake.functions.sql_text import anchored
-from orderlake.model import RAW, ROW_NO
+from orderlake.functions.sql_text import anchored, literal
+from orderlake.model import RAW, ROW_NO, Table
 from orderlake.operators.cleaning import convert, converted_value, valid_rows
 from orderlake.operators.dedupe import rows_sharing_key
-from orderlake.operators.fates import FATE, explode_violations, is_loaded, is_refused
+from orderlake.operators.fates import FATE, VIOLATIONS, explode_violations, is_loaded, is_refused
 from orderlake.operators.joins import keep_matched, keep_unmatched, splittable_join, union_all
 from orderlake.schema import (
     CHILD_COUNTS,
     CURRENCY_FORMAT,
     CUSTOMERS,
+    LOAD_WAVES,
+    ORDER_CHILDREN,
     ORDERS,
     PAYMENTS,
-    TABLES,
 )
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.scratch import materialize
 
 
+def fate_ledger(shop: Shop) -> DataFrame:
+    """Every staged row of all tables: ``table_name``, ``row_no``, ``raw_id``, fate and violations.
+
+    Each table is judged once. The entries of parents are stored, for their children to use too.
+    """
+
+    def entries(table: Table) -> DataFrame:
+        rows = shop.judged(table).selectExpr(
+            f"{literal(table.name)} AS table_name",
+            ROW_NO,
+            f"{RAW}.{table.key} AS raw_id",
+            f"{table.key} AS id",
+            FATE,
+            VIOLATIONS,
+        )
+        return rows if table in ORDER_CHILDREN else materialize(rows)
+
+    ledger = {}
+    for wave in LOAD_WAVES:
+        ledger.update(zip(wave, side_by_side(shop.spark, entries, wave), strict=True))
+        loaded_ids = {t: ledger[t].where(is_loaded()).selectExpr(f"id AS {t.key}") for t in wave}
+        shop = shop.with_stored(loaded_ids)
+    return union_all(ledger.values()).drop("id")
+
+
 def unloaded_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Every staged row that does not reach core, with its fate.
 
     ``refused`` marks those that would cancel a strict load. Together with core, these rows make
     up all of staging.
     """
-    shop = open_shop(spark, source)
-    return union_all(
-        shop.judged(table)
-        .where(~is_loaded())
-        .select(
-            F.lit(table.name).alias("table_name"),
-            ROW_NO,
-            F.col(RAW)[table.key].alias("raw_id"),
-            FATE,
-            is_refused().alias("refused"),
-        )
-        for table in TABLES
-    )
+    unloaded = fate_ledger(open_shop(spark, source)).where(~is_loaded())
+    return unloaded.withColumn("refused", is_refused()).drop(VIOLATIONS)
 
 
 def load_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Every violation that would cancel the strict load, by table, row, column and rule.
 
-    It is a dry run: nothing is written, and the result is empty exactly if the load would succeed.
+    It is a dry run: nothing is published, and it is empty exactly if the load would succeed.
     """
-    shop = open_shop(spark, source)
-    return union_all(
-        explode_violations(shop.judged(table), ROW_NO).select(
-            F.lit(table.name).alias("table_name"), "*"
-        )
-        for table in TABLES
-    )
+    return explode_violations(fate_ledger(open_shop(spark, source)), "table_name", ROW_NO)
 
 
 def phone_conflict_winners(spark: SparkSession, source: Source) -> DataFrame:

@@ -151,7 +151,7 @@ def check_foreign_key(spark: SparkSession, source: Source, tables: Tables = TABL
 def _column_violations(
     shop: Shop, tables: Tables, rule_name: str, details: Callable[[Field], str]
 ) -> DataFrame:
-    """Table, row and column of each violation of one kind of rule, and the SQL ``details`` of it."""
+    """Table, row and column of each violation of one kind of rule, and its SQL ``details``."""
 
     def violations(table: Table) -> DataFrame:
         rules = table.rules_named(rule_name)

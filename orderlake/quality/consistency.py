@@ -107,7 +107,10 @@ def double_charges(spark: SparkSession, source: Source, within_seconds: int = 60
 
 
 def audit_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
-    """Edits whose old value is not what the previous edit of that field left: one went unrecorded."""
+    """Edits whose old value is not what the previous edit of that field left.
+
+    Each shows that an edit in between went unrecorded or did not load.
+    """
     audits = open_shop(spark, source).core(ORDER_AUDIT).drop("changed_by")
     edits = Sequences.of(audits, ["order_id", "field_name"], ["changed_at", "audit_id"]).annotate(
         previous_audit_id=Previous(F.col("audit_id")),

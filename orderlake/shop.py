@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ from orderlake.sources.layers import Layer, Snapshot
 from orderlake.sources.scratch import materialize
 
 # The note in which a version of core names the version of staging that it was loaded from.
-STAGING_VERSION = "staging_version"
+_STAGING_VERSION = "staging_version"
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class Shop:
         stored: The core tables that are already written somewhere.
         zone: The time zone in which the status history's wall-clock times are taken.
         fingerprint: Gives a text that changes whenever the staged rows do, if that can be known.
+        staging: The published snapshot that the staged rows come from, if they do.
     """
 
     spark: SparkSession
@@ -38,12 +41,14 @@ class Shop:
     stored: Mapping[Table, DataFrame] = field(default_factory=dict)
     zone: str = "UTC"
     fingerprint: Callable[[], str] | None = None
+    staging: Snapshot | None = None
 
     @classmethod
     def from_landing(cls, spark: SparkSession, folder: str, zone: str = "UTC") -> Shop:
         """The exports in a landing folder."""
         landing = Landing(spark, folder)
-        return cls(spark, landing.export, zone=zone, fingerprint=lambda: landing.fingerprint(TABLES))
+        fingerprint = partial(landing.fingerprint, TABLES)
+        return cls(spark, landing.export, zone=zone, fingerprint=fingerprint)
 
     @classmethod
     def from_snapshots(
@@ -56,6 +61,7 @@ class Shop:
             stored={t: core.table(t.name) for t in TABLES if core and t.name in core.tables},
             zone=zone,
             fingerprint=lambda: str([list(staging.tables[t.name].parts) for t in TABLES]),
+            staging=staging,
         )
 
     def core(self, table: Table, *ancestors: Table) -> DataFrame:
@@ -65,13 +71,13 @@ class Shop:
         keys lead to: ``core(PAYMENTS, CUSTOMERS)`` has ``customers.city``. Where core is derived,
         these come along in the joins that drop orphans, and cost no join of their own.
         """
-        linked = {other: self._link(other, ancestors) for other in table.depends_on}
         if table not in self.stored:
-            return loaded_rows(self.staged(table), table, linked, self.zone)
+            links = {other: self._link(other, ancestors) for other in table.depends_on}
+            return loaded_rows(self.staged(table), table, links, self.zone)
         rows = self.stored[table]
-        for other, link in linked.items():
-            if link.columns != [other.key]:
-                rows = splittable_join(rows, link, other.key)
+        for other in table.depends_on:
+            if not other.lineage.isdisjoint(ancestors):
+                rows = splittable_join(rows, self._link(other, ancestors), other.key)
         return rows
 
     def judged(self, table: Table) -> DataFrame:
@@ -92,6 +98,11 @@ class Shop:
         """The same shop, taking these core tables as given."""
         return replace(self, stored={**self.stored, **tables})
 
+    def origin_notes(self, core: Layer) -> dict[str, int | None]:
+        """What a load into ``core`` records, for readers to find the staging that goes with it."""
+        beside = self.staging and dirname(self.staging.layer.root) == dirname(core.root)
+        return {_STAGING_VERSION: self.staging.version if beside else None}
+
     def _materialize(self, table: Table) -> DataFrame:
         return materialize(self.core(table))
 
@@ -111,21 +122,31 @@ class Warehouse:
         self.staging = Layer(spark, f"{root}/staging")
         self.core = Layer(spark, f"{root}/core")
 
-    def shop(self) -> Shop:
-        """The newest core with the staging it came from, even if newer exports are staged."""
+    def shop(self, newest_staging: bool = False) -> Shop:
+        """The newest core with the staging it was loaded from, or else with the newest staging."""
+        core = self.core.snapshot()
+        version = None if newest_staging else core.notes.get(_STAGING_VERSION)
+        return Shop.from_snapshots(self.staging.snapshot(version), core)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that neither the newest load nor anything after it needs."""
         core = self.core.snapshot()
-        return Shop.from_snapshots(self.staging.snapshot(core.notes.get(STAGING_VERSION)), core)
+        staging_version = core.notes.get(_STAGING_VERSION) or self.staging.latest_version()
+        return self.staging.unused_folders(staging_version) + self.core.unused_folders(core.version)
 
 
 # What jobs accept as their input: a warehouse folder, a landing folder or an open shop.
 Source = str | Shop
 
 
-def open_shop(spark: SparkSession, source: Source) -> Shop:
-    """The shop behind a job's ``source`` argument."""
+def open_shop(spark: SparkSession, source: Source, newest_staging: bool = False) -> Shop:
+    """The shop behind a job's ``source`` argument.
+
+    Reports want the staging that a warehouse's core came from; loads want its ``newest_staging``.
+    """
     if isinstance(source, Shop):
         return source
     warehouse = Warehouse(spark, source)
     if warehouse.staging.latest_version() or warehouse.core.latest_version():
-        return warehouse.shop()
+        return warehouse.shop(newest_staging)
     return Shop.from_landing(spark, source)

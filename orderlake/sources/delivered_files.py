@@ -34,7 +34,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         "table_name",
         "content",
         _declared(lambda field: field.name).alias("columns"),
-        content.isin("", "﻿").alias("is_empty"),
+        content.isin("", "\ufeff").alias("is_empty"),
         has_odd_quotes(content).alias("quote_open"),
         F.transform(split_records(content), split_fields).alias("lines"),
     )

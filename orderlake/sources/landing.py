@@ -47,4 +47,5 @@ class Landing:
         """A digest of the names, sizes and times of the exports' files. No content is read."""
         paths = [self.export_path(table) for table in tables]
         files = self._spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return str(digest)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.sql_text import literal, quoted
@@ -95,26 +95,35 @@ class Draft(Snapshot):
 
     def __init__(self, base: Snapshot, resume_key: str | None = None):
         super().__init__(base.layer, base.version + 1, base.tables, base.notes)
-        self.written: set[str] = set()
         self._folder = f"data/{self.version:012d}-{resume_key or uuid.uuid4().hex}"
-        self._progress = self.layer.path(f"{self._folder}/progress") if resume_key else None
-        if self._progress:
-            for name in self.layer.files.names(f"{self._progress}/[^_]*"):
-                record = self.layer.files.read_text(f"{self._progress}/{name}")
-                self.tables[name] = StoredTable(**json.loads(record))
-                self.written.add(name)
+        self._resumable = resume_key is not None
 
     def write(self, name: str, rows: DataFrame, **options) -> None:
-        """Replace a table's contents. ``options``, such as ``partitionBy``, go to Spark's writer."""
+        """Replace a table's contents. ``options``, such as ``partitionBy``, go to the writer."""
         part = self._write_part(name, rows, **options)
-        self._record(name, StoredTable(schema_of(rows), [part]))
+        self.tables[name] = StoredTable(schema_of(rows), [part])
+
+    def write_matching(
+        self, name: str, rows: DataFrame, condition: Column, columns: Sequence[str]
+    ) -> DataFrame:
+        """Replace a table's contents with ``columns`` of the rows that meet a condition.
+
+        The other rows are written beside them in the same pass, and returned with all columns.
+        """
+        part = self._write_part(name, rows.withColumn("kept", condition), partitionBy="kept")
+        kept, others = (
+            [folder] if self.layer.files.exists(self.layer.path(folder)) else []
+            for folder in (f"{part}/kept=true", f"{part}/kept=false")
+        )
+        self.tables[name] = StoredTable(schema_of(rows.select(*columns)), kept)
+        return self._scan(schema_of(rows), others)
 
     def write_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Replace a table's contents, hashed into buckets and sorted by ``key``."""
         part = self._new_part(name)
         writer = rows.write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(_catalog_name(part), format="parquet", path=self.layer.path(part))
-        self._record(name, StoredTable(schema_of(rows), [part], bucket_by=key, buckets=buckets))
+        self.tables[name] = StoredTable(schema_of(rows), [part], bucket_by=key, buckets=buckets)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to an existing plain table without rewriting it. Returns them as stored."""
@@ -127,21 +136,33 @@ class Draft(Snapshot):
         """
         return self._extend(name, replace(self.tables[name], key=list(key)), rows)
 
+    def step(self, names: Sequence[str], write: Callable[[], None]) -> None:
+        """Let ``write`` produce these tables, unless an earlier attempt at this draft did."""
+        record = self.layer.path(f"{self._folder}/finished/{'+'.join(names)}.json")
+        if self._resumable and self.layer.files.exists(record):
+            self.tables.update(_decoded(json.loads(self.layer.files.read_text(record))))
+            return
+        write()
+        if self._resumable:
+            self.layer.files.create_text(record, json.dumps(self._encoded(names)))
+
     def publish(self, **notes) -> Snapshot:
         """Make all of the draft visible at once."""
         self.notes.update(notes)
-        tables = {name: asdict(stored) for name, stored in self.tables.items()}
-        manifest = json.dumps({"tables": tables, "notes": self.notes}, indent=1)
+        manifest = json.dumps({"tables": self._encoded(self.tables), "notes": self.notes}, indent=1)
         try:
             self.layer.files.create_text(self.layer.manifest_path(self.version), manifest)
         except FileExistsError as clash:
             raise ConcurrentPublish(f"{self.layer.root} has a version {self.version}") from clash
         return Snapshot(self.layer, self.version, self.tables, self.notes)
 
+    def _encoded(self, names: Iterable[str]) -> dict[str, dict]:
+        return {name: asdict(self.tables[name]) for name in names}
+
     def _extend(self, name: str, stored: StoredTable, rows: DataFrame) -> DataFrame:
         part = self._write_part(name, rows)
         grown = replace(stored, parts=[*stored.parts, part])
-        self._record(name, self._compact(name, grown) if len(grown.parts) > MAX_PARTS else grown)
+        self.tables[name] = self._compact(name, grown) if len(grown.parts) > MAX_PARTS else grown
         return self._scan(stored.schema, [part])
 
     def _compact(self, name: str, stored: StoredTable) -> StoredTable:
@@ -161,12 +182,6 @@ class Draft(Snapshot):
         rows.write.save(self.layer.path(part), format="parquet", **options)
         return part
 
-    def _record(self, name: str, stored: StoredTable) -> None:
-        if self._progress:
-            self.layer.files.create_text(f"{self._progress}/{name}", json.dumps(asdict(stored)))
-        self.tables[name] = stored
-        self.written.add(name)
-
 
 class Layer:
     """A versioned set of tables in the folder ``root``, for one writer at a time."""
@@ -196,14 +211,13 @@ class Layer:
         if version == 0:
             return Snapshot(self, 0, {}, {})
         manifest = json.loads(self.files.read_text(self.manifest_path(version)))
-        tables = {name: StoredTable(**stored) for name, stored in manifest["tables"].items()}
-        return Snapshot(self, version, tables, manifest["notes"])
+        return Snapshot(self, version, _decoded(manifest["tables"]), manifest["notes"])
 
     def draft(self, resume_key: str | None = None) -> Draft:
         """Begin the next version.
 
-        A draft with the ``resume_key`` of one that was never published starts with the tables
-        which that one finished, listed in ``written``. It can write each table only once.
+        A draft with the ``resume_key`` of one that was never published skips the steps that the
+        other finished.
         """
         return Draft(self.snapshot(), resume_key)
 
@@ -224,11 +238,31 @@ class Layer:
         draft.notes = {} if drop_existing else draft.notes
         return draft.publish()
 
+    def unused_folders(self, oldest_needed: int) -> list[str]:
+        """The data folders that no version from ``oldest_needed`` on refers to.
+
+        They are what a retention job may delete. Folders of newer drafts are never listed.
+        """
+        needed = {
+            part.split("/")[1]
+            for stored in self.snapshot(oldest_needed).tables.values()
+            for part in stored.parts
+        }
+        return [
+            self.path(f"data/{folder}")
+            for folder in self.files.names(self.path("data/*"))
+            if folder not in needed and int(folder.partition("-")[0]) <= oldest_needed
+        ]
+
 
 def schema_of(rows: DataFrame) -> str:
     """A frame's columns as DDL."""
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in rows.dtypes)
 
 
+def _decoded(tables: Mapping[str, dict]) -> dict[str, StoredTable]:
+    return {name: StoredTable(**stored) for name, stored in tables.items()}
+
+
 def _catalog_name(part: str) -> str:
     return quoted(part.rpartition("/")[2])

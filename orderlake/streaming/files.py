@@ -1,13 +1,12 @@
 """Staging delivered CSV files as they arrive, each whole and once."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.execution import run_together
+from orderlake.execution import side_by_side
 from orderlake.functions.csv_text import field_value
+from orderlake.functions.sql_text import literal
 from orderlake.model import Table
 from orderlake.operators.joins import union_all
 from orderlake.schema import TABLES
@@ -20,7 +19,9 @@ from orderlake.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, write
 
 # One row per file. One that was set aside keeps its content here, to be repaired and sent again.
 FILE_LOG = "file_log"
-_FILE_LOG_SCHEMA = "file_id bigint, table_name string, verdict string, accepted boolean, content string"
+_FILE_LOG_SCHEMA = (
+    "file_id bigint, table_name string, verdict string, accepted boolean, content string"
+)
 
 
 def start_file_staging(
@@ -46,10 +47,10 @@ def staged_file_totals(stored: Snapshot) -> DataFrame:
         )
     )
     records = union_all(
-        stored.table(table.name).select(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("n_records"),
-            F.expr(" + ".join(f"count_if({c} IS NULL)" for c in table.columns)).alias("n_null_fields"),
+        stored.table(table.name).selectExpr(
+            f"{literal(table.name)} AS table_name",
+            "count(*) AS n_records",
+            " + ".join(f"count_if({name} IS NULL)" for name in table.columns) + " AS n_null_fields",
         )
         for table in TABLES
     )
@@ -80,11 +81,12 @@ def _stage_batch(files: DataFrame, draft: Draft) -> None:
             accepted.alias("accepted"),
             F.when(~accepted, F.col("content")).alias("content"),
         )
-        run_together(draft.layer.spark, *(partial(draft.append, *pair) for pair in additions.items()))
+        side_by_side(draft.layer.spark, lambda name: draft.append(name, additions[name]), additions)
 
 
 def _records_of(parsed: DataFrame, table: Table) -> DataFrame:
-    records = explode_records(parsed.where(F.col("table_name") == table.name), F.col("verdict") == OK)
+    files = parsed.where(F.col("table_name") == table.name)
+    records = explode_records(files, F.col("verdict") == OK)
     values = records.withColumn("fields", F.transform("fields", field_value))
     columns = (f"fields[{n}] AS {column}" for n, column in enumerate(table.columns))
     return values.selectExpr("file_id", "record_no", *columns)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.model import ROW_NO
 from orderlake.operators.cleaning import valid_rows
-from orderlake.operators.joins import keep_matched
+from orderlake.operators.joins import keep_matched, union_all
 from orderlake.operators.pairs import many_to_many_join
 from orderlake.schema import PAYMENTS, STATUS_HISTORY
 from orderlake.sources.layers import Draft, Layer, schema_of
@@ -50,8 +50,11 @@ def start_paid_deliveries(
     """
     deliveries = valid_rows(history, STATUS_HISTORY).where("status = 'delivered'")
     approvals = valid_rows(payments, PAYMENTS).where("payment_status = 'approved'")
-    events = deliveries.selectExpr("order_id", "false AS is_payment", "status_history_id AS id").union(
-        approvals.selectExpr("order_id", "true AS is_payment", "payment_id AS id")
+    events = union_all(
+        [
+            deliveries.selectExpr("order_id", "false AS is_payment", "status_history_id AS id"),
+            approvals.selectExpr("order_id", "true AS is_payment", "payment_id AS id"),
+        ]
     )
     layer.create({_EVENTS: schema_of(events), PAID_DELIVERIES: _PAID_DELIVERIES_SCHEMA})
     return write_batches(events, layer, _match_batch, trigger)

@@ -57,12 +57,13 @@ def start_payment_load(
             cached(_contest(screened.where(is_loaded()), draft.table(_ORIGINS))) as contest,
         ):
             winners = contest.where("is_new AND NOT lost")
+            origins = winners.select(PAYMENTS.key, ROW_NO, RAW)
             losers = refused_as_repeats(contest.where("lost"), PAYMENTS)
             set_aside = union_all(quarantined_rows(rows, PAYMENTS) for rows in (screened, losers))
             run_together(
                 layer.spark,
                 lambda: draft.upsert(PAYMENTS.name, winners[PAYMENTS.columns], [PAYMENTS.key]),
-                lambda: draft.upsert(_ORIGINS, winners[[PAYMENTS.key, ROW_NO, RAW]], [PAYMENTS.key]),
+                lambda: draft.upsert(_ORIGINS, origins, [PAYMENTS.key]),
                 lambda: draft.append(quarantine, set_aside),
             )
 
@@ -116,7 +117,7 @@ def stream_daily_payment_totals(
 
 
 def _contest(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrived rows (``is_new``) and the stored ones with their ids; all but the first ``lost``."""
+    """Arrived rows (``is_new``) and stored ones with their ids. All but the first have ``lost``."""
     rivals = keep_matched(stored, arrived, PAYMENTS.key).withColumn("is_new", F.lit(False))
     pooled = arrived.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
     return mark_repeats(pooled, F.col(PAYMENTS.key), "lost")
@@ -139,6 +140,8 @@ def _total_batch(batch: DataFrame, draft: Draft) -> None:
         totals = (
             union_all([draft.table(DAILY_TOTALS), signed(added, 1), signed(displaced, -1)])
             .groupBy(*_DAY)
-            .agg(F.sum("n_payments").alias("n_payments"), money_total(F.sum("total")).alias("total"))
+            .agg(
+                F.sum("n_payments").alias("n_payments"), money_total(F.sum("total")).alias("total")
+            )
         )
         draft.write(DAILY_TOTALS, totals.where("n_payments > 0"))

@@ -47,7 +47,7 @@ def write_batches(
             # A stateful query saves its state only by running the batch.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"{layer.root} holds batch {last}, but its checkpoint is at {batch_no}")
+            raise RuntimeError(f"{layer.root} holds batch {last} but was sent batch {batch_no}")
 
     writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
     return writer.option("checkpointLocation", layer.path("checkpoint")).start()
@@ -62,7 +62,7 @@ def append_to(stream: DataFrame, layer: Layer, name: str, trigger: Trigger) -> S
 def upsert_to(
     aggregate: DataFrame, layer: Layer, name: str, key: Sequence[str], trigger: Trigger
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate of many groups, writing only those that change."""
+    """Keep a table equal to a streaming aggregate of many groups, writing only changed ones."""
     layer.create({name: schema_of(aggregate)})
     spark = aggregate.sparkSession
     unless_chosen = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
