@@ -96,9 +96,9 @@ def flag_unusual_records(
         "record_id",
         "measure",
         "peer_group",
-        F.round("value", 6).alias("value"),
+        "value",
         F.round(F.exp(F.col("median") / STEPS_PER_E), 2).alias("typical_value"),
-        F.round(score, 2).alias("score"),
+        score.alias("score"),
     )
 
 

@@ -12,7 +12,7 @@ from orderlake.functions.sql_text import quoted
 def splittable_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot partitions adaptive execution is always free to split.
+    """An equi-join whose hot partitions adaptive execution is free to split.
 
     Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A side that was just deduplicated or aggregated

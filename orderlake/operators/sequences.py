@@ -207,4 +207,5 @@ def _with_slices(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[st
         further = F.col(_SLICE) + (1 << bit)
         reached = F.get("_cuts", further - 1) <= position
         sliced = sliced.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("_cuts")
+    # The generator keeps later filters from inlining the steps into each other.
+    return sliced.withColumn(_SLICE, F.explode(F.array(_SLICE))).drop("_cuts")

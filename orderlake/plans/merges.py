@@ -18,7 +18,7 @@ from orderlake.schema import CUSTOMERS, ORDERS, STATUS_HISTORY
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.landing import Landing
 from orderlake.sources.layers import Layer
-from orderlake.sources.scratch import cached
+from orderlake.sources.scratch import Scratch
 
 
 def delivery_quarantine_name(table: Table) -> str:
@@ -34,7 +34,8 @@ def insert_rows(layer: Layer, table: Table, delivery: DataFrame, zone: str = "UT
     """
     draft = layer.draft()
     loaded = {other: draft.table(other.name) for other in (table, *table.depends_on)}
-    with cached(judge(delivery, table, loaded, zone)) as judged:
+    with Scratch(layer.spark) as scratch:
+        judged = scratch.keep(judge(delivery, table, loaded, zone))
         inserted = draft.append(table.name, core_rows(judged, table))
         draft.write(delivery_quarantine_name(table), quarantined_rows(judged, table))
     draft.publish()
@@ -42,16 +43,23 @@ def insert_rows(layer: Layer, table: Table, delivery: DataFrame, zone: str = "UT
 
 
 def merge_orders(layer: Layer, delivery: DataFrame) -> DataFrame:
-    """Merge staged orders into the stored ones, and return the rows that were written.
+    """Merge staged orders into the stored ones. Returns the written rows with their ``outcome``.
 
-    The last valid row of an order is its new version. It is written only if it is new or differs
-    from the stored one, so merging the same delivery again writes no row.
+    The last valid row of an order is its new version. It is written only if it is ``inserted`` or
+    really ``updated``, so merging the same delivery again writes no row.
     """
     draft = layer.draft()
-    with cached(screen(delivery, ORDERS, draft.table(CUSTOMERS.name))) as screened:
-        versions = _with_stored_version(screened, draft.table(ORDERS.name), "left")
-        differing = versions.where(~F.col("new").eqNullSafe(F.col("old"))).select("new.*")
-        written = draft.upsert(ORDERS.name, differing, [ORDERS.key])
+    with Scratch(layer.spark) as scratch:
+        screened = scratch.keep(screen(delivery, ORDERS, draft.table(CUSTOMERS.name)))
+        # A small delivery picks its orders out of the stored table without shuffling that.
+        delivered_ids = screened.select(ORDERS.key).distinct()
+        affected = draft.table(ORDERS.name).join(delivered_ids, ORDERS.key, "left_semi")
+        changes = (
+            _with_stored_version(screened, affected, "left")
+            .where("new IS DISTINCT FROM old")
+            .selectExpr("new.*", "IF(old IS NULL, 'inserted', 'updated') AS outcome")
+        )
+        written = draft.upsert(ORDERS.name, changes, [ORDERS.key])
         draft.write(delivery_quarantine_name(ORDERS), quarantined_rows(screened, ORDERS))
     draft.publish()
     return written
@@ -100,13 +108,11 @@ def upsert_orders(spark: SparkSession, folder: str, target: str | None = None) -
     or ``unchanged``.
     """
     layer = core_layer(spark, target)
-    before = _store_missing(open_shop(spark, folder), layer, CUSTOMERS, ORDERS).core(ORDERS)
+    _store_missing(open_shop(spark, folder), layer, CUSTOMERS, ORDERS)
     written = merge_orders(layer, Landing(spark, folder).next_export(ORDERS))
-    outcomes = mark_matched(written, before, ORDERS.key, "existed").selectExpr(
-        "order_id", "IF(existed, 'updated', 'inserted') AS outcome"
-    )
     after = layer.snapshot().table(ORDERS.name)
-    return after.join(outcomes, "order_id", "left").fillna({"outcome": "unchanged"})
+    labelled = after.join(written.select("order_id", "outcome"), "order_id", "left")
+    return labelled.fillna({"outcome": "unchanged"})
 
 
 def order_field_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-# Results depend on no session setting. Speed on skewed keys depends on the first two.
+# Results depend on no session setting. Speed on skewed keys depends on the first three.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load of seven tables generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }

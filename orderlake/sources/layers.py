@@ -126,7 +126,10 @@ class Draft(Snapshot):
         self.tables[name] = StoredTable(schema_of(rows), [part], bucket_by=key, buckets=buckets)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to an existing plain table without rewriting it. Returns them as stored."""
+        """Add rows to an existing plain table without rewriting it, and return them as stored.
+
+        Columns that the table does not have are returned too, but readers never see them.
+        """
         return self._extend(name, self.tables[name], rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -163,7 +166,7 @@ class Draft(Snapshot):
         part = self._write_part(name, rows)
         grown = replace(stored, parts=[*stored.parts, part])
         self.tables[name] = self._compact(name, grown) if len(grown.parts) > MAX_PARTS else grown
-        return self._scan(stored.schema, [part])
+        return self._scan(schema_of(rows), [part])
 
     def _compact(self, name: str, stored: StoredTable) -> StoredTable:
         """Merge the newest parts. A part larger than all newer ones together is left alone."""

@@ -13,7 +13,7 @@ from orderlake.schema import TABLES
 from orderlake.sources.delivered_files import EMPTY, OK, explode_records, parse_files
 from orderlake.sources.landing import DELIVERED_FILES_SCHEMA, Landing
 from orderlake.sources.layers import Draft, Layer, Snapshot
-from orderlake.sources.scratch import cached, target_or_scratch
+from orderlake.sources.scratch import Scratch, target_or_scratch
 from orderlake.streaming.inbox import BACKFILL_BATCHES, backfill
 from orderlake.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, write_batches
 
@@ -71,17 +71,16 @@ def stream_stage_export_files(
 
 
 def _stage_batch(files: DataFrame, draft: Draft) -> None:
-    with cached(parse_files(files)) as parsed:
+    spark = draft.layer.spark
+    with Scratch(spark) as scratch:
         accepted = F.col("verdict").isin(OK, EMPTY)
-        additions = {table.name: _records_of(parsed, table) for table in TABLES}
-        additions[FILE_LOG] = parsed.select(
-            "file_id",
-            "table_name",
-            "verdict",
-            accepted.alias("accepted"),
-            F.when(~accepted, F.col("content")).alias("content"),
+        to_repair = F.when(~accepted, F.col("content"))
+        parsed = scratch.keep(
+            parse_files(files).withColumns({"accepted": accepted, "content": to_repair})
         )
-        side_by_side(draft.layer.spark, lambda name: draft.append(name, additions[name]), additions)
+        additions = {table.name: _records_of(parsed, table) for table in TABLES}
+        additions[FILE_LOG] = parsed[["file_id", "table_name", "verdict", "accepted", "content"]]
+        side_by_side(spark, lambda name: draft.append(name, additions[name]), additions)
 
 
 def _records_of(parsed: DataFrame, table: Table) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.execution import run_together
 from orderlake.model import ROW_NO
 from orderlake.operators.cleaning import valid_rows
 from orderlake.operators.joins import keep_matched, union_all
 from orderlake.operators.pairs import many_to_many_join
 from orderlake.schema import PAYMENTS, STATUS_HISTORY
 from orderlake.sources.layers import Draft, Layer, schema_of
-from orderlake.sources.scratch import cached, target_or_scratch
+from orderlake.sources.scratch import Scratch, target_or_scratch
 from orderlake.streaming.inbox import BACKFILL_BATCHES, backfill_export
 from orderlake.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, upsert_to, write_batches
 
@@ -84,20 +85,29 @@ def stream_delivered_with_payment(
 
 
 def _match_batch(batch: DataFrame, draft: Draft) -> None:
-    with cached(batch.distinct()) as arrived:
-        with cached(keep_matched(draft.table(_EVENTS), arrived, "order_id")) as known:
-            new = draft.append(_EVENTS, arrived.join(known, arrived.columns, "left_anti"))
-            events = new.withColumn("is_new", F.lit(True)).union(
-                known.withColumn("is_new", F.lit(False))
-            )
-            # A new delivery meets old and new payments, an old delivery only new ones.
-            deliveries = events.where("NOT is_payment").selectExpr(
-                "order_id",
-                "id AS status_history_id",
-                "explode(IF(is_new, array(false, true), array(true))) AS new_payment",
-            )
-            approvals = events.where("is_payment").selectExpr(
-                "order_id", "id AS payment_id", "is_new AS new_payment"
-            )
-            matches = many_to_many_join(deliveries, approvals, ["order_id", "new_payment"])
-            draft.append(PAID_DELIVERIES, matches.drop("new_payment"))
+    spark = draft.layer.spark
+    with Scratch(spark) as scratch:
+        arrived = scratch.keep(batch)
+        known = keep_matched(draft.table(_EVENTS), arrived[["order_id"]].distinct(), "order_id")
+        sightings = arrived.selectExpr("*", "true AS is_new").union(known.selectExpr("*", "false"))
+        events = scratch.keep(
+            sightings.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
+        )
+        run_together(
+            spark,
+            lambda: draft.append(_EVENTS, events.where("is_new").drop("is_new")),
+            lambda: draft.append(PAID_DELIVERIES, _new_matches(events)),
+        )
+
+
+def _new_matches(events: DataFrame) -> DataFrame:
+    """A new delivery meets old and new payments, an old delivery only new ones."""
+    deliveries = events.where("NOT is_payment").selectExpr(
+        "order_id",
+        "id AS status_history_id",
+        "explode(IF(is_new, array(false, true), array(true))) AS new_payment",
+    )
+    approvals = events.where("is_payment").selectExpr(
+        "order_id", "id AS payment_id", "is_new AS new_payment"
+    )
+    return many_to_many_join(deliveries, approvals, ["order_id", "new_payment"]).drop("new_payment")

@@ -4,6 +4,8 @@ A payment id belongs to its row with the smallest ``row_no``. If that row comes
 the same id, it takes the other's place, and whatever the other had caused is undone.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,6 @@ from orderlake.execution import run_together
 from orderlake.functions.money import money_total
 from orderlake.model import RAW, ROW_NO
 from orderlake.operators.cleaning import valid_rows
-from orderlake.operators.dedupe import first_per_key, mark_repeats
 from orderlake.operators.fates import (
     is_loaded,
     quarantine_name,
@@ -21,11 +22,11 @@ from orderlake.operators.fates import (
     refused_as_repeats,
     screen,
 )
-from orderlake.operators.joins import keep_matched, union_all
+from orderlake.operators.joins import union_all
 from orderlake.schema import ORDERS, PAYMENTS
 from orderlake.shop import open_shop
 from orderlake.sources.layers import Draft, Layer, schema_of
-from orderlake.sources.scratch import cached, materialize, target_or_scratch
+from orderlake.sources.scratch import Scratch, materialize, target_or_scratch
 from orderlake.streaming.inbox import BACKFILL_BATCHES, backfill_export
 from orderlake.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, write_batches
 
@@ -35,11 +36,12 @@ _DAILY_TOTALS_SCHEMA = (
     "payment_date date, currency string, payment_status string,"
     " n_payments bigint, total decimal(38,2)"
 )
+_ID = PAYMENTS.key
 # For each id in the totals, the row by which it is counted.
 _COUNTED = "counted_payments"
 # For each loaded id, the staged row that it came from.
 _ORIGINS = "payment_origins"
-_ORIGINS_SCHEMA = f"payment_id bigint, {ROW_NO} bigint, {RAW} struct<{PAYMENTS.text_schema}>"
+_ORIGINS_SCHEMA = f"{_ID} bigint, {ROW_NO} bigint, {RAW} struct<{PAYMENTS.text_schema}>"
 
 
 def start_payment_load(
@@ -52,18 +54,15 @@ def start_payment_load(
     quarantine = quarantine_name(PAYMENTS)
 
     def load_batch(batch: DataFrame, draft: Draft) -> None:
-        with (
-            cached(screen(batch, PAYMENTS, orders)) as screened,
-            cached(_contest(screened.where(is_loaded()), draft.table(_ORIGINS))) as contest,
-        ):
-            winners = contest.where("is_new AND NOT lost")
-            origins = winners.select(PAYMENTS.key, ROW_NO, RAW)
-            losers = refused_as_repeats(contest.where("lost"), PAYMENTS)
-            set_aside = union_all(quarantined_rows(rows, PAYMENTS) for rows in (screened, losers))
+        with Scratch(layer.spark) as scratch:
+            screened = scratch.keep(screen(batch, PAYMENTS, orders))
+            claims = _settle(screened.where(is_loaded()), draft.table(_ORIGINS), scratch)
+            repeats = (refused_as_repeats(rows, PAYMENTS) for rows in (claims.lost, claims.ousted))
+            set_aside = union_all(quarantined_rows(rows, PAYMENTS) for rows in (screened, *repeats))
             run_together(
                 layer.spark,
-                lambda: draft.upsert(PAYMENTS.name, winners[PAYMENTS.columns], [PAYMENTS.key]),
-                lambda: draft.upsert(_ORIGINS, origins, [PAYMENTS.key]),
+                lambda: draft.upsert(PAYMENTS.name, claims.won.select(*PAYMENTS.columns), [_ID]),
+                lambda: draft.upsert(_ORIGINS, claims.won.select(_ID, ROW_NO, RAW), [_ID]),
                 lambda: draft.append(quarantine, set_aside),
             )
 
@@ -87,7 +86,7 @@ def start_daily_totals(
     valid = (
         valid_rows(payments, PAYMENTS)
         .withColumn("payment_date", F.col("payment_datetime").cast("date"))
-        .select(PAYMENTS.key, ROW_NO, *_DAY, "amount")
+        .select(_ID, ROW_NO, *_DAY, "amount")
     )
     layer.create({DAILY_TOTALS: _DAILY_TOTALS_SCHEMA, _COUNTED: schema_of(valid)})
     return write_batches(valid, layer, _total_batch, trigger)
@@ -98,8 +97,11 @@ def stream_load_payments(
 ) -> DataFrame:
     """Stream the payments export into the core payments table, and return that table."""
     target = target_or_scratch(spark, target)
-    orders = materialize(open_shop(spark, folder).core(ORDERS).select(ORDERS.key))
-    payments = backfill_export(spark, folder, PAYMENTS, target, batches)
+    orders, payments = run_together(
+        spark,
+        lambda: materialize(open_shop(spark, folder).core(ORDERS).select(ORDERS.key)),
+        lambda: backfill_export(spark, folder, PAYMENTS, target, batches),
+    )
     layer = Layer(spark, f"{target}/core_payments")
     await_all(start_payment_load(payments, orders, layer))
     return layer.snapshot().table(PAYMENTS.name)
@@ -116,32 +118,38 @@ def stream_daily_payment_totals(
     return layer.snapshot().table(DAILY_TOTALS)
 
 
-def _contest(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Arrived rows (``is_new``) and stored ones with their ids. All but the first have ``lost``."""
-    rivals = keep_matched(stored, arrived, PAYMENTS.key).withColumn("is_new", F.lit(False))
-    pooled = arrived.withColumn("is_new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
-    return mark_repeats(pooled, F.col(PAYMENTS.key), "lost")
+class _Claims(NamedTuple):
+    """The arrived rows that ``won`` or ``lost`` their id, and the stored rows they ``ousted``."""
+
+    won: DataFrame
+    lost: DataFrame
+    ousted: DataFrame
+
+
+def _settle(arrived: DataFrame, stored: DataFrame, scratch: Scratch) -> _Claims:
+    """Decide who has each arrived id. Of the stored rows, only id and position are searched."""
+    bids = arrived.groupBy(_ID).agg(F.min(ROW_NO).alias(ROW_NO))
+    held = stored.selectExpr(_ID, f"{ROW_NO} AS held_by").join(bids, _ID, "left_semi")
+    won = scratch.keep(bids.join(held, _ID, "left").where(f"held_by IS NULL OR {ROW_NO} < held_by"))
+    return _Claims(
+        won=arrived.join(won, ROW_NO, "left_semi"),
+        lost=arrived.join(won, ROW_NO, "left_anti"),
+        ousted=stored.join(won.where("held_by IS NOT NULL"), _ID, "left_semi"),
+    )
 
 
 def _total_batch(batch: DataFrame, draft: Draft) -> None:
     def signed(payments: DataFrame, sign: int) -> DataFrame:
         return payments.selectExpr(*_DAY, f"{sign} AS n_payments", f"{sign} * amount AS total")
 
-    with (
-        cached(first_per_key(batch, [PAYMENTS.key])) as arrived,
-        cached(keep_matched(draft.table(_COUNTED), arrived, PAYMENTS.key)) as rivals,
-    ):
-        held_since = rivals.select(PAYMENTS.key, F.col(ROW_NO).alias("held_since"))
-        earlier = arrived.join(held_since, PAYMENTS.key, "left").where(
-            f"held_since IS NULL OR {ROW_NO} < held_since"
-        )
-        added = draft.upsert(_COUNTED, earlier.drop("held_since"), [PAYMENTS.key])
-        displaced = keep_matched(rivals, added, PAYMENTS.key)
-        totals = (
-            union_all([draft.table(DAILY_TOTALS), signed(added, 1), signed(displaced, -1)])
-            .groupBy(*_DAY)
-            .agg(
-                F.sum("n_payments").alias("n_payments"), money_total(F.sum("total")).alias("total")
-            )
+    spark = draft.layer.spark
+    with Scratch(spark) as scratch:
+        claims = _settle(scratch.keep(batch), draft.table(_COUNTED), scratch)
+        entries = [draft.table(DAILY_TOTALS), signed(claims.won, 1), signed(claims.ousted, -1)]
+        sums = F.sum("n_payments").alias("n_payments"), money_total(F.sum("total")).alias("total")
+        totals = union_all(entries).groupBy(*_DAY).agg(*sums).where("n_payments > 0")
+        run_together(
+            spark,
+            lambda: draft.upsert(_COUNTED, claims.won, [_ID]),
+            lambda: draft.write(DAILY_TOTALS, totals),
         )
-        draft.write(DAILY_TOTALS, totals.where("n_payments > 0"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.analytics.lifecycle import order_status_periods, status_at_payment
 from orderlake.analytics.sales import customer_order_sequence
+from orderlake.execution import session_settings
 from orderlake.operators import sequences
 from orderlake.operators.percentiles import exact_percentiles
 from orderlake.operators.sequences import (
@@ -60,6 +61,14 @@ def test_measures_carry_across_slices(spark):
     assert max(rows_of(sliced._rows, "key", "_slice").values()) < len(rows) / 6
 
 
+def test_the_slice_search_compiles_at_the_width_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "shuffle_width", lambda session: sequences.MAX_SLICES)
+    rows = spark.range(10 * sequences.MAX_SLICES).selectExpr("0 AS key", "id div 7 AS time", "id")
+    with session_settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        numbered = Sequences.of(rows, ["key"], ["time", "id"]).annotate(n=RunningSum(F.lit(1)))
+        assert numbered.rows.where("n != id + 1").isEmpty()
+
+
 def test_percentiles_are_exact(spark):
     rng = random.Random(6)
     rows = [(hot_key(rng), rng.randint(0, 2_000)) for _ in range(1_500)]
