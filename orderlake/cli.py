@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.jobs import Job, all_jobs
@@ -36,13 +37,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         result = options.command(spark or build_session(options.cores), options)
-    except (LoadCancelled, MalformedExport, UsageError) as problem:
-        print(problem, file=sys.stderr)
-        return 2 if isinstance(problem, UsageError) else 1
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=False)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.show, truncate=False)
+    except (LoadCancelled, MalformedExport) as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
+    except (UsageError, AnalysisException) as mistake:
+        print(mistake, file=sys.stderr)
+        return 2
     return 0
 
 

@@ -43,6 +43,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_if_small(stored: DataFrame, max_bytes: int) -> DataFrame:
+    """Stored rows, marked for broadcast only if their files are no larger than ``max_bytes``."""
+    return stored.hint("broadcast") if estimated_bytes(stored) <= max_bytes else stored
+
+
 def spread_if_small(rows: DataFrame, by: str) -> DataFrame:
     """Share an input that has too few splits among the idle cores, ahead of costly parsing.
 

@@ -2,7 +2,8 @@
 
 Null stays null, and text that does not fit becomes null instead of failing the job. Spark's own
 casts accept more than the exports allow (``'2024-03'`` as a time, control characters around a
-number), so each one is guarded by a pattern. The guard also spares bad values an exception each.
+number), so each one is guarded by a pattern. Matching costs more than casting, so
+ordinary numbers are recognised by cheaper tests first.
 """
 
 from collections.abc import Callable
@@ -12,6 +13,7 @@ from orderlake.functions.sql_text import literal, literals, matches
 from orderlake.functions.times import utc_instant_sql
 
 _WHITE_SPACE = " \t\n\v\f\r"
+_DIGIT_CODES = ", ".join(str(ord(digit)) for digit in "0123456789")
 _INTEGER = r"\s*+[+-]?\d++\s*+"
 _MANTISSA = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_NUMBER = _MANTISSA + r"\s*+"
@@ -58,10 +60,12 @@ class Conversion:
 
 def integer(sql_type: str) -> Conversion:
     """An optional sign and ASCII digits, within the range of the type."""
-    return Conversion(
-        sql_type,
-        lambda text: f"IF({matches(text, _INTEGER)}, try_cast({text} AS {sql_type}), NULL)",
-    )
+
+    def read(text: str) -> str:
+        castable = f"{_has_digit_ends(text)} OR {matches(text, _INTEGER)}"
+        return f"IF({castable}, try_cast({text} AS {sql_type}), NULL)"
+
+    return Conversion(sql_type, read)
 
 
 def decimal(precision: int, scale: int) -> Conversion:
@@ -69,11 +73,15 @@ def decimal(precision: int, scale: int) -> Conversion:
     sql_type = f"decimal({precision},{scale})"
 
     def read(text: str) -> str:
+        ordinary = (
+            f"{_has_digit_ends(text)} AND octet_length({text}) = length({text})"
+            f" AND NOT contains({text}, 'e') AND NOT contains({text}, 'E')"
+        )
         # Spark rejects '0e99', and expands an extreme exponent digit by digit or overflows on it.
         # Such numbers are zero or out of range, which the text alone shows.
         exponent = f"regexp_extract({text}, {literal(_NON_ZERO_MANTISSA + '[+-]?([0-9]++)')})"
         number = f"""CASE
-            WHEN {matches(text, _PLAIN_NUMBER)} THEN {text}
+            WHEN {ordinary} OR {matches(text, _PLAIN_NUMBER)} THEN {text}
             WHEN NOT {matches(text, _SCIENTIFIC_NUMBER)} THEN NULL
             WHEN try_cast({exponent} AS INT) <= length({text}) + {precision} THEN {text}
             WHEN NOT {text} RLIKE {literal(_NON_ZERO_MANTISSA + "[^-]")} THEN '0'
@@ -83,6 +91,11 @@ def decimal(precision: int, scale: int) -> Conversion:
     return Conversion(sql_type, read)
 
 
+def _has_digit_ends(text: str) -> str:
+    """SQL for whether text starts and ends with an ASCII digit, so that a cast trims nothing."""
+    return f"({text} >= '0' AND {text} < ':' AND ascii(substr({text}, -1)) IN ({_DIGIT_CODES}))"
+
+
 def _flag(text: str) -> str:
     word = f"lower(btrim({text}, {literal(_WHITE_SPACE)}))"
     return f"""CASE

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from orderlake.functions.sql_text import quoted
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def utc_instant_sql(time: str) -> str:
     """SQL for the instant at which a UTC clock shows the given wall-clock time."""
-    return f"timestamp_seconds(CAST({time} - {_EPOCH} AS DECIMAL(18, 6)))"
+    return f"timestamp_micros(({time} - {_EPOCH}) div {_MICROSECOND})"
 
 
 def wall_clock(text: str) -> Column:
@@ -27,7 +28,7 @@ def utc_instant(text: str) -> Column:
 
 def utc_wall_clock(column: str) -> Column:
     """An instant column as the wall-clock times of UTC."""
-    return F.expr(f"{_EPOCH} + unix_micros({quoted(column)}) * INTERVAL '0.000001' SECOND")
+    return F.expr(f"{_EPOCH} + unix_micros({quoted(column)}) * {_MICROSECOND}")
 
 
 def month_text(time: Column) -> Column:

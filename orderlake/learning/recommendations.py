@@ -43,7 +43,7 @@ def related_products(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
         "customer_id", "product_id AS a", f"explode(sequence(turn + 1, turn + {CONTEXT})) AS turn"
     )
     later = numbered.selectExpr("customer_id", "product_id AS b", "turn")
-    both_ways = earlier.join(later.hint("shuffle_hash"), ["customer_id", "turn"]).selectExpr(
+    both_ways = earlier.join(later.hint("merge"), ["customer_id", "turn"]).selectExpr(
         "stack(2, a, b, b, a) AS (product_id, related_id)"
     )
     counts = both_ways.groupBy("product_id", "related_id").count()

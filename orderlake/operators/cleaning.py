@@ -20,19 +20,19 @@ def convert(
 ) -> DataFrame:
     """One row per staged row: ``row_no``, the untouched text in ``raw``, and the typed columns.
 
-    The values come out of a one-row generator. Behind a plain projection, Catalyst would copy
+    The values pass through a one-row generator. Behind a plain projection, Catalyst would copy
     each conversion into every rule that mentions it and parse the same text several times.
     The price is that it cannot prune them, so name the ``columns`` if only some are needed.
     """
     if columns is None:
         staged = spread_if_small(staged, ROW_NO)
     names = columns or table.columns
-    values = ", ".join(f"{table.field(name).value_sql(zone)} AS {quoted(name)}" for name in names)
-    return staged.selectExpr(
+    converted = staged.selectExpr(
         ROW_NO,
         f"struct({', '.join(map(quoted, names))}) AS {RAW}",
-        f"inline(array(struct({values})))",
+        *(f"{table.field(name).value_sql(zone)} AS {quoted(name)}" for name in names),
     )
+    return converted.selectExpr("inline(array(struct(*)))")
 
 
 def with_text(rows: DataFrame, staged: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.execution import broadcast_if_small
 from orderlake.functions.csv_text import field_value, has_odd_quotes, split_fields
 from orderlake.model import ROW_NO, Table
 from orderlake.operators.cleaning import apply_defaults
@@ -22,6 +23,8 @@ MALFORMED = "Malformed export"
 MAX_RECORD_LINES = 100_000
 
 _SPLIT = ["file", "split_start"]
+# Enough for the offsets of about a million splits. Beyond it, the lines are shuffled to meet them.
+_MAX_OFFSET_BYTES = 48 << 20
 
 
 class MalformedExport(ValueError):
@@ -47,7 +50,8 @@ def read_export(
 
     ``path`` is a CSV file or a folder of them, each with a header, taken in the natural order of
     their names. ``row_no`` is the line on which a record starts, counted through all files. Any
-    action on the result fails if a quote is left open or a record has the wrong number of fields.
+    action on the result fails if a quote is left open, or a record is not UTF-8 or has the wrong
+    number of fields.
     """
     scratch = scratch or Scratch(spark)
     records = _records(_numbered_lines(spark, path, scratch), scratch)
@@ -112,7 +116,7 @@ def _numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFra
         )
     )
     line_in_split = F.col("scan_no") - F.col("first_scan_no") + 1
-    return lines.join(offsets, _SPLIT).withColumns(
+    return lines.join(broadcast_if_small(offsets, _MAX_OFFSET_BYTES), _SPLIT).withColumns(
         {
             ROW_NO: F.col("lines_before") + line_in_split,
             "line_in_file": F.col("lines_before_in_file") + line_in_split,
@@ -121,20 +125,21 @@ def _numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFra
 
 
 def _records(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lines joined into records, each placed by its first line. Only joined lines are shuffled."""
+    """Lines joined into records, each placed by its first line."""
     place = [ROW_NO, "file", "line_in_file"]
-    records = lines.select(*place, "text")
-    toggling = lines.where("toggles")
+    toggling, records = lines.where("toggles"), lines.where("NOT toggles").select(*place, "text")
     if not toggling.isEmpty():
         members = scratch.keep(_multi_line_members(toggling))
-        in_order = F.array_sort(F.collect_list(F.struct(ROW_NO, "text")))["text"]
+        # Only the lines between a record's first and last have to be searched for among all.
+        inner = scratch.keep(members.where("is_inner").select(ROW_NO))
+        pieces = records.join(inner, ROW_NO, "left_semi").union(toggling.select(*records.columns))
+        in_order = F.sort_array(F.collect_list(F.struct(ROW_NO, "text")))["text"]
         joined = (
-            records.join(members, ROW_NO)
+            pieces.join(members, ROW_NO)
             .groupBy("record_start")
             .agg(*(F.min(c).alias(c) for c in place), F.array_join(in_order, "\n").alias("text"))
         )
-        single = records.join(members, ROW_NO, "left_anti")
-        records = single.unionByName(joined.drop("record_start"))
+        records = records.join(inner, ROW_NO, "left_anti").union(joined.drop("record_start"))
     text = F.col("text")
     without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.withColumn("text", without_cr)
@@ -155,16 +160,19 @@ def _multi_line_members(toggling: DataFrame) -> DataFrame:
         )
     )
     closed = (F.col("record_end") - F.col("record_start")).between(1, MAX_RECORD_LINES - 1)
-    return _require(spans, closed, F.lit("a quote is left open")).select(
-        "record_start", F.explode(F.sequence("record_start", "record_end")).alias(ROW_NO)
+    members = _require(spans, closed, F.lit("a quote is left open")).withColumn(
+        ROW_NO, F.explode(F.sequence("record_start", "record_end"))
     )
+    is_inner = f"{ROW_NO} NOT IN (record_start, record_end) AS is_inner"
+    return members.selectExpr(ROW_NO, "record_start", is_inner)
 
 
 def _bind(records: DataFrame, layout: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The data records as ``row_no`` and ``columns``, given the names of their fields in order."""
     # A generator, so that the check below reuses the split instead of repeating it.
     fields = F.explode(F.array(split_fields(F.col("text")))).alias("fields")
-    rows = records.where("line_in_file > 1").select("*", fields)
+    data = records.where("line_in_file > 1")
+    rows = _require(data, F.is_valid_utf8("text"), F.lit("no valid UTF-8")).select("*", fields)
     problem = F.format_string(f"%d fields instead of {len(layout)}", F.size("fields"))
     return _require(rows, F.size("fields") == len(layout), problem).select(
         ROW_NO, *(field_value(F.col("fields")[layout.index(name)]).alias(name) for name in columns)

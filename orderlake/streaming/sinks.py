@@ -81,7 +81,7 @@ def rewrite_to(aggregate: DataFrame, layer: Layer, name: str, trigger: Trigger)
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. If one fails, stop the others and raise its error."""
+    """Wait for each query in turn. On meeting one that failed, stop the rest and raise."""
     try:
         for query in queries:
             query.awaitTermination()

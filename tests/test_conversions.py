@@ -22,7 +22,8 @@ CASES = {
     "id": (
         c.ID,
         {" 007 ": 7, "+5": 5, "-0": 0, "\t12\r\n": 12, str(-(2**63)): -(2**63), "0" * 999 + "1": 1}
-        | unreadable("", " ", "7.0", "1e2", "1 2", "+", "7L", "\x007", "\xa07", "٣", str(2**63)),
+        | unreadable("", " ", "7.0", "1e2", "1 2", "+", "7L", "\x007", "\xa07", "٣", str(2**63))
+        | unreadable("1٣1", "7\x00", "\x7f7", "0x10", "1_0"),
     ),
     "int": (c.INT, {"2147483647": 2**31 - 1} | unreadable("2147483648")),
     "money": (
@@ -39,7 +40,8 @@ CASES = {
             "0e99999999999": 0,
             "1e-999999999": 0,
         }
-        | unreadable("", ".", "1e", "NaN", "1,50", "99999999.995", "1e8", "1e2147483647", "１"),
+        | unreadable("", ".", "1e", "NaN", "1,50", "99999999.995", "1e8", "1e2147483647", "１")
+        | unreadable("1٣1", "1\x00", "1E2147483647", "1.2.3"),
     ),
     "rate": (c.RATE, {"0.9996": 1, "333e-3": Decimal("0.333")} | unreadable("10", "9.9995")),
     "flag": (

@@ -90,10 +90,12 @@ def test_written_exports_read_back_unchanged_and_in_order(spark, tmp_path):
         ("1,2,3,4,5,6,7", "7 fields instead of 6 at line 3"),
         ("", "1 fields instead of 6 at line 3"),
         ('1,2,3,4,5,"6', "a quote is left open at line 3"),
+        ("1,2,3,4,5,año", "no valid UTF-8 at line 3"),
     ],
 )
 def test_a_malformed_record_fails_even_a_count(spark, tmp_path, record, problem):
-    (tmp_path / "export.csv").write_text(f"{HEADER}\n1,2,3,4,5,6\n{record}\n1,2,3,4,5,6\n")
+    content = f"{HEADER}\n1,2,3,4,5,6\n{record}\n1,2,3,4,5,6\n"
+    (tmp_path / "export.csv").write_text(content, encoding="latin-1")
     with pytest.raises(Exception, match=problem):
         read_export(spark, str(tmp_path / "export.csv"), STATUS_HISTORY).count()
 

@@ -11,9 +11,12 @@ from orderlake.operators.joins import splittable_join
 from orderlake.quality.checks import check_domain
 from orderlake.reports.business import high_value_lines, small_payments_by_city
 from orderlake.reports.suite import REPORTS
-from orderlake.schema import CUSTOMERS
+from orderlake.schema import CUSTOMERS, TABLES
+from orderlake.shop import open_shop
 from tests.helpers import final_plan
 
+# The JVM interprets methods of more bytes than this.
+LARGEST_COMPILED_METHOD = 8_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes a few hundred thousand rows look as large as real data.
 EASILY_SKEWED = NO_BROADCASTS | {
@@ -44,6 +47,14 @@ def test_large_inputs_are_not_reshuffled_for_parsing(spark):
     assert spread_if_small(large, "id") is large
 
 
+@pytest.mark.parametrize("table", TABLES, ids=lambda table: table.name)
+def test_generated_cleaning_code_is_small_enough_for_the_jit(spark, sample, table, capsys):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        open_shop(spark, sample).judged(table).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
+
+
 def test_reports_need_no_broadcast_cross_join_or_python(spark, warehouse):
     with session_settings(spark, NO_BROADCASTS):
         for report in REPORTS:
