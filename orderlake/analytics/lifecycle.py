@@ -94,18 +94,26 @@ def status_transition_times(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("changed_at", utc_wall_clock("changed_at"))
         .selectExpr("order_id", "orders.channel", "status AS to_status", *_IN_TIME)
     )
-    changes = Sequences.of(history, ["order_id"], _IN_TIME).annotate(
-        from_status=Previous(F.col("to_status")), since=Previous(F.col("changed_at"))
+    kind = ["channel", "from_status", "to_status"]
+    transitions = (
+        Sequences.of(history, ["order_id"], _IN_TIME)
+        .annotate(from_status=Previous(F.col("to_status")), since=Previous(F.col("changed_at")))
+        .where(F.isnotnull("since"))
+        .annotate(within=kind, nth_in_order=RunningSum(F.lit(1)))
     )
     seconds = seconds_between(F.col("since"), F.col("changed_at")).cast("bigint")
-    transitions = changes.rows.where(F.isnotnull("since")).withColumn("seconds", seconds)
-
-    kind = ["channel", "from_status", "to_status"]
-    counts = transitions.groupBy(*kind).agg(
-        F.count("*").alias("n_transitions"), F.count_distinct("order_id").alias("n_orders")
+    # Counting only an order's first transition of each kind gives distinct orders without a pass.
+    histogram = transitions.rows.groupBy(*kind, seconds.alias("seconds")).agg(
+        F.count("*").alias("count"), F.count_if(F.col("nth_in_order") == 1).alias("n_orders")
+    )
+    return exact_percentiles(
+        histogram,
+        kind,
+        "seconds",
+        {"median_seconds": 50, "p90_seconds": 90, "max_seconds": 100},
+        F.sum("count").alias("n_transitions"),
+        F.sum("n_orders").alias("n_orders"),
     )
-    percents = {"median_seconds": 50, "p90_seconds": 90, "max_seconds": 100}
-    return counts.join(exact_percentiles(transitions, kind, "seconds", percents), kind)
 
 
 def replay_order_audit(

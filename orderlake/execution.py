@@ -43,6 +43,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def needs_exchange(rows: DataFrame) -> bool:
+    """Whether computing a frame moves rows between tasks, so that doing it twice is costly."""
+    return "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def broadcast_if_small(stored: DataFrame, max_bytes: int) -> DataFrame:
     """Stored rows, marked for broadcast only if their files are no larger than ``max_bytes``."""
     return stored.hint("broadcast") if estimated_bytes(stored) <= max_bytes else stored

@@ -37,7 +37,7 @@ def first_purchases(shop: Shop, cutoff: str) -> DataFrame:
 
 def related_products(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
     """Per product, its closest active ``related_id``s, weighted by the share of its buyers."""
-    histories = Sequences.of(purchases, ["customer_id"], ["time", "line"], stored=True)
+    histories = Sequences.of(purchases, ["customer_id"], ["time", "line"])
     numbered = histories.annotate(turn=RunningSum(F.lit(1))).rows
     earlier = numbered.selectExpr(
         "customer_id", "product_id AS a", f"explode(sequence(turn + 1, turn + {CONTEXT})) AS turn"
@@ -62,7 +62,7 @@ def related_products(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
 def best_sellers(buyers: DataFrame) -> DataFrame:
     """The active products, each with its ``place`` by number of buyers."""
     active = buyers.where("is_active").selectExpr("0 AS chart", "-n_buyers AS lack", "product_id")
-    chart = Sequences.of(active, ["chart"], ["lack", "product_id"], stored=True)
+    chart = Sequences.of(active, ["chart"], ["lack", "product_id"])
     return chart.annotate(place=RunningSum(F.lit(1))).rows.select("product_id", "place")
 
 

@@ -2,27 +2,30 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.sequences import GroupSum, RunningSum, Sequences
 
 
 def exact_percentiles(
-    rows: DataFrame, group_by: Sequence[str], value: str, percents: Mapping[str, int]
+    histogram: DataFrame,
+    group_by: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    *figures: Column,
 ) -> DataFrame:
-    """Per group, a column for each name in ``percents`` with that percentile of a non-null value.
+    """Per group, the aggregates in ``figures`` and a column for each name in ``percents``.
 
-    Of n values in ascending order, percentile p is the one at position ceiling(n * p / 100).
-    Spark's own exact percentile holds all of a group's distinct values in the memory of one task.
+    ``histogram`` has the ``count`` of each group's non-null values. Of n values in ascending
+    order, percentile p is the one at position ceiling(n * p / 100). Spark's own exact percentile
+    would hold all of a group's distinct values in the memory of one task.
     """
-    histogram = rows.groupBy(*group_by, value).count()
     cumulative = Sequences.of(histogram, group_by, [value]).annotate(
         reached=RunningSum(F.col("count")), total=GroupSum(F.col("count"))
     )
-    return cumulative.rows.groupBy(*group_by).agg(
-        *(
-            F.min(F.when(F.expr(f"100 * reached >= {percent} * total"), F.col(value))).alias(name)
-            for name, percent in percents.items()
-        )
+    percentiles = (
+        F.min(F.when(F.expr(f"100 * reached >= {percent} * total"), F.col(value))).alias(name)
+        for name, percent in percents.items()
     )
+    return cumulative.rows.groupBy(*group_by).agg(*figures, *percentiles)

@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlake.execution import shuffle_width
+from orderlake.execution import needs_exchange, shuffle_width
 from orderlake.sources.scratch import materialize
 
 # Groups of up to this many rows are never worth cutting.
@@ -125,14 +125,12 @@ class Sequences:
     _order_by: Sequence[str]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], stored: bool = False
-    ) -> Sequences:
-        """Cut the rows' large groups, first storing the rows unless they are ``stored`` already.
+    def of(cls, rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> Sequences:
+        """Find and cut the rows' large groups. Rows that are costly to compute are stored first.
 
         The columns of ``group_by`` and ``order_by`` must not be null and must together be unique.
         """
-        rows = rows if stored else materialize(rows)
+        rows = materialize(rows) if needs_exchange(rows) else rows
         return cls(_with_slices(rows, group_by, order_by), group_by, order_by)
 
     @property

@@ -113,15 +113,19 @@ def money_control_totals(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = open_shop(spark, source)
     well_formed = F.col("currency").rlike(anchored(CURRENCY_FORMAT))
-    values = union_all(
-        shop.judged(table).select(
+
+    def valued(table: Table, column: str, shop: Shop) -> DataFrame:
+        return shop.judged(table).select(
+            "order_id",
             F.lit(table.name).alias("table_name"),
             F.when(well_formed, F.col("currency")).otherwise("unknown").alias("currency"),
             FATE,
             F.col(column).alias("value"),
         )
-        for table, column in ((ORDERS, "order_total"), (PAYMENTS, "amount"))
-    )
+
+    orders = materialize(valued(ORDERS, "order_total", shop))
+    payments = valued(PAYMENTS, "amount", shop.with_stored({ORDERS: orders.where(is_loaded())}))
+    values = orders.union(payments)
     return values.groupBy("table_name", "currency", FATE).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("value")).alias("n_without_value"),

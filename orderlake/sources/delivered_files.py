@@ -124,17 +124,19 @@ def read_exports_by_header(
         & F.forall("bindings", lambda b: (b["position"] > 0) | b["default_text"].isNotNull())
         & ~F.exists("records", _other_width_than("header"))
     )
+
+    def bound_field(binding: Column) -> Column:
+        defaulted = binding["position"] == 0
+        written = field_value(F.get("fields", binding["position"] - 1))
+        return F.struct(
+            binding["column_name"].alias("column_name"),
+            F.when(defaulted, binding["default_text"]).otherwise(written).alias("field_value"),
+            defaulted.alias("defaulted"),
+        )
+
     parsed = parse_files(Landing(spark, folder).delivered_files()).withColumn("bindings", bindings)
-    fields = explode_records(parsed, accepted, "bindings").select("*", F.inline("bindings"))
-    defaulted = F.col("position") == 0
-    written = field_value(F.get("fields", F.col("position") - 1))
-    return fields.select(
-        "file_id",
-        "record_no",
-        "column_name",
-        F.when(defaulted, F.col("default_text")).otherwise(written).alias("field_value"),
-        defaulted.alias("defaulted"),
-    )
+    records = explode_records(parsed, accepted, "bindings")
+    return records.select("file_id", "record_no", F.inline(F.transform("bindings", bound_field)))
 
 
 def _declared(describe: Callable[[Field], str | None]) -> Column:

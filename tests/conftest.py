@@ -10,6 +10,7 @@ from orderlake.plans.refresh import publish_shop
 from orderlake.session import SETTINGS
 from orderlake.shop import Warehouse, open_shop
 from orderlake.sources.scratch import SHARED_FOLDER_SETTING
+from tests.awkward_exports import write_awkward_landing
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,24 @@ def sample(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A small landing folder of extreme, clashing and corrupt values."""
+    return write_awkward_landing(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def large_sample(data_dir) -> str:
+    """A landing folder with enough rows to judge estimates and models on."""
+    return str(data_dir / "sf0.1")
+
+
+@pytest.fixture
+def landing(request) -> str:
+    """The landing folder that an indirect parameter names."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def warehouse(spark, sample, tmp_path_factory) -> str:
     """The sample, published. Tests only read it."""

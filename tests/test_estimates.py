@@ -3,18 +3,20 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pytest
+
 from orderlake.operators.frequent import frequent_values
 from orderlake.quality import profiles
 from tests.exports import customer, write_landing
 from tests.helpers import frame_of, rows_of, sql_rows
 
 
-def test_distinct_counts_are_within_three_percent(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize("landing", ["large_sample", "awkward"], indirect=True)
+def test_distinct_counts_are_within_three_percent(spark, landing):
     query = """SELECT table_name, column_name, count(text), count(DISTINCT text)
         FROM cells GROUP BY ALL"""
-    exact = sorted(sql_rows(folder, query))
-    estimated = sorted(rows_of(profiles.approx_column_cardinality(spark, folder)))
+    exact = sorted(sql_rows(landing, query))
+    estimated = sorted(rows_of(profiles.approx_column_cardinality(spark, landing)))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for (*_, estimate), (*_, distinct) in zip(estimated, exact, strict=True):
         assert abs(estimate - distinct) <= 0.03 * distinct
@@ -28,12 +30,12 @@ def test_the_empty_string_is_a_value_and_null_is_none(spark, tmp_path):
     assert ("orders", "order_id", 0, 0) in estimated
 
 
-def test_amount_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+@pytest.mark.parametrize("landing", ["large_sample", "awkward"], indirect=True)
+def test_amount_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, landing):
     query = """SELECT (currency, method), list(amount ORDER BY amount) FROM core_payments
         WHERE payment_status = 'approved' GROUP BY currency, method"""
-    groups = dict(sql_rows(folder, query))
-    estimated = rows_of(profiles.approx_amount_quantiles(spark, folder))
+    groups = dict(sql_rows(landing, query))
+    estimated = rows_of(profiles.approx_amount_quantiles(spark, landing))
     assert estimated.total() == 4 * len(groups)
     for currency, method, pct, n, amount in estimated:
         amounts = groups[currency, method]
@@ -48,15 +50,16 @@ def test_a_value_exactly_at_the_share_is_found_among_many_rare_ones(spark):
     assert list(rows_of(found)) == [(-1, 100, 10_000)]
 
 
-def test_hot_keys_are_complete_and_counted(spark, sample):
+@pytest.mark.parametrize("landing", ["sample", "awkward"], indirect=True)
+def test_hot_keys_are_complete_and_counted(spark, landing):
     query = """SELECT table_name, column_name, read_id(text) AS id FROM cells
         JOIN declared_columns USING (table_name, column_name)
         WHERE column_no > 1 AND ends_with(column_name, '_id') AND id IS NOT NULL"""
-    counts = Counter(sql_rows(sample, query))
+    counts = Counter(sql_rows(landing, query))
     totals = Counter(key[:2] for key in counts.elements())
 
     def at_least(share):
         return {(*k, n, totals[k[:2]]) for k, n in counts.items() if n >= share * totals[k[:2]]}
 
-    found = set(rows_of(profiles.approx_hot_foreign_keys(spark, sample)))
+    found = set(rows_of(profiles.approx_hot_foreign_keys(spark, landing)))
     assert set() < at_least(0.01) <= found <= at_least(0.005)

@@ -11,20 +11,16 @@ from orderlake.learning.anomalies import flag_unusual_records
 from orderlake.learning.recommendations import recommend_products
 from orderlake.learning.rejections import predict_payment_rejection
 from orderlake.learning.segments import predict_customer_segment
-from orderlake.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from orderlake.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SEGMENTS
 from orderlake.shop import open_shop
 from tests.exports import customer, item, order, payment, product, write_landing
 from tests.helpers import mapping_of, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
-def folder(data_dir):
-    return str(data_dir / "sf0.1")
-
-
-@pytest.fixture(scope="module")
-def shop(spark, folder):
-    return open_shop(spark, folder).keeping(CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)
+def shop(spark, large_sample):
+    tables = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, PAYMENTS)
+    return open_shop(spark, large_sample).keeping(*tables)
 
 
 def altered(shop, table, column, value):
@@ -70,11 +66,27 @@ def test_only_segments_that_were_seen_are_suggested(spark, warehouse):
     assert set(rows_of(untrained, "predicted_segment")) == {(None,)}
 
 
-def test_recommendations_beat_the_best_sellers(spark, shop, folder):
+def test_every_later_payment_and_customer_gets_an_answer_despite_awkward_values(spark, awkward):
+    shop = open_shop(spark, awkward).keeping(CUSTOMERS, ORDERS)
+    scored = rows_of(predict_payment_rejection(spark, shop))
+    later = """SELECT payment_id, payment_status = 'rejected' FROM core_payments
+        WHERE payment_status <> 'pending' AND year(payment_datetime) >= 2026"""
+    assert sorted(row[:2] for row in scored.elements()) == sorted(sql_rows(awkward, later))
+    assert all(0 <= score <= 1 for _, _, score in scored)
+
+    suggested = rows_of(predict_customer_segment(spark, shop))
+    newer = """SELECT DISTINCT customer_id, segment
+        FROM core_customers JOIN core_orders USING (customer_id) JOIN core_items USING (order_id)
+        WHERE created_at >= '2025-07-01'"""
+    assert sorted(row[:2] for row in suggested.elements()) == sorted(sql_rows(awkward, newer))
+    assert all(segment in SEGMENTS for _, _, segment in suggested)
+
+
+def test_recommendations_beat_the_best_sellers(spark, shop, large_sample):
     query = """SELECT DISTINCT customer_id, product_id, year(order_datetime) < 2026, p.is_active
         FROM core_items JOIN core_orders USING (order_id) JOIN core_products p USING (product_id)"""
     before, after, buyers = defaultdict(set), defaultdict(set), Counter()
-    for who, what, is_past, is_active in sql_rows(folder, query):
+    for who, what, is_past, is_active in sql_rows(large_sample, query):
         (before if is_past else after)[who].add(what)
         if is_past and is_active:
             buyers[what] += 1

@@ -13,6 +13,7 @@ from orderlake.plans.migration import (
     migrate_staging_to_core,
 )
 from orderlake.plans.staging import publish_staging
+from orderlake.plans.table_loads import load_customers
 from orderlake.plans.totals import row_counts
 from orderlake.schema import CUSTOMERS, ORDER_CHILDREN, ORDERS, PAYMENTS, TABLES
 from orderlake.shop import Warehouse, open_shop
@@ -95,6 +96,7 @@ def test_inserting_customers_keeps_existing_rows_and_can_be_repeated(spark, tmp_
     ]
     folder = write_landing(tmp_path / "landing", customers=[customer(1)], customers_next=delivery)
     target = str(tmp_path / "warehouse")
+    load_customers(spark, folder, target)
 
     first = merges.append_new_customers(spark, folder, target)
     assert mapping_of(first, "customer_id", "inserted") == {1: False, 5: True}

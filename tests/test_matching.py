@@ -114,8 +114,9 @@ def test_conflict_chains_are_followed_across_blocks(spark, monkeypatch):
     assert blocked == {n: by for n, by in insert_one_by_one(chain + tangle).items() if by}
 
 
-def test_skipping_any_conflict_equals_one_by_one_inserts(spark, sample):
-    valid = sql_rows(sample, "SELECT row_no, customer_id, phone, email FROM valid_customers")
+@pytest.mark.parametrize("landing", ["sample", "awkward"], indirect=True)
+def test_skipping_any_conflict_equals_one_by_one_inserts(spark, landing):
+    valid = sql_rows(landing, "SELECT row_no, customer_id, phone, email FROM valid_customers")
     blocked_by = insert_one_by_one(valid)
     expected = Counter((n, own, blocked_by[n] is None, blocked_by[n]) for n, own, _, _ in valid)
-    assert rows_of(load_customers_skip_any_conflict(spark, sample)) == expected
+    assert rows_of(load_customers_skip_any_conflict(spark, landing)) == expected

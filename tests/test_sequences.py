@@ -7,7 +7,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.analytics.lifecycle import order_status_periods, status_at_payment
+from orderlake.analytics.lifecycle import (
+    order_status_periods,
+    status_at_payment,
+    status_transition_times,
+)
 from orderlake.analytics.sales import customer_order_sequence
 from orderlake.execution import session_settings
 from orderlake.operators import sequences
@@ -78,8 +82,8 @@ def test_percentiles_are_exact(spark):
         values = [value for _, value in group]
         positions = (math.ceil(len(values) * percent / 100) for percent in percents.values())
         expected.append((key, *(values[position - 1] for position in positions)))
-    result = exact_percentiles(frame_of(spark, rows, "key", "value"), ["key"], "value", percents)
-    assert sorted(rows_of(result)) == expected
+    histogram = frame_of(spark, rows, "key", "value").groupBy("key", "value").count()
+    assert sorted(rows_of(exact_percentiles(histogram, ["key"], "value", percents))) == expected
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +113,9 @@ def skewed(tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("job", [customer_order_sequence, order_status_periods, status_at_payment])
+@pytest.mark.parametrize(
+    "job",
+    [customer_order_sequence, order_status_periods, status_at_payment, status_transition_times],
+)
 def test_jobs_stay_exact_when_a_hot_key_is_sliced(spark, skewed, job):
     assert_agrees_with_sql(job(spark, skewed), job, skewed)

@@ -18,6 +18,24 @@ def test_job_agrees_with_sql(spark, sample, name):
     assert_agrees_with_sql(JOBS[name](spark, sample), JOBS[name], sample)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_violations",
+        "order_field_changes",
+        "activity_outside_lifetime",
+        "double_charges",
+        "revenue_rollup",
+        "top_products_by_margin",
+        "customer_identity_groups",
+        "similar_customer_pairs",
+        "staging_column_profile",
+    ],
+)
+def test_job_copes_with_awkward_values(spark, awkward, name):
+    assert_agrees_with_sql(JOBS[name](spark, awkward), JOBS[name], awkward)
+
+
 @pytest.mark.parametrize(
     "name",
     [
