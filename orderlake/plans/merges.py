@@ -1,7 +1,8 @@
 """Changing stored core tables in place of a full reload.
 
 Each change writes only the rows it adds or alters, and becomes visible in one step together with
-the rows it sets aside.
+the rows it sets aside. A table that the warehouse ``target`` lacks is first stored there from the
+full exports.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,9 +52,7 @@ def merge_orders(layer: Layer, delivery: DataFrame) -> DataFrame:
     draft = layer.draft()
     with Scratch(layer.spark) as scratch:
         screened = scratch.keep(screen(delivery, ORDERS, draft.table(CUSTOMERS.name)))
-        # A small delivery picks its orders out of the stored table without shuffling that.
-        delivered_ids = screened.select(ORDERS.key).distinct()
-        affected = draft.table(ORDERS.name).join(delivered_ids, ORDERS.key, "left_semi")
+        affected = draft.lookup(ORDERS.name, screened.select(ORDERS.key).distinct())
         changes = (
             _with_stored_version(screened, affected, "left")
             .where("new IS DISTINCT FROM old")
@@ -115,12 +114,13 @@ def upsert_orders(spark: SparkSession, folder: str, target: str | None = None) -
     return labelled.fillna({"outcome": "unchanged"})
 
 
-def order_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+def order_field_changes(spark: SparkSession, folder: str, core: str | None = None) -> DataFrame:
     """What merging the next orders export would change: one row per known order and column.
 
     Values are compared after conversion, so another spelling is no change, and shown as text.
+    The known orders are those of the warehouse ``core``, or else of the folder's full exports.
     """
-    shop = open_shop(spark, folder)
+    shop = open_shop(spark, core or folder)
     screened = screen(Landing(spark, folder).next_export(ORDERS), ORDERS, shop.core(CUSTOMERS))
     versions = _with_stored_version(screened, shop.core(ORDERS), "inner")
     comparisons = (

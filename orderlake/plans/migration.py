@@ -73,11 +73,16 @@ def write_table(shop: Shop, table: Table, draft: Draft) -> None:
     draft.step([table.name, quarantine_name(table)], write)
 
 
+def log_progress(table: Table) -> None:
+    """Log that a load has finished a table."""
+    _log.info("Wrote %s", table.name)
+
+
 def load_core(
     shop: Shop,
     layer: Layer,
     strict: bool = True,
-    on_written: Callable[[Table], None] | None = None,
+    on_written: Callable[[Table], None] = log_progress,
 ) -> Snapshot:
     """Replace core and its quarantine with the shop's staged rows, parents first.
 
@@ -90,7 +95,7 @@ def load_core(
     for wave in LOAD_WAVES:
         side_by_side(shop.spark, partial(write_table, shop, draft=draft), wave)
         shop = shop.with_stored({table: draft.table(table.name) for table in wave})
-        for table in wave if on_written else ():
+        for table in wave:
             on_written(table)
     if strict and (counts := violation_counts(draft)):
         raise LoadCancelled(counts, draft)

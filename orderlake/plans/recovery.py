@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.model import Table
 from orderlake.operators.joins import union_all
-from orderlake.plans.migration import core_layer, load_core
+from orderlake.plans.migration import core_layer, load_core, log_progress
 from orderlake.plans.totals import core_totals
 from orderlake.schema import ORDERS
 from orderlake.shop import Source, open_shop
@@ -27,7 +27,7 @@ def restart_interrupted_refresh(
     ``restarted`` and ``repeated``. The attempts share nothing but what is stored in ``target``.
     """
     target = target_or_scratch(spark, target)
-    phases = {"stopped": _stop_after_orders, "restarted": None, "repeated": None}
+    phases = {"stopped": _stop_after_orders, "restarted": log_progress, "repeated": log_progress}
     findings = []
     for phase, on_written in phases.items():
         layer = core_layer(spark, target)

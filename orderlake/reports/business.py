@@ -131,7 +131,12 @@ def find_by_email(searches: DataFrame, customers: DataFrame) -> DataFrame:
     return splittable_join(cleaned, accounts, "email", "left")
 
 
-def lookup_customers_by_email(spark: SparkSession, folder: str) -> DataFrame:
-    """For every row of the next customers export, the core customer with its email, in any case."""
+def lookup_customers_by_email(
+    spark: SparkSession, folder: str, core: str | None = None
+) -> DataFrame:
+    """For every row of the next customers export, the core customer with its email, in any case.
+
+    The customers are those of the warehouse ``core``, or else of the folder's full export.
+    """
     searches = Landing(spark, folder).next_export(CUSTOMERS).select(ROW_NO, "email")
-    return find_by_email(searches, open_shop(spark, folder).core(CUSTOMERS))
+    return find_by_email(searches, open_shop(spark, core or folder).core(CUSTOMERS))

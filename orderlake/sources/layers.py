@@ -59,14 +59,28 @@ class Snapshot:
         stored = self.tables[name]
         return self._read_bucketed(stored) if stored.bucket_by else self._read(stored)
 
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table's rows for the distinct values of its unique key in ``keys``.
+
+        Each part is searched before replaced rows are sorted out, so that finding a few rows
+        never shuffles the table.
+        """
+        stored = self.tables[name]
+        found = self._numbered(stored, stored.parts).join(keys, keys.columns, "left_semi")
+        return _newest(found, keys.columns, len(stored.parts))
+
     def _read(self, stored: StoredTable) -> DataFrame:
         if not stored.key or len(stored.parts) < 2:
             return self._scan(stored.schema, stored.parts)
-        base, *patches = (self._scan(stored.schema, [part]) for part in stored.parts)
-        changes = union_all(patch.withColumn("_part", F.lit(n)) for n, patch in enumerate(patches))
-        newest = first_per_key(changes, stored.key, [F.desc("_part")]) if patches[1:] else changes
-        unchanged = base.join(changes, list(stored.key), "left_anti")
-        return newest.drop("_part").unionByName(unchanged)
+        base, *patches = stored.parts
+        changes = self._numbered(stored, patches)
+        unchanged = self._scan(stored.schema, [base]).join(changes, list(stored.key), "left_anti")
+        return _newest(changes, stored.key, len(patches)).unionByName(unchanged)
+
+    def _numbered(self, stored: StoredTable, parts: Sequence[str]) -> DataFrame:
+        scans = [self._scan(stored.schema, [part]) for part in parts]
+        scans = scans or [self._scan(stored.schema, [])]
+        return union_all(scan.withColumn("_part", F.lit(n)) for n, scan in enumerate(scans))
 
     def _scan(self, schema: str, parts: Sequence[str]) -> DataFrame:
         spark = self.layer.spark
@@ -263,6 +277,11 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in rows.dtypes)
 
 
+def _newest(numbered: DataFrame, key: Sequence[str], n_parts: int) -> DataFrame:
+    rows = first_per_key(numbered, key, [F.desc("_part")]) if n_parts > 1 else numbered
+    return rows.drop("_part")
+
+
 def _decoded(tables: Mapping[str, dict]) -> dict[str, StoredTable]:
     return {name: StoredTable(**stored) for name, stored in tables.items()}
 

@@ -25,7 +25,7 @@ from orderlake.operators.fates import (
 from orderlake.operators.joins import union_all
 from orderlake.schema import ORDERS, PAYMENTS
 from orderlake.shop import open_shop
-from orderlake.sources.layers import Draft, Layer, schema_of
+from orderlake.sources.layers import Draft, Layer, Snapshot, schema_of
 from orderlake.sources.scratch import Scratch, materialize, target_or_scratch
 from orderlake.streaming.inbox import BACKFILL_BATCHES, backfill_export
 from orderlake.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, write_batches
@@ -56,7 +56,7 @@ def start_payment_load(
     def load_batch(batch: DataFrame, draft: Draft) -> None:
         with Scratch(layer.spark) as scratch:
             screened = scratch.keep(screen(batch, PAYMENTS, orders))
-            claims = _settle(screened.where(is_loaded()), draft.table(_ORIGINS), scratch)
+            claims = _settle(screened.where(is_loaded()), draft, _ORIGINS, scratch)
             repeats = (refused_as_repeats(rows, PAYMENTS) for rows in (claims.lost, claims.ousted))
             set_aside = union_all(quarantined_rows(rows, PAYMENTS) for rows in (screened, *repeats))
             run_together(
@@ -126,15 +126,15 @@ class _Claims(NamedTuple):
     ousted: DataFrame
 
 
-def _settle(arrived: DataFrame, stored: DataFrame, scratch: Scratch) -> _Claims:
-    """Decide who has each arrived id. Of the stored rows, only id and position are searched."""
+def _settle(arrived: DataFrame, stored: Snapshot, name: str, scratch: Scratch) -> _Claims:
+    """Decide who has each arrived id. Of the table ``name``, only id and position are searched."""
     bids = arrived.groupBy(_ID).agg(F.min(ROW_NO).alias(ROW_NO))
-    held = stored.selectExpr(_ID, f"{ROW_NO} AS held_by").join(bids, _ID, "left_semi")
+    held = stored.lookup(name, bids.select(_ID)).selectExpr(_ID, f"{ROW_NO} AS held_by")
     won = scratch.keep(bids.join(held, _ID, "left").where(f"held_by IS NULL OR {ROW_NO} < held_by"))
     return _Claims(
         won=arrived.join(won, ROW_NO, "left_semi"),
         lost=arrived.join(won, ROW_NO, "left_anti"),
-        ousted=stored.join(won.where("held_by IS NOT NULL"), _ID, "left_semi"),
+        ousted=stored.lookup(name, won.where("held_by IS NOT NULL").select(_ID)),
     )
 
 
@@ -144,7 +144,7 @@ def _total_batch(batch: DataFrame, draft: Draft) -> None:
 
     spark = draft.layer.spark
     with Scratch(spark) as scratch:
-        claims = _settle(scratch.keep(batch), draft.table(_COUNTED), scratch)
+        claims = _settle(scratch.keep(batch), draft, _COUNTED, scratch)
         entries = [draft.table(DAILY_TOTALS), signed(claims.won, 1), signed(claims.ousted, -1)]
         sums = F.sum("n_payments").alias("n_payments"), money_total(F.sum("total")).alias("total")
         totals = union_all(entries).groupBy(*_DAY).agg(*sums).where("n_payments > 0")

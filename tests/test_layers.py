@@ -64,6 +64,8 @@ def test_upserts_replace_rows_and_parts_stay_few(spark, layer, monkeypatch):
         stored = draft.publish()
         expected |= dict.fromkeys(range(start, start + 4), label)
         assert mapping_of(stored.table("t"), "id", "label") == expected
+        found = mapping_of(stored.lookup("t", spark.range(4_990, 6_000)), "id", "label")
+        assert found == {key: value for key, value in expected.items() if key >= 4_990}
         assert len(stored.tables["t"].parts) <= 3
         assert stored.tables["t"].parts[0] == base
 
