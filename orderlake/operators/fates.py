@@ -15,7 +15,8 @@ Steps 2, 3 and 5 *drop* a row, which is routine. Steps 1, 4, 6 and 7 *refuse* it
 strict load. Exactly the refused rows have ``violations``.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,14 @@ REPEATED_KEY = "repeated_key"
 _STILL_IN = f"{FATE} = {literal(LOADED)}"
 
 
+class _Step(NamedTuple):
+    """A fate, with SQL for when it applies and for the violations that go with it."""
+
+    fate: str
+    applies: str
+    violations: str = "''"
+
+
 def is_loaded() -> Column:
     """Whether a judged row goes to core."""
     return F.expr(_STILL_IN)
@@ -55,20 +64,19 @@ def screen(
 
     Without ``parent``, the parent's core rows, no row is an orphan.
     """
-    rows = convert(staged, table, zone=zone)
+    rows = convert(staged, table, zone=zone).selectExpr(
+        "*", f"{literal(LOADED)} AS {FATE}", f"'' AS {VIOLATIONS}"
+    )
     drops = {}
     if parent is not None:
         rows = mark_matched(rows, parent, table.parent.key, "_has_parent")
-        drops[table.parent.key] = (ORPHAN, "NOT _has_parent")
+        drops[table.parent.key] = _Step(ORPHAN, "NOT _has_parent")
     if column := table.drop_unless_positive:
-        drops[column] = (f"no_{column}", f"({quoted(column)} > 0) IS NOT TRUE")
+        drops[column] = _Step(f"no_{column}", f"({quoted(column)} > 0) IS NOT TRUE")
 
-    outcomes = [
-        _refusal(INVALID, [rule for rule in table.rules_named("cast") if rule.column in drops]),
-        *(_drop(fate, condition) for fate, condition in drops.values()),
-        _refusal(INVALID, table.rules),
-    ]
-    return _with_outcome(rows, outcomes, _outcome(literal(LOADED))).drop("_has_parent")
+    needed_to_drop = [rule for rule in table.rules_named("cast") if rule.column in drops]
+    steps = [_refusal(INVALID, needed_to_drop), *drops.values(), _refusal(INVALID, table.rules)]
+    return _apply(rows, steps).drop("_has_parent")
 
 
 def judge(
@@ -88,21 +96,21 @@ def judge(
 
     if column := table.drop_repeats_of:
         rows = _mark_taken(rows, column, existing)
-        rows = _revise(rows, [_drop(f"repeated_{column}", quoted(_taken(column)))])
+        rows = _apply(rows, [_Step(f"repeated_{column}", quoted(_taken(column)))])
 
     key_rules = []
     for column in (table.key, *table.unique):
         rows = _mark_taken(rows, column, existing)
         name = "primary_key" if column == table.key else "unique"
         key_rules.append(Rule(name, column, f"NOT {quoted(_taken(column))}"))
-    outcomes = [_refusal(REPEATED_KEY, key_rules)]
+    steps = [_refusal(REPEATED_KEY, key_rules)]
 
     if table.lookup:
         column = table.lookup.key
         rows = mark_matched(rows, loaded[table.lookup], column, "_known")
         fate = f"unknown_{column.removesuffix('_id')}"
-        outcomes.append(_refusal(fate, [Rule("foreign_key", column, "_known")]))
-    return _revise(rows, outcomes).select(*kept_columns)
+        steps.append(_refusal(fate, [Rule("foreign_key", column, "_known")]))
+    return _apply(rows, steps).select(*kept_columns)
 
 
 def loaded_rows(
@@ -188,30 +196,21 @@ def _mark_taken(rows: DataFrame, column: str, existing: DataFrame | None) -> Dat
     return rows.withColumn(flag, F.col(flag) | F.col("_exists")).drop("_exists")
 
 
-def _outcome(fate: str, violations: str = "''") -> str:
-    return f"struct({fate} AS {FATE}, {violations} AS {VIOLATIONS})"
-
-
-def _drop(fate: str, condition: str) -> str:
-    """A CASE branch that drops the rows meeting the condition."""
-    return f"WHEN {condition} THEN {_outcome(literal(fate))}"
-
-
-def _refusal(fate: str, rules: list[Rule]) -> str:
-    """A CASE branch that refuses the rows breaking any of the rules, and says which."""
-    if not rules:
-        return ""
+def _refusal(fate: str, rules: Sequence[Rule]) -> _Step:
+    """The step that refuses the rows breaking any of the rules, and says which."""
     labels = (f"IF({rule.broken}, {literal(f'{rule.column}:{rule.name}')}, NULL)" for rule in rules)
-    outcome = _outcome(literal(fate), f"concat_ws(',', {', '.join(labels)})")
-    return f"WHEN {' OR '.join(rule.broken for rule in rules)} THEN {outcome}"
-
+    any_broken = " OR ".join(rule.broken for rule in rules) or "false"
+    return _Step(fate, any_broken, f"concat_ws({', '.join([literal(','), *labels])})")
 
-def _with_outcome(rows: DataFrame, branches: Iterable[str], otherwise: str) -> DataFrame:
-    decided = rows.withColumn("_outcome", F.expr(f"CASE {' '.join(branches)} ELSE {otherwise} END"))
-    return decided.drop(FATE, VIOLATIONS).select("*", "_outcome.*").drop("_outcome")
 
-
-def _revise(rows: DataFrame, branches: Iterable[str]) -> DataFrame:
-    """Apply further steps to the rows that are still in."""
-    unchanged = _outcome(FATE, VIOLATIONS)
-    return _with_outcome(rows, [f"WHEN NOT {_STILL_IN} THEN {unchanged}", *branches], unchanged)
+def _apply(rows: DataFrame, steps: Iterable[_Step]) -> DataFrame:
+    """Give each row that is still in the fate of the first step that applies to it."""
+    unchanged = f"struct({FATE}, {VIOLATIONS})"
+    branches = " ".join(
+        f"WHEN {step.applies}"
+        f" THEN struct({literal(step.fate)} AS {FATE}, {step.violations} AS {VIOLATIONS})"
+        for step in steps
+    )
+    outcome = F.expr(f"CASE WHEN NOT {_STILL_IN} THEN {unchanged} {branches} ELSE {unchanged} END")
+    others = [column for column in rows.columns if column not in (FATE, VIOLATIONS)]
+    return rows.withColumn("_outcome", outcome).selectExpr(*map(quoted, others), "_outcome.*")
