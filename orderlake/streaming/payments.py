@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.execution import run_together
 from orderlake.functions.money import money_total
 from orderlake.model import RAW, ROW_NO
-from orderlake.operators.cleaning import valid_rows
+from orderlake.operators.cleaning import converted_value, valid_rows
 from orderlake.operators.fates import (
     is_loaded,
     quarantine_name,
@@ -54,8 +54,11 @@ def start_payment_load(
     quarantine = quarantine_name(PAYMENTS)
 
     def load_batch(batch: DataFrame, draft: Draft) -> None:
+        # A small batch picks out the orders it names, instead of having all orders shuffled.
+        named = batch.select(converted_value(PAYMENTS, ORDERS.key).alias(ORDERS.key)).distinct()
+        parents = orders.join(named, ORDERS.key, "left_semi")
         with Scratch(layer.spark) as scratch:
-            screened = scratch.keep(screen(batch, PAYMENTS, orders))
+            screened = scratch.keep(screen(batch, PAYMENTS, parents))
             claims = _settle(screened.where(is_loaded()), draft, _ORIGINS, scratch)
             repeats = (refused_as_repeats(rows, PAYMENTS) for rows in (claims.lost, claims.ousted))
             set_aside = union_all(quarantined_rows(rows, PAYMENTS) for rows in (screened, *repeats))

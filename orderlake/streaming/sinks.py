@@ -22,6 +22,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every shuffle partition has a state store, and saves it after each batch even if it is empty.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
 
 def write_batches(
@@ -65,7 +67,7 @@ def upsert_to(
     """Keep a table equal to a streaming aggregate of many groups, writing only changed ones."""
     layer.create({name: schema_of(aggregate)})
     spark = aggregate.sparkSession
-    unless_chosen = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    unless_chosen = {option: spark.conf.get(option, v) for option, v in _STATE_ON_DISK.items()}
     with session_settings(spark, unless_chosen):
         return write_batches(
             aggregate, layer, lambda batch, draft: draft.upsert(name, batch, key), trigger, "update"
@@ -75,9 +77,10 @@ def upsert_to(
 def rewrite_to(aggregate: DataFrame, layer: Layer, name: str, trigger: Trigger) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate of few groups, writing it whole each time."""
     layer.create({name: schema_of(aggregate)})
-    return write_batches(
-        aggregate, layer, lambda batch, draft: draft.write(name, batch), trigger, "complete"
-    )
+    with session_settings(aggregate.sparkSession, _FEW_STATE_STORES):
+        return write_batches(
+            aggregate, layer, lambda batch, draft: draft.write(name, batch), trigger, "complete"
+        )
 
 
 def await_all(*queries: StreamingQuery) -> None:
