@@ -13,7 +13,6 @@ from orderlake.functions.sql_text import literal, literals, matches
 from orderlake.functions.times import utc_instant_sql
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_DIGIT_CODES = ", ".join(str(ord(digit)) for digit in "0123456789")
 _INTEGER = r"\s*+[+-]?\d++\s*+"
 _MANTISSA = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_NUMBER = _MANTISSA + r"\s*+"
@@ -93,7 +92,7 @@ def decimal(precision: int, scale: int) -> Conversion:
 
 def _has_digit_ends(text: str) -> str:
     """SQL for whether text starts and ends with an ASCII digit, so that a cast trims nothing."""
-    return f"({text} >= '0' AND {text} < ':' AND ascii(substr({text}, -1)) IN ({_DIGIT_CODES}))"
+    return f"({text} >= '0' AND {text} < ':' AND contains('0123456789', substr({text}, -1)))"
 
 
 def _flag(text: str) -> str:
