@@ -1,0 +1,22 @@
+"""Numbering the rows of groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderlake.execution import shuffle_width
+
+
+def number_within(rows: DataFrame, keys: Sequence[str], unique: str, number: str) -> DataFrame:
+    """Number the rows of each key from 0 without gaps, in no particular but a repeatable order.
+
+    A key's rows are dealt into salted runs. Each run is numbered by itself and shifted by the
+    sizes of the runs before it. Neither the keys nor the ``unique`` column may be null.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(unique), shuffle_width(rows.sparkSession)))
+    run = [*keys, "_salt"]
+    through_run = F.sum("count").over(Window.partitionBy(*keys).orderBy("_salt"))
+    shifts = salted.groupBy(*run).count().select(*run, (through_run - F.col("count")).alias(number))
+    in_run = F.row_number().over(Window.partitionBy(*run).orderBy(unique)) - 1
+    return salted.join(shifts, run).withColumn(number, F.col(number) + in_run).drop("_salt")
