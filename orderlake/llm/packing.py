@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.bpe import ID_BYTES, token_count
 from orderlake.llm.expressions import as_struct, unwrapped
-from orderlake.llm.numbering import number_within
+from orderlake.llm.hot_keys import number_within
 from orderlake.llm.packing_plan import Plan, plan_sequences
 from orderlake.llm.tokenizer import pack_ids
 from orderlake.sources.scratch import materialize
