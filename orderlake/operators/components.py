@@ -1,37 +1,31 @@
 """Connected components, in a number of steps that grows with the logarithm of the graph."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import splittable_join
 from orderlake.sources.scratch import Scratch, materialize
 
-# The most edges that one task is given to connect in memory.
-MAX_TASK_EDGES = 500_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node on an edge between two different 64-bit ids.
 
     ``edges`` has the columns ``a`` and ``b``. A component is named by one of its nodes.
 
-    Each step merges every node into its neighbour with the smallest hash, which shrinks a chain
-    by about half and a hub to a point (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Steps repeat until the edges that are left are counted to fit one task.
+    Each step merges every node into its neighbour with the smallest hash (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020), until no edge is left. A step is an
+    aggregation and two joins, so no task ever holds a component.
     """
     with Scratch(edges.sparkSession) as scratch:
         merges = []
         edges = scratch.keep(_simplified(edges))
-        while edges.count() > MAX_TASK_EDGES:
-            merges.append(scratch.keep(_leaders(edges, seed=len(merges))))
+        while not edges.isEmpty():
+            merges.append(scratch.keep(_leaders(edges, step=len(merges))))
             edges = scratch.keep(_simplified(_merged(edges, merges[-1])))
 
-        labels = _connect_remainder(edges)
+        labels = (merges.pop() if merges else edges).toDF("node", "component")
         for leaders in reversed(merges):
-            known = scratch.keep(labels).withColumnRenamed("node", "leader")
+            known = labels.withColumnRenamed("node", "leader")
             labels = splittable_join(leaders, known, "leader", "left").select(
                 "node", F.coalesce("component", "leader").alias("component")
             )
@@ -42,11 +36,18 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the smallest hash."""
-    lower_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
-    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS near")
-    return ends.groupBy("node").agg(F.expr(f"min_by(near, xxhash64(near, {seed})) AS leader"))
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the first of itself and its neighbours in this step's order.
+
+    The first step goes by id, which finishes every group whose members all point at the smallest.
+    In every second step a node may not choose itself, which shrinks any other hub to one edge.
+    """
+    order = f"xxhash64(near, {step})" if step else "near"
+    choices = "struct(a, b), struct(b AS a, a AS b)"
+    if step % 2 == 0:
+        choices += ", struct(a, a AS b), struct(b AS a, b)"
+    ends = edges.selectExpr(f"inline(array({choices})) AS (node, near)")
+    return ends.groupBy("node").agg(F.expr(f"min_by(near, {order}) AS leader"))
 
 
 def _merged(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -54,23 +55,3 @@ def _merged(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         led = splittable_join(edges, leaders.withColumnRenamed("node", end), end)
         edges = led.drop(end).withColumnRenamed("leader", end)
     return edges
-
-
-def _connect_remainder(edges: DataFrame) -> DataFrame:
-    # Defined here so that it travels by value, and executors need not have this package.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(b)] = root(a)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
