@@ -7,7 +7,18 @@ each as ``<name>.parquet``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, packing, personal_data, quality_rules, warc
+from orderlake.llm import (
+    bpe,
+    jaccard,
+    neighbours,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    warc,
+)
+from orderlake.llm.secret_examples import starter_findings
 from orderlake.sources.scratch import Scratch
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -49,6 +60,24 @@ def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFram
     return packing.pack_pieces(summed, SEQUENCE_TOKENS)
 
 
+def masked_secrets(spark: SparkSession, folder: str, findings: str | None = None) -> DataFrame:
+    """Each document with its credentials masked, and the score of every candidate in it.
+
+    ``findings`` is a Parquet table of labelled findings to train on in place of the starter set.
+    """
+    labelled = spark.read.parquet(findings) if findings else starter_findings(spark)
+    docs = read_table(spark, folder, "documents")
+    scanned = secret_scan.scan_secrets(docs, secret_scan.train_secret_filter(labelled))
+    return scanned.select("doc_id", "text", "n_secrets", "findings")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Co-train the quality classifier on the labels and all documents, and score each of them."""
+    docs = read_table(spark, folder, "documents")
+    examples = quality_classifier.labelled_examples(docs, read_table(spark, folder, "labels"))
+    return quality_classifier.classify_quality(docs, examples)
+
+
 def quality_verdicts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the rule ledger of all documents, and judge them by the standard policy."""
     ledger = quality_rules.store_ledger(read_table(spark, folder, "documents"), target)
@@ -78,3 +107,16 @@ def pseudonymized_documents(spark: SparkSession, folder: str, key: str = TRIAL_K
     """Each document with pseudonyms in place of its personal data, and where they stand."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return personal_data.pseudonymize(docs, key).withColumn("n_replaced", F.size("personal_data"))
+
+
+def near_duplicate_components(
+    spark: SparkSession, folder: str, width: int = 3, percent: int = 90
+) -> DataFrame:
+    """Each document's group of near copies, and how many documents it links with directly."""
+    return jaccard.jaccard_components(read_table(spark, folder, "documents"), width, percent)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str, query_every: int = 50) -> DataFrame:
+    """The five nearest among all embeddings for each one whose id ``query_every`` divides."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0))
