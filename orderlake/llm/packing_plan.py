@@ -24,6 +24,8 @@ RATE = 0.1
 STEP = 0.25
 # A configuration is used while it is worth no less than this share of the best.
 GOOD_ENOUGH = 0.9995
+# How often the demand is covered at most, with prices corrected in between.
+MAX_PASSES = 16
 # The shares of the solution that rounding tries to keep. Less leaves best fit more small pieces.
 KEPT_SHARES = (1.0, 0.9)
 
@@ -40,8 +42,30 @@ def plan_sequences(demand: list[int]) -> Plan:
 
 
 def solve_relaxation(demand: list[int]) -> dict[Configuration, float]:
-    """Fractional numbers of sequences that cover the demand, close to the fewest possible."""
-    prices = [float(length if count else 0) for length, count in enumerate(demand)]
+    """Fractional numbers of sequences that cover the demand, close to the fewest possible.
+
+    Lengths are the right prices when nearly every sequence can be filled. Otherwise the lengths
+    that were left to cheap configurations get dearer, and the demand is covered anew.
+    """
+    counts = np.array(demand, float)
+    prices = np.where(counts > 0, np.arange(len(demand)), 0.0)
+    solutions, lower_bound = [], 0.0
+    while len(solutions) < MAX_PASSES and prices.any():
+        solutions.append(amounts := _cover(demand, prices.tolist()))
+        worths = {held: prices[list(held)].sum() for held in amounts}
+        most = max(worths.values())
+        lower_bound = max(lower_bound, counts @ prices / most)
+        if GOOD_ENOUGH * sum(amounts.values()) <= lower_bound + 1:
+            break
+        shortfall = np.zeros(len(demand))
+        for held, amount in amounts.items():
+            np.add.at(shortfall, list(held), amount * (1 - worths[held] / most))
+        prices = prices * np.exp(shortfall / np.maximum(counts, 1))
+    return min(solutions, key=lambda amounts: sum(amounts.values()), default={})
+
+
+def _cover(demand: list[int], prices: list[float]) -> dict[Configuration, float]:
+    """Cover the demand step by step, lowering the prices of the lengths that each step covers."""
     uncovered = list(map(float, demand))
     amounts = defaultdict(float)
     while any(prices):
