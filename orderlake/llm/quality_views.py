@@ -44,7 +44,7 @@ _CLASS_OF = np.array(
     np.uint8,
 )
 _LEVELS = np.array(list(FACT_LEVELS.values()))
-_N_CONTENT = _N_CLASSES**2 + WORD_BUCKETS + len(REPEAT_WIDTHS) + 1
+_N_CONTENT = _N_CLASSES + _N_CLASSES**2 + WORD_BUCKETS + len(REPEAT_WIDTHS) + 1
 _N_ENTRIES = _N_CONTENT + sum(FACT_LEVELS.values())
 
 VIEWS = {"content": slice(0, _N_CONTENT), "metadata": slice(_N_CONTENT, _N_ENTRIES)}
@@ -77,14 +77,16 @@ def as_matrix(views: list[bytes]) -> np.ndarray:
 
 
 def _content(body: bytes, words: np.ndarray) -> bytes:
-    """Roots of the shares of character-class pairs and of hashed words, and how much repeats."""
+    """Shares of character classes, of their pairs and of hashed words, and how much repeats."""
     classes = _CLASS_OF.take(np.frombuffer(body, np.uint8))
     pairs = np.bincount(classes[:-1] * _N_CLASSES + classes[1:], minlength=_N_CLASSES**2)
     bag = np.bincount((words % WORD_BUCKETS).astype(np.intp), minlength=WORD_BUCKETS)
     runs = (window_hashes(words, width) for width in REPEAT_WIDTHS)
     repeats = [1 - len(sorted_distinct(hashes)) / len(hashes) for hashes in runs]
     repeats.append(np.count_nonzero(words[1:] == words[:-1]) / len(words))
-    entries = np.concatenate([np.sqrt(pairs / len(body)), np.sqrt(bag / len(words)), repeats])
+    # Counted per word, so that one stray character in each weighs as much as any entry can.
+    per_word = np.minimum(np.bincount(classes, minlength=_N_CLASSES) / len(words), 1)
+    entries = np.append(np.sqrt(np.concatenate([per_word, pairs / len(body), bag / len(words)])), repeats)
     return np.rint(255 * entries).astype(np.uint8).tobytes()
 
 
