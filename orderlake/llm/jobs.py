@@ -4,6 +4,8 @@ A corpus folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and `
 each as ``<name>.parquet``.
 """
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """DuckDB's SQL for all or some columns of a job's result, to check the job against."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode each document and decode it again: its token count, and digests of ids and text."""
     vocabulary = bpe.Vocabulary.load(spark, WORD_VOCABULARY, tokenizers)
