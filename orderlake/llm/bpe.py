@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import slice_bounds
+from orderlake.llm.expressions import with_fields
 from orderlake.llm.tokenizer import Decoder, Encoder, unsupported_features
 
+Conversion = Callable[[pa.Array], pa.Array]
+
 ID_BYTES = 4
-# An encoder looks through its memos once for each slice of a batch, so its slices are large.
-_ENCODER_SLICE_BYTES = 6 << 20
+# An encoder looks through its memos once for each slice of a batch, so slices are rather large.
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -54,16 +57,11 @@ def encode(
     first. There is no shuffle: repeated rows stay repeated, and no rows give no rows.
     """
 
-    @F.arrow_udf("binary")
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or Encoder(json.loads(vocabulary.definition.value))
-            for part in slice_bounds(texts, _ENCODER_SLICE_BYTES):
-                yield pa.array(encoder.encode(texts[part].fill_null("").to_pylist()), pa.binary())
+    def encoding(definition: dict) -> Conversion:
+        encoder = Encoder(definition)
+        return lambda texts: pa.array(encoder.encode(texts.fill_null("").to_pylist()), pa.binary())
 
-    # Marked so that the optimizer never copies the call into a later filter or function.
-    return rows.withColumn(into, encode_texts.asNondeterministic()(text))
+    return rows.withColumn(into, _converted(text, vocabulary, encoding, "binary"))
 
 
 def decode(
@@ -76,15 +74,26 @@ def decode(
     the original text, with U+FFFD for bytes that are not UTF-8.
     """
 
-    @F.arrow_udf("string")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = None
-        for packed in batches:
-            decoder = decoder or Decoder(json.loads(vocabulary.definition.value))
-            for part in slice_bounds(packed):
-                yield pa.array(decoder.decode(packed[part].fill_null(b"").to_pylist()), pa.string())
+    def decoding(definition: dict) -> Conversion:
+        decoder = Decoder(definition)
+        return lambda ids: pa.array(decoder.decode(ids.fill_null(b"").to_pylist()), pa.string())
+
+    return rows.withColumn(into, _converted(tokens, vocabulary, decoding, "string"))
+
+
+def round_trip(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """The same as ``encode`` followed by ``decode``, with one Python worker per task, not two."""
+
+    def both_ways(definition: dict) -> Conversion:
+        encoder, decoder = Encoder(definition), Decoder(definition)
+
+        def convert(texts: pa.Array) -> pa.Array:
+            packed = encoder.encode(texts.fill_null("").to_pylist())
+            return pa.StructArray.from_arrays([packed, decoder.decode(packed)], ["tokens", "decoded"])
 
-    return rows.withColumn(into, decode_ids(tokens))
+        return convert
+
+    return with_fields(rows, _converted(text, vocabulary, both_ways, "tokens binary, decoded string"))
 
 
 def token_count(tokens: Column | str) -> Column:
@@ -97,3 +106,21 @@ def unpack_ids(tokens: Column | str) -> Column:
     big_endian = F.regexp_replace(F.hex(tokens), "(..)(..)(..)(..)", "$4$3$2$1")
     digits = F.regexp_extract_all(big_endian, F.lit(".{8}"), 0)
     return F.transform(digits, lambda number: F.conv(number, 16, 10).cast("long"))
+
+
+def _converted(
+    column: str, vocabulary: Vocabulary, prepare: Callable[[dict], Conversion], result_type: str
+) -> Column:
+    """A column converted slice by slice, by a function that each task prepares once."""
+
+    @F.arrow_udf(result_type)
+    def convert_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        convert = None
+        for values in batches:
+            convert = convert or prepare(json.loads(vocabulary.definition.value))
+            for part in slice_bounds(values, _SLICE_BYTES):
+                yield convert(values[part])
+                pa.default_memory_pool().release_unused()
+
+    # Marked so that the optimizer never copies the call into a later filter or function.
+    return convert_all.asNondeterministic()(column)

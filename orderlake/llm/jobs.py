@@ -44,9 +44,7 @@ def statement(name: str) -> str:
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode each document and decode it again: its token count, and digests of ids and text."""
     vocabulary = bpe.Vocabulary.load(spark, WORD_VOCABULARY, tokenizers)
-    docs = read_table(spark, folder, "documents")
-    encoded = bpe.encode(docs, vocabulary).select("doc_id", "tokens")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         bpe.token_count("tokens").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
