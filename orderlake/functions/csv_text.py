@@ -21,6 +21,12 @@ def has_odd_quotes(text: Column) -> Column:
     return quotes.bitwiseAND(1) == 1
 
 
+def separators(line: Column, starts_quoted: Column) -> Column:
+    """The number of commas outside quotes in one line of a record."""
+    reopened = F.concat(F.when(starts_quoted, '"').otherwise(""), line)
+    return F.length(F.regexp_replace(reopened, r'"[^"]*+"?|[^",]++', ""))
+
+
 def split_records(content: Column) -> Column:
     """The records of a whole file, without their line ends or a leading byte order mark."""
     return F.regexp_extract_all(F.regexp_replace(content, r"\A\ufeff", ""), F.lit(_RECORD))

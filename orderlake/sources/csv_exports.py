@@ -3,7 +3,8 @@
 Values may hold line breaks, and Spark's CSV reader can honour those only by giving each file to a
 single task. The reader here lets Spark split files into lines anywhere, and afterwards joins the
 few lines that belong together: a line with an odd number of quotes opens a multi-line record, and
-the next such line closes it.
+the next such line closes it. Each line knows how many of those come before it, so it is classified
+where it lies, and only the lines of multi-line records are shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,17 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.execution import broadcast_if_small
-from orderlake.functions.csv_text import field_value, has_odd_quotes, split_fields
+from orderlake.functions.csv_text import field_value, has_odd_quotes, separators, split_fields
 from orderlake.model import ROW_NO, Table
 from orderlake.operators.cleaning import apply_defaults
 from orderlake.sources.scratch import Scratch
 
 # Every message about a malformed export starts with this.
 MALFORMED = "Malformed export"
-# A longer record is taken for the work of a stray quote and fails the read.
-MAX_RECORD_LINES = 100_000
 
 _SPLIT = ["file", "split_start"]
+_SPAN = ["file", "span_no"]
+_PLACE = [ROW_NO, "file", "line_in_file"]
 # Enough for the offsets of about a million splits. Beyond it, the lines are shuffled to meet them.
 _MAX_OFFSET_BYTES = 48 << 20
 
@@ -53,9 +54,8 @@ def read_export(
     action on the result fails if a quote is left open, or a record is not UTF-8 or has the wrong
     number of fields.
     """
-    scratch = scratch or Scratch(spark)
-    records = _records(_numbered_lines(spark, path, scratch), scratch)
-    return _bind(records, table.columns, table.columns)
+    lines = _numbered_lines(spark, path, scratch or Scratch(spark))
+    return _bind(lines, table.columns, table.columns)
 
 
 def read_export_by_header(
@@ -66,14 +66,14 @@ def read_export_by_header(
     Names match regardless of case and padding. Unknown ones are ignored, and absent columns get
     their declared defaults.
     """
-    scratch = scratch or Scratch(spark)
-    records = _records(_numbered_lines(spark, path, scratch), scratch)
+    lines = _numbered_lines(spark, path, scratch or Scratch(spark))
+    records = _records(lines, _spans(lines))
     names = F.transform(split_fields(F.col("text")), lambda f: F.lower(F.trim(field_value(f))))
     headers = records.where("line_in_file = 1").select(names).distinct().take(2)
     if len(headers) > 1:
         raise MalformedExport(f"{MALFORMED}: the files in {path} have different headers")
     header = headers[0][0] if headers else table.columns
-    staged = _bind(records, header, [column for column in table.columns if column in header])
+    staged = _bind(lines, header, [column for column in table.columns if column in header])
     try:
         return apply_defaults(staged, table, load_time).select(ROW_NO, *table.columns)
     except ValueError as lack:
@@ -81,100 +81,115 @@ def read_export_by_header(
 
 
 def _numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
-    """Every line with its number in the export and in its file.
+    """Every line with its place and, if it is part of a multi-line record, that one's ``span_no``.
 
     The lines are stored first, because two scans need not split a file at the same places.
     """
-    lines = scratch.keep(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("scan_no"),
-            F.col("value").alias("text"),
-            has_odd_quotes(F.col("value")).alias("toggles"),
-        )
+    lines = scratch.keep(_scanned_lines(spark, path))
+    offsets = broadcast_if_small(scratch.keep(_split_offsets(lines)), _MAX_OFFSET_BYTES)
+    placed = lines.join(offsets, _SPLIT).selectExpr(
+        "*",
+        f"scan_no + to_row_no AS {ROW_NO}",
+        "scan_no + to_line_in_file AS line_in_file",
+        "toggles_scanned + to_toggles_before AS toggles_before",
+    )
+    starts_quoted = "(toggles_before % 2 = 1)"
+    has_crlf = f"{starts_quoted} = toggles AND endswith(text, '\\r') AND line_in_file <= n_line_feeds"
+    return placed.selectExpr(
+        *_PLACE,
+        "toggles",
+        f"{starts_quoted} AS starts_quoted",
+        f"IF(toggles OR {starts_quoted}, toggles_before DIV 2, NULL) AS span_no",
+        f"IF({has_crlf}, left(text, length(text) - 1), text) AS text",
+    )
+
+
+def _scanned_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines, each with the number of lines and of toggling lines that its task met before it."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.monotonically_increasing_id().alias("scan_no"),
+        F.col("value").alias("text"),
+        has_odd_quotes(F.col("value")).alias("toggles"),
+    )
+    # Each mention is a counter of its own, which advances only on the rows that take its branch.
+    counter = "monotonically_increasing_id()"
+    return lines.selectExpr(
+        "*",
+        f"IF(toggles, {counter} - shiftleft(bigint(spark_partition_id()), 33), scan_no - {counter})"
+        " AS toggles_scanned",
     )
-    splits = lines.groupBy(*_SPLIT).agg(
+
+
+def _split_offsets(lines: DataFrame) -> DataFrame:
+    """For each input split, what turns its task's counts into counts within the file or export."""
+    splits = lines.groupBy(*_SPLIT, "file_size").agg(
         F.min("scan_no").alias("first_scan_no"),
+        F.min("toggles_scanned").alias("first_toggles"),
         F.count("*").alias("n_lines"),
         F.count_if("toggles").alias("n_toggles"),
+        F.sum(F.octet_length("text") + 1).alias("n_bytes"),
     )
     # These windows see one row per input split, not per line.
     in_export = Window.orderBy(_natural_order("file"), *_SPLIT)
-    in_file = Window.partitionBy("file").orderBy("split_start")
+    whole_file = Window.partitionBy("file")
+    in_file = whole_file.orderBy("split_start")
 
     def before(count: str, window) -> Column:
         return F.sum(count).over(window) - F.col(count)
 
-    offsets = scratch.keep(
-        splits.select(
-            *_SPLIT,
-            "first_scan_no",
-            before("n_lines", in_export).alias("lines_before"),
-            before("n_lines", in_file).alias("lines_before_in_file"),
-            before("n_toggles", in_file).alias("toggles_before"),
-        )
-    )
-    line_in_split = F.col("scan_no") - F.col("first_scan_no") + 1
-    return lines.join(broadcast_if_small(offsets, _MAX_OFFSET_BYTES), _SPLIT).withColumns(
-        {
-            ROW_NO: F.col("lines_before") + line_in_split,
-            "line_in_file": F.col("lines_before_in_file") + line_in_split,
-        }
+    # The scan drops a byte order mark of three bytes, and does not tell if a final LF is missing.
+    lacks_final_lf = (F.col("file_size") - F.sum("n_bytes").over(whole_file)).isin(-1, 2)
+    return splits.select(
+        *_SPLIT,
+        (before("n_lines", in_export) + 1 - F.col("first_scan_no")).alias("to_row_no"),
+        (before("n_lines", in_file) + 1 - F.col("first_scan_no")).alias("to_line_in_file"),
+        (before("n_toggles", in_file) - F.col("first_toggles")).alias("to_toggles_before"),
+        (F.sum("n_lines").over(whole_file) - lacks_final_lf.cast("int")).alias("n_line_feeds"),
     )
 
 
-def _records(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lines joined into records, each placed by its first line."""
-    place = [ROW_NO, "file", "line_in_file"]
-    toggling, records = lines.where("toggles"), lines.where("NOT toggles").select(*place, "text")
-    if not toggling.isEmpty():
-        members = scratch.keep(_multi_line_members(toggling))
-        # Only the lines between a record's first and last have to be searched for among all.
-        inner = scratch.keep(members.where("is_inner").select(ROW_NO))
-        pieces = records.join(inner, ROW_NO, "left_semi").union(toggling.select(*records.columns))
-        in_order = F.sort_array(F.collect_list(F.struct(ROW_NO, "text")))["text"]
-        joined = (
-            pieces.join(members, ROW_NO)
-            .groupBy("record_start")
-            .agg(*(F.min(c).alias(c) for c in place), F.array_join(in_order, "\n").alias("text"))
-        )
-        records = records.join(inner, ROW_NO, "left_anti").union(joined.drop("record_start"))
-    text = F.col("text")
-    without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("text", without_cr)
-
-
-def _multi_line_members(toggling: DataFrame) -> DataFrame:
-    """The ``row_no`` of every line of a multi-line record, with that of the record's first."""
-    toggle_no = F.col("toggles_before") + F.row_number().over(
-        Window.partitionBy(*_SPLIT).orderBy(ROW_NO)
-    )
+def _spans(lines: DataFrame) -> DataFrame:
+    """The place and ``n_fields`` of each multi-line record, found without gathering its lines."""
+    n_fields = F.sum(separators(F.col("text"), F.col("starts_quoted"))) + 1
     spans = (
-        toggling.withColumn("span_no", F.shiftright(toggle_no + 1, 1))
-        .groupBy("file", "span_no")
+        lines.where("span_no IS NOT NULL")
+        .groupBy(*_SPAN)
         .agg(
+            F.min(ROW_NO).alias(ROW_NO),
             F.min("line_in_file").alias("line_in_file"),
-            F.min(ROW_NO).alias("record_start"),
-            F.max(ROW_NO).alias("record_end"),
+            F.when(F.count_if("toggles") == 2, n_fields).alias("n_fields"),
         )
     )
-    closed = (F.col("record_end") - F.col("record_start")).between(1, MAX_RECORD_LINES - 1)
-    members = _require(spans, closed, F.lit("a quote is left open")).withColumn(
-        ROW_NO, F.explode(F.sequence("record_start", "record_end"))
-    )
-    is_inner = f"{ROW_NO} NOT IN (record_start, record_end) AS is_inner"
-    return members.selectExpr(ROW_NO, "record_start", is_inner)
+    return _require(spans, F.isnotnull("n_fields"), F.lit("a quote is left open"))
+
+
+def _records(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The records of one line, and those of the given spans, each placed by its first line."""
+    pieces = lines.select(*_SPAN, F.struct(ROW_NO, "text").alias("piece")).join(spans, _SPAN)
+    whole = F.array_join(F.sort_array(F.collect_list("piece"))["text"], "\n")
+    gathered = pieces.groupBy("span_no", *_PLACE).agg(whole.alias("text")).drop("span_no")
+    return lines.where("span_no IS NULL").select(*_PLACE, "text").union(gathered)
+
+
+def _bind(lines: DataFrame, layout: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The data records as ``row_no`` and ``columns``, given the names of their fields in order.
+
+    Stray quotes fail on the number of fields before all lines between them are gathered.
+    """
 
+    def of_right_width(rows: DataFrame, n_fields: Column) -> DataFrame:
+        problem = F.format_string(f"%d fields instead of {len(layout)}", n_fields)
+        fits = (F.col("line_in_file") == 1) | n_fields.isNull() | (n_fields == len(layout))
+        return _require(rows, fits, problem)
 
-def _bind(records: DataFrame, layout: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The data records as ``row_no`` and ``columns``, given the names of their fields in order."""
+    data = _records(lines, of_right_width(_spans(lines), F.col("n_fields"))).where("line_in_file > 1")
     # A generator, so that the check below reuses the split instead of repeating it.
     fields = F.explode(F.array(split_fields(F.col("text")))).alias("fields")
-    data = records.where("line_in_file > 1")
     rows = _require(data, F.is_valid_utf8("text"), F.lit("no valid UTF-8")).select("*", fields)
-    problem = F.format_string(f"%d fields instead of {len(layout)}", F.size("fields"))
-    return _require(rows, F.size("fields") == len(layout), problem).select(
+    return of_right_width(rows, F.size("fields")).select(
         ROW_NO, *(field_value(F.col("fields")[layout.index(name)]).alias(name) for name in columns)
     )
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import crosscheck
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def plain(value):
     """A value as tuples, UTC wall-clock times and rounded floats, so that equal means equal."""
@@ -58,16 +60,33 @@ def sql_rows(folder: str, query: str) -> list[tuple]:
     return list(sql_result(folder, crosscheck.with_load_steps(query))[1].elements())
 
 
-def assert_agrees_with_sql(result: DataFrame, job: Callable, folder: str) -> None:
-    """Compare a result with what the job's cross-check statement gives for a landing folder."""
+def assert_agrees_with_sql(result: DataFrame, job: Callable, folder: str) -> int:
+    """Compare a result with what the job's statement gives for a landing folder; count the rows."""
     columns, expected = sql_result(folder, crosscheck.statement(job))
     actual = rows_of(result)
     assert result.columns == columns
     unexpected, missing = list(actual - expected), list(expected - actual)
     assert (unexpected[:3], missing[:3]) == ([], [])
+    return actual.total()
 
 
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that a frame ran with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
+def plan_metric(frame: DataFrame, metric: str, node_name: str = "") -> int:
+    """Run a frame, and add up one metric of the plan's nodes whose name starts as given."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        counts = node.nodeName().startswith(node_name) and node.metrics().contains(metric)
+        own = node.metrics().apply(metric).value() if counts else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())

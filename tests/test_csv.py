@@ -22,7 +22,7 @@ from orderlake.sources.delivered_files import (
     read_exports_by_header,
 )
 from tests.exports import write_landing
-from tests.helpers import assert_agrees_with_sql, frame_of, rows_of
+from tests.helpers import NO_BROADCASTS, assert_agrees_with_sql, frame_of, plan_metric, rows_of
 
 COLUMNS = STATUS_HISTORY.columns
 HEADER = ",".join(COLUMNS)
@@ -83,6 +83,32 @@ def test_written_exports_read_back_unchanged_and_in_order(spark, tmp_path):
     assert in_order(read_export(spark, str(tmp_path / "export"), STATUS_HISTORY)) == records
 
 
+def test_a_value_may_have_any_number_of_lines(spark, tmp_path):
+    records = [["1", 'a "line",\r\n' * 150_000, "3", "4", "5", "6"]]
+    staged = frame_of(spark, [(1, *records[0])], "row_no", *COLUMNS)
+    write_export(staged, STATUS_HISTORY, str(tmp_path / "export"))
+    assert in_order(read_export(spark, str(tmp_path / "export"), STATUS_HISTORY)) == records
+
+
+def test_a_final_cr_is_data_unless_a_line_feed_follows(spark, tmp_path):
+    endings = ["6\r", "6\r\n", '"\n"\r', "6\r\r\n"]
+    contents = [f"{mark}{HEADER}\r\n1,2,3,4,5,{end}" for mark in ("", "\ufeff") for end in endings]
+    for n, content in enumerate(contents):
+        (tmp_path / f"{n}.csv").write_bytes(content.encode())
+    staged = read_export(spark, str(tmp_path), STATUS_HISTORY)
+    assert [record[-1] for record in in_order(staged)] == ["6\r", "6", "\n\r", "6\r"] * 2
+
+
+@pytest.mark.parametrize("codegen", ["FALLBACK", "NO_CODEGEN"])
+def test_only_the_lines_of_multi_line_records_are_shuffled(spark, tmp_path, codegen):
+    content = f"{HEADER}\n" + ("1,2,3,4,5,6\n" * 2_000 + '1,2,3,"a\nb\nc",5,6\n') * 2
+    (tmp_path / "export.csv").write_text(content)
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.codegen.factoryMode": codegen}):
+        staged = read_export(spark, str(tmp_path), STATUS_HISTORY)
+        assert plan_metric(staged, "shuffleRecordsWritten") < 20
+        assert in_order(staged) == parse(content)[1:]
+
+
 @pytest.mark.parametrize(
     ("record", "problem"),
     [
@@ -90,6 +116,7 @@ def test_written_exports_read_back_unchanged_and_in_order(spark, tmp_path):
         ("1,2,3,4,5,6,7", "7 fields instead of 6 at line 3"),
         ("", "1 fields instead of 6 at line 3"),
         ('1,2,3,4,5,"6', "a quote is left open at line 3"),
+        ('1,2"\n1,2,3,4,5,6\n1,2,3,4,5",6', "3 fields instead of 6 at line 3"),
         ("1,2,3,4,5,año", "no valid UTF-8 at line 3"),
     ],
 )
@@ -100,6 +127,12 @@ def test_a_malformed_record_fails_even_a_count(spark, tmp_path, record, problem)
         read_export(spark, str(tmp_path / "export.csv"), STATUS_HISTORY).count()
 
 
+def test_a_quote_left_open_in_the_header_fails(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('"header\n1,2,3,4,5,6\n')
+    with pytest.raises(Exception, match="a quote is left open at line 1"):
+        read_export(spark, str(tmp_path), STATUS_HISTORY).count()
+
+
 def test_headers_bind_moved_columns_and_defaults_fill_absent_ones(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text(" REASON ,extra,status,order_id,status_history_id,changed_by\nr,x,s,o,h,\n")

@@ -13,11 +13,10 @@ from orderlake.reports.business import high_value_lines, small_payments_by_city
 from orderlake.reports.suite import REPORTS
 from orderlake.schema import CUSTOMERS, TABLES
 from orderlake.shop import open_shop
-from tests.helpers import final_plan
+from tests.helpers import NO_BROADCASTS, final_plan
 
 # The JVM interprets methods of more bytes than this.
 LARGEST_COMPILED_METHOD = 8_000
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Makes a few hundred thousand rows look as large as real data.
 EASILY_SKEWED = NO_BROADCASTS | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
