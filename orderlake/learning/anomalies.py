@@ -1,9 +1,13 @@
 """Flagging orders and payments that pass every rule but are far from what their peers look like.
 
-Money and counts vary by factors, so all figures are compared on a logarithmic scale. Norms are
-percentiles, which the outliers themselves cannot move.
+Every order and payment is scored in every measure. Money and counts vary by factors, so figures are
+compared on a logarithmic scale, shifted so that it holds zero. Norms are percentiles, which the
+outliers themselves cannot move. The fewer peers a record has, the more it is held to the norm of
+all records; having hardly any peers is a measure of its own.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,25 +17,36 @@ from orderlake.operators.joins import splittable_join
 from orderlake.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.layers import Layer
-from orderlake.sources.scratch import materialize, target_or_scratch
+from orderlake.sources.scratch import Scratch, target_or_scratch
+
+
+class Measure(NamedTuple):
+    """SQL for a figure and for the peer group it is compared within, and the scale's shift."""
 
-# By measure, its value and the peer group that it is compared within.
+    value: str
+    peers: str
+    shift: float = 0.01
+
+
+# This measure has no figure: its value is the share of records that are in the peer group.
+RARITY = "currency_share"
+_MARKET = "concat_ws('/', customers.segment, currency)"
+_CURRENCIES = "concat_ws('/', currency, orders.currency)"
 ORDER_MEASURES = {
-    "order_total": ("order_total", "concat_ws('/', customers.segment, currency)"),
-    "n_lines": ("n_lines", "customers.segment"),
-    "largest_quantity": ("largest_quantity", "customers.segment"),
-    "total_to_lines": ("try_divide(double(order_total), lines_total)", "channel"),
+    "order_total": Measure("order_total", _MARKET),
+    "n_lines": Measure("n_lines", "customers.segment", shift=1),
+    "largest_quantity": Measure("largest_quantity", "customers.segment", shift=1),
+    "total_to_lines": Measure("double(order_total + 0.01) / (lines_total + 0.01)", "channel"),
+    RARITY: Measure("0", "currency"),
 }
 PAYMENT_MEASURES = {
-    "amount": ("amount", "concat_ws('/', customers.segment, currency)"),
-    "amount_to_order": (
-        "try_divide(double(amount), orders.order_total)",
-        "concat_ws('/', currency, orders.currency)",
-    ),
+    "amount": Measure("amount", _MARKET),
+    "amount_to_order": Measure("double(amount + 0.01) / (orders.order_total + 0.01)", _CURRENCIES),
+    RARITY: Measure("0", _CURRENCIES),
 }
 
-# Smaller peer groups have no norm.
-MIN_PEERS = 30
+# In a group's norm, the norm of all records weighs as much as this many peers.
+PRIOR_PEERS = 30
 # Values are placed on a scale with this many steps per factor of e.
 STEPS_PER_E = 100
 # The least spread, in steps, so that where nearly all peers agree a small difference is no outlier.
@@ -39,11 +54,12 @@ MIN_SPREAD = 50
 # The 95th percentile of a normal distribution, in standard deviations.
 _Z_95 = 1.645
 
-_PEERS = ["table_name", "measure", "peer_group"]
+_MEASURE = ["table_name", "measure"]
+_PEERS = [*_MEASURE, "peer_group"]
 
 
 def measurements(shop: Shop) -> DataFrame:
-    """One row per order or payment and measure that is above zero for it."""
+    """One row per order or payment and measure."""
     shop = shop.keeping(CUSTOMERS, ORDERS)
     lines = (
         shop.core(ORDER_ITEMS)
@@ -54,58 +70,85 @@ def measurements(shop: Shop) -> DataFrame:
             F.sum("line_total").alias("lines_total"),
         )
     )
-    orders = shop.core(ORDERS, CUSTOMERS).join(lines, "order_id", "left")
-    payments = shop.core(PAYMENTS, ORDERS, CUSTOMERS)
+    orders = shop.core(ORDERS, CUSTOMERS).join(lines, "order_id", "left").fillna(0, lines.columns)
     measured = _measure(orders, ORDERS, ORDER_MEASURES).union(
-        _measure(payments, PAYMENTS, PAYMENT_MEASURES)
+        _measure(shop.core(PAYMENTS, ORDERS, CUSTOMERS), PAYMENTS, PAYMENT_MEASURES)
     )
-    return measured.where("value > 0").withColumn("step", F.floor(F.ln("value") * STEPS_PER_E))
+    return measured.selectExpr("*", f"floor(ln(value + shift) * {STEPS_PER_E}) AS step")
 
 
 def learn_norms(measured: DataFrame) -> DataFrame:
-    """Per measure and peer group, the median step and the spread below and above it.
+    """Per measure and peer group, its ``share``, the median step and the spread below and above.
 
     The percentiles are exact, yet small to hold, because the scale has only a few thousand steps.
+    Where a small group disagrees with all records, the doubt about its median widens its spread.
     """
-    groups = measured.groupBy(*_PEERS).agg(
-        F.count("*").alias("n_peers"), F.percentile("step", [0.05, 0.5, 0.95]).alias("at")
-    )
-    return groups.where(F.col("n_peers") >= MIN_PEERS).selectExpr(
-        *_PEERS,
-        "at[1] AS median",
-        f"greatest((at[1] - at[0]) / {_Z_95}, {MIN_SPREAD}) AS spread_below",
-        f"greatest((at[2] - at[1]) / {_Z_95}, {MIN_SPREAD}) AS spread_above",
+
+    def percentiles(keys: list[str], name: str) -> DataFrame:
+        at = F.percentile("step", [0.05, 0.5, 0.95])
+        return measured.groupBy(*keys).agg(F.count("*").alias(f"n_{name}"), at.alias(name))
+
+    def spread(width: str) -> str:
+        return f"greatest(sqrt(pow(({width}) / {_Z_95}, 2) + doubt), {MIN_SPREAD})"
+
+    return (
+        splittable_join(percentiles(_PEERS, "own"), percentiles(_MEASURE, "broad"), _MEASURE)
+        .selectExpr("*", f"n_own / (n_own + {PRIOR_PEERS}) AS trust")
+        .selectExpr(
+            "*",
+            "zip_with(own, broad, (a, b) -> b + trust * (a - b)) AS at",
+            "trust * (1 - trust) * pow(own[1] - broad[1], 2) AS doubt",
+        )
+        .selectExpr(
+            *_PEERS,
+            "n_own / n_broad AS share",
+            "at[1] AS median",
+            f"{spread('at[1] - at[0]')} AS spread_below",
+            f"{spread('at[2] - at[1]')} AS spread_above",
+        )
     )
 
 
-def flag_unusual_records(
-    spark: SparkSession, source: Source, target: str | None = None, threshold: float = 3.5
-) -> DataFrame:
-    """One row per order or payment and measure in which it is implausible, with the evidence.
+def score_records(measured: DataFrame, norms: DataFrame) -> DataFrame:
+    """Each measurement with its ``typical_value`` and ``score``.
 
-    ``score`` is a robust z-score, negative for values that are too small, and is listed if its
-    size exceeds ``threshold``. The norms are published in ``<target>/norms``.
+    The score is a robust z-score, negative for values that are too small. A share scores as the
+    point at which the normal curve has fallen to that share of its peak.
     """
-    measured = materialize(measurements(open_shop(spark, source)))
-    layer = Layer(spark, f"{target_or_scratch(spark, target)}/norms")
-    norms = layer.replace("norms", learn_norms(measured))
-    score = F.expr("(step - median) / IF(step < median, spread_below, spread_above)")
-    unusual = splittable_join(measured, norms, _PEERS).where(F.abs(score) > threshold)
-    return unusual.select(
+    is_share = f"measure = {literal(RARITY)}"
+    deviation = "(step - median) / IF(step < median, spread_below, spread_above)"
+    return splittable_join(measured, norms, _PEERS).selectExpr(
         "table_name",
         "record_id",
         "measure",
         "peer_group",
-        "value",
-        F.round(F.exp(F.col("median") / STEPS_PER_E), 2).alias("typical_value"),
-        score.alias("score"),
+        f"IF({is_share}, share, value) AS value",
+        f"IF({is_share}, NULL, round(exp(median / {STEPS_PER_E}) - shift, 2)) AS typical_value",
+        f"IF({is_share}, -sqrt(-2 * ln(share)), {deviation}) AS score",
     )
 
 
-def _measure(rows: DataFrame, table: Table, measures: dict[str, tuple[str, str]]) -> DataFrame:
+def flag_unusual_records(
+    spark: SparkSession, source: Source, target: str | None = None, threshold: float = 3.5
+) -> DataFrame:
+    """One row per order or payment and measure in which it is implausible, with the evidence.
+
+    These are the rows of ``score_records`` whose score exceeds ``threshold`` in size. The ``norms``
+    and all ``scores`` are published in ``<target>/norms``.
+    """
+    draft = Layer(spark, f"{target_or_scratch(spark, target)}/norms").draft()
+    with Scratch(spark) as scratch:
+        measured = scratch.keep(measurements(open_shop(spark, source)))
+        draft.write("norms", learn_norms(measured))
+        draft.write("scores", score_records(measured, draft.table("norms")))
+    return draft.publish().table("scores").where(F.abs("score") > threshold)
+
+
+def _measure(rows: DataFrame, table: Table, measures: dict[str, Measure]) -> DataFrame:
     figures = ", ".join(
-        f"({literal(name)} AS measure, {peers} AS peer_group, double({value}) AS value)"
-        for name, (value, peers) in measures.items()
+        f"({literal(name)} AS measure, {peers} AS peer_group,"
+        f" double({value}) AS value, double({shift}) AS shift)"
+        for name, (value, peers, shift) in measures.items()
     )
     return rows.selectExpr(
         f"{literal(table.name)} AS table_name",

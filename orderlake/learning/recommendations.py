@@ -1,95 +1,112 @@
-"""Recommending the products that others bought around the same time as a customer's own.
+"""Recommending the best sellers of the tastes that a customer's purchases show.
 
-This is an item-to-item neighbourhood model. Two products are related when they lie close together
-in the order in which a customer first bought things. Every purchase is used, and each meets a
-fixed number of others, so a customer with a huge history costs no more per purchase than anyone.
+A *taste* is a community of products that the same people buy. Tastes are found by label propagation
+between products and their buyers (Barber and Clark, 2009). Every purchase votes in every round and
+no two purchases are ever paired, so the work is linear even for a customer who bought everything.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.execution import run_together
 from orderlake.functions.times import wall_clock
-from orderlake.operators.dedupe import top_per_key
-from orderlake.operators.joins import keep_matched, splittable_join, union_all
+from orderlake.operators.dedupe import first_per_key, top_per_key
+from orderlake.operators.joins import splittable_join
 from orderlake.operators.pairs import repeat_rows
-from orderlake.operators.sequences import RunningSum, Sequences
+from orderlake.operators.sequences import GroupSum, RunningSum, Sequences
 from orderlake.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.layers import Layer
-from orderlake.sources.scratch import materialize, target_or_scratch
+from orderlake.sources.scratch import Scratch, target_or_scratch
 
-# Purchases count as close if at most this many places apart.
-CONTEXT = 4
-# The size of each product's neighbourhood in the model.
-NEIGHBOURS = 15
+# A taste's votes count by how far they exceed what this many times its overall odds would bring,
+# which keeps one taste from swallowing the catalogue.
+RESOLUTION = 10
 
+# Decimals add up to the same total in any order, which keeps the model repeatable.
+_WEIGHT = "decimal(9,6)"
 
-def first_purchases(shop: Shop, cutoff: str) -> DataFrame:
-    """One row per customer and product bought before ``cutoff``, with when it first was."""
+
+def purchases_before(shop: Shop, cutoff: str) -> DataFrame:
+    """One row per customer and product bought before ``cutoff``."""
     return (
         shop.core(ORDER_ITEMS, ORDERS, PRODUCTS)
         .where(F.col("orders.order_datetime") < wall_clock(cutoff))
-        .groupBy("orders.customer_id", "product_id", "products.is_active")
-        .agg(F.min("orders.order_datetime").alias("time"), F.min("order_item_id").alias("line"))
+        .select("orders.customer_id", "product_id", "products.is_active")
+        .distinct()
     )
 
 
-def related_products(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Per product, its closest active ``related_id``s, weighted by the share of its buyers."""
-    histories = Sequences.of(purchases, ["customer_id"], ["time", "line"])
-    numbered = histories.annotate(turn=RunningSum(F.lit(1))).rows
-    earlier = numbered.selectExpr(
-        "customer_id", "product_id AS a", f"explode(sequence(turn + 1, turn + {CONTEXT})) AS turn"
+def product_tastes(purchases: DataFrame, rounds: int, scratch: Scratch) -> DataFrame:
+    """Each product's ``taste``, named by a product, its ``weight`` there and its ``n_purchases``."""
+    buyers = purchases.groupBy("product_id", "is_active").agg(F.count("*").alias("n_purchases"))
+    products = buyers.withColumns(
+        {"taste": F.col("product_id"), "weight": F.expr("ln(n_purchases + 2)").cast(_WEIGHT)}
     )
-    later = numbered.selectExpr("customer_id", "product_id AS b", "turn")
-    both_ways = earlier.join(later.hint("merge"), ["customer_id", "turn"]).selectExpr(
-        "stack(2, a, b, b, a) AS (product_id, related_id)"
+    for _ in range(rounds):
+        customers = scratch.keep(_vote(purchases, products, "product_id", "customer_id"))
+        products = scratch.keep(_vote(purchases, customers, "customer_id", "product_id"))
+    return products.select("product_id", "taste", "weight").join(buyers, "product_id")
+
+
+def _vote(purchases: DataFrame, voters: DataFrame, voter: str, chooser: str) -> DataFrame:
+    """Each chooser takes the taste that stands out among its voters, weighted by how clearly."""
+    turnout = F.sum(F.col("weight") * F.col("n_purchases")).cast("double")
+    others = voters.agg(turnout).scalar() - F.col("own")
+    hurdles = (
+        voters.groupBy("taste")
+        .agg(turnout.alias("own"))
+        .select("taste", (F.col("own") / (F.col("own") + others / RESOLUTION)).alias("hurdle"))
     )
-    counts = both_ways.groupBy("product_id", "related_id").count()
-    active = buyers.where("is_active").selectExpr("product_id AS related_id")
-    closest = top_per_key(
-        keep_matched(counts, active, "related_id"),
-        ["product_id"],
-        [F.desc("count"), "related_id"],
-        NEIGHBOURS,
+    votes = (
+        splittable_join(purchases, voters[[voter, "taste", "weight"]], voter)
+        .groupBy(chooser, "taste")
+        .agg(F.sum("weight").alias("votes"), F.count("*").alias("n"))
     )
-    # Decimals add up to the same score in any order, which keeps rankings repeatable.
-    weight = F.expr("CAST(count / n_buyers AS DECIMAL(8, 7)) AS weight")
-    return closest.join(buyers, "product_id").select("product_id", "related_id", weight)
-
-
-def best_sellers(buyers: DataFrame) -> DataFrame:
-    """The active products, each with its ``place`` by number of buyers."""
-    active = buyers.where("is_active").selectExpr("0 AS chart", "-n_buyers AS lack", "product_id")
-    chart = Sequences.of(active, ["chart"], ["lack", "product_id"])
-    return chart.annotate(place=RunningSum(F.lit(1))).rows.select("product_id", "place")
+    totals = votes.groupBy(chooser).agg(
+        F.sum("votes").alias("all_votes"), F.sum("n").alias("n_purchases")
+    )
+    tallies = splittable_join(splittable_join(votes, totals, chooser), hurdles, "taste")
+    lead = F.expr("votes - all_votes * hurdle")
+    winners = first_per_key(tallies, [chooser], [lead.desc(), F.xxhash64("taste")])
+    weight = F.greatest(lead / (F.col("all_votes") + 1), F.lit(1e-6)).cast(_WEIGHT)
+    return winners.select(chooser, "taste", weight.alias("weight"), "n_purchases")
 
 
-def recommend(purchases: DataFrame, related: DataFrame, chart: DataFrame, limit: int) -> DataFrame:
-    """For each customer, the ``limit`` products new to them that are most related to their own.
+def best_sellers(tastes: DataFrame) -> DataFrame:
+    """The active products' ``place`` and ``share`` of purchases in each ``chart`` that they are on.
 
-    Best sellers fill the list. Looking as far down the chart as the list is long, plus one place
-    for each product the customer has, always finds enough.
+    There is a chart for each taste, and one of all products.
     """
-    depths = purchases.groupBy("customer_id").agg((F.count("*") + limit).alias("depth"))
-    popular = splittable_join(repeat_rows(depths, "depth", "place"), chart, "place")
-    suggested = splittable_join(purchases, related, "product_id")
-    votes = union_all(
-        [
-            purchases.selectExpr("customer_id", "product_id", "true AS owned"),
-            suggested.selectExpr("customer_id", "related_id AS product_id", "weight"),
-            popular.select("customer_id", "product_id", "place"),
-        ],
-        fill_missing=True,
+    entries = tastes.where("is_active").selectExpr(
+        "explode(array(string(taste), 'all')) AS chart", "-n_purchases AS lack", "product_id"
     )
-    scores = votes.groupBy("customer_id", "product_id").agg(
-        F.sum("weight").alias("weight"),
-        F.min("place").alias("place"),
-        F.max("owned").alias("owned"),
+    charts = Sequences.of(entries, ["chart"], ["lack", "product_id"])
+    placed = charts.annotate(place=RunningSum(F.lit(1)), total=GroupSum(F.col("lack"))).rows
+    return placed.selectExpr("chart", "place", "product_id", "lack / total AS share")
+
+
+def interests(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each customer's ``affinity`` to each chart that they bought from, and ``n_owned`` there."""
+    return (
+        splittable_join(purchases, tastes[["product_id", "taste", "weight"]], "product_id")
+        .selectExpr("customer_id", "weight", "explode(array(string(taste), 'all')) AS chart")
+        .groupBy("customer_id", "chart")
+        .agg(F.expr("IF(chart = 'all', 1, sum(weight)) AS affinity"), F.expr("count(*) AS n_owned"))
     )
-    best_first = [F.desc_nulls_last("weight"), F.asc_nulls_last("place"), "product_id"]
-    ranked = top_per_key(scores.where(F.isnull("owned")), ["customer_id"], best_first, limit)
+
+
+def recommend(purchases: DataFrame, followed: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
+    """For each customer, the ``limit`` products new to them with the best affinity times share.
+
+    Looking as far down each chart as the list is long, plus one place for each product that the
+    customer has from it, misses none of them.
+    """
+    depths = followed.withColumn("depth", F.col("n_owned") + limit)
+    offered = splittable_join(repeat_rows(depths, "depth", "place"), charts, ["chart", "place"])
+    pair = ["customer_id", "product_id"]
+    scores = offered.groupBy(pair).agg(F.expr("max(affinity * share) AS score"))
+    new = scores.join(purchases, pair, "left_anti")
+    ranked = top_per_key(new, ["customer_id"], [F.desc("score"), "product_id"], limit)
     return ranked.select("customer_id", "rank_no", "product_id")
 
 
@@ -99,21 +116,19 @@ def recommend_products(
     target: str | None = None,
     cutoff: str = "2026-01-01 00:00:00",
     limit: int = 10,
+    rounds: int = 4,
 ) -> DataFrame:
     """From the orders before ``cutoff``, the active products each buyer is likeliest to buy next.
 
     The model and the table ``recommendations`` are published in ``<target>/recommendations``.
     """
-    purchases = materialize(first_purchases(open_shop(spark, source), cutoff))
-    buyers = materialize(
-        purchases.groupBy("product_id", "is_active").agg(F.count("*").alias("n_buyers"))
-    )
     draft = Layer(spark, f"{target_or_scratch(spark, target)}/recommendations").draft()
-    run_together(
-        spark,
-        lambda: draft.write("related_products", related_products(purchases, buyers)),
-        lambda: draft.write("best_sellers", best_sellers(buyers)),
-    )
-    model = draft.table("related_products"), draft.table("best_sellers")
-    draft.write("recommendations", recommend(purchases, *model, limit))
+    with Scratch(spark) as scratch:
+        purchases = scratch.keep(purchases_before(open_shop(spark, source), cutoff))
+        draft.write("product_tastes", product_tastes(purchases, rounds, scratch))
+        tastes = draft.table("product_tastes")
+        draft.write("best_sellers", best_sellers(tastes))
+        followed = scratch.keep(interests(purchases, tastes))
+        lists = recommend(purchases, followed, draft.table("best_sellers"), limit)
+        draft.write("recommendations", lists)
     return draft.publish().table("recommendations")

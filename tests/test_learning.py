@@ -7,12 +7,13 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.learning.anomalies import flag_unusual_records
+from orderlake.learning.anomalies import ORDER_MEASURES, PAYMENT_MEASURES, flag_unusual_records
 from orderlake.learning.recommendations import recommend_products
 from orderlake.learning.rejections import predict_payment_rejection
 from orderlake.learning.segments import predict_customer_segment
 from orderlake.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SEGMENTS
 from orderlake.shop import open_shop
+from orderlake.sources.layers import Layer
 from tests.exports import customer, item, order, payment, product, write_landing
 from tests.helpers import mapping_of, rows_of, sql_rows
 
@@ -109,6 +110,21 @@ def test_recommendations_beat_the_best_sellers(spark, shop, large_sample):
     assert hits >= 1.2 * chart_hits
 
 
+def test_the_oldest_purchase_of_a_huge_history_still_counts(spark, tmp_path):
+    # Buyers of product 1 also buy 2. Product 3 sells better, but to other people.
+    baskets = {n: [1, 2] for n in range(2, 12)} | {n: [3] for n in range(12, 60)}
+    baskets |= {n: [n] for n in range(60, 3_000)} | {1: [1, *range(60, 3_000)]}
+    bought = [(who, what) for who, basket in baskets.items() for what in basket]
+    folder = write_landing(
+        tmp_path,
+        customers=[customer(who) for who in baskets],
+        products=[product(n) for n in range(1, 3_000)],
+        orders=[order(who, customer_id=who) for who in baskets],
+        order_items=[item(n, order_id=who, product_id=what) for n, (who, what) in enumerate(bought)],
+    )
+    assert (1, 1, 2) in rows_of(recommend_products(spark, folder))
+
+
 def test_a_short_catalogue_gives_short_lists(spark, tmp_path):
     folder = write_landing(
         tmp_path,
@@ -142,3 +158,28 @@ def test_exactly_the_planted_oddities_are_flagged(spark, tmp_path):
         ("payments", 9, "amount"),
         ("payments", 9, "amount_to_order"),
     }
+
+
+def test_every_record_is_scored_also_without_peers_or_a_total(spark, tmp_path):
+    numbers = range(1, 601)
+    huge = [payment(601, amount=99_999_999), payment(602, amount=99_999_999, currency="USD")]
+    folder = write_landing(
+        tmp_path,
+        customers=[customer(1)],
+        products=[product(1)],
+        orders=[order(n, order_total=0 if n == 5 else 180) for n in numbers],
+        order_items=[item(n, order_id=n) for n in numbers if n != 6],
+        payments=[*(payment(n, order_id=n, amount=180) for n in numbers), *huge],
+    )
+    flagged = flag_unusual_records(spark, folder, str(tmp_path))
+    assert set(rows_of(flagged, "record_id", "measure")) == {
+        *((5, measure) for measure in ("order_total", "total_to_lines", "amount_to_order")),
+        (6, "total_to_lines"),
+        *((n, measure) for n in (601, 602) for measure in ("amount", "amount_to_order")),
+        (602, "currency_share"),
+    }
+    scores = Layer(spark, str(tmp_path / "norms")).snapshot().table("scores").dropna(subset="score")
+    assert rows_of(scores, "table_name") == {
+        ("orders",): 600 * len(ORDER_MEASURES),
+        ("payments",): 602 * len(PAYMENT_MEASURES),
+    }
