@@ -1,10 +1,10 @@
 """Inserting rows one by one and skipping each that clashes on any key, but in parallel.
 
-A skipped row blocks nobody, so a row's outcome can hang on a chain of any length. Rows that share
-no key are settled at once. The others are cut into consecutive blocks, and each block is replayed
-in its own task as far as it can be without knowing the earlier blocks. What stays undecided goes
-into another pass. Most data needs one or two; the first block is always settled whole, so even
-one chain through all rows needs only a pass per block, not per link.
+A row that is the earliest on all its keys is accepted, and the rows that it is in the way of are
+skipped. Rounds of that settle hot keys and short tangles. But a skipped row blocks nobody, so an
+outcome can hang on a chain of any length, of which a round settles only the end. Once rounds stop
+paying, what is left is split into connected components and replayed in order, all components side
+by side. A long one goes in consecutive blocks, each replayed once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,16 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.execution import shuffle_width
 from orderlake.model import ROW_NO
+from orderlake.operators.components import connected_components
 from orderlake.operators.dedupe import shared_claims
 from orderlake.operators.joins import keep_unmatched, splittable_join, union_all
+from orderlake.operators.sequences import RunningSum, Sequences
 from orderlake.sources.scratch import Scratch, materialize
 
-# About this many claims are replayed in the memory of one task.
-BLOCK_CLAIMS = 500_000
+# The most rows of one component that a task holds in memory.
+BLOCK_ROWS = 200_000
 
 # A shared value is known by its column and by the first row that has it.
 _CLAIM = ["key_no", "first_row_no"]
+_COLUMNS = [ROW_NO, *_CLAIM]
 
 
 def blocked_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,51 +37,76 @@ def blocked_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A row is accepted unless an earlier accepted row has its value in one of ``keys``.
     """
     with Scratch(rows.sparkSession) as scratch:
-        claims = scratch.keep(shared_claims(rows, keys))
-        pending = claims.withColumn("first_pending", F.col("first_row_no"))
-        granted = []
-        while True:
-            replayed = scratch.keep(_replay(pending))
-            granted.append(replayed.where("accepted").drop("accepted"))
-            undecided = replayed.where("NOT accepted").drop("accepted")
-            if undecided.isEmpty():
-                break
-            pending = scratch.keep(_still_pending(undecided, granted[-1]))
+        pending = claims = scratch.keep(shared_claims(rows, keys))
+        granted, sizes = [claims.limit(0)], [float("inf"), claims.count()]
+        while 0 < sizes[-1] <= sizes[-2] / 2:
+            granted.append(scratch.keep(_earliest_everywhere(pending)))
+            pending = scratch.keep(_clear_of(pending, granted[-1]))
+            sizes.append(pending.count())
+        if sizes[-1]:
+            granted += _replay_chains(_in_blocks(pending, scratch), scratch)
 
         holders = union_all(granted).withColumnRenamed(ROW_NO, "holder")
         clashes = splittable_join(claims, holders, _CLAIM).where(f"holder != {ROW_NO}")
         return materialize(clashes.groupBy(ROW_NO).agg(F.min("holder").alias("blocked_by_row_no")))
 
 
-def _still_pending(undecided: DataFrame, granted: DataFrame) -> DataFrame:
-    """The claims of the undecided rows that no accepted row is in the way of."""
-    beaten = splittable_join(undecided, granted[_CLAIM], _CLAIM, "left_semi")
-    pending = keep_unmatched(undecided, beaten, ROW_NO)
-    firsts = pending.groupBy(*_CLAIM).agg(F.min(ROW_NO).alias("first_pending"))
-    return splittable_join(pending, firsts, _CLAIM)
+def _with_earliest(claims: DataFrame) -> DataFrame:
+    firsts = claims.groupBy(*_CLAIM).agg(F.min(ROW_NO).alias("earliest"))
+    return splittable_join(claims, firsts, _CLAIM)
 
 
-def _replay(pending: DataFrame) -> DataFrame:
-    """The claims of the rows that are not skipped: ``accepted``, or else still undecided."""
-    columns = [ROW_NO, *_CLAIM, "accepted"]
+def _earliest_everywhere(claims: DataFrame) -> DataFrame:
+    """The claims of the rows that come first in all of theirs."""
+    return keep_unmatched(claims, _with_earliest(claims).where(f"earliest < {ROW_NO}"), ROW_NO)
+
+
+def _clear_of(claims: DataFrame, granted: DataFrame) -> DataFrame:
+    """The claims of the rows that ask for nothing that has been granted."""
+    beaten = splittable_join(claims, granted[_CLAIM], _CLAIM, "left_semi")
+    return keep_unmatched(claims, beaten, ROW_NO)
+
+
+def _in_blocks(claims: DataFrame, scratch: Scratch) -> DataFrame:
+    """The claims with their row's ``component`` and ``block``, and the claim's ``last_block``."""
+    links = _with_earliest(claims).selectExpr(f"{ROW_NO} AS a", "earliest AS b")
+    components = connected_components(links).withColumnRenamed("node", ROW_NO)
+    members = claims.select(ROW_NO).distinct().join(components, ROW_NO, "left")
+    members = members.withColumn("component", F.coalesce("component", ROW_NO))
+    numbered = Sequences.of(members, ["component"], [ROW_NO]).annotate(n=RunningSum(F.lit(1))).rows
+    placed = claims.join(numbered.selectExpr("*", f"(n - 1) DIV {BLOCK_ROWS} AS block"), ROW_NO)
+    ends = placed.groupBy(*_CLAIM).agg(F.max("block").alias("last_block"))
+    # Stored in order, so that a pass reads only its own block.
+    return scratch.keep(splittable_join(placed, ends, _CLAIM).orderBy("block", ROW_NO))
+
+
+def _replay_chains(claims: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    """The claims granted in each block. Those that a later block asks for are carried along."""
+    (last_block,) = claims.agg(F.max("block")).first()
+    carried = claims.select(*_CLAIM, "last_block").limit(0)
+    for block in range(last_block + 1):
+        granted = scratch.keep(_replay(_clear_of(claims.where(F.col("block") == block), carried)))
+        yield granted[_COLUMNS]
+        if block < last_block:
+            so_far = carried.union(granted[carried.columns])
+            carried = scratch.keep(so_far.where(F.col("last_block") > block))
+
+
+def _replay(claims: DataFrame) -> DataFrame:
+    """The claims that are granted when each component's rows are inserted one by one."""
+    claims = claims.select("component", *_COLUMNS, "last_block")
+    names = claims.columns
 
     # Defined here so that it travels by value, and executors need not have this package.
-    def replay_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, in_doubt, results = set(), set(), []
-        block_start = None
-        records = (record for batch in batches for record in batch.to_pylist())
-        for row_no, group in groupby(records, itemgetter(ROW_NO)):
-            block_start = row_no if block_start is None else block_start
-            firsts = {itemgetter(*_CLAIM)(record): record["first_pending"] for record in group}
-            if taken.isdisjoint(firsts):
-                accepted = in_doubt.isdisjoint(firsts) and min(firsts.values()) >= block_start
-                (taken if accepted else in_doubt).update(firsts)
-                results.extend((row_no, *claim, accepted) for claim in firsts)
-        if results:
-            yield pa.record_batch([pa.array(values) for values in zip(*results)], names=columns)
-
-    n_blocks = pending.count() // BLOCK_CLAIMS + 1
-    blocks = pending.repartitionByRange(n_blocks, ROW_NO).sortWithinPartitions(ROW_NO)
-    return blocks.mapInArrow(
-        replay_block, f"{ROW_NO} bigint, key_no bigint, first_row_no bigint, accepted boolean"
-    )
+    def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
+        for _, component in groupby(records, itemgetter(0)):
+            taken = {}
+            for _, row in groupby(component, itemgetter(1)):
+                wanted = {record[2:4]: record for record in row}
+                if not any(claim in taken for claim in wanted):
+                    taken |= wanted
+            yield pa.record_batch(list(map(pa.array, zip(*taken.values()))), names=names)
+
+    together = claims.repartition(shuffle_width(claims.sparkSession), "component")
+    return together.sortWithinPartitions("component", ROW_NO).mapInArrow(insert, claims.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.model import ROW_NO
 from orderlake.operators.joins import splittable_join
+from orderlake.sources.scratch import Scratch
 
 # A key's rows are spread over this many groups, and at most this many meet in the second step.
 SALTS = 65_536
@@ -49,6 +50,18 @@ def mark_repeats(rows: DataFrame, key: Column, flag: str) -> DataFrame:
     return leaders_unsalted.withColumn(flag, is_repeat).drop("_key", "_salt")
 
 
+def mark_stored_repeats(rows: DataFrame, key: Column, flag: str, scratch: Scratch) -> DataFrame:
+    """As ``mark_repeats``, for rows that are cheap to read twice. Only key and position are shuffled.
+
+    The keys that repeat are stored and joined back, which needs no shuffle while they are few.
+    """
+    keyed = rows.withColumn("_key", key)
+    repeated = scratch.keep(shared_keys(keyed, "_key").drop("n_sharing"))
+    is_repeat = F.expr(f"({ROW_NO} > first_row_no) IS TRUE")
+    marked = splittable_join(keyed, repeated, "_key", "left").withColumn(flag, is_repeat)
+    return marked.drop("_key", "first_row_no")
+
+
 def shared_keys(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
     """One row per non-null key that occurs more than once.
 

@@ -15,7 +15,8 @@ Steps 2, 3 and 5 *drop* a row, which is routine. Steps 1, 4, 6 and 7 *refuse* it
 strict load. Exactly the refused rows have ``violations``.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.sql_text import literal, quoted
 from orderlake.model import RAW, ROW_NO, Rule, Table
 from orderlake.operators.cleaning import convert, valid_rows
-from orderlake.operators.dedupe import first_per_key, mark_repeats
+from orderlake.operators.dedupe import first_per_key, mark_repeats, mark_stored_repeats
 from orderlake.operators.joins import mark_matched, splittable_join
+from orderlake.sources.scratch import Scratch
 
 FATE = "fate"
 # The broken rules as text, such as "email:pattern,city:not_null". Empty unless the row is refused.
@@ -84,23 +86,30 @@ def judge(
     table: Table,
     loaded: Mapping[Table, DataFrame],
     zone: str = "UTC",
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Every staged row, converted, with its ``fate`` and ``violations``.
 
     ``loaded`` holds the core rows of the tables that this one depends on. If it also holds rows
     of the table itself, they count as earlier than every staged row, as in an insert.
+
+    A job that wants all columns should give a ``scratch``. The rows are then stored there without
+    their ``raw`` text, and repeats are found from keys and positions alone.
     """
     rows = screen(staged, table, loaded[table.parent] if table.parent else None, zone)
+    mark = mark_repeats
+    if scratch:
+        rows, mark = scratch.keep(rows.drop(RAW)), partial(mark_stored_repeats, scratch=scratch)
     kept_columns = rows.columns
     existing = loaded.get(table)
 
     if column := table.drop_repeats_of:
-        rows = _mark_taken(rows, column, existing)
+        rows = _mark_taken(rows, column, existing, mark)
         rows = _apply(rows, [_Step(f"repeated_{column}", quoted(_taken(column)))])
 
     key_rules = []
     for column in (table.key, *table.unique):
-        rows = _mark_taken(rows, column, existing)
+        rows = _mark_taken(rows, column, existing, mark)
         name = "primary_key" if column == table.key else "unique"
         key_rules.append(Rule(name, column, f"NOT {quoted(_taken(column))}"))
     steps = [_refusal(REPEATED_KEY, key_rules)]
@@ -186,10 +195,12 @@ def _taken(column: str) -> str:
     return f"_{column}_taken"
 
 
-def _mark_taken(rows: DataFrame, column: str, existing: DataFrame | None) -> DataFrame:
+def _mark_taken(
+    rows: DataFrame, column: str, existing: DataFrame | None, mark: Callable[..., DataFrame]
+) -> DataFrame:
     """Flag the rows whose value an existing row, or an earlier row that is still in, has."""
     flag = _taken(column)
-    rows = mark_repeats(rows, F.when(is_loaded(), F.col(column)), flag)
+    rows = mark(rows, F.when(is_loaded(), F.col(column)), flag)
     if existing is None:
         return rows
     rows = mark_matched(rows, existing, column, "_exists")

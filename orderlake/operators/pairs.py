@@ -15,11 +15,15 @@ TILE = 1_000
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
-    """Each row as often as its positive column ``times`` says, numbered from 1 in ``number``."""
-    batches = rows.withColumn("_first", F.expr(f"explode(sequence(1L, {times}, {TILE}L))"))
+    """Each row as often as its positive column ``times`` says, numbered from 1 in ``number``.
+
+    Only the rows with more than a tile of copies are shuffled, to spread them over tasks.
+    """
+    few, many = rows.where(F.col(times) <= TILE), rows.where(F.col(times) > TILE)
+    batches = many.withColumn("_first", F.expr(f"explode(sequence(1L, {times}, {TILE}L))"))
     spread = batches.repartition(shuffle_width(rows.sparkSession), *batches.columns)
     copies = F.expr(f"explode(sequence(_first, least({times}, _first + {TILE - 1})))")
-    return spread.withColumn(number, copies).drop("_first")
+    return few.selectExpr("*", "1L AS _first").union(spread).withColumn(number, copies).drop("_first")
 
 
 def tiled_join(

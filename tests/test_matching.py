@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from orderlake.operators import components, conflicts, dedupe, pairs
 from orderlake.operators.near_matches import within_one_edit
 from orderlake.quality.identity import load_customers_skip_any_conflict
-from tests.helpers import frame_of, mapping_of, rows_of, sql_rows
+from orderlake.sources.scratch import Scratch
+from tests.helpers import frame_of, mapping_of, plan_metric, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -29,6 +30,15 @@ def test_all_but_the_first_row_of_a_key_are_repeats(spark, monkeypatch, salts):
     assert mapping_of(marked, "row_no", "repeat") == expected
 
 
+def test_stored_rows_are_marked_as_repeats_without_being_shuffled(spark):
+    keys = [7, None, 7, 8, None, 7]
+    with Scratch(spark) as scratch:
+        rows = scratch.keep(frame_of(spark, list(enumerate(keys)), "row_no", "key"))
+        marked = dedupe.mark_stored_repeats(rows, F.col("key"), "repeat", scratch)
+        assert sorted(rows_of(marked.where("repeat"), "row_no")) == [(2,), (5,)]
+        assert plan_metric(marked, "shuffleRecordsWritten") == 0
+
+
 def test_rows_are_repeated_and_numbered(spark, tiny_tiles):
     rows = [("a", 1), ("b", 4), ("c", 9)]
     repeated = pairs.repeat_rows(frame_of(spark, rows, "name", "times"), "times", "n")
@@ -36,6 +46,11 @@ def test_rows_are_repeated_and_numbered(spark, tiny_tiles):
     assert rows_of(repeated, "name", "n") == expected
 
 
+def test_only_rows_with_many_copies_are_shuffled(spark, tiny_tiles):
+    rows = spark.range(100).selectExpr("id", "IF(id = 0, 9L, 1L) AS times")
+    assert plan_metric(pairs.repeat_rows(rows, "times", "n"), "shuffleRecordsWritten") == 3
+
+
 def test_a_tiled_join_gives_every_pair_once(spark, tiny_tiles):
     left = [(1, n) for n in range(23)] + [(2, 0), (2, 0), (3, 0), (None, 0)]
     right = [(1, n) for n in range(10)] + [(2, 5), (4, 5), (None, 5)]
@@ -79,8 +94,7 @@ def test_near_matches_are_complete(spark, tiny_tiles):
     assert rows_of(within_one_edit(frame_of(spark, rows, "id", "scope", "text"))) == expected
 
 
-def test_long_chains_and_hubs_contract_to_their_components(spark, monkeypatch):
-    monkeypatch.setattr(components, "MAX_TASK_EDGES", 40)
+def test_long_chains_and_hubs_contract_to_their_components(spark):
     chain = random.Random(11).sample(range(400), 400)
     hub = range(2**62, 2**62 + 200)
     edges = [*pairwise(chain), *((hub[7], node) for node in hub), (-1, -2), (-2, -1), (-9, -9)]
@@ -102,7 +116,7 @@ def insert_one_by_one(rows: list[tuple]) -> dict[int, int | None]:
 
 
 def test_conflict_chains_are_followed_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(conflicts, "BLOCK_CLAIMS", 600)
+    monkeypatch.setattr(conflicts, "BLOCK_ROWS", 151)
     rng = random.Random(12)
     chain = [(2**60 + 2 * n, -n, -(n // 2), -((n + 1) // 2)) for n in range(2, 400)]
     tangle = [
@@ -114,6 +128,22 @@ def test_conflict_chains_are_followed_across_blocks(spark, monkeypatch):
     assert blocked == {n: by for n, by in insert_one_by_one(chain + tangle).items() if by}
 
 
+@pytest.mark.parametrize("n_blocks", [2, 6])
+def test_each_row_of_a_chain_is_replayed_at_most_once(spark, monkeypatch, n_blocks):
+    replay, replayed = conflicts._replay, Counter()
+
+    def counted(claims):
+        replayed.update(rows_of(claims.select("row_no").distinct()))
+        return replay(claims)
+
+    monkeypatch.setattr(conflicts, "BLOCK_ROWS", 25)
+    monkeypatch.setattr(conflicts, "_replay", counted)
+    chain = [(n, n // 2, (n + 1) // 2) for n in range(25 * n_blocks)]
+    blocked = conflicts.blocked_rows(frame_of(spark, chain, "row_no", "a", "b"), "ab")
+    assert sorted(rows_of(blocked)) == [(n, n - 1) for n in range(1, len(chain), 2)]
+    assert set(replayed.values()) == {1}
+
+
 @pytest.mark.parametrize("landing", ["sample", "awkward"], indirect=True)
 def test_skipping_any_conflict_equals_one_by_one_inserts(spark, landing):
     valid = sql_rows(landing, "SELECT row_no, customer_id, phone, email FROM valid_customers")
