@@ -10,6 +10,9 @@ from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.layers import Layer
 from orderlake.sources.scratch import target_or_scratch
 
+# The most entries of one list that a task sorts at a time.
+SORTED_PAGE_SIZE = 10_000
+
 _HEADER = [
     "order_id",
     "order_datetime",
@@ -28,12 +31,18 @@ def order_documents(spark: SparkSession, source: Source, target: str | None = No
     """Publish one record per order, with its customer and all its lines and payments by id.
 
     The table is ``order_documents`` in ``<target>/documents``. Each list is built on its own, so
-    the two never multiply. A record must fit in one Spark row; if an order can have tens of
-    millions of lines, use ``order_document_pages``.
+    the two never multiply. A long one is sorted page by page in many tasks, and the pages are
+    only put end to end. A record must fit in one Spark row; if an order can have tens of millions
+    of lines, use ``order_document_pages``.
     """
     shop = open_shop(spark, source).keeping(CUSTOMERS, ORDERS)
     headers = shop.core(ORDERS, CUSTOMERS).select(*_HEADER)
-    documents = _with_lists(headers, _entries(shop), ["order_id"])
+    lists = {}
+    for name, entries in _entries(shop).items():
+        in_order = F.sort_array(F.collect_list(F.struct("page_no", name)))[name]
+        pages = _pages(entries, name, SORTED_PAGE_SIZE)
+        lists[name] = pages.groupBy("order_id").agg(F.flatten(in_order).alias(name))
+    documents = _with_lists(headers, lists, ["order_id"])
     return _documents_layer(spark, target).replace("order_documents", documents)
 
 
@@ -46,18 +55,13 @@ def order_document_pages(
     No task ever holds a whole order.
     """
     shop = open_shop(spark, source).keeping(CUSTOMERS, ORDERS)
-
-    def paged(entries: DataFrame) -> DataFrame:
-        numbered = Sequences.of(entries, ["order_id"], ["id"]).annotate(n=RunningSum(F.lit(1)))
-        return numbered.rows.withColumn("page_no", F.ceil(F.col("n") / page_size))
-
-    entries = {name: paged(rows) for name, rows in _entries(shop).items()}
+    lists = {name: _pages(entries, name, page_size) for name, entries in _entries(shop).items()}
     headers = shop.core(ORDERS, CUSTOMERS).select(*_HEADER)
     page_key = ["order_id", "page_no"]
     first_pages = headers.selectExpr("order_id", "1L AS page_no")
-    further = union_all(rows[page_key] for rows in entries.values()).where("page_no > 1").distinct()
+    further = union_all(rows[page_key] for rows in lists.values()).where("page_no > 1").distinct()
     pages = splittable_join(first_pages.union(further), headers, "order_id")
-    documents = _with_lists(pages, entries, page_key)
+    documents = _with_lists(pages, lists, page_key)
     return _documents_layer(spark, target).replace("order_document_pages", documents)
 
 
@@ -73,11 +77,17 @@ def _entries(shop: Shop) -> dict[str, DataFrame]:
     }
 
 
-def _with_lists(rows: DataFrame, entries: dict[str, DataFrame], key: list[str]) -> DataFrame:
-    """Add each list: the entries with the row's key, in order of id."""
-    for name, elements in entries.items():
-        lists = elements.groupBy(*key).agg(F.sort_array(F.collect_list("entry")).alias(name))
-        rows = rows.join(lists, key, "left").withColumn(name, F.coalesce(name, F.array()))
+def _pages(entries: DataFrame, name: str, page_size: int) -> DataFrame:
+    """By ``order_id`` and ``page_no``, the next ``page_size`` entries in order of id."""
+    numbered = Sequences.of(entries, ["order_id"], ["id"]).annotate(n=RunningSum(F.lit(1))).rows
+    page_no = F.ceil(F.col("n") / page_size).alias("page_no")
+    return numbered.groupBy("order_id", page_no).agg(F.sort_array(F.collect_list("entry")).alias(name))
+
+
+def _with_lists(rows: DataFrame, lists: dict[str, DataFrame], key: list[str]) -> DataFrame:
+    """Add each list with the row's key, or an empty one."""
+    for name, by_key in lists.items():
+        rows = rows.join(by_key, key, "left").withColumn(name, F.coalesce(name, F.array()))
     return rows
 
 
