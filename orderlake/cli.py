@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.jobs import Job, all_jobs
+from orderlake.plans.arrangement import arrange_core
 from orderlake.plans.migration import CORE_SCHEMAS, LoadCancelled, load_core
 from orderlake.plans.refresh import refresh_warehouse
 from orderlake.plans.staging import STAGING_SCHEMAS, stage_exports
@@ -80,13 +81,27 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _arrange(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep a warehouse's core bucketed by order and split by status from now on."""
+    core = Warehouse(spark, options.warehouse).core
+    if not core.latest_version():
+        raise UsageError(f"Nothing is loaded in {options.warehouse}")
+    return core_totals(arrange_core(core, options.buckets))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a job on a warehouse or a landing folder."""
     job = all_jobs().get(options.job)
     if job is None:
         raise UsageError(f"No job is called {options.job}; the command 'jobs' lists them")
     parameters = {name: _typed(job, name, text) for name, text in options.set}
-    return job(spark, options.source, **parameters)
+    cancellations = []
+    if "on_cancelled" in inspect.signature(job).parameters:
+        parameters["on_cancelled"] = cancellations.append
+    result = job(spark, options.source, **parameters)
+    if cancellations:
+        raise cancellations[0]
+    return result
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -141,5 +156,6 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--zone", default="UTC", help="time zone of the status history")
     for sub in (add(_run, "job", "source"), add(_sql, "source", "statement")):
         sub.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    add(_arrange, "warehouse").add_argument("--buckets", type=int, help="default: by table size")
     add(_unused, "warehouse")
     return parser

@@ -43,6 +43,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that a frame reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def needs_exchange(rows: DataFrame) -> bool:
     """Whether computing a frame moves rows between tasks, so that doing it twice is costly."""
     return "Exchange" in rows._jdf.queryExecution().executedPlan().toString()

@@ -1,4 +1,7 @@
-"""Storing core tables so that joins and filters touch less data, as indexes would elsewhere."""
+"""Copies of core tables on which joins and filters touch less data, as with indexes elsewhere.
+
+For the ordinary reports to gain in the same way, arrange core itself: see ``arrangement.py``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,13 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.execution import estimated_bytes, session_settings, shuffle_width, side_by_side
+from orderlake.execution import session_settings, shuffle_width, side_by_side
 from orderlake.functions.times import month_text, utc_instant, utc_wall_clock, wall_clock
 from orderlake.model import Table
 from orderlake.operators.joins import union_all
-from orderlake.plans.totals import id_sum
+from orderlake.plans.arrangement import BY_ORDER, default_buckets, write_by_order
+from orderlake.plans.totals import id_sum, with_child_counts
 from orderlake.schema import (
-    CHILD_COUNTS,
     ORDER_CHILDREN,
     ORDER_STATUSES,
     ORDERS,
@@ -24,8 +27,6 @@ from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.layers import Layer, Snapshot
 from orderlake.sources.scratch import target_or_scratch
 
-# By default there is one bucket for this much of the largest staged table.
-BUCKET_BYTES = 512 << 20
 # Spark's default encoding of instants has no statistics to skip by.
 _SKIPPABLE_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -35,17 +36,11 @@ def store_by_order(shop: Shop, layer: Layer, buckets: int | None = None) -> Snap
 
     Joins and groupings on ``order_id`` between the snapshot's tables need no shuffle.
     """
-    tables = (ORDERS, *ORDER_CHILDREN)
-    if buckets is None:
-        largest = max(estimated_bytes(shop.stored.get(t) or shop.staged(t)) for t in tables)
-        buckets = max(shop.spark.sparkContext.defaultParallelism, largest // BUCKET_BYTES)
-        buckets = min(buckets, int(shop.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    buckets = buckets or default_buckets([shop.stored.get(t) or shop.staged(t) for t in BY_ORDER])
     draft = layer.draft()
 
     def store(table: Table) -> None:
-        # One task and file per bucket, except that a hot order's bucket is shared among several.
-        rows = shop.core(table).hint("rebalance", buckets, F.col(ORDERS.key))
-        draft.write_bucketed(table.name, rows, ORDERS.key, buckets)
+        write_by_order(draft, table, shop.core(table), buckets)
 
     store(ORDERS)
     shop = shop.with_stored({ORDERS: draft.table(ORDERS.name)})
@@ -58,15 +53,14 @@ def layout_by_key(
 ) -> DataFrame:
     """Store orders and their children by order id in ``<target>/by_order``.
 
-    Returns each order with its number of rows in the four child tables, counted without a shuffle.
+    Returns each order with its number of rows in the four child tables. Those are read split by
+    split, so that a hot order is counted by many tasks, and no child row is shuffled.
     """
     layer = Layer(spark, f"{target_or_scratch(spark, target)}/by_order")
     stored = store_by_order(open_shop(spark, source), layer, buckets)
     orders = stored.table(ORDERS.name).select("order_id", "customer_id")
-    for child, count in CHILD_COUNTS.items():
-        per_order = stored.table(child.name).groupBy("order_id").agg(F.count("*").alias(count))
-        orders = orders.join(per_order.hint("merge"), "order_id", "left")
-    return orders.fillna(0, list(CHILD_COUNTS.values()))
+    children = {child: stored.table(child.name, by_bucket=False) for child in ORDER_CHILDREN}
+    return with_child_counts(orders, children)
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,9 @@
 """Changing stored core tables in place of a full reload.
 
 Each change writes only the rows it adds or alters, and becomes visible in one step together with
-the rows it sets aside. A table that the warehouse ``target`` lacks is first stored there from the
-full exports.
+the rows it sets aside. A delivery is known by a fingerprint of its contents, and one that comes
+again changes nothing at all. A table that the warehouse ``target`` lacks is first stored there from
+the full exports.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,32 +15,33 @@ from orderlake.model import ROW_NO, Field, Table
 from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.fates import core_rows, is_loaded, judge, quarantined_rows, screen
 from orderlake.operators.joins import mark_matched
-from orderlake.plans.migration import core_layer
+from orderlake.plans.arrangement import publish_core
+from orderlake.plans.migration import core_layer, deliveries_name, store_missing
 from orderlake.schema import CUSTOMERS, ORDERS, STATUS_HISTORY
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.landing import Landing
-from orderlake.sources.layers import Layer
+from orderlake.sources.layers import Draft, Layer
 from orderlake.sources.scratch import Scratch
 
 
 def delivery_quarantine_name(table: Table) -> str:
-    """The table that holds the rows set aside from the latest delivery."""
+    """The table that keeps the rows set aside from all deliveries, each under its ``delivery``."""
     return f"{table.name}_delivery_quarantine"
 
 
 def insert_rows(layer: Layer, table: Table, delivery: DataFrame, zone: str = "UTC") -> DataFrame:
     """Insert staged rows into a stored table by the rules of a load, and return those that went in.
 
-    Stored rows count as earlier than all delivered ones, so they never change, and inserting the
-    same delivery again adds nothing.
+    Stored rows count as earlier than all delivered ones, so they never change.
     """
-    draft = layer.draft()
+    draft, fingerprint = layer.draft(), _fingerprint(delivery)
+    if _was_applied(draft, table, fingerprint):
+        return draft.table(table.name).limit(0)
     loaded = {other: draft.table(other.name) for other in (table, *table.depends_on)}
     with Scratch(layer.spark) as scratch:
         judged = scratch.keep(judge(delivery, table, loaded, zone))
         inserted = draft.append(table.name, core_rows(judged, table))
-        draft.write(delivery_quarantine_name(table), quarantined_rows(judged, table))
-    draft.publish()
+        _publish_delivery(draft, table, fingerprint, quarantined_rows(judged, table))
     return inserted
 
 
@@ -47,9 +49,11 @@ def merge_orders(layer: Layer, delivery: DataFrame) -> DataFrame:
     """Merge staged orders into the stored ones. Returns the written rows with their ``outcome``.
 
     The last valid row of an order is its new version. It is written only if it is ``inserted`` or
-    really ``updated``, so merging the same delivery again writes no row.
+    really ``updated``.
     """
-    draft = layer.draft()
+    draft, fingerprint = layer.draft(), _fingerprint(delivery)
+    if _was_applied(draft, ORDERS, fingerprint):
+        return draft.table(ORDERS.name).withColumn("outcome", F.lit("unchanged")).limit(0)
     with Scratch(layer.spark) as scratch:
         screened = scratch.keep(screen(delivery, ORDERS, draft.table(CUSTOMERS.name)))
         affected = draft.lookup(ORDERS.name, screened.select(ORDERS.key).distinct())
@@ -59,8 +63,7 @@ def merge_orders(layer: Layer, delivery: DataFrame) -> DataFrame:
             .selectExpr("new.*", "IF(old IS NULL, 'inserted', 'updated') AS outcome")
         )
         written = draft.upsert(ORDERS.name, changes, [ORDERS.key])
-        draft.write(delivery_quarantine_name(ORDERS), quarantined_rows(screened, ORDERS))
-    draft.publish()
+        _publish_delivery(draft, ORDERS, fingerprint, quarantined_rows(screened, ORDERS))
     return written
 
 
@@ -85,7 +88,7 @@ def repair_statuses(layer: Layer, history: DataFrame) -> DataFrame:
     repairs = draft.table("status_repairs")
     repaired = orders.join(repairs, "order_id").withColumn("current_status", F.col("new_status"))
     draft.upsert(ORDERS.name, repaired.select(*ORDERS.columns), [ORDERS.key])
-    draft.publish()
+    publish_core(draft)
     return repairs
 
 
@@ -95,7 +98,7 @@ def append_new_customers(spark: SparkSession, folder: str, target: str | None =
     Returns the whole table afterwards, with ``inserted`` true for the new rows.
     """
     layer = core_layer(spark, target)
-    _store_missing(open_shop(spark, folder), layer, CUSTOMERS)
+    store_missing(open_shop(spark, folder), layer, CUSTOMERS)
     inserted = insert_rows(layer, CUSTOMERS, Landing(spark, folder).next_export(CUSTOMERS))
     return mark_matched(layer.snapshot().table(CUSTOMERS.name), inserted, CUSTOMERS.key, "inserted")
 
@@ -107,7 +110,7 @@ def upsert_orders(spark: SparkSession, folder: str, target: str | None = None) -
     or ``unchanged``.
     """
     layer = core_layer(spark, target)
-    _store_missing(open_shop(spark, folder), layer, CUSTOMERS, ORDERS)
+    store_missing(open_shop(spark, folder), layer, CUSTOMERS, ORDERS)
     written = merge_orders(layer, Landing(spark, folder).next_export(ORDERS))
     after = layer.snapshot().table(ORDERS.name)
     labelled = after.join(written.select("order_id", "outcome"), "order_id", "left")
@@ -140,21 +143,29 @@ def sync_status_from_history(
 ) -> DataFrame:
     """Repair the stored orders whose status disagrees with their history, and list the repairs."""
     layer = core_layer(spark, target)
-    shop = _store_missing(open_shop(spark, source), layer, ORDERS)
+    shop = store_missing(open_shop(spark, source), layer, ORDERS)
     return repair_statuses(layer, shop.core(STATUS_HISTORY))
 
 
-def _store_missing(shop: Shop, layer: Layer, *tables: Table) -> Shop:
-    """Store the core tables that the layer lacks. Returns the shop, reading them from there."""
-    draft = layer.draft()
-    missing = [table for table in tables if table.name not in draft.tables]
-    for table in tables:
-        if table in missing:
-            draft.write(table.name, shop.core(table))
-        shop = shop.with_stored({table: draft.table(table.name)})
-    if missing:
-        draft.publish()
-    return shop
+def _fingerprint(delivery: DataFrame) -> str:
+    """The same for two deliveries only if they have the same rows, however they are stored."""
+    n_rows, checksum = delivery.selectExpr("count(*)", "bit_xor(xxhash64(to_json(struct(*))))").first()
+    return f"{n_rows}-{(checksum or 0) % 2**64:016x}"
+
+
+def _was_applied(draft: Draft, table: Table, fingerprint: str) -> bool:
+    if (ledger := deliveries_name(table)) not in draft.tables:
+        return False
+    return not draft.table(ledger).where(F.col("delivery") == fingerprint).isEmpty()
+
+
+def _publish_delivery(draft: Draft, table: Table, fingerprint: str, set_aside: DataFrame) -> None:
+    """Publish a draft together with the delivery's entry in the ledger and its quarantined rows."""
+    entry = draft.layer.spark.range(1).select(F.lit(draft.version).alias("core_version"))
+    for name, rows in ((deliveries_name(table), entry), (delivery_quarantine_name(table), set_aside)):
+        add = draft.append if name in draft.tables else draft.write
+        add(name, rows.withColumn("delivery", F.lit(fingerprint)))
+    publish_core(draft)
 
 
 def _with_stored_version(screened: DataFrame, orders: DataFrame, how: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.execution import side_by_side
-from orderlake.model import RAW, Table
+from orderlake.model import Table
 from orderlake.operators.cleaning import converted_value, with_text
 from orderlake.operators.fates import (
     FATE,
@@ -23,11 +23,12 @@ from orderlake.operators.fates import (
     quarantined_rows,
 )
 from orderlake.operators.joins import union_all
+from orderlake.plans.arrangement import publish_core
 from orderlake.plans.totals import id_sum, row_counts
 from orderlake.schema import LOAD_WAVES, TABLES
 from orderlake.shop import Shop, Source, Warehouse, open_shop
 from orderlake.sources.layers import Draft, Layer, Snapshot
-from orderlake.sources.scratch import target_or_scratch
+from orderlake.sources.scratch import Scratch, target_or_scratch
 
 _log = logging.getLogger(__name__)
 
@@ -57,6 +58,16 @@ def core_layer(spark: SparkSession, target: str | None) -> Layer:
     return Warehouse(spark, target_or_scratch(spark, target)).core
 
 
+def deliveries_name(table: Table) -> str:
+    """The ledger of the deliveries that were applied to a core table since it was loaded."""
+    return f"{table.name}_deliveries"
+
+
+def origins_name(table: Table) -> str:
+    """The ledger in which a stream notes the staged row behind each id of a core table."""
+    return f"{table.name}_origins"
+
+
 def write_table(shop: Shop, table: Table, draft: Draft) -> None:
     """Replace a core table and its quarantine, unless the draft has them from an earlier attempt.
 
@@ -65,12 +76,32 @@ def write_table(shop: Shop, table: Table, draft: Draft) -> None:
     """
 
     def write() -> None:
-        judged = shop.judged(table).drop(RAW)
-        unloaded = draft.write_matching(table.name, judged, is_loaded(), table.columns)
+        with Scratch(shop.spark) as scratch:
+            judged = shop.judged(table, scratch)
+            unloaded = draft.write_matching(table.name, judged, is_loaded(), table.columns)
         quarantine = quarantined_rows(with_text(unloaded, shop.staged(table)), table)
         draft.write(quarantine_name(table), quarantine)
 
     draft.step([table.name, quarantine_name(table)], write)
+    # What merges and streams remember about the old contents no longer holds.
+    for ledger in (deliveries_name(table), origins_name(table)):
+        draft.tables.pop(ledger, None)
+
+
+def store_missing(shop: Shop, layer: Layer, *tables: Table) -> Shop:
+    """Store the core tables that the layer lacks. Returns the shop, reading them from there."""
+    draft = layer.draft()
+    missing = [table for table in tables if table.name not in draft.tables]
+
+    def store(source: Shop, table: Table) -> None:
+        draft.write(table.name, source.core(table))
+
+    for wave in LOAD_WAVES:
+        side_by_side(shop.spark, partial(store, shop), [t for t in wave if t in missing])
+        shop = shop.with_stored({t: draft.table(t.name) for t in wave if t in tables})
+    if missing:
+        publish_core(draft, **shop.origin_notes(draft, missing))
+    return shop
 
 
 def log_progress(table: Table) -> None:
@@ -99,7 +130,7 @@ def load_core(
             on_written(table)
     if strict and (counts := violation_counts(draft)):
         raise LoadCancelled(counts, draft)
-    return draft.publish(**shop.origin_notes(layer))
+    return publish_core(draft, **shop.origin_notes(draft))
 
 
 def read_quarantine(core: Snapshot) -> DataFrame:
@@ -119,19 +150,27 @@ def violation_counts(core: Snapshot) -> dict[tuple[str, str, str], int]:
     return {(table, column, rule): n for table, column, rule, n in counts.collect()}
 
 
+def log_cancellation(cancelled: LoadCancelled) -> None:
+    """Log a cancelled load with its counts per rule."""
+    _log.warning("%s", cancelled)
+
+
 def migrate_staging_to_core(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    on_cancelled: Callable[[LoadCancelled], None] = log_cancellation,
 ) -> DataFrame:
     """Run the strict load and report on each table, whether or not it went through.
 
-    One refused row anywhere cancels it. Then ``published`` is false and the counts per rule are
-    logged; call ``load_core`` to get them as an exception instead.
+    One refused row anywhere cancels it. Then ``published`` is false, and ``on_cancelled`` is
+    handed the failure with its counts per rule.
     """
     shop, layer = open_shop(spark, source, newest_staging=True), core_layer(spark, target)
     try:
         attempt, published = load_core(shop, layer), True
     except LoadCancelled as cancelled:
-        _log.warning("%s", cancelled)
+        on_cancelled(cancelled)
         attempt, published = cancelled.attempt, False
 
     set_aside = (

@@ -31,8 +31,9 @@ def restart_interrupted_refresh(
     findings = []
     for phase, on_written in phases.items():
         layer = core_layer(spark, target)
+        shop = open_shop(spark, source, newest_staging=True)
         with suppress(_Interruption):
-            load_core(open_shop(spark, source), layer, strict=False, on_written=on_written)
+            load_core(shop, layer, strict=False, on_written=on_written)
         findings.append(core_totals(layer.snapshot()).select(F.lit(phase).alias("phase"), "*"))
     return union_all(findings)
 

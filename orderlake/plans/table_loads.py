@@ -1,26 +1,58 @@
 """Loading one table on its own.
 
 Each job replaces one core table and its quarantine in the warehouse ``target`` and returns the
-table as stored. Other tables in the warehouse stay as they are. The parents that rows are checked
-against are those of ``source``.
+table as stored. Stored tables that depend on it are judged again and published in the same step,
+so no foreign key ever dangles. Like a full load, that replaces whatever was merged into them since.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.execution import side_by_side
 from orderlake.model import Table
-from orderlake.plans.migration import core_layer, write_table
+from orderlake.plans.arrangement import publish_core
+from orderlake.plans.migration import write_table
 from orderlake.schema import (
     CUSTOMERS,
+    LOAD_WAVES,
     ORDER_AUDIT,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
     PRODUCTS,
     STATUS_HISTORY,
+    TABLES,
 )
-from orderlake.shop import Source, open_shop
+from orderlake.shop import Shop, Source, Warehouse, open_shop
+from orderlake.sources.layers import Layer, Snapshot
+from orderlake.sources.scratch import target_or_scratch
+
+
+def load_with_dependents(shop: Shop, table: Table, layer: Layer) -> Snapshot:
+    """Publish a table and the stored ones that depend on it, all judged from the shop's staging.
+
+    Parents are the layer's own, or the shop's where the layer has none.
+    """
+    draft = layer.draft()
+    present = [other for other in TABLES if other.name in draft.tables]
+    shop = shop.with_stored({other: draft.table(other.name) for other in present})
+    for wave in LOAD_WAVES:
+        due = [other for other in wave if other in (table, *present) and table in other.lineage]
+        side_by_side(shop.spark, partial(write_table, shop, draft=draft), due)
+        shop = shop.with_stored({other: draft.table(other.name) for other in due})
+        draft.notes |= shop.origin_notes(draft, due)
+    return publish_core(draft)
+
+
+def replace_export(warehouse: Warehouse, table: Table, staged: DataFrame) -> Snapshot:
+    """Stage a new export of one table in a published warehouse, and load it with its dependents.
+
+    Readers go on seeing the old staging until the new core is published.
+    """
+    warehouse.staging.replace(table.name, staged)
+    return load_with_dependents(_with_newest_export(warehouse, table), table, warehouse.core)
 
 
 def load_table(
@@ -30,11 +62,25 @@ def load_table(
     target: str | None = None,
     zone: str | None = None,
 ) -> DataFrame:
-    """Publish a table's loaded rows and its quarantine together, and return the former."""
+    """Load a table from the newest staging of ``source``, and return it as stored.
+
+    If ``target`` has a staging layer, the export is staged there too, and the dependent tables are
+    judged from the staged rows that they were last loaded from.
+    """
     shop = open_shop(spark, source, newest_staging=True)
-    draft = core_layer(spark, target).draft()
-    write_table(replace(shop, zone=zone or shop.zone), table, draft)
-    return draft.publish().table(table.name)
+    warehouse = Warehouse(spark, target_or_scratch(spark, target))
+    if newest := warehouse.staging.latest_version():
+        if shop.staging_version(table, warehouse.core) != newest:
+            warehouse.staging.replace(table.name, shop.staged(table))
+        shop = _with_newest_export(warehouse, table)
+    shop = replace(shop, zone=zone or shop.zone)
+    return load_with_dependents(shop, table, warehouse.core).table(table.name)
+
+
+def _with_newest_export(warehouse: Warehouse, table: Table) -> Shop:
+    loaded = warehouse.shop()
+    staging = {**loaded.staging, table: warehouse.staging.snapshot()}
+    return Shop.from_snapshots(staging, zone=loaded.zone)
 
 
 def load_customers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """Control totals, by which a load can be compared with another or with its source."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.model import Table
 from orderlake.operators.joins import union_all
-from orderlake.schema import TABLES
+from orderlake.schema import CHILD_COUNTS, TABLES
 from orderlake.sources.layers import Snapshot
 
 
@@ -36,3 +36,34 @@ def core_totals(core: Snapshot) -> DataFrame:
         )
         for table in TABLES
     )
+
+
+def core_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Per table, ``n_loaded`` afterwards, the ids added, removed and changed, and the ``id_sum``."""
+
+    def compared(table: Table) -> DataFrame:
+        old, new = (
+            core.table(table.name).select(table.key, F.struct(*table.columns).alias(side))
+            for core, side in ((before, "old"), (after, "new"))
+        )
+        return old.join(new, table.key, "full").select(
+            F.lit(table.name).alias("table_name"),
+            F.expr("count(new) AS n_loaded"),
+            F.expr("count_if(old IS NULL) AS n_added"),
+            F.expr("count_if(new IS NULL) AS n_removed"),
+            F.expr("count_if(old != new) AS n_changed"),
+            id_sum(F.col("new")[table.key]),
+        )
+
+    return union_all(map(compared, TABLES))
+
+
+def with_child_counts(orders: DataFrame, children: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add each order's number of rows in the child tables. Every task counts its own rows first."""
+    tagged = union_all(
+        rows.select("order_id", F.lit(child.name).alias("child")) for child, rows in children.items()
+    )
+    counts = tagged.groupBy("order_id").agg(
+        *(F.count_if(F.col("child") == child.name).alias(CHILD_COUNTS[child]) for child in children)
+    )
+    return orders.join(counts, "order_id", "left").fillna(0, counts.columns)

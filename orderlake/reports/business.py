@@ -55,9 +55,8 @@ def delivered_with_approved_payment(
     deliveries = shop.core(STATUS_HISTORY).where(F.col("status") == status)
     payments = shop.core(PAYMENTS).where(F.col("payment_status") == payment_status)
     per_order = payments.groupBy("order_id", "payment_status").count()
-    paired = splittable_join(
-        deliveries.select("status_history_id", "order_id", "status"), per_order, "order_id"
-    )
+    shown = deliveries.select("status_history_id", "order_id", "status")
+    paired = shop.join_on_order(shown, per_order, STATUS_HISTORY, PAYMENTS)
     return repeat_rows(paired, "count", "copy_no").drop("count", "copy_no")
 
 

@@ -22,9 +22,15 @@ ASSIGNED_NUMBERS = r"\+5959[6-9][0-9]{7}"
 
 def stale_status_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders still marked ``created`` although a payment for them was approved, once each."""
-    payments = open_shop(spark, source).core(PAYMENTS, ORDERS)
-    stale = (F.col("payment_status") == "approved") & (F.col("orders.current_status") == "created")
-    return payments.where(stale).select("order_id", "orders.current_status").distinct()
+    shop = open_shop(spark, source)
+    if PAYMENTS not in shop.stored:
+        # Deriving the payments joins them to their orders anyway.
+        paid = shop.core(PAYMENTS, ORDERS).where("payment_status = 'approved'")
+        stale = paid.select("order_id", "orders.current_status").distinct()
+    else:
+        paid = shop.core(PAYMENTS).where("payment_status = 'approved'").select("order_id").distinct()
+        stale = shop.core(ORDERS).join(paid, "order_id", "left_semi")
+    return stale.where("current_status = 'created'").select("order_id", "current_status")
 
 
 def unassigned_phone_numbers(

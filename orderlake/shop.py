@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.execution import side_by_side
 from orderlake.model import Table
 from orderlake.operators.fates import judge, loaded_rows
 from orderlake.operators.joins import splittable_join
-from orderlake.schema import LOAD_WAVES, TABLES
+from orderlake.schema import LOAD_WAVES, ORDERS, TABLES
 from orderlake.sources.landing import Landing
 from orderlake.sources.layers import Layer, Snapshot
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import Scratch, materialize
 
-# The note in which a version of core names the version of staging that it was loaded from.
-_STAGING_VERSION = "staging_version"
+# The notes in which core names the version of staging that each table came from, and the zone.
+_STAGING_VERSIONS = "staging_versions"
+_ZONE = "zone"
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class Shop:
         stored: The core tables that are already written somewhere.
         zone: The time zone in which the status history's wall-clock times are taken.
         fingerprint: Gives a text that changes whenever the staged rows do, if that can be known.
-        staging: The published snapshot that the staged rows come from, if they do.
+        staging: The published snapshot that each table's staged rows come from, if they do.
+        by_order: The stored tables that are bucketed alike by order id.
     """
 
     spark: SparkSession
@@ -41,7 +44,8 @@ class Shop:
     stored: Mapping[Table, DataFrame] = field(default_factory=dict)
     zone: str = "UTC"
     fingerprint: Callable[[], str] | None = None
-    staging: Snapshot | None = None
+    staging: Mapping[Table, Snapshot] = field(default_factory=dict)
+    by_order: frozenset[Table] = frozenset()
 
     @classmethod
     def from_landing(cls, spark: SparkSession, folder: str, zone: str = "UTC") -> Shop:
@@ -52,16 +56,22 @@ class Shop:
 
     @classmethod
     def from_snapshots(
-        cls, staging: Snapshot, core: Snapshot | None = None, zone: str = "UTC"
+        cls,
+        staging: Snapshot | Mapping[Table, Snapshot],
+        core: Snapshot | None = None,
+        zone: str = "UTC",
     ) -> Shop:
-        """A published staging layer and, if given, the core that was loaded from it."""
+        """Published staging, whole or table by table, and the core loaded from it, if given."""
+        sources = dict.fromkeys(TABLES, staging) if isinstance(staging, Snapshot) else staging
+        stored = [table for table in TABLES if core and table.name in core.tables]
         return cls(
-            staging.layer.spark,
-            staged=lambda table: staging.table(table.name),
-            stored={t: core.table(t.name) for t in TABLES if core and t.name in core.tables},
+            sources[ORDERS].layer.spark,
+            staged=lambda table: sources[table].table(table.name),
+            stored={table: core.table(table.name) for table in stored},
             zone=zone,
-            fingerprint=lambda: str([list(staging.tables[t.name].parts) for t in TABLES]),
-            staging=staging,
+            fingerprint=lambda: str([list(sources[t].tables[t.name].parts) for t in TABLES]),
+            staging=sources,
+            by_order=frozenset(t for t in stored if core.tables[t.name].bucket_by == ORDERS.key),
         )
 
     def core(self, table: Table, *ancestors: Table) -> DataFrame:
@@ -76,14 +86,24 @@ class Shop:
             return loaded_rows(self.staged(table), table, links, self.zone)
         rows = self.stored[table]
         for other in table.depends_on:
-            if not other.lineage.isdisjoint(ancestors):
+            if other.lineage.isdisjoint(ancestors):
+                continue
+            if self.by_order.issuperset((table, other)):
+                rows = self._with_bucketed_order(rows, table, ancestors)
+            else:
                 rows = splittable_join(rows, self._link(other, ancestors), other.key)
         return rows
 
-    def judged(self, table: Table) -> DataFrame:
-        """Every staged row of a table, converted, with its fate."""
+    def join_on_order(self, left: DataFrame, right: DataFrame, *tables: Table) -> DataFrame:
+        """An inner join of rows from these tables: bucket by bucket if they are all arranged so."""
+        if self.by_order.issuperset(tables):
+            return left.join(right, ORDERS.key).select(*dict.fromkeys(left.columns + right.columns))
+        return splittable_join(left, right, ORDERS.key)
+
+    def judged(self, table: Table, scratch: Scratch | None = None) -> DataFrame:
+        """Every staged row of a table, converted, with its fate, as ``judge`` gives it."""
         loaded = {other: self.core(other) for other in table.depends_on}
-        return judge(self.staged(table), table, loaded, self.zone)
+        return judge(self.staged(table), table, loaded, self.zone, scratch)
 
     def keeping(self, *tables: Table) -> Shop:
         """The same shop with these core tables computed now, for a job that reads them twice."""
@@ -96,16 +116,31 @@ class Shop:
 
     def with_stored(self, tables: Mapping[Table, DataFrame]) -> Shop:
         """The same shop, taking these core tables as given."""
-        return replace(self, stored={**self.stored, **tables})
+        return replace(self, stored={**self.stored, **tables}, by_order=self.by_order - set(tables))
+
+    def staging_version(self, table: Table, core: Layer) -> int | None:
+        """The version that a table's staged rows have in the warehouse of ``core``, if any."""
+        source = self.staging.get(table)
+        return source.version if source and dirname(source.layer.root) == dirname(core.root) else None
 
-    def origin_notes(self, core: Layer) -> dict[str, int | None]:
-        """What a load into ``core`` records, for readers to find the staging that goes with it."""
-        beside = self.staging and dirname(self.staging.layer.root) == dirname(core.root)
-        return {_STAGING_VERSION: self.staging.version if beside else None}
+    def origin_notes(self, core: Snapshot, tables: Iterable[Table] = TABLES) -> dict:
+        """What a load of these tables records, for readers to find the staging behind each."""
+        versions = {table.name: self.staging_version(table, core.layer) for table in tables}
+        return {_STAGING_VERSIONS: core.notes.get(_STAGING_VERSIONS, {}) | versions, _ZONE: self.zone}
 
     def _materialize(self, table: Table) -> DataFrame:
         return materialize(self.core(table))
 
+    def _with_bucketed_order(
+        self, rows: DataFrame, table: Table, ancestors: tuple[Table, ...]
+    ) -> DataFrame:
+        """Joins the order before its customer, because that second join leaves the buckets."""
+        rows = self.join_on_order(rows, self._link(ORDERS, (ORDERS,)), table, ORDERS)
+        if (parent := ORDERS.parent) in ancestors:
+            keyed = rows.withColumn(parent.key, F.col(ORDERS.name)[parent.key])
+            rows = splittable_join(keyed, self._link(parent, ancestors), parent.key).drop(parent.key)
+        return rows if ORDERS in ancestors else rows.drop(ORDERS.name)
+
     def _link(self, table: Table, ancestors: tuple[Table, ...]) -> DataFrame:
         """A table's key, and a struct for each wanted ancestor that is, or lies beyond, it."""
         rows = self.core(table, *ancestors)
@@ -123,16 +158,22 @@ class Warehouse:
         self.core = Layer(spark, f"{root}/core")
 
     def shop(self, newest_staging: bool = False) -> Shop:
-        """The newest core with the staging it was loaded from, or else with the newest staging."""
+        """The newest core with the staging each table came from, or else with the newest staging."""
         core = self.core.snapshot()
-        version = None if newest_staging else core.notes.get(_STAGING_VERSION)
-        return Shop.from_snapshots(self.staging.snapshot(version), core)
+        versions = self._staging_versions({} if newest_staging else core.notes)
+        snapshots = {version: self.staging.snapshot(version) for version in set(versions.values())}
+        staging = {table: snapshots[version] for table, version in versions.items()}
+        return Shop.from_snapshots(staging, core, core.notes.get(_ZONE, "UTC"))
 
     def unused_folders(self) -> list[str]:
         """The data folders that neither the newest load nor anything after it needs."""
         core = self.core.snapshot()
-        staging_version = core.notes.get(_STAGING_VERSION) or self.staging.latest_version()
-        return self.staging.unused_folders(staging_version) + self.core.unused_folders(core.version)
+        oldest_staging = min(self._staging_versions(core.notes).values())
+        return self.staging.unused_folders(oldest_staging) + self.core.unused_folders(core.version)
+
+    def _staging_versions(self, core_notes: dict) -> dict[Table, int]:
+        noted, newest = core_notes.get(_STAGING_VERSIONS, {}), self.staging.latest_version()
+        return {table: noted.get(table.name) or newest for table in TABLES}
 
 
 # What jobs accept as their input: a warehouse folder, a landing folder or an open shop.

@@ -23,6 +23,8 @@ from orderlake.sources.files import Files
 
 # A table that grows by appends or upserts has its newest parts merged beyond this many.
 MAX_PARTS = 16
+# Bucketed rows with a column of this name are split into subfolders by it. Readers do not see it.
+FOLDER = "subfolder"
 
 
 class ConcurrentPublish(RuntimeError):
@@ -41,6 +43,7 @@ class StoredTable:
     key: Sequence[str] = ()
     bucket_by: str | None = None
     buckets: int | None = None
+    has_folders: bool = False
 
 
 class Snapshot:
@@ -52,12 +55,12 @@ class Snapshot:
         self.tables = dict(tables)
         self.notes = dict(notes)
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of one table."""
+    def table(self, name: str, by_bucket: bool = True) -> DataFrame:
+        """The rows of one table. Without ``by_bucket``, a large bucket is read by many tasks."""
         if name not in self.tables:
             raise LookupError(f"{self.layer.root} has no table {name}")
         stored = self.tables[name]
-        return self._read_bucketed(stored) if stored.bucket_by else self._read(stored)
+        return self._read_bucketed(stored) if stored.bucket_by and by_bucket else self._read(stored)
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """A table's rows for the distinct values of its unique key in ``keys``.
@@ -86,18 +89,23 @@ class Snapshot:
         spark = self.layer.spark
         if not parts:
             return spark.range(0).selectExpr(f"inline(array(CAST(NULL AS struct<{schema}>)))")
-        return spark.read.schema(schema).parquet(*map(self.layer.path, parts))
+        reader = spark.read.schema(schema).option("recursiveFileLookup", len(parts) > 1)
+        return reader.parquet(*map(self.layer.path, parts)).drop(FOLDER)
 
     def _read_bucketed(self, stored: StoredTable) -> DataFrame:
         """Spark honours buckets only through its catalog, which a new session may have to learn."""
         (part,) = stored.parts
-        name, key = _catalog_name(part), quoted(stored.bucket_by)
-        self.layer.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({stored.schema}) USING parquet"
-            f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {stored.buckets} BUCKETS"
-            f" LOCATION {literal(self.layer.path(part))}"
-        )
-        return self.layer.spark.table(name)
+        spark, name, key = self.layer.spark, _catalog_name(part), quoted(stored.bucket_by)
+        if not spark.catalog.tableExists(name):
+            folders = f"PARTITIONED BY ({FOLDER} string)" if stored.has_folders else ""
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({stored.schema}) USING parquet {folders}"
+                f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {stored.buckets} BUCKETS"
+                f" LOCATION {literal(self.layer.path(part))}"
+            )
+            if folders:
+                spark.catalog.recoverPartitions(name)
+        return spark.table(name).drop(FOLDER)
 
 
 class Draft(Snapshot):
@@ -134,15 +142,17 @@ class Draft(Snapshot):
 
     def write_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Replace a table's contents, hashed into buckets and sorted by ``key``."""
-        part = self._new_part(name)
-        writer = rows.write.bucketBy(buckets, key).sortBy(key)
+        part, folders = self._new_part(name), [FOLDER] if FOLDER in rows.columns else []
+        writer = rows.write.partitionBy(folders).bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(_catalog_name(part), format="parquet", path=self.layer.path(part))
-        self.tables[name] = StoredTable(schema_of(rows), [part], bucket_by=key, buckets=buckets)
+        schema = schema_of(rows.drop(FOLDER))
+        self.tables[name] = StoredTable(schema, [part], (), key, buckets, bool(folders))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to an existing plain table without rewriting it, and return them as stored.
+        """Add rows to an existing table without rewriting it, and return them as stored.
 
-        Columns that the table does not have are returned too, but readers never see them.
+        Columns that the table does not have are returned too, but readers never see them. A
+        bucketed table becomes a plain one.
         """
         return self._extend(name, self.tables[name], rows)
 
@@ -178,7 +188,7 @@ class Draft(Snapshot):
 
     def _extend(self, name: str, stored: StoredTable, rows: DataFrame) -> DataFrame:
         part = self._write_part(name, rows)
-        grown = replace(stored, parts=[*stored.parts, part])
+        grown = StoredTable(stored.schema, [*stored.parts, part], stored.key)
         self.tables[name] = self._compact(name, grown) if len(grown.parts) > MAX_PARTS else grown
         return self._scan(schema_of(rows), [part])
 
@@ -188,7 +198,8 @@ class Draft(Snapshot):
         kept = 0
         while kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
-        merged = self._write_part(name, self._read(replace(stored, parts=stored.parts[kept:])))
+        rows = self._read(replace(stored, parts=stored.parts[kept:]))
+        merged = self._write_part(name, rows.orderBy(*stored.key) if stored.key else rows)
         return replace(stored, parts=[*stored.parts[:kept], merged])
 
     def _new_part(self, name: str) -> str:

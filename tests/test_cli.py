@@ -36,9 +36,15 @@ def test_from_exports_to_a_report(spark, run, tmp_path, capsys):
     totals = set(rows_of(spark.read.parquet(str(tmp_path / "totals"))))
     assert {("customers", 2, 1, 9), ("orders", 2, 1, 2), ("payments", 1, 0, 0)} <= totals
 
+    assert run("arrange", warehouse, "--buckets", 2) == 0
+    assert run("refresh", exports, warehouse, "--output", tmp_path / "again") == 0
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "again")))) == totals
+
     write_csv_exports(exports, records | {"orders": [order(1, customer_id=9, channel="fax")]})
     assert run("refresh", exports, warehouse) == 1
     assert "orders.channel domain: 1" in capsys.readouterr().err
+    assert run("run", "migrate_staging_to_core", warehouse, "--set", "target", warehouse) == 1
+    assert "orders.channel domain: 1" in capsys.readouterr().err
 
     (exports / "payments.csv").write_text("header\n1,2\n")
     assert run("stage", exports, warehouse) == 1

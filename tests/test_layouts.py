@@ -1,23 +1,31 @@
 """The stored layouts hold core unchanged, spare joins their shuffle and let filters skip data."""
 
+import re
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from orderlake.execution import session_settings
 from orderlake.plans.layouts import FILTER_LAYOUTS, layout_by_key, store_for_filters
-from orderlake.schema import ORDERS, PAYMENTS, STATUS_HISTORY
+from orderlake.reports import business, integrity
+from orderlake.reports.served import serve_reports_from_layouts
+from orderlake.schema import ORDER_STATUSES, ORDERS, PAYMENTS, STATUS_HISTORY
 from orderlake.shop import open_shop
 from orderlake.sources.layers import Layer
 from tests.exports import customer, order, payment, status_change, write_landing
-from tests.helpers import final_plan, rows_of
+from tests.helpers import NO_BROADCASTS, final_plan, plan_metric, rows_of
 
 ORDER_LAYOUT, HISTORY_LAYOUT, _ = FILTER_LAYOUTS
 ODD_STATUSES = ["", "hold/fraud=50%", "paid\t", "en revisión", "other", "null"]
 
 
 def test_bucketed_tables_join_without_a_shuffle_even_in_a_new_catalog(spark, warehouse, tmp_path):
-    assert "Exchange" not in final_plan(layout_by_key(spark, warehouse, str(tmp_path), buckets=4))
+    with session_settings(spark, NO_BROADCASTS):
+        plan = final_plan(layout_by_key(spark, warehouse, str(tmp_path), buckets=8))
+    # The children are counted split by split, and only the counts move to the orders' buckets.
+    assert (plan.count("Exchange"), plan.count("Bucketed: true")) == (1, 1)
 
     for table in spark.catalog.listTables():
         if not table.isTemporary:
@@ -28,6 +36,20 @@ def test_bucketed_tables_join_without_a_shuffle_even_in_a_new_catalog(spark, war
     assert rows_of(payments) == rows_of(open_shop(spark, warehouse).core(PAYMENTS))
 
 
+def test_reports_use_an_arranged_core_unasked_also_after_a_merge(spark, sample, tmp_path):
+    serve_reports_from_layouts(spark, sample, str(tmp_path), buckets=4)
+    shop = open_shop(spark, str(tmp_path))
+    with session_settings(spark, NO_BROADCASTS):
+        assert "Exchange" not in final_plan(integrity.stale_status_orders(spark, shop))
+        delivered = business.delivered_with_approved_payment(spark, shop)
+        assert plan_metric(delivered, "shuffleRecordsWritten") == 0
+        plan = final_plan(business.small_payments_by_city(spark, shop))
+        assert not re.search("Exchange .*order_id", plan)
+    n_read = plan_metric(business.orders_by_status_channel(spark, shop), "numOutputRows", "Scan")
+    skippable = F.col("current_status").isin(*set(ORDER_STATUSES) - {"paid"})
+    assert 0 < n_read <= shop.core(ORDERS).where(~skippable).count()
+
+
 @pytest.fixture(scope="module")
 def stored(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("layouts")

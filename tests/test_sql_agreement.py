@@ -15,7 +15,7 @@ STATED = [name for name, job in JOBS.items() if crosscheck.statement_path(job).e
 
 @pytest.mark.parametrize("name", STATED)
 def test_job_agrees_with_sql(spark, sample, name):
-    assert_agrees_with_sql(JOBS[name](spark, sample), JOBS[name], sample)
+    assert assert_agrees_with_sql(JOBS[name](spark, sample), JOBS[name], sample) > 0
 
 
 @pytest.mark.parametrize(
@@ -30,6 +30,8 @@ def test_job_agrees_with_sql(spark, sample, name):
         "customer_identity_groups",
         "similar_customer_pairs",
         "staging_column_profile",
+        "flag_unusual_records",
+        "stream_daily_payment_totals",
     ],
 )
 def test_job_copes_with_awkward_values(spark, awkward, name):
@@ -45,6 +47,8 @@ def test_job_copes_with_awkward_values(spark, awkward, name):
         "stream_stage_export_files",
         "customer_identity_groups",
         "products_bought_together",
+        "serve_reports_from_layouts",
+        "purge_soft_deleted",
     ],
 )
 def test_job_copes_with_empty_exports(spark, tmp_path, name):
