@@ -4,12 +4,15 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.execution import estimated_bytes, file_count
 from orderlake.model import Table
 from orderlake.sources.landing import Landing
 from orderlake.sources.layers import Layer
 
 # A backfill takes at least this many batches, if there are as many rows.
 BACKFILL_BATCHES = 3
+# It takes more where a batch would otherwise hold more than this many bytes of files.
+MAX_BATCH_BYTES = 8 << 30
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -25,7 +28,7 @@ def backfill(spark: SparkSession, path: str, schema: str, inbox: str, batches: i
     in the layer ``inbox``, where a restarted job finds the same files again.
     """
     rows = spark.read.schema(schema).parquet(path)
-    if len(rows.inputFiles()) <= batches:
+    if file_count(rows) <= batches:
         layer = Layer(spark, inbox)
         if not layer.latest_version():
             draft = layer.draft()
@@ -33,7 +36,8 @@ def backfill(spark: SparkSession, path: str, schema: str, inbox: str, batches: i
             draft.publish()
         copy = layer.snapshot()
         rows, path = copy.table("rows"), layer.path(*copy.tables["rows"].parts)
-    return read_inbox(spark, path, schema, max(1, len(rows.inputFiles()) // batches))
+    batch_bytes = min(max(1, estimated_bytes(rows) // batches), MAX_BATCH_BYTES)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def backfill_export(

@@ -13,6 +13,7 @@ from orderlake.schema import PAYMENTS, STATUS_HISTORY
 from orderlake.sources.layers import Draft, Layer, schema_of
 from orderlake.sources.scratch import Scratch, target_or_scratch
 from orderlake.streaming.inbox import BACKFILL_BATCHES, backfill_export
+from orderlake.streaming.ledgers import around_keys, in_key_order
 from orderlake.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, upsert_to, write_batches
 
 LATEST_STATUS = "latest_order_status"
@@ -88,14 +89,16 @@ def _match_batch(batch: DataFrame, draft: Draft) -> None:
     spark = draft.layer.spark
     with Scratch(spark) as scratch:
         arrived = scratch.keep(batch)
-        known = keep_matched(draft.table(_EVENTS), arrived[["order_id"]].distinct(), "order_id")
+        nearby = draft.table(_EVENTS).where(around_keys(arrived, "order_id"))
+        known = keep_matched(nearby, arrived[["order_id"]].distinct(), "order_id")
         sightings = arrived.selectExpr("*", "true AS is_new").union(known.selectExpr("*", "false"))
         events = scratch.keep(
             sightings.groupBy(*arrived.columns).agg(F.bool_and("is_new").alias("is_new"))
         )
+        unseen = in_key_order(events.where("is_new").drop("is_new"), "order_id")
         run_together(
             spark,
-            lambda: draft.append(_EVENTS, events.where("is_new").drop("is_new")),
+            lambda: draft.append(_EVENTS, unseen),
             lambda: draft.append(PAID_DELIVERIES, _new_matches(events)),
         )
 

@@ -23,11 +23,13 @@ from orderlake.operators.fates import (
     screen,
 )
 from orderlake.operators.joins import union_all
-from orderlake.schema import ORDERS, PAYMENTS
+from orderlake.plans.migration import core_layer, origins_name, store_missing
+from orderlake.schema import CUSTOMERS, ORDERS, PAYMENTS
 from orderlake.shop import open_shop
 from orderlake.sources.layers import Draft, Layer, Snapshot, schema_of
-from orderlake.sources.scratch import Scratch, materialize, target_or_scratch
+from orderlake.sources.scratch import Scratch, target_or_scratch
 from orderlake.streaming.inbox import BACKFILL_BATCHES, backfill_export
+from orderlake.streaming.ledgers import around_keys, in_key_order
 from orderlake.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, write_batches
 
 DAILY_TOTALS = "daily_payment_totals"
@@ -40,43 +42,23 @@ _ID = PAYMENTS.key
 # For each id in the totals, the row by which it is counted.
 _COUNTED = "counted_payments"
 # For each loaded id, the staged row that it came from.
-_ORIGINS = "payment_origins"
-_ORIGINS_SCHEMA = f"{_ID} bigint, {ROW_NO} bigint, {RAW} struct<{PAYMENTS.text_schema}>"
+_ORIGINS = origins_name(PAYMENTS)
+# Payments that were in core before the stream count as earlier than any row, and are never ousted.
+_ALREADY_THERE = (f"{-(2**63)}L AS {ROW_NO}", f"CAST(NULL AS struct<{PAYMENTS.text_schema}>) AS {RAW}")
 
 
 def start_payment_load(
-    payments: DataFrame, orders: DataFrame, layer: Layer, trigger: Trigger = UNTIL_CAUGHT_UP
+    payments: DataFrame, core: Layer, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Maintain ``payments`` and its quarantine, checking against the core ``orders``.
+    """Add arriving rows to the payments of a warehouse's ``core``, or else to their quarantine.
 
-    At any time both hold what a batch load of the rows so far would give.
+    At any time both hold what a batch load would give of the payments that were there before,
+    followed by the rows so far. Orders are those of the same core.
     """
-    quarantine = quarantine_name(PAYMENTS)
-
-    def load_batch(batch: DataFrame, draft: Draft) -> None:
-        # A small batch picks out the orders it names, instead of having all orders shuffled.
-        named = batch.select(converted_value(PAYMENTS, ORDERS.key).alias(ORDERS.key)).distinct()
-        parents = orders.join(named, ORDERS.key, "left_semi")
-        with Scratch(layer.spark) as scratch:
-            screened = scratch.keep(screen(batch, PAYMENTS, parents))
-            claims = _settle(screened.where(is_loaded()), draft, _ORIGINS, scratch)
-            repeats = (refused_as_repeats(rows, PAYMENTS) for rows in (claims.lost, claims.ousted))
-            set_aside = union_all(quarantined_rows(rows, PAYMENTS) for rows in (screened, *repeats))
-            run_together(
-                layer.spark,
-                lambda: draft.upsert(PAYMENTS.name, claims.won.select(*PAYMENTS.columns), [_ID]),
-                lambda: draft.upsert(_ORIGINS, claims.won.select(_ID, ROW_NO, RAW), [_ID]),
-                lambda: draft.append(quarantine, set_aside),
-            )
-
-    layer.create(
-        {
-            PAYMENTS.name: PAYMENTS.core_schema,
-            quarantine: quarantine_schema(PAYMENTS),
-            _ORIGINS: _ORIGINS_SCHEMA,
-        }
+    core.create(
+        {PAYMENTS.name: PAYMENTS.core_schema, quarantine_name(PAYMENTS): quarantine_schema(PAYMENTS)}
     )
-    return write_batches(payments, layer, load_batch, trigger)
+    return write_batches(payments, core, _load_batch, trigger)
 
 
 def start_daily_totals(
@@ -98,16 +80,19 @@ def start_daily_totals(
 def stream_load_payments(
     spark: SparkSession, folder: str, target: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """Stream the payments export into the core payments table, and return that table."""
+    """Stream the payments export into the core of the warehouse ``target``, and return that table.
+
+    Customers and orders that the warehouse lacks are first stored there from the full exports.
+    """
     target = target_or_scratch(spark, target)
-    orders, payments = run_together(
+    core = core_layer(spark, target)
+    _, payments = run_together(
         spark,
-        lambda: materialize(open_shop(spark, folder).core(ORDERS).select(ORDERS.key)),
+        lambda: store_missing(open_shop(spark, folder), core, CUSTOMERS, ORDERS),
         lambda: backfill_export(spark, folder, PAYMENTS, target, batches),
     )
-    layer = Layer(spark, f"{target}/core_payments")
-    await_all(start_payment_load(payments, orders, layer))
-    return layer.snapshot().table(PAYMENTS.name)
+    await_all(start_payment_load(payments, core))
+    return core.snapshot().table(PAYMENTS.name)
 
 
 def stream_daily_payment_totals(
@@ -130,17 +115,38 @@ class _Claims(NamedTuple):
 
 
 def _settle(arrived: DataFrame, stored: Snapshot, name: str, scratch: Scratch) -> _Claims:
-    """Decide who has each arrived id. Of the table ``name``, only id and position are searched."""
-    bids = arrived.groupBy(_ID).agg(F.min(ROW_NO).alias(ROW_NO))
-    held = stored.lookup(name, bids.select(_ID)).selectExpr(_ID, f"{ROW_NO} AS held_by")
+    """Decide who has each arrived id. The ledger ``name`` is searched only around those ids."""
+    bids, nearby = arrived.groupBy(_ID).agg(F.min(ROW_NO).alias(ROW_NO)), around_keys(arrived, _ID)
+    held = stored.lookup(name, bids.select(_ID)).where(nearby).selectExpr(_ID, f"{ROW_NO} AS held_by")
     won = scratch.keep(bids.join(held, _ID, "left").where(f"held_by IS NULL OR {ROW_NO} < held_by"))
     return _Claims(
-        won=arrived.join(won, ROW_NO, "left_semi"),
+        won=in_key_order(arrived.join(won, ROW_NO, "left_semi"), _ID),
         lost=arrived.join(won, ROW_NO, "left_anti"),
-        ousted=stored.lookup(name, won.where("held_by IS NOT NULL").select(_ID)),
+        ousted=stored.lookup(name, won.where("held_by IS NOT NULL").select(_ID)).where(nearby),
     )
 
 
+def _load_batch(batch: DataFrame, draft: Draft) -> None:
+    spark = draft.layer.spark
+    # A small batch picks out the orders it names, instead of having all orders shuffled.
+    named = batch.select(converted_value(PAYMENTS, ORDERS.key).alias(ORDERS.key)).distinct()
+    parents = draft.table(ORDERS.name).select(ORDERS.key).join(named, ORDERS.key, "left_semi")
+    if _ORIGINS not in draft.tables:
+        known = draft.table(PAYMENTS.name).selectExpr(_ID, *_ALREADY_THERE)
+        draft.write(_ORIGINS, known.orderBy(_ID))
+    with Scratch(spark) as scratch:
+        screened = scratch.keep(screen(batch, PAYMENTS, parents))
+        claims = _settle(screened.where(is_loaded()), draft, _ORIGINS, scratch)
+        repeats = (refused_as_repeats(rows, PAYMENTS) for rows in (claims.lost, claims.ousted))
+        set_aside = union_all(quarantined_rows(rows, PAYMENTS) for rows in (screened, *repeats))
+        run_together(
+            spark,
+            lambda: draft.upsert(PAYMENTS.name, claims.won.select(*PAYMENTS.columns), [_ID]),
+            lambda: draft.upsert(_ORIGINS, claims.won.select(_ID, ROW_NO, RAW), [_ID]),
+            lambda: draft.append(quarantine_name(PAYMENTS), set_aside),
+        )
+
+
 def _total_batch(batch: DataFrame, draft: Draft) -> None:
     def signed(payments: DataFrame, sign: int) -> DataFrame:
         return payments.selectExpr(*_DAY, f"{sign} AS n_payments", f"{sign} * amount AS total")

@@ -3,26 +3,35 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderlake.schema import CUSTOMERS, ORDERS, PAYMENTS, STATUS_HISTORY
-from orderlake.shop import open_shop
+from orderlake.plans.migration import store_missing
+from orderlake.plans.refresh import publish_shop
+from orderlake.reports.business import small_payments_by_city
+from orderlake.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, STATUS_HISTORY
+from orderlake.shop import Warehouse, open_shop
+from orderlake.sources.landing import DELIVERED_FILES_SCHEMA
 from orderlake.sources.layers import Draft, Layer
-from orderlake.streaming import customers, orders, payments
+from orderlake.streaming import customers, files, monitoring, orders, payments
 from orderlake.streaming.inbox import read_inbox
+from orderlake.streaming.ledgers import around_keys, in_key_order
 from orderlake.streaming.monitoring import stream_item_rule_counts
 from orderlake.streaming.sinks import LAST_BATCH, await_all
 from tests.exports import (
     customer,
     item,
+    one_of_each,
     order,
     payment,
     status_change,
     write_landing,
     write_staged,
 )
-from tests.helpers import assert_agrees_with_sql, rows_of, sql_rows
+from tests.helpers import assert_agrees_with_sql, plan_metric, rows_of, sql_rows
+
+CONTENTS = ["", "1,,3,4,5,6,7\n" * 2, "1,2", '1,2,3,4,5,6,"7']
 
 
 def random_exports() -> dict[str, list[dict]]:
@@ -56,6 +65,11 @@ def random_exports() -> dict[str, list[dict]]:
         "orders": [order(n) for n in range(1, 7)],
         "payments": [some_payment() for _ in range(120)],
         "order_status_history": [some_change() for _ in range(120)],
+        "order_items": [item(n, quantity=rng.choice([2, 2, 0, "x", None])) for n in range(60)],
+        "files": [
+            (rng.choice(["payments", "order_items", "nothing"]), "h\n" + rng.choice(CONTENTS))
+            for _ in range(30)
+        ],
     }
 
 
@@ -68,8 +82,11 @@ def folder(tmp_path_factory):
 
 
 @pytest.fixture
-def rough_ride(spark, tmp_path, monkeypatch):
-    """Feeds a job three shuffled deliveries; it crashes before one publish and after another."""
+def rough_ride(spark, folder, tmp_path, monkeypatch):
+    """Feeds a job three shuffled deliveries; it crashes before one publish and after another.
+
+    The table None stands for the delivered CSV files.
+    """
     publish = Draft.publish
 
     def crash_before(draft, **notes):
@@ -80,7 +97,18 @@ def rough_ride(spark, tmp_path, monkeypatch):
         raise InterruptedError
 
     def inbox(table):
-        return read_inbox(spark, str(tmp_path / table.name), table.staging_schema, 1)
+        schema = table.staging_schema if table else DELIVERED_FILES_SCHEMA
+        return read_inbox(spark, str(tmp_path / (table.name if table else "files")), schema, 1)
+
+    def deliver(table, delivery):
+        if table is None:
+            (tmp_path / "files").mkdir(exist_ok=True)
+            every = pq.read_table(f"{folder}/export_files.parquet")
+            pq.write_table(every[2 - delivery :: 3], tmp_path / "files" / f"{delivery}.parquet")
+            return
+        records = [r | {"row_no": n} for n, r in enumerate(EXPORTS[table.name], 1)]
+        random.Random(15).shuffle(records)
+        write_staged(tmp_path / table.name / f"{delivery}.parquet", table, records[delivery::3])
 
     def run(start, *tables):
         layer = Layer(spark, str(tmp_path / "result"))
@@ -90,10 +118,7 @@ def rough_ride(spark, tmp_path, monkeypatch):
 
         for delivery, crash in enumerate([None, crash_before, crash_after]):
             for table in tables:
-                records = [r | {"row_no": n} for n, r in enumerate(EXPORTS[table.name], 1)]
-                random.Random(15).shuffle(records)
-                path = tmp_path / table.name / f"{delivery}.parquet"
-                write_staged(path, table, records[delivery::3])
+                deliver(table, delivery)
             if crash is None:
                 catch_up()
                 continue
@@ -139,10 +164,9 @@ def test_daily_totals_take_back_displaced_payments(rough_ride, folder):
 
 
 def test_payments_and_their_quarantine_equal_a_batch_load(spark, rough_ride, folder):
-    core_orders = open_shop(spark, folder).keeping(ORDERS).core(ORDERS)
-
     def start(stream, layer):
-        return payments.start_payment_load(stream, core_orders, layer)
+        store_missing(open_shop(spark, folder), layer, ORDERS)
+        return payments.start_payment_load(stream, layer)
 
     stored = rough_ride(start, PAYMENTS)
     assert_agrees_with_sql(stored.table("payments"), payments.stream_load_payments, folder)
@@ -151,6 +175,38 @@ def test_payments_and_their_quarantine_equal_a_batch_load(spark, rough_ride, fol
     assert rows_of(quarantine) == Counter(unloaded)
 
 
+def test_rule_counts_survive_crashes(rough_ride, folder):
+    stored = rough_ride(lambda rows, to: monitoring.start_rule_counts(rows, ORDER_ITEMS, to), ORDER_ITEMS)
+    assert_agrees_with_sql(stored.table(monitoring.RULE_COUNTS), stream_item_rule_counts, folder)
+
+
+def test_each_file_is_staged_once(rough_ride, folder):
+    stored = rough_ride(files.start_file_staging, None)
+    assert_agrees_with_sql(files.staged_file_totals(stored), files.stream_stage_export_files, folder)
+    assert rows_of(stored.table(files.FILE_LOG), "file_id") == {(n,): 1 for n in range(1, 31)}
+
+
+def test_reports_see_streamed_payments_and_a_resent_id_replaces_none(spark, tmp_path):
+    root = str(tmp_path / "warehouse")
+    loaded = write_landing(tmp_path / "first", **one_of_each() | {"payments": [payment(1, row_no=9)]})
+    publish_shop(open_shop(spark, loaded), Warehouse(spark, root))
+    arriving = [payment(1, amount=1), payment(2, amount=2), payment(3, order_id=8)]
+    payments.stream_load_payments(spark, write_landing(tmp_path / "next", payments=arriving), root)
+    assert sorted(rows_of(small_payments_by_city(spark, root))) == [(1, 1, 40), (2, 1, 2)]
+    set_aside = Warehouse(spark, root).core.snapshot().table("payments_quarantine")
+    assert sorted(rows_of(set_aside, "payment_id", "fate")) == [("1", "repeated_key"), ("3", "orphan")]
+
+
+def test_a_small_batch_skips_most_of_a_ledger(spark, tmp_path):
+    draft = Layer(spark, str(tmp_path)).draft()
+    draft.write("ledger", spark.range(100_000, numPartitions=50))
+    draft.upsert("ledger", in_key_order(spark.range(100_000, 120_000), "id"), ["id"])
+    batch = spark.range(119_000, 121_000).union(spark.range(777, 778))
+    found = draft.lookup("ledger", batch).where(around_keys(batch, "id"))
+    assert found.count() == 1_001
+    assert plan_metric(found, "numOutputRows", "Scan") < 10_000
+
+
 def test_a_backfill_takes_several_batches_and_a_rerun_takes_none(spark, tmp_path):
     items = [item(n, discount_rate="2") for n in range(10)]
     folder = write_landing(tmp_path / "landing", order_items=items)
