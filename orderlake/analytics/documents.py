@@ -81,7 +81,8 @@ def _pages(entries: DataFrame, name: str, page_size: int) -> DataFrame:
     """By ``order_id`` and ``page_no``, the next ``page_size`` entries in order of id."""
     numbered = Sequences.of(entries, ["order_id"], ["id"]).annotate(n=RunningSum(F.lit(1))).rows
     page_no = F.ceil(F.col("n") / page_size).alias("page_no")
-    return numbered.groupBy("order_id", page_no).agg(F.sort_array(F.collect_list("entry")).alias(name))
+    in_order = F.sort_array(F.collect_list("entry"))
+    return numbered.groupBy("order_id", page_no).agg(in_order.alias(name))
 
 
 def _with_lists(rows: DataFrame, lists: dict[str, DataFrame], key: list[str]) -> DataFrame:

@@ -37,7 +37,7 @@ def purchases_before(shop: Shop, cutoff: str) -> DataFrame:
 
 
 def product_tastes(purchases: DataFrame, rounds: int, scratch: Scratch) -> DataFrame:
-    """Each product's ``taste``, named by a product, its ``weight`` there and its ``n_purchases``."""
+    """Each product's ``taste``, named by a product, its ``weight`` there and ``n_purchases``."""
     buyers = purchases.groupBy("product_id", "is_active").agg(F.count("*").alias("n_purchases"))
     products = buyers.withColumns(
         {"taste": F.col("product_id"), "weight": F.expr("ln(n_purchases + 2)").cast(_WEIGHT)}
@@ -95,7 +95,9 @@ def interests(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
     )
 
 
-def recommend(purchases: DataFrame, followed: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
+def recommend(
+    purchases: DataFrame, followed: DataFrame, charts: DataFrame, limit: int
+) -> DataFrame:
     """For each customer, the ``limit`` products new to them with the best affinity times share.
 
     Looking as far down each chart as the list is long, plus one place for each product that the

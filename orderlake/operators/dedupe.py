@@ -51,7 +51,7 @@ def mark_repeats(rows: DataFrame, key: Column, flag: str) -> DataFrame:
 
 
 def mark_stored_repeats(rows: DataFrame, key: Column, flag: str, scratch: Scratch) -> DataFrame:
-    """As ``mark_repeats``, for rows that are cheap to read twice. Only key and position are shuffled.
+    """As ``mark_repeats``, for rows that are cheap to read twice; shuffles only key and position.
 
     The keys that repeat are stored and joined back, which needs no shuffle while they are few.
     """

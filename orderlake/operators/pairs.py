@@ -23,7 +23,8 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     batches = many.withColumn("_first", F.expr(f"explode(sequence(1L, {times}, {TILE}L))"))
     spread = batches.repartition(shuffle_width(rows.sparkSession), *batches.columns)
     copies = F.expr(f"explode(sequence(_first, least({times}, _first + {TILE - 1})))")
-    return few.selectExpr("*", "1L AS _first").union(spread).withColumn(number, copies).drop("_first")
+    every = few.selectExpr("*", "1L AS _first").union(spread)
+    return every.withColumn(number, copies).drop("_first")
 
 
 def tiled_join(

@@ -28,12 +28,13 @@ _STATUSES = {
 def default_buckets(scans: list[DataFrame]) -> int:
     """Enough buckets for the largest of some stored tables, and for all cores."""
     spark = scans[0].sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, max(map(estimated_bytes, scans)) // BUCKET_BYTES)
+    largest = max(map(estimated_bytes, scans))
+    wanted = max(spark.sparkContext.defaultParallelism, largest // BUCKET_BYTES)
     return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def write_by_order(draft: Draft, table: Table, rows: DataFrame, buckets: int) -> None:
-    """Replace a table with bucketed rows. Unknown statuses share a folder, which bounds the files."""
+    """Replace a table with bucketed rows. Unknown statuses share a folder, so folders are few."""
     if table in _STATUSES:
         status, known = _STATUSES[table]
         folder = F.when(F.col(status).isin(*known), F.col(status)).otherwise("other")
@@ -51,7 +52,7 @@ def arrange_core(layer: Layer, buckets: int | None = None) -> Snapshot:
 
 
 def publish_core(draft: Draft, **notes) -> Snapshot:
-    """Publish a draft of core, together with the arrangement of what it changed, if core has one."""
+    """Publish a draft of core. If core is arranged, what the draft changed is arranged first."""
     if buckets := (draft.notes | notes).get(_BUCKETS):
         present = (table for table in BY_ORDER if table.name in draft.tables)
         side_by_side(

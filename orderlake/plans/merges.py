@@ -18,7 +18,7 @@ from orderlake.operators.joins import mark_matched
 from orderlake.plans.arrangement import publish_core
 from orderlake.plans.migration import core_layer, deliveries_name, store_missing
 from orderlake.schema import CUSTOMERS, ORDERS, STATUS_HISTORY
-from orderlake.shop import Shop, Source, open_shop
+from orderlake.shop import Source, open_shop
 from orderlake.sources.landing import Landing
 from orderlake.sources.layers import Draft, Layer
 from orderlake.sources.scratch import Scratch
@@ -149,7 +149,8 @@ def sync_status_from_history(
 
 def _fingerprint(delivery: DataFrame) -> str:
     """The same for two deliveries only if they have the same rows, however they are stored."""
-    n_rows, checksum = delivery.selectExpr("count(*)", "bit_xor(xxhash64(to_json(struct(*))))").first()
+    row_hash = F.xxhash64(F.to_json(F.struct("*")))
+    n_rows, checksum = delivery.agg(F.count("*"), F.bit_xor(row_hash)).first()
     return f"{n_rows}-{(checksum or 0) % 2**64:016x}"
 
 
@@ -162,7 +163,8 @@ def _was_applied(draft: Draft, table: Table, fingerprint: str) -> bool:
 def _publish_delivery(draft: Draft, table: Table, fingerprint: str, set_aside: DataFrame) -> None:
     """Publish a draft together with the delivery's entry in the ledger and its quarantined rows."""
     entry = draft.layer.spark.range(1).select(F.lit(draft.version).alias("core_version"))
-    for name, rows in ((deliveries_name(table), entry), (delivery_quarantine_name(table), set_aside)):
+    additions = {deliveries_name(table): entry, delivery_quarantine_name(table): set_aside}
+    for name, rows in additions.items():
         add = draft.append if name in draft.tables else draft.write
         add(name, rows.withColumn("delivery", F.lit(fingerprint)))
     publish_core(draft)

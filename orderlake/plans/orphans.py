@@ -68,7 +68,9 @@ def adopt_orphans(warehouse: Warehouse) -> DataFrame:
     return with_child_counts(adopted, dict(zip(ORDER_CHILDREN, children, strict=True)))
 
 
-def recover_orphan_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def recover_orphan_orders(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Attach the orders lost to the phone rule to the same person's account that did load.
 
     Runs ``adopt_orphans`` on the warehouse ``target``. If that has no staging yet, ``source`` is

@@ -17,7 +17,8 @@ records (table_name, id, due, named) AS (
         product_id IN (SELECT product_id FROM core_items ANTI JOIN due_orders USING (order_id))
     FROM core_products
 )
-SELECT table_name, CASE WHEN due AND named THEN 'held' WHEN due THEN 'purged' ELSE 'kept' END AS outcome,
+SELECT table_name,
+    CASE WHEN due AND named THEN 'held' WHEN due THEN 'purged' ELSE 'kept' END AS outcome,
     count(*) AS n_rows, sum(id)::DECIMAL(38, 0) AS id_sum
 FROM records
 GROUP BY ALL

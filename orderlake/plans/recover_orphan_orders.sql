@@ -5,7 +5,8 @@ WITH skipped AS (
 ),
 owners AS (
     SELECT s.customer_id, c.customer_id AS owner_id
-    FROM skipped s JOIN core_customers c ON s.phone = c.phone AND lower(s.full_name) = lower(c.full_name)
+    FROM skipped s
+        JOIN core_customers c ON s.phone = c.phone AND lower(s.full_name) = lower(c.full_name)
     WHERE s.full_name <> ''
 ),
 adopted AS (

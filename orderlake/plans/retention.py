@@ -68,7 +68,9 @@ def purge_soft_deleted(
     stored = purge(layer, cutoff)
     rows = union_all(
         stored.table(name).select(
-            F.lit(table.name).alias("table_name"), outcome.alias("outcome"), F.col(table.key).alias("id")
+            F.lit(table.name).alias("table_name"),
+            outcome.alias("outcome"),
+            F.col(table.key).alias("id"),
         )
         for table in TABLES
         for name, outcome in (
@@ -76,8 +78,11 @@ def purge_soft_deleted(
             (archive_name(table), F.lit("purged")),
         )
     )
-    return rows.groupBy("table_name", "outcome").agg(F.count("*").alias("n_rows"), id_sum(F.col("id")))
+    figures = F.count("*").alias("n_rows"), id_sum(F.col("id"))
+    return rows.groupBy("table_name", "outcome").agg(*figures)
 
 
 def _is_due(table: Table, cutoff: str) -> Column:
-    return F.col("deleted_at") < wall_clock(cutoff) if "deleted_at" in table.columns else F.lit(False)
+    if "deleted_at" not in table.columns:
+        return F.lit(False)
+    return F.col("deleted_at") < wall_clock(cutoff)

@@ -39,7 +39,7 @@ def core_totals(core: Snapshot) -> DataFrame:
 
 
 def core_changes(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per table, ``n_loaded`` afterwards, the ids added, removed and changed, and the ``id_sum``."""
+    """Per table, ``n_loaded`` afterwards, the ids added, removed and changed, and ``id_sum``."""
 
     def compared(table: Table) -> DataFrame:
         old, new = (
@@ -61,7 +61,8 @@ def core_changes(before: Snapshot, after: Snapshot) -> DataFrame:
 def with_child_counts(orders: DataFrame, children: Mapping[Table, DataFrame]) -> DataFrame:
     """Add each order's number of rows in the child tables. Every task counts its own rows first."""
     tagged = union_all(
-        rows.select("order_id", F.lit(child.name).alias("child")) for child, rows in children.items()
+        rows.select("order_id", F.lit(child.name).alias("child"))
+        for child, rows in children.items()
     )
     counts = tagged.groupBy("order_id").agg(
         *(F.count_if(F.col("child") == child.name).alias(CHILD_COUNTS[child]) for child in children)

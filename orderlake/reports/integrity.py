@@ -28,7 +28,7 @@ def stale_status_orders(spark: SparkSession, source: Source) -> DataFrame:
         paid = shop.core(PAYMENTS, ORDERS).where("payment_status = 'approved'")
         stale = paid.select("order_id", "orders.current_status").distinct()
     else:
-        paid = shop.core(PAYMENTS).where("payment_status = 'approved'").select("order_id").distinct()
+        paid = shop.core(PAYMENTS).where("payment_status = 'approved'")[["order_id"]].distinct()
         stale = shop.core(ORDERS).join(paid, "order_id", "left_semi")
     return stale.where("current_status = 'created'").select("order_id", "current_status")
 

@@ -32,7 +32,8 @@ def serve_reports_from_layouts(
     the warehouse ``target`` lacks are first stored there from the full exports.
     """
     warehouse = Warehouse(spark, target_or_scratch(spark, target))
-    store_missing(open_shop(spark, folder), warehouse.core, CUSTOMERS, ORDERS, PAYMENTS, STATUS_HISTORY)
+    tables = (CUSTOMERS, ORDERS, PAYMENTS, STATUS_HISTORY)
+    store_missing(open_shop(spark, folder), warehouse.core, *tables)
     arrange_core(warehouse.core, buckets)
     loaded = _report_totals(warehouse.shop(), "loaded")
     merge_orders(warehouse.core, Landing(spark, folder).next_export(ORDERS))

@@ -121,12 +121,14 @@ class Shop:
     def staging_version(self, table: Table, core: Layer) -> int | None:
         """The version that a table's staged rows have in the warehouse of ``core``, if any."""
         source = self.staging.get(table)
-        return source.version if source and dirname(source.layer.root) == dirname(core.root) else None
+        beside = source and dirname(source.layer.root) == dirname(core.root)
+        return source.version if beside else None
 
     def origin_notes(self, core: Snapshot, tables: Iterable[Table] = TABLES) -> dict:
         """What a load of these tables records, for readers to find the staging behind each."""
         versions = {table.name: self.staging_version(table, core.layer) for table in tables}
-        return {_STAGING_VERSIONS: core.notes.get(_STAGING_VERSIONS, {}) | versions, _ZONE: self.zone}
+        noted = core.notes.get(_STAGING_VERSIONS, {})
+        return {_STAGING_VERSIONS: noted | versions, _ZONE: self.zone}
 
     def _materialize(self, table: Table) -> DataFrame:
         return materialize(self.core(table))
@@ -138,7 +140,8 @@ class Shop:
         rows = self.join_on_order(rows, self._link(ORDERS, (ORDERS,)), table, ORDERS)
         if (parent := ORDERS.parent) in ancestors:
             keyed = rows.withColumn(parent.key, F.col(ORDERS.name)[parent.key])
-            rows = splittable_join(keyed, self._link(parent, ancestors), parent.key).drop(parent.key)
+            linked = splittable_join(keyed, self._link(parent, ancestors), parent.key)
+            rows = linked.drop(parent.key)
         return rows if ORDERS in ancestors else rows.drop(ORDERS.name)
 
     def _link(self, table: Table, ancestors: tuple[Table, ...]) -> DataFrame:
@@ -158,7 +161,7 @@ class Warehouse:
         self.core = Layer(spark, f"{root}/core")
 
     def shop(self, newest_staging: bool = False) -> Shop:
-        """The newest core with the staging each table came from, or else with the newest staging."""
+        """The newest core with the staging that each table came from, or else the newest."""
         core = self.core.snapshot()
         versions = self._staging_versions({} if newest_staging else core.notes)
         snapshots = {version: self.staging.snapshot(version) for version in set(versions.values())}

@@ -94,7 +94,8 @@ def _numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFra
         "toggles_scanned + to_toggles_before AS toggles_before",
     )
     starts_quoted = "(toggles_before % 2 = 1)"
-    has_crlf = f"{starts_quoted} = toggles AND endswith(text, '\\r') AND line_in_file <= n_line_feeds"
+    ends_record = f"{starts_quoted} = toggles AND line_in_file <= n_line_feeds"
+    has_crlf = f"{ends_record} AND endswith(text, '\\r')"
     return placed.selectExpr(
         *_PLACE,
         "toggles",
@@ -105,7 +106,7 @@ def _numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFra
 
 
 def _scanned_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines, each with the number of lines and of toggling lines that its task met before it."""
+    """The lines, each with how many lines and toggling lines its task met before it."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -185,7 +186,8 @@ def _bind(lines: DataFrame, layout: Sequence[str], columns: Sequence[str]) -> Da
         fits = (F.col("line_in_file") == 1) | n_fields.isNull() | (n_fields == len(layout))
         return _require(rows, fits, problem)
 
-    data = _records(lines, of_right_width(_spans(lines), F.col("n_fields"))).where("line_in_file > 1")
+    spans = of_right_width(_spans(lines), F.col("n_fields"))
+    data = _records(lines, spans).where("line_in_file > 1")
     # A generator, so that the check below reuses the split instead of repeating it.
     fields = F.explode(F.array(split_fields(F.col("text")))).alias("fields")
     rows = _require(data, F.is_valid_utf8("text"), F.lit("no valid UTF-8")).select("*", fields)

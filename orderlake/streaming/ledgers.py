@@ -19,10 +19,11 @@ def around_keys(rows: DataFrame, key: str) -> Column:
 
     Keys are grouped by their leading bits, with as many bits as still give few enough groups.
     """
-    counts = rows.selectExpr(*(f"approx_count_distinct({key} >> {n}, 0.1)" for n in _SHIFTS)).first()
-    shift = next(n for n, count in zip(_SHIFTS, counts, strict=True) if count <= MAX_RANGES)
+    counts = rows.agg(*(F.approx_count_distinct(F.shiftright(key, n), 0.1) for n in _SHIFTS))
+    shift = next(n for n, count in zip(_SHIFTS, counts.first()) if count <= MAX_RANGES)
     ranges = rows.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
-    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges) or "false")
+    within = (f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges)
+    return F.expr(" OR ".join(within) or "false")
 
 
 def in_key_order(rows: DataFrame, key: str) -> DataFrame:

@@ -44,7 +44,10 @@ _COUNTED = "counted_payments"
 # For each loaded id, the staged row that it came from.
 _ORIGINS = origins_name(PAYMENTS)
 # Payments that were in core before the stream count as earlier than any row, and are never ousted.
-_ALREADY_THERE = (f"{-(2**63)}L AS {ROW_NO}", f"CAST(NULL AS struct<{PAYMENTS.text_schema}>) AS {RAW}")
+_ALREADY_THERE = (
+    f"{-(2**63)}L AS {ROW_NO}",
+    f"CAST(NULL AS struct<{PAYMENTS.text_schema}>) AS {RAW}",
+)
 
 
 def start_payment_load(
@@ -56,7 +59,10 @@ def start_payment_load(
     followed by the rows so far. Orders are those of the same core.
     """
     core.create(
-        {PAYMENTS.name: PAYMENTS.core_schema, quarantine_name(PAYMENTS): quarantine_schema(PAYMENTS)}
+        {
+            PAYMENTS.name: PAYMENTS.core_schema,
+            quarantine_name(PAYMENTS): quarantine_schema(PAYMENTS),
+        }
     )
     return write_batches(payments, core, _load_batch, trigger)
 
@@ -117,7 +123,8 @@ class _Claims(NamedTuple):
 def _settle(arrived: DataFrame, stored: Snapshot, name: str, scratch: Scratch) -> _Claims:
     """Decide who has each arrived id. The ledger ``name`` is searched only around those ids."""
     bids, nearby = arrived.groupBy(_ID).agg(F.min(ROW_NO).alias(ROW_NO)), around_keys(arrived, _ID)
-    held = stored.lookup(name, bids.select(_ID)).where(nearby).selectExpr(_ID, f"{ROW_NO} AS held_by")
+    holders = stored.lookup(name, bids.select(_ID)).where(nearby)
+    held = holders.selectExpr(_ID, f"{ROW_NO} AS held_by")
     won = scratch.keep(bids.join(held, _ID, "left").where(f"held_by IS NULL OR {ROW_NO} < held_by"))
     return _Claims(
         won=in_key_order(arrived.join(won, ROW_NO, "left_semi"), _ID),

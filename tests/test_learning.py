@@ -120,7 +120,9 @@ def test_the_oldest_purchase_of_a_huge_history_still_counts(spark, tmp_path):
         customers=[customer(who) for who in baskets],
         products=[product(n) for n in range(1, 3_000)],
         orders=[order(who, customer_id=who) for who in baskets],
-        order_items=[item(n, order_id=who, product_id=what) for n, (who, what) in enumerate(bought)],
+        order_items=[
+            item(n, order_id=who, product_id=what) for n, (who, what) in enumerate(bought)
+        ],
     )
     assert (1, 1, 2) in rows_of(recommend_products(spark, folder))
 

@@ -176,25 +176,30 @@ def test_payments_and_their_quarantine_equal_a_batch_load(spark, rough_ride, fol
 
 
 def test_rule_counts_survive_crashes(rough_ride, folder):
-    stored = rough_ride(lambda rows, to: monitoring.start_rule_counts(rows, ORDER_ITEMS, to), ORDER_ITEMS)
+    def start(stream, layer):
+        return monitoring.start_rule_counts(stream, ORDER_ITEMS, layer)
+
+    stored = rough_ride(start, ORDER_ITEMS)
     assert_agrees_with_sql(stored.table(monitoring.RULE_COUNTS), stream_item_rule_counts, folder)
 
 
 def test_each_file_is_staged_once(rough_ride, folder):
     stored = rough_ride(files.start_file_staging, None)
-    assert_agrees_with_sql(files.staged_file_totals(stored), files.stream_stage_export_files, folder)
+    totals = files.staged_file_totals(stored)
+    assert_agrees_with_sql(totals, files.stream_stage_export_files, folder)
     assert rows_of(stored.table(files.FILE_LOG), "file_id") == {(n,): 1 for n in range(1, 31)}
 
 
 def test_reports_see_streamed_payments_and_a_resent_id_replaces_none(spark, tmp_path):
     root = str(tmp_path / "warehouse")
-    loaded = write_landing(tmp_path / "first", **one_of_each() | {"payments": [payment(1, row_no=9)]})
+    exports = one_of_each() | {"payments": [payment(1, row_no=9)]}
+    loaded = write_landing(tmp_path / "first", **exports)
     publish_shop(open_shop(spark, loaded), Warehouse(spark, root))
     arriving = [payment(1, amount=1), payment(2, amount=2), payment(3, order_id=8)]
     payments.stream_load_payments(spark, write_landing(tmp_path / "next", payments=arriving), root)
     assert sorted(rows_of(small_payments_by_city(spark, root))) == [(1, 1, 40), (2, 1, 2)]
     set_aside = Warehouse(spark, root).core.snapshot().table("payments_quarantine")
-    assert sorted(rows_of(set_aside, "payment_id", "fate")) == [("1", "repeated_key"), ("3", "orphan")]
+    assert rows_of(set_aside, "row_no", "fate") == {(1, "repeated_key"): 1, (3, "orphan"): 1}
 
 
 def test_a_small_batch_skips_most_of_a_ledger(spark, tmp_path):

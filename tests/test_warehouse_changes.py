@@ -14,7 +14,7 @@ from orderlake.reports.reconciliation import orphan_orders, rejected_customers
 from orderlake.schema import CUSTOMERS, ORDERS, PAYMENTS, PRODUCTS, TABLES
 from orderlake.shop import Warehouse, open_shop
 from tests.exports import audit, customer, item, one_of_each, order, payment, product, write_landing
-from tests.helpers import rows_of
+from tests.helpers import mapping_of, rows_of
 
 
 class Site:
@@ -52,7 +52,9 @@ def deleted(make, number, on, **changes):
 
 
 def test_loading_one_restaged_table_judges_its_dependents_again(spark, site):
-    site.publish(orders=[order(1), order(2, customer_id=2)], payments=[payment(1), payment(2, order_id=2)])
+    site.publish(
+        orders=[order(1), order(2, customer_id=2)], payments=[payment(1), payment(2, order_id=2)]
+    )
     restaged = site.landing("second", customers=[customer(2), customer(3)], products=[], orders=[])
     publish_staging(site.warehouse.staging, open_shop(spark, restaged).staged)
 
@@ -62,13 +64,16 @@ def test_loading_one_restaged_table_judges_its_dependents_again(spark, site):
     assert rejected_customers(spark, site.root).isEmpty()
     assert list(rows_of(orphan_orders(spark, site.root))) == [("1", "1")]
     in_use = site.warehouse.shop().staged(PRODUCTS).inputFiles()[0]
-    assert not any(folder.rpartition("/")[2] in in_use for folder in site.warehouse.unused_folders())
+    unused = site.warehouse.unused_folders()
+    assert not any(folder.rpartition("/")[2] in in_use for folder in unused)
 
 
 def test_replacing_an_export_touches_only_what_depends_on_it_and_can_be_repeated(spark, site):
-    versions = [site.publish(products=[product(1), product(3)], order_items=[item(1), item(2, product_id=2)])]
-    export = open_shop(spark, site.landing("second", products=[product(2), product(3, brand="Sol")]))
-    versions += [replace_export(site.warehouse, PRODUCTS, export.staged(PRODUCTS)) for _ in range(2)]
+    items = [item(1), item(2, product_id=2)]
+    versions = [site.publish(products=[product(1), product(3)], order_items=items)]
+    folder = site.landing("second", products=[product(2), product(3, brand="Sol")])
+    export = open_shop(spark, folder).staged(PRODUCTS)
+    versions += [replace_export(site.warehouse, PRODUCTS, export) for _ in range(2)]
     changed, repeated = (rows_of(core_changes(*versions[n : n + 2])) for n in range(2))
     assert sorted(row for row in changed if any(row[2:5])) == [
         ("order_items", 1, 1, 1, 0, 2),
@@ -83,14 +88,14 @@ def test_a_restart_publishes_the_newest_staging(spark, site):
     restaged = site.landing("second", orders=[order(7)])
     publish_staging(site.warehouse.staging, open_shop(spark, restaged).staged)
     found = restart_interrupted_refresh(spark, site.root, site.root).where("table_name = 'orders'")
-    assert set(rows_of(found, "phase", "id_sum")) == {("stopped", 1), ("restarted", 7), ("repeated", 7)}
+    assert mapping_of(found, "phase", "id_sum") == {"stopped": 1, "restarted": 7, "repeated": 7}
 
 
 @pytest.mark.parametrize(
     ("job", "table", "make"),
     [(merges.append_new_customers, CUSTOMERS, customer), (merges.upsert_orders, ORDERS, order)],
 )
-def test_quarantines_outlast_deliveries_and_a_repeat_publishes_nothing(spark, site, job, table, make):
+def test_quarantines_outlast_deliveries_and_repeats_publish_nothing(spark, site, job, table, make):
     first, second = (
         site.landing(str(n), **{f"{table.name}_next": [make(n), make(n + 1, is_active="?")]})
         for n in (10, 20)
@@ -108,7 +113,8 @@ def test_quarantines_outlast_deliveries_and_a_repeat_publishes_nothing(spark, si
 
 def test_a_delivery_counts_again_after_its_table_was_reloaded(spark, site):
     folder = site.landing("first", orders_next=[order(2)])
-    for job, ids in ((merges.upsert_orders, [1, 2]), (load_orders, [1]), (merges.upsert_orders, [1, 2])):
+    merge = (merges.upsert_orders, [1, 2])
+    for job, ids in (merge, (load_orders, [1]), merge):
         job(spark, folder, site.root)
         assert site.ids(ORDERS) == ids
 
@@ -146,12 +152,14 @@ def test_orphans_go_to_the_same_person_once(spark, site):
 
     site.publish(
         customers=[customer(1), twin(2, "PERSON 1"), twin(3, "Someone Else"), twin(3, "Person 1")],
-        orders=[order(1), *(order(n, customer_id=who) for n, who in ((1, 2), (2, 2), (2, 2), (3, 3)))],
-        order_items=[item(1), item(2, order_id=2, product_id=9), *(item(n, order_id=2) for n in (1, 2, 3))],
+        orders=[order(n, customer_id=who) for n, who in ((1, 1), (1, 2), (2, 2), (2, 2), (3, 3))],
+        order_items=[item(1), item(2, order_id=2, product_id=9)]
+        + [item(n, order_id=2) for n in (1, 2, 3)],
         payments=[payment(2, order_id=2, amount=0), *[payment(3, order_id=2)] * 2],
         order_audit=[audit(1, order_id=3)],
     )
-    assert list(rows_of(recover_orphan_orders(spark, site.root, site.root))) == [(2, 2, 1, 1, 1, 0, 0)]
+    recovered = recover_orphan_orders(spark, site.root, site.root)
+    assert rows_of(recovered) == {(2, 2, 1, 1, 1, 0, 0): 1}
     assert (site.ids(ORDERS), site.ids(PAYMENTS)) == ([1, 2], [3])
     site.assert_keys_hold()
     version = site.warehouse.core.latest_version()

@@ -10,7 +10,16 @@ from orderlake.analytics import documents, lifecycle, sales
 from orderlake.operators import sequences
 from orderlake.plans import merges
 from orderlake.quality import accounting, checks, consistency
-from tests.exports import audit, customer, item, order, payment, product, status_change, write_landing
+from tests.exports import (
+    audit,
+    customer,
+    item,
+    order,
+    payment,
+    product,
+    status_change,
+    write_landing,
+)
 from tests.helpers import rows_of
 
 PLACED = datetime(2025, 1, 1, 10)
@@ -179,7 +188,10 @@ def test_a_replay_undoes_only_what_came_after_its_moment(result_of):
     moment = datetime(2026, 1, 1)
     found = result_of(
         lifecycle.replay_order_audit,
-        orders=[order(1, is_active="0", deleted_at="2026-03-01"), order(2, order_datetime="2026-01-02")],
+        orders=[
+            order(1, is_active="0", deleted_at="2026-03-01"),
+            order(2, order_datetime="2026-01-02"),
+        ],
         order_audit=[
             audit(1, changed_at=moment),
             audit(3, field_name="order_total", old_value="SECOND", changed_at="2026-02-01"),
