@@ -89,11 +89,13 @@ def round_trip(rows: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
 
         def convert(texts: pa.Array) -> pa.Array:
             packed = encoder.encode(texts.fill_null("").to_pylist())
-            return pa.StructArray.from_arrays([packed, decoder.decode(packed)], ["tokens", "decoded"])
+            decoded = decoder.decode(packed)
+            return pa.StructArray.from_arrays([packed, decoded], ["tokens", "decoded"])
 
         return convert
 
-    return with_fields(rows, _converted(text, vocabulary, both_ways, "tokens binary, decoded string"))
+    both = _converted(text, vocabulary, both_ways, "tokens binary, decoded string")
+    return with_fields(rows, both)
 
 
 def token_count(tokens: Column | str) -> Column:

@@ -84,7 +84,7 @@ class CentroidGraph:
         return cls(centroids, np.hstack([near, far]).astype(np.int32))
 
     def lists_for(self, query: np.ndarray, ratio: float, min_lists: int) -> np.ndarray:
-        """The nearest ``min_lists`` lists, and all at most ``ratio`` times as far as the nearest."""
+        """The nearest ``min_lists`` lists, and all within ``ratio`` times the least distance."""
         seen = self.links[0, -len(self.centroids).bit_length() :]
         seen = np.unique(seen)
         distances, followed = _distances(self.centroids[seen], query), np.zeros(len(seen), bool)

@@ -25,7 +25,7 @@ class Feistel:
     inverse: bool = False
 
     def permute(self, symbols: Column, radices: Column, tweak: str) -> Column:
-        """Map an array of integers, each below its radix, to another. Each tweak does it its way."""
+        """Map an array of integers, each below its radix, to another, differently by ``tweak``."""
         tweaked_key = hashlib.sha256(f"{tweak}\0{self.key}".encode()).hexdigest()
         rounds = list(range(ROUNDS))[:: -1 if self.inverse else 1]
 

@@ -68,7 +68,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     with Scratch(docs.sparkSession) as scratch:
         linked = _joined_rows(docs, width, percent, scratch).where("n_links > 0")
         stays = (F.col("row_key") == F.col("first_row")).alias("stays")
-        verdicts = materialize(linked.groupBy("row_key", stays).count().where("count > 1 OR NOT stays"))
+        counted = linked.groupBy("row_key", stays).count()
+        verdicts = materialize(counted.where("count > 1 OR NOT stays"))
 
     keyed = docs.select(as_struct(docs).alias("row"), _row_key())
     listed = broadcast_if_small(verdicts, MAX_BROADCAST_BYTES)
@@ -80,11 +81,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def _joined_rows(docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """For each row its ``row_key``, ``n_shingles``, ``n_links`` and its component's ``first_row``."""
+    """Each row's ``row_key``, ``n_shingles``, ``n_links`` and its component's ``first_row``."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word or more, and the similarity a percentage above 0")
     texts = docs.select(_row_key(), "text")
-    rows = scratch.keep(texts.select("row_key", _summary(width).alias("set")).select("row_key", "set.*"))
+    summaries = texts.select("row_key", _summary(width).alias("set"))
+    rows = scratch.keep(summaries.select("row_key", "set.*"))
     sets = scratch.keep(_distinct_sets(rows))
     searched = scratch.keep(sets.join(_lonely_sets(texts, width, percent), _SET_KEY, "left_anti"))
     groups = scratch.keep(_token_groups(texts, scratch.keep(_partition(searched)), width))
@@ -124,7 +126,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def _summary(width: int, hash_share: float | None = None) -> Column:
-    """A text's set as its ``_SET_KEY`` and its ``lowest`` hashes: a few, or a share of all values."""
+    """A set's key, and its ``lowest`` hashes: five, or those in a share of the range of hashes."""
 
     @F.arrow_udf("fingerprint bigint, n_shingles bigint, lowest array<bigint>")
     def summarize(texts: pa.Array) -> pa.Array:
@@ -164,7 +166,7 @@ def _lonely_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     hash_share = (100 - percent) / 100 + 0.15
     summaries = texts.select(_summary(width, hash_share).alias("set"))
     holders = (
-        summaries.select("set.fingerprint", "set.n_shingles", F.explode("set.lowest").alias("token"))
+        summaries.selectExpr("set.fingerprint", "set.n_shingles", "explode(set.lowest) AS token")
         .groupBy("token")
         .agg(*(F.min(key).alias(key) for key in _SET_KEY), F.max("fingerprint").alias("last"))
     )
@@ -206,7 +208,8 @@ def _token_groups(texts: DataFrame, members: DataFrame, width: int) -> DataFrame
 
     found = splittable_join(texts, broadcast_if_small(members, MAX_BROADCAST_BYTES), "row_key")
     member = F.struct("set_id", "copies", shingles("text").alias("shingles")).alias("member")
-    gathered = found.select("group", member).groupBy("group").agg(F.collect_set("member").alias("members"))
+    by_group = found.select("group", member).groupBy("group")
+    gathered = by_group.agg(F.collect_set("member").alias("members"))
     return gathered.mapInArrow(unite, from_arrow_schema(GROUP)).withColumns(
         {
             "group_id": F.col("set_ids")[0],
@@ -242,7 +245,9 @@ def _linked_sets(groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame
 
 def _shared_cells(groups: DataFrame) -> DataFrame:
     """The token-group matrix, without the tokens that only one group has."""
-    cells = groups.select("group_id", "n_members", "band", F.posexplode("tokens").alias("place", "token"))
+    cells = groups.selectExpr(
+        "group_id", "n_members", "band", "posexplode(tokens) AS (place, token)"
+    )
     spread = cells.groupBy("token").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
     return splittable_join(cells, spread, "token")
 
@@ -256,7 +261,8 @@ def _queries(groups: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batched((query for batch in batches for query in members_of(batch)), QUERY)
 
-    shared = matrix.groupBy("group_id").agg(F.collect_list(F.struct("place", "n_groups")).alias("shared"))
+    cell = F.struct("place", "n_groups")
+    shared = matrix.groupBy("group_id").agg(F.collect_list(cell).alias("shared"))
     return groups.join(shared, "group_id").mapInArrow(ask, from_arrow_schema(QUERY))
 
 

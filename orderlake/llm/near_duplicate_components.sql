@@ -6,7 +6,9 @@ WITH RECURSIVE texts AS (
 ),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[n:n + 2], ' ') FOR n IN range(1, greatest(len(words) - 1, 2))]) AS shingle
+        unnest([
+            array_to_string(words[n:n + 2], ' ') FOR n IN range(1, greatest(len(words) - 1, 2))
+        ]) AS shingle
     FROM texts
     WHERE len(words) > 0
 ),

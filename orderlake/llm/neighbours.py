@@ -52,7 +52,7 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored ``postings``, the broadcast graph, and the ``recall`` measured at the chosen ``ratio``."""
+    """Stored ``postings``, the broadcast graph, and the ``recall`` measured at its ``ratio``."""
 
     settings: IndexSettings
     postings: DataFrame
@@ -76,7 +76,8 @@ class VectorIndex:
 
         dimension = self.graph.value["centroids"].shape[1]
         visits = materialize(self._visits(_one_per_id(_usable(queries), dimension)))
-        shards = cogroup_in_blocks(visits, self._shards(), "shard", "vec_id", F.lit(1 / BLOCK_QUERIES))
+        share = F.lit(1 / BLOCK_QUERIES)
+        shards = cogroup_in_blocks(visits, self._shards(), "shard", "vec_id", share)
         return _ranked(shards.applyInArrow(scan, from_arrow_schema(MATCH)), k)
 
     def _shards(self) -> DataFrame:
@@ -109,7 +110,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Index all ``vectors`` and search them. Both frames have ``vec_id`` and ``embedding``.
 
-    Returns up to ``k`` rows for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``,
+    Returns up to ``k`` rows per query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``,
     the cosine of the original vectors in double precision. Ties go to the smaller id, and a query
     never finds its own id. Other columns are ignored, and no vectors give no rows.
 
@@ -122,7 +123,7 @@ def nearest_neighbours(
     return index.search(queries)
 
 
-def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex | None:
+def build_index(vectors: DataFrame, settings: IndexSettings) -> VectorIndex | None:
     """An index of all usable vectors, or None if there are none."""
     usable = _usable(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("dimension")).count()
@@ -148,7 +149,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
-    """The true nearest of one block of queries, from a scan of all usable vectors of their length."""
+    """The true nearest of a block of queries, from a scan of usable vectors of their length."""
     shared = vectors.sparkSession.sparkContext.broadcast(queries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +204,7 @@ def _one_per_id(rows: DataFrame, dimension: int) -> DataFrame:
 
 
 def _sample(rows: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
-    """The ``size`` rows with the lowest hashes; a filter keeps nearly all others out of the sort."""
+    """The ``size`` rows with the lowest hashes. A filter keeps most others out of the sort."""
     lot = F.pmod(F.xxhash64("vec_id", F.lit(seed)), 1 << 53) / (1 << 53)
     return rows.where(lot * n_rows < 1.2 * size + 64).orderBy(lot, "vec_id").limit(size).toArrow()
 

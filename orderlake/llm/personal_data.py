@@ -67,7 +67,8 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
     def replace(value: Column) -> Column:
         def as_kind(kind: Kind) -> Column:
             def labelled(new: Column) -> Column:
-                return F.when(new.isNotNull(), F.struct(F.lit(kind.name).alias("kind"), new.alias("new")))
+                outcome = F.struct(F.lit(kind.name).alias("kind"), new.alias("new"))
+                return F.when(new.isNotNull(), outcome)
 
             fits = value.rlike(anchored(kind.pattern))
             return F.when(fits, let(kind.pseudonym(value, cipher), labelled))
@@ -87,14 +88,16 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
 
 def _span(outcome: Column, match: Column) -> Column:
     kind, start = outcome["kind"].alias("kind"), match["start"].alias("start")
-    return F.when(outcome.isNotNull(), F.struct(kind, start, F.length(match["value"]).alias("length")))
+    length = F.length(match["value"]).alias("length")
+    return F.when(outcome.isNotNull(), F.struct(kind, start, length))
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
     """All but the top-level domain changes."""
     address = F.lower(value)
     name = F.regexp_replace(address, r"\.[^.]+\z", "")
-    return F.concat_ws(".", _permute_letters(name, cipher, "email"), F.substring_index(address, ".", -1))
+    top_level = F.substring_index(address, ".", -1)
+    return F.concat_ws(".", _permute_letters(name, cipher, "email"), top_level)
 
 
 def _iban(value: Column, cipher: Feistel) -> Column:
@@ -234,7 +237,8 @@ def _permute_letters(text: Column, cipher: Feistel, tweak: str) -> Column:
     def placed(letter: Column) -> Column:
         holding = F.filter(F.lit(list(ALPHABETS)), lambda alphabet: alphabet.contains(letter))
         alphabet = F.coalesce(F.get(holding, 0), letter)
-        return F.struct(alphabet.alias("alphabet"), (F.position(letter, alphabet) - 1).alias("place"))
+        place = F.position(letter, alphabet) - 1
+        return F.struct(alphabet.alias("alphabet"), place.alias("place"))
 
     def permuted(letters: Column) -> Column:
         radices = F.transform(letters["alphabet"], lambda alphabet: F.length(alphabet))
@@ -247,7 +251,11 @@ def _permute_letters(text: Column, cipher: Feistel, tweak: str) -> Column:
 
 def _luhn_sum(digits: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    return total(F.transform(F.reverse(digits), lambda d, i: F.when(i % 2 == 1, doubled[d]).otherwise(d)))
+
+    def term(digit: Column, from_right: Column) -> Column:
+        return F.when(from_right % 2 == 1, doubled[digit]).otherwise(digit)
+
+    return total(F.transform(F.reverse(digits), term))
 
 
 def _modulo_97(text: Column) -> Column:

@@ -80,7 +80,7 @@ def labelled_examples(
 ) -> DataFrame:
     """The views and ``label`` of at most ``max_labelled`` documents, chosen by a hash of their id.
 
-    Labels other than 0 and 1 are ignored. Several labels of one document vote, and a tie gives none.
+    Labels other than 0 and 1 are ignored. Several labels of a document vote, and a tie gives none.
     """
     votes = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("vote"))
     chosen = votes.where("vote != 0.5").orderBy(F.xxhash64("doc_id")).limit(settings.max_labelled)
@@ -90,7 +90,9 @@ def labelled_examples(
     return first_per_key(viewed, ["doc_id"], ["text_key", "views"])
 
 
-def co_train(docs: DataFrame, examples: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
+def co_train(
+    docs: DataFrame, examples: DataFrame, settings: CoTraining = CoTraining()
+) -> QualityModel:
     """Learn from ``labelled_examples`` and from all of ``docs``.
 
     Without examples of both classes there is nothing to learn, and every text scores one half.
@@ -146,7 +148,11 @@ def _co_train(pool: DataFrame, examples: DataFrame, settings: CoTraining) -> Qua
 
 
 def _surest(
-    pool: DataFrame, model: QualityModel, used_keys: np.ndarray, good_share: float, settings: CoTraining
+    pool: DataFrame,
+    model: QualityModel,
+    used_keys: np.ndarray,
+    good_share: float,
+    settings: CoTraining,
 ) -> list:
     """Each view's surest verdicts on unused texts, with the classes in the labels' proportion."""
     spark = pool.sparkSession
@@ -173,7 +179,7 @@ def _surest(
 def _fit_views(
     lessons: dict[str, list], held_out: np.ndarray, labels: np.ndarray
 ) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Fit each view on its own lessons; calibrate (Platt, 1999) and combine on the held-out rows."""
+    """Fit each view on its own lessons; calibrate (Platt, 1999) and combine on held-out rows."""
     calibrated = {}
     for view, at in VIEWS.items():
         inputs, targets = map(np.concatenate, zip(*lessons[view], strict=True))
@@ -186,7 +192,9 @@ def _fit_views(
     return calibrated, _fit_logistic(logits, labels, _CALIBRATION_RIDGE, average)
 
 
-def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, ridge: float, prior: np.ndarray) -> np.ndarray:
+def _fit_logistic(
+    inputs: np.ndarray, labels: np.ndarray, ridge: float, prior: np.ndarray
+) -> np.ndarray:
     """Damped Newton steps on the log loss, with a penalty that pulls the weights to ``prior``."""
     design = np.hstack([inputs, np.ones((len(inputs), 1), inputs.dtype)])
 

@@ -180,7 +180,8 @@ def _trails_off(line: Column) -> Column:
 def _windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
     return F.transform(
-        firsts, lambda word, i: F.concat_ws(" ", word, *(words[i + n] for n in range(1, REPEAT_WINDOW)))
+        firsts,
+        lambda word, i: F.concat_ws(" ", word, *(words[i + n] for n in range(1, REPEAT_WINDOW))),
     )
 
 
@@ -201,4 +202,5 @@ def _words_in_repeated_windows(windows: Column) -> Column:
 
     entries = F.transform(windows, lambda text, i: F.struct(text.alias("window"), i.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+    starts = let(F.sort_array(entries), repeated_starts)
+    return F.when(all_differ, 0).otherwise(let(starts, covered))

@@ -51,7 +51,7 @@ VIEWS = {"content": slice(0, _N_CONTENT), "metadata": slice(_N_CONTENT, _N_ENTRI
 
 
 def document_views() -> Column:
-    """Both views of the whole ``text``, ``source``, ``lang`` and ``n_chars``. Null without words."""
+    """Both views of ``text``, ``source``, ``lang`` and ``n_chars``; null for a blank text."""
 
     @F.arrow_udf("binary")
     def views(texts: pa.Array, sources: pa.Array, langs: pa.Array, sizes: pa.Array) -> pa.Array:
@@ -86,12 +86,18 @@ def _content(body: bytes, words: np.ndarray) -> bytes:
     repeats.append(np.count_nonzero(words[1:] == words[:-1]) / len(words))
     # Counted per word, so that one stray character in each weighs as much as any entry can.
     per_word = np.minimum(np.bincount(classes, minlength=_N_CLASSES) / len(words), 1)
-    entries = np.append(np.sqrt(np.concatenate([per_word, pairs / len(body), bag / len(words)])), repeats)
+    shares = np.concatenate([per_word, pairs / len(body), bag / len(words)])
+    entries = np.append(np.sqrt(shares), repeats)
     return np.rint(255 * entries).astype(np.uint8).tobytes()
 
 
 def _metadata(
-    source: str | None, lang: str | None, n_chars: int | None, body: bytes, n_words: int, packed: int
+    source: str | None,
+    lang: str | None,
+    n_chars: int | None,
+    body: bytes,
+    n_words: int,
+    packed: int,
 ) -> bytes:
     """Origin, language and the page's measurements, each as one of its levels. No word is read."""
     facts = {

@@ -19,7 +19,7 @@ FINDING = "value string, before string, after string, path string, is_secret boo
 _HEX = "0123456789abcdef"
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _ISSUERS = ("AKIA", "ghp_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "npm_", "hf_", "eyJ")
-_SECRET_NAMES = ("token", "api_key", "SECRET_KEY", "client_secret", "accessToken", "password", "pwd")
+_SECRET_NAMES = "token api_key SECRET_KEY client_secret accessToken password pwd".split()
 _HARMLESS_NAMES = ("commit", "sha256", "checksum", "request_id", "uuid", "etag", "version", "md5")
 _OTHER_NAMES = ("name", "path", "class", "Note", "url", "order", "title", "contact", "file")
 _ASSIGNMENTS = ('{} = "|"', "{}=|", "{}: |", '"{}": "|",', "export {}='|'", "?{}=|&page=2")
@@ -57,7 +57,7 @@ class _Maker(random.Random):
     """Shapes of values, and surroundings in which a bar marks the value's place."""
 
     def finding(
-        self, is_secret: bool, shapes: Sequence[Callable], places: Sequence[Callable], paths: Sequence
+        self, is_secret: bool, shapes: list[Callable], places: Sequence[Callable], paths: tuple
     ) -> dict:
         before, after = self.choice(places)().split("|")
         return {

@@ -15,15 +15,15 @@ ISSUER_PREFIX = (
 )
 # Words of placeholders and identifiers. Random strings hold few of them.
 DICTIONARY = """
-abstract access account admin api application auth backup base bucket build cache change class client
-code com config connection content context controller create current data database default demo dev
-document dummy element enter env environ error event example factory fake false field file format
-function get goes handler header here home host http image index input insert instance item key lib
-list load local main manager message method model module name none null number object option page
-param pass password path placeholder private process prod project provider public read real redacted
-replace request required resource response sample secret server service session set settings source
-src static storage string system table temp test text the this todo token true type undefined update
-url user util valid value variable version view with your
+abstract access account admin api application auth backup base bucket build cache change class
+client code com config connection content context controller create current data database default
+demo dev document dummy element enter env environ error event example factory fake false field file
+format function get goes handler header here home host http image index input insert instance item
+key lib list load local main manager message method model module name none null number object option
+page param pass password path placeholder private process prod project provider public read real
+redacted replace request required resource response sample secret server service session set
+settings source src static storage string system table temp test text the this todo token true type
+undefined update url user util valid value variable version view with your
 """.split()
 # Names that credentials go by.
 SECRET_WORDS = (
@@ -74,10 +74,11 @@ def _transitions(codes: Column) -> Column:
 
     def kind(code: Column) -> Column:
         ranges = enumerate(("09", "AZ", "az"), 1)
-        return sum(n * code.between(ord(first), ord(last)).cast("int") for n, (first, last) in ranges)
+        return sum(n * code.between(ord(low), ord(high)).cast("int") for n, (low, high) in ranges)
 
     def share(holds) -> Column:
-        return F.size(F.filter(codes, lambda code, i: holds(F.get(codes, i - 1), code))) / F.size(codes)
+        steps = F.filter(codes, lambda code, i: holds(F.get(codes, i - 1), code))
+        return F.size(steps) / F.size(codes)
 
     return _numbers(
         share(lambda previous, code: kind(previous) != kind(code)),

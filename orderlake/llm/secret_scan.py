@@ -62,7 +62,9 @@ def scan_secrets(
     def scan(cut: Column) -> Column:
         def outcome(findings: Column) -> Column:
             verdicts = findings["is_secret"]
-            shown = F.zip_with(verdicts, cut["values"], lambda hide, v: F.when(hide, MASK).otherwise(v))
+            shown = F.zip_with(
+                verdicts, cut["values"], lambda hide, value: F.when(hide, MASK).otherwise(value)
+            )
             return F.struct(
                 rejoined(cut, shown).alias("text"),
                 findings.alias("findings"),

@@ -39,7 +39,7 @@ LINKED = pa.schema({"set_id": pa.int64(), "n_links": pa.int64(), "reached_id": p
 
 @dataclass(frozen=True)
 class TokenGroup:
-    """``tokens`` is the sorted union; ``cells`` are each member's places in it, one after another."""
+    """``tokens`` is the sorted union; ``cells`` are each member's places in it, end to end."""
 
     set_ids: np.ndarray
     copies: np.ndarray
@@ -49,7 +49,7 @@ class TokenGroup:
 
     @classmethod
     def of(cls, members: list[dict]) -> TokenGroup:
-        """The group of sets that have a ``set_id``, a number of ``copies`` and packed ``shingles``."""
+        """The group of sets that each have a ``set_id``, ``copies`` and packed ``shingles``."""
         members = sorted(members, key=lambda member: member["set_id"])
         sets = [np.frombuffer(member["shingles"], np.int64) for member in members]
         tokens, cells = np.unique(np.concatenate(sets), return_inverse=True)
@@ -128,7 +128,9 @@ def _owners(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _dense(n_rows: int, rows: np.ndarray, columns: np.ndarray, start: int, width: int) -> np.ndarray:
+def _dense(
+    n_rows: int, rows: np.ndarray, columns: np.ndarray, start: int, width: int
+) -> np.ndarray:
     matrix = np.zeros((n_rows, width), np.float32)
     inside = (start <= columns) & (columns < start + width)
     matrix[rows[inside], columns[inside] - start] = 1

@@ -4,7 +4,7 @@ A record is one or more rows, keyed by ``record_id`` and ``chunk_no``, so a payl
 passes through Spark in rows of bounded size. Each row that is read carries the length and the SHA-1
 of the payload so far; on the last one they are those of the whole payload.
 
-Tasks open the files themselves through ``pyarrow.fs``, which reaches shared disks, HDFS, S3 and GCS.
+Tasks open the files through ``pyarrow.fs``, which reaches shared disks, HDFS, S3 and GCS.
 """
 
 from collections.abc import Iterator
@@ -32,6 +32,8 @@ MAX_BROADCAST_BYTES = 16 << 20
 _BATCH_BYTES = 8 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
+_SPARK_BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_STANDARD_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CHUNKS = pa.schema(
     {
         "record_id": pa.string(),
@@ -198,7 +200,9 @@ def header_field(name: str) -> Column:
 def _originals(records: DataFrame) -> DataFrame:
     """The first record of each payload that occurs more than once."""
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "uri", "record_id"))["record_id"]
-    counted = records.groupBy("content_key").agg(first.alias("original_id"), F.count("*").alias("n"))
+    counted = records.groupBy("content_key").agg(
+        first.alias("original_id"), F.count("*").alias("n")
+    )
     return broadcast_if_small(materialize(counted.where("n > 1").drop("n")), MAX_BROADCAST_BYTES)
 
 
@@ -209,7 +213,8 @@ def _chunked(records: DataFrame, chunk_bytes: int) -> DataFrame:
         "record_id",
         chunk_no,
         (chunk_no == last_no).alias("is_last"),
-        *(F.when(chunk_no.isin(0, last_no), F.col(c)).alias(c) for c in ("warc_header", "http_header")),
+        F.when(chunk_no.isin(0, last_no), F.col("warc_header")).alias("warc_header"),
+        F.when(chunk_no.isin(0, last_no), F.col("http_header")).alias("http_header"),
         F.substring("payload", chunk_no * chunk_bytes + 1, chunk_bytes).alias("data"),
     )
 
@@ -240,4 +245,4 @@ def _base32(sha1_hex: Column) -> Column:
     """Each ten hexadecimal digits make eight digits of base 32."""
     tens = (F.substring(sha1_hex, start, 10) for start in range(1, 41, 10))
     digits = F.concat(*(F.lpad(F.conv(ten, 16, 32), 8, "0") for ten in tens))
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, _SPARK_BASE32, _STANDARD_BASE32)

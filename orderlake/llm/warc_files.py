@@ -97,7 +97,8 @@ def _declared_digest(fields: dict[str, str]) -> str | None:
     """The base32 SHA-1 that a record declares, unless its payload lies partly or all elsewhere."""
     is_partial = "warc-truncated" in fields or "warc-segment-number" in fields
     declared = re.fullmatch("sha1:([A-Z2-7]{32})", fields.get("warc-payload-digest", ""))
-    return declared[1] if declared and not is_partial and fields.get("warc-type") != "revisit" else None
+    is_whole = not is_partial and fields.get("warc-type") != "revisit"
+    return declared[1] if declared and is_whole else None
 
 
 def _read_header(stream: BinaryIO, limit: int) -> bytes:

@@ -76,15 +76,18 @@ def test_full_memos_start_afresh(assert_same_ids, monkeypatch):
 
 def test_any_ids_decode_alike(library, definition):
     rng = random.Random(2)
-    rows = [[], [2**32 - 1], *(rng.choices(range(n), k=300) for n in (256, 52_000)), [49_407, 50_256]]
+    rows = [[], [2**32 - 1], [49_407, 50_256]]
+    rows += [rng.choices(range(n), k=300) for n in (256, 52_000)]
     expected = library.decode_batch(rows, skip_special_tokens=False)
     assert Decoder(definition).decode(list(map(pack_ids, rows))) == expected
 
 
 def test_odd_rows_and_clashing_columns(spark, name, library):
-    rows = [(1, None), (2, ""), (3, "Año 12"), (3, "Año 12"), (None, " \n"), (4, "long one " * 50_000)]
+    rows = [(1, None), (2, ""), (3, "Año 12"), (3, "Año 12"), (None, " \n")]
+    rows.append((4, "long one " * 50_000))
     vocabulary = bpe.Vocabulary.load(spark, name)
-    done = bpe.decode(bpe.encode(documents(spark, rows, "tokens", "Decoded"), vocabulary), vocabulary)
+    docs = documents(spark, rows, "tokens", "Decoded")
+    done = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     expected = Counter((row[0], tuple(own), library.decode(own)) for row, own in zip(rows, ids))
     assert rows_of(done.select("doc_id", bpe.unpack_ids("tokens"), "decoded")) == expected

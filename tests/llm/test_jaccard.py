@@ -46,7 +46,7 @@ def families(rng: random.Random) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("width", "percent", "group_sets"), [(3, 90, 512), (5, 80, 3), (1, 40, 1)])
-def test_no_link_is_lost_however_the_sets_are_grouped(spark, monkeypatch, width, percent, group_sets):
+def test_no_link_is_lost_however_sets_are_grouped(spark, monkeypatch, width, percent, group_sets):
     monkeypatch.setattr(jaccard, "GROUP_SETS", group_sets)
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 16)
     monkeypatch.setattr(jaccard, "MAX_BROADCAST_BYTES", 0)

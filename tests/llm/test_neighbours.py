@@ -25,7 +25,8 @@ def clustered(n: int, seed: int) -> np.ndarray:
 def recall_of(found, values: np.ndarray) -> float:
     """Checks scores and order of the result for every fiftieth vector, whose ids are their rows."""
     directions, rows, n_hits = unit(values), sorted(found.collect()), 0
-    assert [row[:2] for row in rows] == [(q, n + 1) for q in range(0, len(values), 50) for n in range(5)]
+    places = [(query_id, rank) for query_id in range(0, len(values), 50) for rank in range(1, 6)]
+    assert [row[:2] for row in rows] == places
     assert rows == sorted(rows, key=lambda row: (row.query_id, -row.score, row.vec_id))
     for row in rows:
         cosines = directions @ directions[row.query_id]
@@ -78,7 +79,7 @@ def test_recall_on_the_sample(spark, large_sample):
 
 
 def test_odd_vectors_ties_and_clashing_columns(spark):
-    rows = [(0, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (2, [-1e-300, 0.0])]
+    rows = [(0, [1.0, 0.0]), (4, [1e300, 0.0]), *[(3, [2.0, 0.0])] * 2, (2, [-1e-300, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [1.0, -np.inf], [1.0, 0.0, 0.0]]
     rows += [(50 * n, vector) for n, vector in enumerate(unusable, 1)] + [(None, [1.0, 0.0])]
     vectors = frame(spark, rows, VECTORS, "score", "rank", "list_no", "shard")

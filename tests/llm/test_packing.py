@@ -24,7 +24,8 @@ def histogram(counts: dict[int, int], capacity: int) -> list[int]:
 def n_sequences_of(placed, capacity: int) -> int:
     """Checks that sequences are numbered and filled without gaps, within the capacity."""
     filled = defaultdict(int)
-    for sequence_id, offset, length in sorted(rows_of(placed, "sequence_id", "offset", "length").elements()):
+    places = rows_of(placed, "sequence_id", "offset", "length")
+    for sequence_id, offset, length in sorted(places.elements()):
         assert offset == filled[sequence_id] <= capacity - length
         filled[sequence_id] += length
     assert list(filled) == list(range(len(filled)))

@@ -35,7 +35,8 @@ VALID = {
 }
 LOOK_ALIKES = [
     *("4111111111111112", "GB83WEST12345698765432", "192.0.2.256", "1.2.3.4.5", "666-05-1120"),
-    *("078-00-1120", "2023-02-29", "1899-12-31", "x4111111111111111", "version 2.0.", "a@b", "12345"),
+    *("078-00-1120", "2023-02-29", "1899-12-31", "x4111111111111111", "version 2.0."),
+    *("a@b", "12345"),
 ]
 
 

@@ -8,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import jobs
-from orderlake.llm.quality_classifier import CoTraining, classify_quality, co_train, labelled_examples
+from orderlake.llm.quality_classifier import (
+    CoTraining,
+    classify_quality,
+    co_train,
+    labelled_examples,
+)
 from tests.helpers import mapping_of, rows_of
 from tests.llm.corpora import DOCUMENTS, documents, frame, prose
 
@@ -63,7 +68,8 @@ def test_labels_vote_and_the_sample_is_bounded(spark):
 
 def test_odd_rows_and_clashing_columns(spark, tables, model):
     good = tables[0].join(tables[1], "doc_id").where("quality = 1 AND n_chars > 2000").first().text
-    rows = [(1, None, None, None, None), (2, " \n", "", "", 0), (3, "### " * 300_000, "en", "a", -1)]
+    rows = [(1, None, None, None, None), (2, " \n", "", "", 0)]
+    rows += [(3, "### " * 300_000, "en", "a", -1)]
     rows += [(None, good, None, None, None)] * 2
     scored = model.score(frame(spark, rows, DOCUMENTS, "kept", "views", "Quality_Score"))
     assert rows_of(scored, "doc_id", "kept", "views") == Counter(
@@ -78,7 +84,7 @@ def test_without_both_classes_every_text_stays(spark, votes):
     for rows in ([], [(1, "one text"), (2, "another")]):
         docs = documents(spark, rows)
         scored = classify_quality(docs, labelled_examples(docs, labels))
-        assert list(rows_of(scored, "quality_score", "kept").elements()) == [(0.5, True)] * len(rows)
+        assert rows_of(scored, "quality_score", "kept") == Counter([(0.5, True)] * len(rows))
 
 
 def test_two_labels_are_enough_to_run(spark):

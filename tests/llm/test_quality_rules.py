@@ -82,7 +82,8 @@ def test_ablations_equal_judging_again(ledger):
     rows, expected = ledger.collect(), Counter()
     for rule, bit in BITS.items():
         masks = STANDARD.mask, STANDARD.mask ^ bit
-        flipped = [r.n_words for r in rows if len({not r.failure_bits & mask for mask in masks}) > 1]
+        verdicts = [({not row.failure_bits & mask for mask in masks}, row.n_words) for row in rows]
+        flipped = [n_words for outcomes, n_words in verdicts if len(outcomes) > 1]
         n_breaking = sum(bool(row.failure_bits & bit) for row in rows)
         expected[rule, rule in STANDARD.rules, n_breaking, len(flipped), sum(flipped)] += 1
     assert rows_of(quality_rules.ablate_rules(ledger)) == expected

@@ -47,7 +47,7 @@ def test_odd_pages_come_back_and_copies_revisit_the_first(spark, tmp_path):
     assert (5, "http://a/%0D%0AWARC-Type:%20x%20y") in rows_of(index, "page_id", "target_uri")
 
 
-def test_small_payloads_are_repeated_when_the_list_is_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+def test_small_payloads_are_repeated_also_without_a_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "MAX_BROADCAST_BYTES", 0)
     pages = frame(spark, [(n, "u", "x" * (3 + n % 2)) for n in range(4)], PAGES)
     index = round_trip(spark, tmp_path, pages, min_revisit_bytes=4)
@@ -76,7 +76,8 @@ def test_shuffled_chunks_are_written_whole_and_read_with_running_digests(spark,
     chunks = warc.page_chunks(frame(spark, [(1, "u", payload.decode())], PAGES), chunk_bytes=1)
     warc.write_archives(chunks.repartition(5), str(tmp_path))
     read = warc.read_archives(spark, str(tmp_path), chunk_bytes=4)
-    assert sorted(rows_of(read, "chunk_no", "is_last", "data", "bytes_so_far", "digest_so_far")) == [
+    columns = ("chunk_no", "is_last", "data", "bytes_so_far", "digest_so_far")
+    assert sorted(rows_of(read, *columns)) == [
         (n, end == 12, payload[end - 4 : end], end, digest(payload[:end]))
         for n, end in enumerate((4, 8, 12))
     ]
