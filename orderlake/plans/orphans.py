@@ -10,6 +10,7 @@ from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.fates import FATE, quarantine_name
 from orderlake.operators.joins import keep_matched, keep_unmatched, splittable_join
 from orderlake.plans.arrangement import publish_core
+from orderlake.plans.migration import origins_name
 from orderlake.plans.refresh import publish_shop
 from orderlake.plans.totals import with_child_counts
 from orderlake.schema import CUSTOMERS, ORDER_CHILDREN, ORDERS
@@ -51,6 +52,8 @@ def adopt_orphans(warehouse: Warehouse) -> DataFrame:
         new = first_per_key(unknown, [table.key])
         if table.lookup:
             new = keep_matched(new, draft.table(table.lookup.name), table.lookup.key)
+        # A stream's ledger would not know these ids; it is rebuilt from core when next needed.
+        draft.tables.pop(origins_name(table), None)
         return draft.append(table.name, new.select(*table.columns, *noted))
 
     owned = splittable_join(valid(ORDERS), account_owners(draft), "customer_id").withColumns(
