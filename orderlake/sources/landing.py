@@ -15,6 +15,7 @@ class Landing:
 
     - ``raw_<table>.parquet``: a full export, as ``row_no`` and all columns as text;
     - ``raw_<table>_next.parquet``: a later delivery for the same table;
+    - ``raw_order_edits.parquet``: a log like the audit trail, but with the fields' real values;
     - ``export_files.parquet``: small CSV files, one per row, still unparsed.
     """
 

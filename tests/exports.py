@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from orderlake.model import Table
-from orderlake.schema import CUSTOMERS, ORDERS, TABLES
+from orderlake.schema import CUSTOMERS, ORDER_AUDIT, ORDERS, TABLES
 
 
 def customer(number, **changes) -> dict:
@@ -109,6 +109,7 @@ def write_staged(path: Path, table: Table, records: list[dict]) -> None:
 def write_landing(folder: Path, files: list[tuple] = (), **exports: list[dict]) -> str:
     """Write a landing folder from records by table name, and ``(table_name, content)`` files."""
     tables = {t.name: t for t in TABLES} | {"customers_next": CUSTOMERS, "orders_next": ORDERS}
+    tables["order_edits"] = ORDER_AUDIT
     assert exports.keys() <= tables.keys()
     for name, table in tables.items():
         write_staged(folder / f"raw_{name}.parquet", table, exports.get(name, []))

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from orderlake.analytics import documents, lifecycle, sales
+from orderlake.analytics import documents, edits, lifecycle, sales
 from orderlake.operators import sequences
 from orderlake.plans import merges
 from orderlake.quality import accounting, checks, consistency
@@ -201,6 +201,30 @@ def test_a_replay_undoes_only_what_came_after_its_moment(result_of):
     assert found == rows((1, moment, 1, PLACED, True, None, None, "BBBBBB", "FIRST1", None, 2))
 
 
+def test_real_values_are_restored_each_by_the_rules_of_its_field(result_of):
+    def edit(number, field, old, new, year=2026, **more):
+        values = {"field_name": field, "old_value": old, "new_value": new}
+        return audit(number, changed_at=f"{year}-03-01", **values, **more)
+
+    log = [
+        edit(1, "order_total", "-1", "5"),
+        edit(2, " Order_Total ", "1e2", "150"),
+        edit(3, "order_total", "150", "180"),
+        edit(4, "current_status", " CREATED ", ""),
+        edit(5, "notes", None, "fragile", year=2025),
+        edit(6, "notes", " ", "urgent"),
+        edit(7, "shipping_address", None, " Calle 1 ", year=2025, order_id=2),
+        edit(7, "shipping_address", "sent again", None, order_id=2),
+        edit(8, "current_status", "paid", "packed", year=2025, order_id=2),
+        edit(9, "customer_phone", "+595971234567", "+595980000001", order_id=2),
+    ]
+    found = result_of(edits.replay_order_edits, orders=[order(1), order(2)], order_edits=log)
+    assert found == rows(
+        (1, "created", "+595980000001", None, 100, None, 4),
+        (2, "paid", "+595971234567", None, 180, "Calle 1", 1),
+    )
+
+
 def test_a_hot_order_is_sorted_in_slices_into_one_whole_document(result_of, monkeypatch):
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 20)
     monkeypatch.setattr(documents, "SORTED_PAGE_SIZE", 7)
