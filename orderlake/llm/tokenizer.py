@@ -23,7 +23,7 @@ MEMO_BYTES = 32 << 20
 # The words of a file that names no pattern of its own.
 _DEFAULT_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Unicode versions agree on the characters up to Cyrillic, so any regex engine can split those.
-_VERSION_DEPENDENT = regex.compile(r"[^\x00-ԯ]")
+_VERSION_DEPENDENT = regex.compile(r"[^\x00-\u052f]")
 _SPACES = regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x3001))))
 _SPLIT_PROBE = "It's  12 345,\n\n (a)\r\n\tb.\n c "
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")

@@ -18,7 +18,7 @@ from orderlake.llm.tokenizer import Decoder, Encoder, pack_ids
 from tests.helpers import rows_of
 from tests.llm.corpora import documents
 
-FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0 　aBéè'0½.́Σİ漢🌿\0", "'ll", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0 \u3000aBéè'0½.\u0301Σİ漢🌿\0", "'ll", "<|endoftext|>", "<|"]
 
 
 def path_of(name: str) -> Path:
