@@ -46,8 +46,8 @@ _CANDIDATE_FORMS = (
     rf"-----BEGIN {_KEY_LINE}(?s:.{{0,16384}}?)-----END {_KEY_LINE}",
     # The password in a URL
     r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,256}+(?=@)",
-    # A value that is assigned to some name
-    r"""(?<=[=:] ?["']?)(?!//)[^\s"'`,;&=()<>]{8,}+={0,2}""",
+    # A value that is assigned to some name, unless it is a URL, whose parts are looked at instead
+    r"""(?<=[=:] ?["']?)(?!(?:[\w+]++:)?//)[^\s"'`,;&=()<>]{8,}+={0,2}""",
     # A long run of token characters that is no plain word
     rf"(?<!{_TOKEN})(?=[\w+/.-]{{16}})(?={ISSUER_PREFIX}|{_TOKEN}*?(?:\d|[a-z][A-Z]))"
     rf"(?:SG\.)?{_TOKEN}{{16,}}+(?:\.{_TOKEN}{{16,}}+){{0,2}}={{0,2}}",

@@ -91,6 +91,8 @@ def test_odd_rows_and_clashing_columns(spark, name, library):
     ids = [library.encode(text or "", add_special_tokens=False).ids for _, text in rows]
     expected = Counter((row[0], tuple(own), library.decode(own)) for row, own in zip(rows, ids))
     assert rows_of(done.select("doc_id", bpe.unpack_ids("tokens"), "decoded")) == expected
+    in_one_step = bpe.round_trip(docs, vocabulary)
+    assert rows_of(in_one_step, "tokens", "decoded") == rows_of(done, "tokens", "decoded")
     assert not rows_of(bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary))
 
 
