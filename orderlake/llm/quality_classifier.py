@@ -154,16 +154,21 @@ def _surest(
     good_share: float,
     settings: CoTraining,
 ) -> list:
-    """Each view's surest verdicts on unused texts, with the classes in the labels' proportion."""
+    """Each view's surest verdicts on unused texts, with the classes in the labels' proportion.
+
+    A verdict that both views together overrule is not passed on, or a weak view would teach a
+    strong one its mistakes.
+    """
     spark = pool.sparkSession
     used = F.broadcast(spark.createDataFrame(pa.table({"text_key": used_keys})))
     fresh = pool.where("views IS NOT NULL").join(used, "text_key", "left_anti")
     by_view = F.create_map(*(part for v in VIEWS for part in (F.lit(v), F.col(f"{v}_score"))))
     verdicts = (
         model._judge(fresh, F.col("views"))
-        .select("text_key", "views", F.explode(by_view).alias("teacher", "score"))
+        .select("*", F.explode(by_view).alias("teacher", "score"))
         .selectExpr("*", "score > 0.5 AS label", "greatest(score, 1 - score) AS confidence")
         .where(F.col("confidence") >= settings.min_confidence)
+        .where("label = (quality_score > 0.5)")
         .withColumn("heat", F.spark_partition_id() % shuffle_width(spark))
     )
     # Tasks compete in heats first, so that no task receives a short list from every other.
