@@ -133,7 +133,8 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
         F.count_if("toggles").alias("n_toggles"),
         F.sum(F.octet_length("text") + 1).alias("n_bytes"),
     )
-    # These windows see one row per input split, not per line.
+    # These windows see one row per input split, not per line, so one task serves them all.
+    splits = splits.coalesce(1)
     in_export = Window.orderBy(_natural_order("file"), *_SPLIT)
     whole_file = Window.partitionBy("file")
     in_file = whole_file.orderBy("split_start")
