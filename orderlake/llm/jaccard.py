@@ -8,8 +8,11 @@
    tokens in the matrix bounds that overlap for all groups at once.
 5. Only groups whose bound reaches the threshold are opened, and compared member by member.
 
-Grouping decides the cost alone, never the result. Pairs are counted where they are found and leave
-a task as one edge per set. Shingles are compared by 64-bit hashes.
+A *family* of near copies too large for one group has one set, its anchor, in all of its groups.
+Members that reach the anchor at home are connected already, and open none of their family's groups.
+
+Grouping decides the cost alone, never the result. Pairs never leave the task that finds them, only
+one edge per set does. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -42,31 +45,36 @@ BLOCK_SHINGLES = 1 << 20
 MAX_BROADCAST_BYTES = 4 << 20
 
 _SET_KEY = ["fingerprint", "n_shingles"]
+_FAMILY_KEY = ["band", "bucket"]
 _N_MIN_HASHES = 5
 _BATCH_TOKENS = 1 << 20
 
 
-def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, width: int = 5, percent: int = 80, all_links: bool = False
+) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     A text's set holds its distinct runs of ``width`` words, with A to Z in lower case; a shorter
-    text is one shingle. Returns for each row ``doc_id``, ``n_shingles``, ``component_id``, the
-    smallest id that links lead to, and ``n_links``, the number of rows it links with directly.
+    text is one shingle. Returns for each row ``doc_id``, ``n_shingles`` and ``component_id``, the
+    smallest id that links lead to. ``all_links`` adds ``n_links``, the number of rows that it links
+    with directly; for that, near copies that are connected already must be compared too.
 
     A similarity exactly on the threshold links. Null and blank texts link with nothing. A repeated
     row is a copy like any other. Rows with null ids take part, but name no component. Other columns
     are ignored, and no rows give no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
-        rows = _joined_rows(docs, width, percent, scratch)
-        component_id = F.col("first_row.doc_id").alias("component_id")
-        return materialize(rows.select("row_key.doc_id", "n_shingles", component_id, "n_links"))
+        rows = _joined_rows(docs, width, percent, all_links, scratch).selectExpr(
+            "row_key.doc_id", "n_shingles", "first_row.doc_id AS component_id", "n_links"
+        )
+        return materialize(rows if all_links else rows.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each component of ``jaccard_components``, the one row with the smallest id, unchanged."""
     with Scratch(docs.sparkSession) as scratch:
-        linked = _joined_rows(docs, width, percent, scratch).where("n_links > 0")
+        linked = _joined_rows(docs, width, percent, False, scratch).where("n_links > 0")
         stays = (F.col("row_key") == F.col("first_row")).alias("stays")
         counted = linked.groupBy("row_key", stays).count()
         verdicts = materialize(counted.where("count > 1 OR NOT stays"))
@@ -80,17 +88,21 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return unwrapped(kept, "row")
 
 
-def _joined_rows(docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """Each row's ``row_key``, ``n_shingles``, ``n_links`` and its component's ``first_row``."""
+def _joined_rows(
+    docs: DataFrame, width: int, percent: int, all_links: bool, scratch: Scratch
+) -> DataFrame:
+    """Each row's ``row_key``, ``n_shingles``, ``n_links`` seen and component's ``first_row``."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need a word or more, and the similarity a percentage above 0")
     texts = docs.select(_row_key(), "text")
     summaries = texts.select("row_key", _summary(width).alias("set"))
     rows = scratch.keep(summaries.select("row_key", "set.*"))
     sets = scratch.keep(_distinct_sets(rows))
-    searched = scratch.keep(sets.join(_lonely_sets(texts, width, percent), _SET_KEY, "left_anti"))
-    groups = scratch.keep(_token_groups(texts, scratch.keep(_partition(searched)), width))
-    linked = scratch.keep(_linked_sets(groups, percent, scratch))
+    counted = sets.join(_own_shingles(texts, width, percent), _SET_KEY, "left").fillna(0, "n_own")
+    searched = scratch.keep(counted.where(f"100 * n_own <= {100 - percent} * n_shingles"))
+    members = scratch.keep(_partition(scratch.keep(_with_buckets(searched)), all_links))
+    groups = scratch.keep(_token_groups(texts, members, width))
+    linked = scratch.keep(_linked_sets(groups, percent, all_links, scratch))
 
     components = connected_components(linked.selectExpr("set_id AS a", "reached_id AS b"))
     classes = (
@@ -157,11 +169,11 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     )
 
 
-def _lonely_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The keys of sets with more shingles that occur in no other set than a partner may lack.
+def _own_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each set ``n_own``, a lower bound on the number of its shingles that no other set has.
 
-    It is enough to count such shingles in one range of hash values, over all documents. What that
-    leaves unproven goes on to the search.
+    They are counted in one range of hash values, over all documents. A set that this does not prove
+    to be without a partner goes on to the search.
     """
     hash_share = (100 - percent) / 100 + 0.15
     summaries = texts.select(_summary(width, hash_share).alias("set"))
@@ -170,31 +182,66 @@ def _lonely_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         .groupBy("token")
         .agg(*(F.min(key).alias(key) for key in _SET_KEY), F.max("fingerprint").alias("last"))
     )
-    n_own = holders.where("fingerprint = last").groupBy(*_SET_KEY).count()
-    return n_own.where(100 * F.col("count") > (100 - percent) * F.col("n_shingles")).drop("count")
+    return holders.where("fingerprint = last").groupBy(*_SET_KEY).agg(F.count("*").alias("n_own"))
 
 
 def _size_band(size: Column | str) -> Column:
     return F.length(F.bin(size))
 
 
-def _partition(sets: DataFrame) -> DataFrame:
-    """Give each set a ``group``, shared with sets of about its size that resemble it.
+def _each_band(smallest: str, largest: str) -> Column:
+    return F.explode(F.sequence(_size_band(F.expr(smallest)), _size_band(F.expr(largest))))
+
 
-    A set joins the most popular bucket that three of its five lowest hashes name. So a stray
-    shingle does not split it from its near copies, and a common phrase does not gather strangers.
+def _with_buckets(sets: DataFrame) -> DataFrame:
+    """Give each set a ``band`` and ``bucket``, shared with sets of about its size that resemble it.
+
+    A set votes for each bucket that three of its five lowest hashes name, and favours the most
+    popular. It joins the best favourite of anyone who voted for that one. So stray shingles do not
+    split it from its near copies, and a common phrase does not gather strangers.
     """
     lowest = [F.get("lowest", place) for place in range(_N_MIN_HASHES)]
-    buckets = F.array_distinct(F.array(*(F.xxhash64(*trio) for trio in combinations(lowest, 3))))
-    band = _size_band("n_shingles").alias("band")
-    votes = sets.select("set_id", band, F.explode(buckets).alias("bucket"))
-    key = ["band", "bucket"]
-    counted = splittable_join(votes, votes.groupBy(key).count(), key)
-    chosen = first_per_key(counted, ["set_id"], [F.desc("count"), "bucket"])
-    members = number_within(chosen.join(sets, "set_id"), key, "set_id", "set_no")
+    buckets = F.array(*(F.xxhash64(*trio) for trio in combinations(lowest, 3)))
+    bands = F.array(_size_band("n_shingles"), _size_band(F.expr("n_shingles * 9 DIV 8")))
+    votes = (
+        sets.withColumn("band", F.explode(F.array_distinct(bands)))
+        .withColumn("bucket", F.explode(F.array_distinct(buckets)))
+        .select("set_id", *_FAMILY_KEY)
+    )
+    counted = splittable_join(votes, votes.groupBy(_FAMILY_KEY).count(), _FAMILY_KEY)
+    ballots = counted.select("set_id", F.struct("count", *_FAMILY_KEY).alias("voted"))
+    favourites = ballots.groupBy("set_id").agg(F.max("voted").alias("favourite"))
+    leaders = (
+        ballots.join(favourites, "set_id")
+        .groupBy("voted")
+        .agg(F.max("favourite").alias("leader"))
+        .selectExpr("voted AS favourite", "leader.band", "leader.bucket")
+    )
+    return splittable_join(favourites, leaders, "favourite").drop("favourite").join(sets, "set_id")
+
+
+def _partition(sets: DataFrame, all_links: bool) -> DataFrame:
+    """The members of each group, which is one ``part`` of a bucket's ``family``.
+
+    The anchor is the member that strays least. Families are numbered so that large ones come last.
+    """
     capacity = f"greatest(1, least({GROUP_SETS}, shiftright({GROUP_SHINGLES}L, band)))"
-    group = F.struct(*key, F.expr(f"set_no DIV {capacity} AS part")).alias("group")
-    return members.select("row_key", "set_id", "copies", group)
+    families = sets.groupBy(_FAMILY_KEY).agg(
+        F.expr("min_by(set_id, struct(n_own, -copies, row_key)) AS anchor_id"),
+        F.expr("shiftleft(bigint(length(bin(count(*)))), 57) + min(set_id) AS family"),
+        F.expr(f"(count(*) - 1) DIV {capacity} AS last_part"),
+    )
+    numbered = number_within(sets, _FAMILY_KEY, "set_id", "set_no")
+    in_every_part = f"set_id = anchor_id AND NOT {all_links}"
+    parts = f"IF({in_every_part}, sequence(0, last_part), array(set_no DIV {capacity}))"
+    return splittable_join(numbered, families, _FAMILY_KEY).selectExpr(
+        "row_key",
+        "set_id",
+        "copies",
+        "family",
+        "IF(last_part > 0, anchor_id, NULL) AS anchor_id",
+        f"explode({parts}) AS part",
+    )
 
 
 def _token_groups(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
@@ -203,24 +250,23 @@ def _token_groups(texts: DataFrame, members: DataFrame, width: int) -> DataFrame
         return pa.array([own.tobytes() for own in _shingle_sets(texts, width)], pa.binary())
 
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = (TokenGroup.of(listed.as_py()) for batch in batches for listed in batch["members"])
-        return _batched(map(vars, groups), GROUP)
-
-    found = splittable_join(texts, broadcast_if_small(members, MAX_BROADCAST_BYTES), "row_key")
-    member = F.struct("set_id", "copies", shingles("text").alias("shingles")).alias("member")
-    by_group = found.select("group", member).groupBy("group")
-    gathered = by_group.agg(F.collect_set("member").alias("members"))
-    return gathered.mapInArrow(unite, from_arrow_schema(GROUP)).withColumns(
-        {
-            "group_id": F.col("set_ids")[0],
-            "n_members": F.size("set_ids"),
-            "band": _size_band(F.col("sizes")[0]),
-        }
+        rows = (batch[n : n + 1].to_pylist()[0] for batch in batches for n in range(len(batch)))
+        return _batched((vars(TokenGroup.of(**row)) for row in rows), GROUP)
+
+    member = F.struct("set_id", "copies", shingles("text").alias("shingles"))
+    return (
+        splittable_join(texts, broadcast_if_small(members, MAX_BROADCAST_BYTES), "row_key")
+        .withColumn("member", member)
+        .groupBy("family", "anchor_id", "part")
+        .agg(F.collect_set("member").alias("members"))
+        .mapInArrow(unite, from_arrow_schema(GROUP))
+        .withColumn("group_id", F.monotonically_increasing_id())
+        .withColumns({"min_size": F.array_min("sizes"), "max_size": F.array_max("sizes")})
     )
 
 
-def _linked_sets(groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Rows of a set, some of its links, and a set that they reach. Every link is counted once."""
+def _linked_sets(groups: DataFrame, percent: int, all_links: bool, scratch: Scratch) -> DataFrame:
+    """Rows of a set, some of its links, and a set that they reach."""
 
     def open_at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,60 +279,63 @@ def _linked_sets(groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame
         return TokenGroup.read(group, 0).links_with(queries, percent)
 
     matrix = scratch.keep(_shared_cells(groups))
-    queries = scratch.keep(_queries(groups, matrix, percent))
-    asking = queries.select("set_id", "copies", "size", "tokens")
-    visits = splittable_join(scratch.keep(_qualifying(queries, matrix, percent)), asking, "set_id")
+    queries = scratch.keep(_queries(groups, matrix, percent, all_links))
+    qualifying = scratch.keep(_qualifying(queries, matrix, percent, all_links))
+    visits = splittable_join(qualifying, queries[["set_id", "copies", "size", "tokens"]], "set_id")
     share = 1 / BLOCK_SETS + F.col("size") / BLOCK_SHINGLES
     opened = cogroup_in_blocks(visits, groups, "group_id", "set_id", share)
     schema = from_arrow_schema(LINKED)
-    at_home = groups.where("n_members > 1").mapInArrow(open_at_home, schema)
+    at_home = groups.where("size(set_ids) > 1").mapInArrow(open_at_home, schema)
     return at_home.unionByName(opened.applyInArrow(open_for, schema))
 
 
 def _shared_cells(groups: DataFrame) -> DataFrame:
     """The token-group matrix, without the tokens that only one group has."""
     cells = groups.selectExpr(
-        "group_id", "n_members", "band", "posexplode(tokens) AS (place, token)"
+        "group_id", "family", "min_size", "max_size", "posexplode(tokens) AS (place, token)"
     )
-    spread = cells.groupBy("token").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
-    return splittable_join(cells, spread, "token")
+    spread = cells.groupBy("token").agg(
+        F.count("*").alias("n_groups"), F.max("family").alias("last_family")
+    )
+    return splittable_join(cells, spread.where("n_groups > 1"), "token")
 
 
-def _queries(groups: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+def _queries(groups: DataFrame, matrix: DataFrame, percent: int, all_links: bool) -> DataFrame:
     def members_of(batch: pa.RecordBatch) -> Iterator[dict]:
-        for row, shared in enumerate(batch["shared"]):
-            places, n_groups = (field.to_numpy() for field in shared.values.flatten())
-            yield from TokenGroup.read(batch, row).queries(places, n_groups, percent)
+        for row, group_id in enumerate(batch["group_id"].to_pylist()):
+            group, shared = TokenGroup.read(batch, row), batch["shared"][row].values
+            for query in group.queries(shared, percent, all_links):
+                yield query | {"home_id": group_id}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batched((query for batch in batches for query in members_of(batch)), QUERY)
 
-    cell = F.struct("place", "n_groups")
-    shared = matrix.groupBy("group_id").agg(F.collect_list(cell).alias("shared"))
-    return groups.join(shared, "group_id").mapInArrow(ask, from_arrow_schema(QUERY))
+    cell = F.struct("place", "n_groups", "last_family")
+    by_group = matrix.groupBy("group_id").agg(F.collect_list(cell).alias("shared"))
+    return groups.join(by_group, "group_id").mapInArrow(ask, from_arrow_schema(QUERY))
 
 
-def _qualifying(queries: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
-    """The pairs of set and group in which the group's union lacks few enough of the set's tokens.
+def _qualifying(queries: DataFrame, matrix: DataFrame, percent: int, all_links: bool) -> DataFrame:
+    """The pairs of set and group whose bound on the overlap reaches the threshold.
 
-    Of two groups, only the smaller one's members ask the larger.
+    The bound is the number of the set's probes that the group's union holds, plus its other tokens.
     """
     smallest, largest = f"(size * {percent} + 99) DIV 100", f"size * 100 DIV {percent}"
-    bands = F.sequence(_size_band(F.expr(smallest)), _size_band(F.expr(largest)))
-    probes = queries.withColumn("band", F.explode(bands)).selectExpr(
-        "set_id",
-        "min_hits",
-        "home_members",
-        "home_id",
-        "band",
-        "explode(slice(tokens, 1, n_probes)) AS token",
+    probes = (
+        queries.withColumn("n_unprobed", F.size("tokens") - F.col("n_probes"))
+        .withColumn("band", _each_band(smallest, largest))
+        .withColumn("token", F.explode(F.slice("tokens", 1, F.col("n_probes"))))
     )
+    cells = matrix.withColumn("band", _each_band("min_size", "max_size"))
+    # When all members ask their family, each pair of its groups is met from one side only.
+    elsewhere = "home_id < group_id" if all_links else "home_id != group_id"
+    least_partner = f"greatest(min_size, {smallest})"
     return (
-        splittable_join(probes, matrix, ["token", "band"])
-        .where("home_members < n_members OR home_members = n_members AND home_id < group_id")
-        .groupBy("set_id", "group_id", "min_hits")
+        splittable_join(probes, cells, ["token", "band"])
+        .where(f"home_family < family OR home_family = family AND asks_family AND {elsewhere}")
+        .groupBy("set_id", "group_id", "size", "min_size", "n_unprobed")
         .count()
-        .where("count >= min_hits")
+        .where(f"{100 + percent} * (count + n_unprobed) >= {percent} * (size + {least_partner})")
         .select("set_id", "group_id")
     )
 

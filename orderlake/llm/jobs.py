@@ -115,10 +115,11 @@ def pseudonymized_documents(spark: SparkSession, folder: str, key: str = TRIAL_K
 
 
 def near_duplicate_components(
-    spark: SparkSession, folder: str, width: int = 3, percent: int = 90
+    spark: SparkSession, folder: str, width: int = 3, percent: int = 90, all_links: bool = False
 ) -> DataFrame:
-    """Each document's group of near copies, and how many documents it links with directly."""
-    return jaccard.jaccard_components(read_table(spark, folder, "documents"), width, percent)
+    """Each document's group of near copies and, with ``all_links``, its number of direct links."""
+    docs = read_table(spark, folder, "documents")
+    return jaccard.jaccard_components(docs, width, percent, all_links)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str, query_every: int = 50) -> DataFrame:

@@ -26,6 +26,5 @@ reached (doc_id, other_id) AS (
 )
 SELECT doc_id,
     (SELECT count(*) FROM shingles s WHERE s.doc_id = d.doc_id) AS n_shingles,
-    (SELECT min(other_id) FROM reached r WHERE r.doc_id = d.doc_id) AS component_id,
-    (SELECT count(*) FROM links l WHERE l.doc_id = d.doc_id) AS n_links
+    (SELECT min(other_id) FROM reached r WHERE r.doc_id = d.doc_id) AS component_id
 FROM documents d

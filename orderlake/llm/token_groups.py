@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,9 @@ _MATRIX_CELLS = 1 << 22
 
 GROUP = pa.schema(
     {
+        "family": pa.int64(),
+        "part": pa.int64(),
+        "anchor_id": pa.int64(),
         "set_ids": pa.list_(pa.int64()),
         "copies": pa.list_(pa.int64()),
         "sizes": pa.list_(pa.int64()),
@@ -27,10 +30,10 @@ QUERY = pa.schema(
         "set_id": pa.int64(),
         "copies": pa.int64(),
         "size": pa.int64(),
-        "home_members": pa.int32(),
+        "home_family": pa.int64(),
+        "asks_family": pa.bool_(),
         "home_id": pa.int64(),
         "n_probes": pa.int32(),
-        "min_hits": pa.int32(),
         "tokens": pa.list_(pa.int64()),
     }
 )
@@ -39,8 +42,14 @@ LINKED = pa.schema({"set_id": pa.int64(), "n_links": pa.int64(), "reached_id": p
 
 @dataclass(frozen=True)
 class TokenGroup:
-    """``tokens`` is the sorted union; ``cells`` are each member's places in it, end to end."""
+    """``tokens`` is the sorted union; ``cells`` are each member's places in it, end to end.
 
+    It is one ``part`` of a ``family``. If there are others, ``anchor_id`` names one of their sets.
+    """
+
+    family: int
+    part: int
+    anchor_id: int | None
     set_ids: np.ndarray
     copies: np.ndarray
     sizes: np.ndarray
@@ -48,49 +57,57 @@ class TokenGroup:
     cells: np.ndarray
 
     @classmethod
-    def of(cls, members: list[dict]) -> TokenGroup:
+    def of(cls, family: int, part: int, anchor_id: int | None, members: list[dict]) -> TokenGroup:
         """The group of sets that each have a ``set_id``, ``copies`` and packed ``shingles``."""
         members = sorted(members, key=lambda member: member["set_id"])
         sets = [np.frombuffer(member["shingles"], np.int64) for member in members]
         tokens, cells = np.unique(np.concatenate(sets), return_inverse=True)
         set_ids, copies = (np.array([m[name] for m in members]) for name in ("set_id", "copies"))
-        return cls(set_ids, copies, np.array(list(map(len, sets))), tokens, cells.astype(np.int32))
+        sizes = np.array(list(map(len, sets)))
+        return cls(family, part, anchor_id, set_ids, copies, sizes, tokens, cells.astype(np.int32))
 
     @classmethod
     def read(cls, rows: pa.RecordBatch | pa.Table, row: int) -> TokenGroup:
         """The group in one row of the ``GROUP`` schema."""
-        return cls(*(rows[field.name][row].values.to_numpy() for field in fields(cls)))
+        values = [rows[name][row] for name in GROUP.names]
+        numbers, lists = values[:3], values[3:]
+        return cls(*(own.as_py() for own in numbers), *(own.values.to_numpy() for own in lists))
 
-    def queries(self, places: np.ndarray, n_groups: np.ndarray, percent: int) -> Iterator[dict]:
-        """The members that could have a partner in another group, with their tokens rarest first.
+    def queries(self, shared: pa.StructArray, percent: int, all_links: bool) -> Iterator[dict]:
+        """The members that have to ask other groups, with their tokens from the rarest on.
 
-        ``n_groups`` counts the groups that hold the token at each of ``places``. The other tokens
-        occur in no other group, so they use up part of what a partner there may lack.
+        ``shared`` has the ``place`` of each token that other groups hold too, their number, and the
+        last of their families. A member asks later families, and its own unless it has reached the
+        anchor. Tokens that none of those groups holds use up part of what a partner may lack.
         """
-        spread = np.zeros(len(self.tokens), np.int64)
-        spread[places] = n_groups
+        places, n_groups, last_family = (field.to_numpy() for field in shared.flatten())
+        anywhere, in_later_families = np.zeros((2, len(self.tokens)), np.int64)
+        anywhere[places] = n_groups
+        in_later_families[places] = n_groups * (last_family > self.family)
+        asks_family = np.full(len(self.set_ids), self.anchor_id is not None)
+        if self.anchor_id is not None and not all_links:
+            _, reached = _smallest_reached(self._linked_inside(percent))
+            asks_family = reached != reached[np.searchsorted(self.set_ids, self.anchor_id)]
+
         for member, cells in enumerate(np.split(self.cells, np.cumsum(self.sizes)[:-1])):
-            shared = cells[spread[cells] > 0]
-            may_lack = len(cells) * (100 - percent) // 100 - (len(cells) - len(shared))
-            if may_lack >= 0:
-                n_probes = min(len(shared), may_lack + 1 + EXTRA_PROBES)
+            spread = anywhere if asks_family[member] else in_later_families
+            held = cells[spread[cells] > 0]
+            may_lack = len(cells) * (100 - percent) // 100 - (len(cells) - len(held))
+            is_spare_anchor = self.part and self.set_ids[member] == self.anchor_id and not all_links
+            if may_lack >= 0 and not is_spare_anchor:
                 yield {
                     "set_id": self.set_ids[member],
                     "copies": self.copies[member],
                     "size": len(cells),
-                    "home_members": len(self.set_ids),
-                    "home_id": self.set_ids[0],
-                    "n_probes": n_probes,
-                    "min_hits": n_probes - may_lack,
-                    "tokens": self.tokens[shared[np.argsort(spread[shared], kind="stable")]],
+                    "home_family": self.family,
+                    "asks_family": bool(asks_family[member]),
+                    "n_probes": min(len(held), may_lack + 1 + EXTRA_PROBES),
+                    "tokens": self.tokens[held[np.argsort(spread[held], kind="stable")]],
                 }
 
     def links_inside(self, percent: int) -> pa.Table:
         """The members that link with other members."""
-        owners = _owners(self.sizes)
-        in_common = np.bincount(self.cells)[self.cells] > 1
-        linked = self._linked(owners[in_common], self.cells[in_common], self.sizes, percent)
-        np.fill_diagonal(linked, True)
+        linked = self._linked_inside(percent)
         _, reached = _smallest_reached(linked)
         return _linked_sets(self.set_ids, linked @ self.copies - self.copies, self.set_ids[reached])
 
@@ -108,6 +125,12 @@ class TokenGroup:
             self.set_ids.take(np.concatenate(_smallest_reached(linked)), mode="clip"),
         )
 
+    def _linked_inside(self, percent: int) -> np.ndarray:
+        common = np.bincount(self.cells)[self.cells] > 1
+        linked = self._linked(_owners(self.sizes)[common], self.cells[common], self.sizes, percent)
+        np.fill_diagonal(linked, True)
+        return linked
+
     def _linked(
         self, owners: np.ndarray, places: np.ndarray, sizes: np.ndarray, percent: int
     ) -> np.ndarray:

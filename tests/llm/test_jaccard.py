@@ -45,14 +45,33 @@ def families(rng: random.Random) -> list[tuple]:
     return list(zip(rng.sample(range(-1000, 1000), len(texts)), texts, strict=True))
 
 
-@pytest.mark.parametrize(("width", "percent", "group_sets"), [(3, 90, 512), (5, 80, 3), (1, 40, 1)])
+@pytest.mark.parametrize(("width", "percent", "group_sets"), [(3, 90, 8), (5, 80, 3), (1, 40, 1)])
 def test_no_link_is_lost_however_sets_are_grouped(spark, monkeypatch, width, percent, group_sets):
     monkeypatch.setattr(jaccard, "GROUP_SETS", group_sets)
     monkeypatch.setattr(jaccard, "BLOCK_SETS", 16)
     monkeypatch.setattr(jaccard, "MAX_BROADCAST_BYTES", 0)
     rows = families(random.Random(width))
-    found = jaccard.jaccard_components(documents(spark, rows), width, percent)
-    assert rows_of(found) == all_pairs(rows, width, percent)
+    docs, expected = documents(spark, rows), all_pairs(rows, width, percent)
+    assert rows_of(jaccard.jaccard_components(docs, width, percent, all_links=True)) == expected
+    found = rows_of(jaccard.jaccard_components(docs, width, percent))
+    assert found == Counter(row[:3] for row in expected)
+
+
+def test_a_huge_family_of_near_copies_opens_hardly_any_group(spark, monkeypatch):
+    qualifying, n_opened = jaccard._qualifying, []
+
+    def counted(*arguments):
+        n_opened.append(qualifying(*arguments).count())
+        return qualifying(*arguments)
+
+    monkeypatch.setattr(jaccard, "_qualifying", counted)
+    # Each copy has another word replaced or put in, so sizes lie on both sides of a power of two.
+    base = words(random.Random(7), 259)
+    edited = ([*base[: n % 259], f"word{n}", *base[n % 259 + n % 2 :]] for n in range(6_000))
+    rows = list(enumerate(map(" ".join, edited)))
+    found = jaccard.jaccard_components(documents(spark, rows))
+    assert rows_of(found, "component_id") == {(0,): 6_000}
+    assert n_opened[0] < len(rows) / 10
 
 
 def test_odd_rows_ties_and_clashing_columns(spark):
@@ -62,7 +81,7 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     rows += [(9, " ".join(twelve)), (10, " ".join(twelve[:11])), (11, " ".join(twelve[:10]))]
     rows += [(2**62, " ".join(long)), (-(2**62), " ".join(long[9_000:]))]
     docs = documents(spark, rows, "row_key", "set", "n_shingles", "component_id")
-    found = rows_of(jaccard.jaccard_components(docs, 3, 90))
+    found = rows_of(jaccard.jaccard_components(docs, 3, 90, all_links=True))
     assert found == all_pairs(rows, 3, 90)
     assert {(5, 1, 4, 1), (10, 9, 9, 1), (11, 8, 11, 0), (3, 0, 3, 0)} <= set(found)
 
