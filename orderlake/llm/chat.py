@@ -18,6 +18,8 @@ from orderlake.llm.chat_template import INSTRUCT, ChatTemplate, TemplateReader
 from orderlake.llm.expressions import running_totals
 from orderlake.operators.sequences import Following, Previous, RunningSum, Sequences
 
+NO_ID = -(2**63)
+
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -40,20 +42,20 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     ``unfinished``. A faulty turn is written all the same, and the machine goes on from its role.
 
     Null roles and texts count as empty. A null turn comes last, ties go by role and then text, and
-    a repeated row is a turn each time. Rows with a null id are one conversation. Other columns are
-    ignored, and no rows give no rows.
+    a repeated row is a turn each time. Rows with a null id are the conversation ``NO_ID``. Other
+    columns are ignored, and no rows give no rows.
     """
     rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        F.coalesce("conv_id", F.lit(NO_ID)).alias("conv_id"),
         F.struct(F.isnull("turn").alias("unnumbered"), "turn").alias("place"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     role = F.col("role")
-    steps = Sequences.of(rows, ["conversation"], ["place", "role", "text"]).annotate(
+    steps = Sequences.of(rows, ["conv_id"], ["place", "role", "text"]).annotate(
         state=Previous(role), next_role=Following(role), n_read=RunningSum(F.lit(1))
     )
     return steps.rows.select(
-        "conversation.conv_id",
+        "conv_id",
         (F.col("n_read") - 1).alias("turn_no"),
         role,
         _segments(template, F.col("state"), role, F.col("text")).alias("segments"),
@@ -149,7 +151,8 @@ def _segments(template: ChatTemplate, state: Column, role: Column, text: Column)
         return F.struct(F.lit(content).alias("text"), F.lit(loss).alias("loss"))
 
     before_name, after_name, closing = template.other_role
-    written = F.array(*map(segment, (before_name, escaped(role), after_name, escaped(text), closing)))
+    undeclared = (before_name, escaped(role), after_name, escaped(text), closing)
+    written = F.array(*map(segment, undeclared))
     for name, declared in template.roles.items():
         own = F.array(
             segment(declared.opening),

@@ -9,8 +9,9 @@ import pytest
 
 from orderlake.llm import chat
 from orderlake.llm.chat_template import INSTRUCT, ChatTemplate, Role, TemplateReader
+from orderlake.llm.jobs import read_table
 from orderlake.operators import sequences
-from tests.helpers import mapping_of, rows_of
+from tests.helpers import final_plan, mapping_of, rows_of
 from tests.llm.corpora import frame
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -71,7 +72,7 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "a")]
     assert digests(spark, rows, "state", "place", "turn_no") == Counter(
         [
-            digest_of(None, [("", ""), ("assistant", long), ("user", "last")]),
+            digest_of(chat.NO_ID, [("", ""), ("assistant", long), ("user", "last")]),
             digest_of(2, [("user", "a"), ("user", "a"), ("user", "b")]),
         ]
     )
@@ -85,10 +86,17 @@ def test_a_huge_conversation_is_checked_in_slices(spark, monkeypatch):
     assert faults == dict.fromkeys(range(1999)) | {1001: "out_of_order"}
 
 
+def test_ordinary_conversations_are_shuffled_once(spark, sample):
+    turns = read_table(spark, sample, "conversations")
+    rendered = chat.render_conversations(chat.format_turns(turns))
+    assert final_plan(chat.digest_conversations(rendered)).count("Exchange") == 1
+
+
 def test_another_template_trains_on_its_end_marker(spark):
     asks = Role("<|q|>", "<|end|>", ("bot",), may_start=True)
     answers = Role("<|a|>", "<|end|>", ("human",), loss_on_text=True, loss_on_closing=True)
-    template = ChatTemplate({"human": asks, "bot": answers}, "<|go|>", ("<|r|>", "<|t|>", "<|end|>"))
+    others = ("<|r|>", "<|t|>", "<|end|>")
+    template = ChatTemplate({"human": asks, "bot": answers}, "<|go|>", others)
     turns = frame(spark, [(1, 0, "human", "hi"), (1, 1, "bot", "yo")], TURNS)
     (rendered,) = chat.render_conversations(chat.format_turns(turns, template)).collect()
     assert [rendered.text[start:end] for start, end in rendered.loss_spans] == ["yo", "<|end|>"]
