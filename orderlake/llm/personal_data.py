@@ -39,6 +39,27 @@ ALPHABETS = (
 FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
 MONTHS = "January February March April May June July August September October November December"
+# The countries whose international bank account numbers have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 @dataclass(frozen=True)
@@ -56,11 +77,12 @@ def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
     ``personal_data`` lists the ``kind``, ``start`` from 0 and ``length`` of each replaced value in
     the original text, and takes the place of any column of that name. Matches that fail their
     checksum, range or calendar stay, as does all other text. Of overlapping matches the first
-    counts. A null text stays null, with no findings. Rows are rewritten one by one, so null and
-    repeated ids do not matter, and no rows give no rows.
+    counts, valid or not. A null text stays null, with no findings. Rows are rewritten one by one,
+    so null and repeated ids do not matter, and no rows give no rows.
 
-    ``inverse`` restores the values, e-mail addresses in lower case. Values derived from the key
-    stand in the query plan, so guard event logs like the key itself.
+    ``inverse`` restores the values: e-mail addresses in lower case, and IPv6 addresses in lower
+    case and shortened. Values derived from the key stand in the query plan, so guard event logs
+    like the key itself.
     """
     cipher, text = Feistel(key, inverse), F.col("text")
 
@@ -114,14 +136,14 @@ def _iban(value: Column, cipher: Feistel) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """The first digit, which names the industry, stays. The last is the new Luhn check digit."""
+    """The first two digits, which name the network, stay. The last is the new Luhn check digit."""
 
     def with_check_digit(body: Column) -> Column:
         return F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), 10).cast("int"))
 
     def permuted(digits: Column) -> Column:
-        middle = _permute_digits(F.slice(digits, 2, F.size(digits) - 2), cipher, "card")
-        new = let(F.concat(F.slice(digits, 1, 1), middle), with_check_digit)
+        middle = _permute_digits(F.slice(digits, 3, F.size(digits) - 3), cipher, "card")
+        new = let(F.concat(F.slice(digits, 1, 2), middle), with_check_digit)
         return F.when(_luhn_sum(digits) % 10 == 0, _refill(value, r"\d", new))
 
     return let(_numbers(value, r"\d"), permuted)
@@ -161,6 +183,23 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(octets) < 256, F.array_join(new, "."))
 
 
+def _ipv6_address(value: Column, cipher: Feistel) -> Column:
+    """The first group, which names the registry, stays. ``::`` is read as its zeros."""
+
+    def groups(side: int) -> Column:
+        half = F.coalesce(F.get(F.split(value, "::"), side), F.lit(""))
+        found = F.regexp_extract_all(half, F.lit(r"\w+"), 0)
+        return F.transform(found, lambda group: F.conv(group, 16, 10).cast("int"))
+
+    head, tail = groups(0), groups(1)
+    n_left_out = 8 - F.size(head) - F.size(tail)
+    whole = F.concat(head, F.array_repeat(F.lit(0), n_left_out), tail)
+    rest = cipher.permute(F.slice(whole, 2, 7), F.lit([1 << 16] * 7), "ipv6")
+    new = F.transform(F.concat(F.slice(head, 1, 1), rest), lambda group: F.lower(F.hex(group)))
+    shortened = F.regexp_replace(F.array_join(new, ":"), r"\A(.*?)(?::0){2,}:", "$1::")
+    return F.when(n_left_out >= value.contains("::").cast("int"), shortened)
+
+
 def _date(value: Column, cipher: Feistel) -> Column:
     """Any real day from 1900 to 2099 becomes another, written in the first layout that reads it."""
     first_day, (n_high, n_low) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
@@ -273,18 +312,31 @@ DATE_LAYOUTS = (
     DateLayout("MMMM", " ", "d", ", ", "yyyy"),
     DateLayout("d", " ", "MMMM", " ", "yyyy"),
 )
+# An account ends where its country says, or a word after it would spoil the checksum.
+_REGISTERED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+# A card does not begin with a year, and a code in front of one does not make it an account.
+_CARD = r"\d{13,19}|(?!19|20)(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})"
+_OTHER_IBAN = (
+    rf"[A-Z]{{2}}\d\d(?! (?:{_CARD})(?! ?\d))(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?"
+)
+_HEX_GROUP = "(?::[0-9A-Fa-f]{1,4})"
+_PUBLIC_IPV6 = f"[23][0-9A-Fa-f]{{3}}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})"
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_INTERNATIONAL_PHONE = r"\+\d(?:\)?[ .-]?\(?\d){7,14}"
+# Where it can, a phone number stops short of an address or date that follows it.
+_PHONE = rf"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}(?![./-]\d)|{_INTERNATIONAL_PHONE}"
 KINDS = (
     Kind("email", r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
-    Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{_REGISTERED_IBAN}|{_OTHER_IBAN})", _iban),
+    Kind("card", _CARD, _card),
     Kind("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
+    Kind("ip_address", _PUBLIC_IPV6, _ipv6_address),
     Kind("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
     Kind("date", "|".join(layout.pattern for layout in DATE_LAYOUTS), _date),
-    Kind(
-        "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:\)?[ .-]?\(?\d){7,14}",
-        _phone,
-    ),
+    Kind("phone", _PHONE, _phone),
 )
 # A candidate is no part of a longer Latin word or number; a time may follow a date.
 _CANDIDATE = rf"(?<![A-Za-z0-9])(?:{'|'.join(k.pattern for k in KINDS)})(?=T\d\d:|[^A-Za-z0-9]|\z)"

@@ -23,6 +23,7 @@ VALID = {
     "4111111111111111": "card",
     "3782-822463-10005": "card",
     "192.0.2.17": "ip_address",
+    "2001:db8::8a2e:370:7334": "ip_address",
     "078-05-1120": "social_security",
     "2024-02-29": "date",
     "29.02.2024": "date",
@@ -36,7 +37,7 @@ VALID = {
 LOOK_ALIKES = [
     *("4111111111111112", "GB83WEST12345698765432", "192.0.2.256", "1.2.3.4.5", "666-05-1120"),
     *("078-00-1120", "2023-02-29", "1899-12-31", "x4111111111111111", "version 2.0."),
-    *("a@b", "12345"),
+    *("a@b", "12345", "2001:1:2:3:4::5:6:7:8", "12:30:45", "dead::beef", "2014 2015 2016 2029"),
 ]
 
 
@@ -101,6 +102,27 @@ def test_equal_values_stay_linked_however_they_are_written(new):
     assert len({datetime.strptime(new[f"{date(2024, 2, 29):{x}}"], x) for x in layouts}) == 1
 
 
+def test_a_value_is_found_whatever_stands_next_to_it(spark):
+    cases = {
+        "pay {} EUR now": ["ES91 2100 0418 4502 0005 1332"],
+        "{} BIC GKCCBEBB": ["BE68539007547034"],
+        "to {}.": ["AO06 0044 0000 6729 5030 1010 2"],
+        "in 2024 {} was used": ["4111 1111 1111 1111"],
+        "ref AB12 {} ok": ["4111 1111 1111 1111"],
+        "call {} {} up": ["+49 30 1234567", "192.168.10.20"],
+        "{} {}": ["+49 30 1234567", "2021-03-04"],
+    }
+    texts = [around.format(*values) for around, values in cases.items()]
+    for text, values, row in zip(texts, cases.values(), rewritten(spark, texts), strict=True):
+        assert [text[at : at + n] for _, at, n in row.personal_data] == values
+
+
+def test_all_spellings_of_an_ipv6_address_share_a_pseudonym(spark):
+    address = ip_address("2001:db8::8a2e:370:7334")
+    short, full = rewritten(spark, [str(address), address.exploded.upper()])
+    assert ip_address(short.text) == ip_address(full.text) != address
+
+
 def test_the_key_decides_and_undoes_the_pseudonyms(spark, new):
     days = [str(date(1900, 1, 1) + timedelta(n)) for n in (*range(0, 73_049, 400), 73_048)]
     text = " and ".join([*VALID, *LOOK_ALIKES, *days, "667-01-0001", "899-99-9999"])
