@@ -1,5 +1,8 @@
 """What may be a credential, and the figures by which a model tells real ones from look-alikes."""
 
+import re
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +57,9 @@ _CANDIDATE_FORMS = (
 )
 CANDIDATE = f"(?<![A-Za-z0-9])(?:{'|'.join(_CANDIDATE_FORMS)})"
 
+_RUN_OF_ONE_CLASS = "[0-9]++|[A-Z]++|[a-z]++|[^0-9A-Za-z]++"
+_COUNTS_ON = "|".join(f"{re.escape(chr(n))}(?={re.escape(chr(n + 1))})" for n in range(0x20, 0x7E))
+
 
 def features(value: Column, before: Column, after: Column, path: Column) -> Column:
     """A candidate's figures, from itself, the text to its sides and its file's path."""
@@ -62,43 +68,40 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
     left = F.lower(F.substring_index(F.right(before, reach), "\n", -1))
     right = F.lower(F.substring_index(F.left(after, reach), "\n", 1))
     return F.concat(
-        let(F.transform(characters(value), lambda c: F.ascii(c)), _transitions),
+        _transitions(value),
         _composition(value),
         let(left, lambda bound: _neighbours(bound, right)),
         _numbers(F.lower(path).rlike(HARMLESS_PATHS), F.lower(path).rlike(SETTINGS_PATHS)),
     )
 
 
-def _transitions(codes: Column) -> Column:
-    """How often the class of character changes, and how often a character repeats or counts on."""
-
-    def kind(code: Column) -> Column:
-        ranges = enumerate(("09", "AZ", "az"), 1)
-        return sum(n * code.between(ord(low), ord(high)).cast("int") for n, (low, high) in ranges)
-
-    def share(holds) -> Column:
-        steps = F.filter(codes, lambda code, i: holds(F.get(codes, i - 1), code))
-        return F.size(steps) / F.size(codes)
+def _transitions(value: Column) -> Column:
+    """How often the class of character changes, and how often a character repeats or counts on.
 
+    A candidate can be a whole encoded file, so it is never turned into an array of characters.
+    """
+    n_runs = F.length(F.regexp_replace(value, _RUN_OF_ONE_CLASS, "-"))
+    used = F.filter(characters(F.lit(string.printable)), lambda letter: value.contains(letter))
     return _numbers(
-        share(lambda previous, code: kind(previous) != kind(code)),
-        share(lambda previous, code: (code - previous).between(0, 1)),
-        F.size(F.array_distinct(codes)),
+        (n_runs - 1) / F.length(value),
+        _share(value, rf"(?s)(.)(?=\1)|{_COUNTS_ON}"),
+        F.size(used),
     )
 
 
 def _composition(value: Column) -> Column:
-    def share(text: Column, pattern: str) -> Column:
-        return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.length(text)
-
     return _numbers(
         F.length(value),
-        share(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True))),
-        *(share(value, pattern) for pattern in ("[0-9]", "[A-Z]", "[0-9a-fA-F]", r"[\W_]")),
+        _share(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True))),
+        *(_share(value, pattern) for pattern in ("[0-9]", "[A-Z]", "[0-9a-fA-F]", r"[\W_]")),
         value.rlike(rf"\A(?:{ISSUER_PREFIX})"),
     )
 
 
+def _share(text: Column, pattern: str) -> Column:
+    return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.length(text)
+
+
 def _neighbours(left: Column, right: Column) -> Column:
     """Whether a telling word names the candidate or stands near it, and whether it is in a URL."""
     harmless = f"(?<![a-z])(?:{HARMLESS_WORDS})(?![a-z])"
