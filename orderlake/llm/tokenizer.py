@@ -141,12 +141,22 @@ class _Memo:
         """``function(values)``, computed only for the distinct values that are new."""
         if self._values.nbytes + self._results.nbytes > MEMO_BYTES:
             self._forget()
-        n_known = len(self._values)
-        coded = pa.concat_arrays([self._values, values]).dictionary_encode()
-        self._values = coded.dictionary
-        if len(self._values) > n_known:
-            self._results = pa.concat_arrays([self._results, function(self._values[n_known:])])
-        return self._results.take(coded.indices[n_known:])
+        coded = values.dictionary_encode()
+        places = self._places_of(coded.dictionary)
+        if len(missing := np.flatnonzero(places < 0)):
+            new = coded.dictionary.take(missing)
+            places[missing] = len(self._values) + np.arange(len(new))
+            self._values = pa.concat_arrays([self._values, new])
+            self._results = pa.concat_arrays([self._results, function(new)])
+        return self._results.take(places).take(coded.indices)
+
+    def _places_of(self, distinct: pa.Array) -> np.ndarray:
+        """Each value's place in the memo, or -1. The hash table holds the values, not the memo."""
+        asked = pc.index_in(self._values, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked >= 0)
+        places = np.full(len(distinct), -1)
+        places[asked[known]] = known
+        return places
 
     def _forget(self) -> None:
         self._values = pa.array([], pa.large_string())
