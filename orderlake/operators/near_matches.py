@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.execution import shuffle_width
 from orderlake.operators.joins import splittable_join
 from orderlake.operators.pairs import tiled_join
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import Scratch, materialize
 
 
 def within_one_edit(rows: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def within_one_edit(rows: DataFrame) -> DataFrame:
     spellings = rows.groupBy("scope", "text").agg(
         F.min("id").alias("spelling"), F.count("*").alias("n")
     )
-    links = materialize(_candidate_links(spellings))
+    with Scratch(rows.sparkSession) as scratch:
+        links = materialize(_candidate_links(spellings, scratch))
     spelled = splittable_join(rows, spellings.drop("n"), ["scope", "text"])
 
     def members(side: str) -> DataFrame:
@@ -36,11 +37,12 @@ def within_one_edit(rows: DataFrame) -> DataFrame:
     ).where("distance <= 1")
 
 
-def _candidate_links(spellings: DataFrame) -> DataFrame:
+def _candidate_links(spellings: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of spellings one edit apart, and each spelling that several rows share with itself.
 
     Two texts are one edit apart exactly if deleting the same position from both, or some position
-    from one, makes them equal. Position 0 stands for deleting nothing.
+    from one, makes them equal. Position 0 stands for deleting nothing. The spellings that share
+    such a variant meet in tiles, however many they are.
     """
     shortened = F.expr("concat(left(text, deleted - 1), substring(text, deleted + 1))")
     variants = (
@@ -48,11 +50,13 @@ def _candidate_links(spellings: DataFrame) -> DataFrame:
         .withColumn("deleted", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .select(F.xxhash64("scope", shortened).alias("variant"), "spelling", "n", "deleted")
     )
+    sizes = variants.groupBy("variant").count().where("count > 1")
+    meeting = scratch.keep(splittable_join(variants, sizes, "variant"))
     first, second = (
-        variants.toDF("variant", f"spelling_{side}", f"n_{side}", f"deleted_{side}")
+        meeting.withColumnsRenamed({c: f"{c}_{side}" for c in ("spelling", "n", "deleted")})
         for side in "ab"
     )
     one_edit = "spelling_a < spelling_b AND (deleted_a = deleted_b OR 0 IN (deleted_a, deleted_b))"
-    shared = "spelling_a = spelling_b AND deleted_a = 0 AND n_a > 1"
-    linked = first.join(second.hint("merge"), "variant").where(f"({one_edit}) OR ({shared})")
-    return linked.select("spelling_a", "spelling_b", "n_a", "n_b").distinct()
+    linked = tiled_join(first, second, sizes.columns, "count", "count").where(one_edit)
+    shared = spellings.where("n > 1").select("spelling", "spelling", "n", "n")
+    return linked.select("spelling_a", "spelling_b", "n_a", "n_b").distinct().union(shared)
