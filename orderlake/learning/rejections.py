@@ -12,7 +12,7 @@ from orderlake.learning.store import load_model, publish_model
 from orderlake.schema import CUSTOMERS, ORDERS, PAYMENTS
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.layers import Layer
-from orderlake.sources.scratch import materialize, target_or_scratch
+from orderlake.sources.scratch import Scratch, materialize, target_or_scratch
 
 # What is known of a payment before it is decided.
 FEATURES = {
@@ -55,15 +55,16 @@ def predict_payment_rejection(
     The model is stored in ``<target>/rejection_model``. If the past lacks either outcome there is
     nothing to learn, and every payment gets the smoothed share of past rejections.
     """
-    payments = materialize(decided_payments(open_shop(spark, source)))
-    is_past = F.col("payment_datetime") < wall_clock(cutoff)
-    past, later = payments.where(is_past), payments.where(~is_past)
+    with Scratch(spark) as scratch:
+        payments = scratch.keep(decided_payments(open_shop(spark, source)))
+        is_past = F.col("payment_datetime") < wall_clock(cutoff)
+        past, later = payments.where(is_past), payments.where(~is_past)
 
-    n_rejected, n_past = past.agg(F.count_if("rejected"), F.count("*")).first()
-    if n_rejected in (0, n_past):
-        score = F.lit((n_rejected + 1) / (n_past + 2))
-    else:
-        layer = Layer(spark, f"{target_or_scratch(spark, target)}/rejection_model")
-        publish_model(layer, fit_rejection_model(past))
-        later, score = load_model(layer).transform(later), vector_to_array("probability")[1]
-    return later.select("payment_id", "rejected", score.alias("score"))
+        n_rejected, n_past = past.agg(F.count_if("rejected"), F.count("*")).first()
+        if n_rejected in (0, n_past):
+            score = F.lit((n_rejected + 1) / (n_past + 2))
+        else:
+            layer = Layer(spark, f"{target_or_scratch(spark, target)}/rejection_model")
+            publish_model(layer, fit_rejection_model(past))
+            later, score = load_model(layer).transform(later), vector_to_array("probability")[1]
+        return materialize(later.select("payment_id", "rejected", score.alias("score")))

@@ -11,7 +11,7 @@ from orderlake.learning.store import load_model, publish_model
 from orderlake.schema import CHANNELS, CUSTOMERS, ORDER_ITEMS, ORDERS
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.layers import Layer
-from orderlake.sources.scratch import materialize, target_or_scratch
+from orderlake.sources.scratch import Scratch, materialize, target_or_scratch
 
 # Aggregates over a customer's order lines. Most are averages, because newer accounts have had less
 # time to buy than those the model learns from.
@@ -64,14 +64,15 @@ def predict_customer_segment(
 
     The model is stored in ``<target>/segment_model``. Without older accounts, suggestions are null.
     """
-    profiles = materialize(buying_profiles(open_shop(spark, source)))
-    is_older = F.col("created_at") < wall_clock(cutoff)
-    older, newer = profiles.where(is_older), profiles.where(~is_older)
+    with Scratch(spark) as scratch:
+        profiles = scratch.keep(buying_profiles(open_shop(spark, source)))
+        is_older = F.col("created_at") < wall_clock(cutoff)
+        older, newer = profiles.where(is_older), profiles.where(~is_older)
 
-    if older.isEmpty():
-        predicted = newer.withColumn("predicted_segment", F.lit(None).cast("string"))
-    else:
-        layer = Layer(spark, f"{target_or_scratch(spark, target)}/segment_model")
-        publish_model(layer, fit_segment_model(older))
-        predicted = load_model(layer).transform(newer)
-    return predicted.select("customer_id", "segment", "predicted_segment")
+        if older.isEmpty():
+            predicted = newer.withColumn("predicted_segment", F.lit(None).cast("string"))
+        else:
+            layer = Layer(spark, f"{target_or_scratch(spark, target)}/segment_model")
+            publish_model(layer, fit_segment_model(older))
+            predicted = load_model(layer).transform(newer)
+        return materialize(predicted.select("customer_id", "segment", "predicted_segment"))
