@@ -70,7 +70,7 @@ def cut_at_matches(text: Column, pattern: str) -> Column:
 
 
 def matches_of(cut: Column) -> Column:
-    """Each match of a cut text: its ``value``, ``start`` from 0, and gaps ``before``, ``after``."""
+    """Each match of a cut text: its ``value``, and its ``start`` from 0."""
     values, gaps = cut["values"], cut["gaps"]
     ends = running_totals(F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value)))
     return F.transform(
@@ -78,12 +78,35 @@ def matches_of(cut: Column) -> Column:
         lambda end, i: F.struct(
             values[i].alias("value"),
             (end - F.length(values[i])).alias("start"),
-            gaps[i].alias("before"),
-            gaps[i + 1].alias("after"),
         ),
     )
 
 
+def surroundings_of(cut: Column, reach: int) -> Column:
+    """For each match of a cut text, the ``reach`` characters ``before`` and ``after`` it.
+
+    They run on over neighbouring matches, none of which may be empty. They are joined from the
+    nearest gaps and matches, because a substring of the whole text would walk it from its start.
+    """
+    values, gaps, width = cut["values"], cut["gaps"], F.lit(reach)
+    tails = F.transform(values, lambda value, i: F.right(F.concat(gaps[i], value), width))
+    heads = F.transform(values, lambda value, i: F.left(F.concat(value, gaps[i + 1]), width))
+
+    def sides(edges: Column, i: Column) -> Column:
+        n_earlier = F.least(i, width)
+        earlier = F.slice(edges["tails"], i - n_earlier + 1, n_earlier)
+        later = F.slice(edges["heads"], i + 2, width)
+        return F.struct(
+            F.right(F.concat_ws("", earlier, gaps[i]), width).alias("before"),
+            F.left(F.concat_ws("", gaps[i + 1], later), width).alias("after"),
+        )
+
+    return let(
+        F.struct(tails.alias("tails"), heads.alias("heads")),
+        lambda edges: F.transform(values, lambda _, i: sides(edges, i)),
+    )
+
+
 def rejoined(cut: Column, replacements: Column) -> Column:
     """A cut text put together again, with one replacement for each match. Null stays null."""
     parts = F.zip_with(cut["gaps"], replacements, lambda gap, value: F.concat_ws("", gap, value))

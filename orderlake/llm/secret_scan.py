@@ -8,9 +8,16 @@ expression inside each row, so a scan is one pass over the texts without a shuff
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.expressions import cut_at_matches, let, matches_of, rejoined, with_fields
+from orderlake.llm.expressions import (
+    cut_at_matches,
+    let,
+    matches_of,
+    rejoined,
+    surroundings_of,
+    with_fields,
+)
 from orderlake.llm.forest import Forest
-from orderlake.llm.secret_features import CANDIDATE, features
+from orderlake.llm.secret_features import CANDIDATE, CONTEXT_CHARS, features
 from orderlake.sources.scratch import Scratch
 
 MASK = "<SECRET>"
@@ -47,7 +54,7 @@ def scan_secrets(
     repeated ids do not matter, and no rows give no rows.
     """
 
-    def judge(match: Column) -> Column:
+    def judge(match: Column, around: Column) -> Column:
         def finding(score: Column) -> Column:
             return F.struct(
                 match["start"].alias("start"),
@@ -56,7 +63,7 @@ def scan_secrets(
                 (score >= threshold).alias("is_secret"),
             )
 
-        figures = features(match["value"], match["before"], match["after"], F.col(path))
+        figures = features(match["value"], around["before"], around["after"], F.col(path))
         return let(forest.probability(figures), finding)
 
     def scan(cut: Column) -> Column:
@@ -71,6 +78,6 @@ def scan_secrets(
                 F.size(F.array_remove(verdicts, False)).alias("n_secrets"),
             )
 
-        return let(F.transform(matches_of(cut), judge), outcome)
+        return let(F.zip_with(matches_of(cut), surroundings_of(cut, CONTEXT_CHARS), judge), outcome)
 
     return with_fields(docs, let(cut_at_matches(F.col("text"), CANDIDATE), scan))
