@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import jaccard, quality_classifier, quality_rules, secret_scan
-from orderlake.llm.jobs import packing_manifest, read_table
+from orderlake.llm.jobs import packed_tokens, read_table
 from orderlake.llm.secret_examples import starter_findings
 from orderlake.sources.scratch import Scratch, materialize
 
@@ -47,8 +47,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. A null text counts as empty."""
-    return packing_manifest(docs)
+    """Each piece of each row, with its tokens and its place in a sequence. Null counts as empty."""
+    return packed_tokens(docs)
 
 
 STAGES = [

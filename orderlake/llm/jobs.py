@@ -59,10 +59,19 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Tokenize, cut and pack documents. A checksum stands in for each piece's ids."""
+    return packing.pack_pieces(_summed_pieces(docs, tokenizers).drop("tokens"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The columns of ``packing_manifest`` and each piece's ``tokens``, for assembling sequences."""
+    placed = packing.pack_pieces(_summed_pieces(docs, tokenizers), SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("tokens").columns, "tokens")
+
+
+def _summed_pieces(docs: DataFrame, tokenizers: str | None) -> DataFrame:
     vocabulary = bpe.Vocabulary.load(docs.sparkSession, BYTE_VOCABULARY, tokenizers)
     pieces = packing.cut_into_pieces(bpe.encode(docs, vocabulary), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
-    return packing.pack_pieces(summed, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("tokens"))
 
 
 def masked_secrets(spark: SparkSession, folder: str, findings: str | None = None) -> DataFrame:

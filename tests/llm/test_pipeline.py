@@ -4,7 +4,9 @@ import random
 from collections import Counter
 
 import corpus_pipeline
+from orderlake.llm import bpe, jobs, packing
 from orderlake.llm.secret_scan import MASK
+from orderlake.llm.tokenizer import pack_ids
 from orderlake.sources.scratch import materialize
 from tests.helpers import mapping_of, rows_of
 from tests.llm.corpora import documents, frame, prose
@@ -38,6 +40,22 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert rows_of(corpus_pipeline.pack(spark, docs, "").where("piece = 0"), "doc_id") == remaining
 
 
+def test_the_packed_sequences_hold_every_token_of_every_document(spark):
+    rng = random.Random(11)
+    texts = [None, "", f"token = {MASK}", *(prose(rng, n) for n in (5, 200, 200, 3000))]
+    docs = documents(spark, list(enumerate(texts)))
+    placed = materialize(corpus_pipeline.pack(spark, docs, ""))
+    sequences = mapping_of(packing.assemble_sequences(placed), "sequence_id", "tokens")
+
+    found = dict.fromkeys(range(len(texts)), b"")
+    for row in placed.orderBy("piece").collect():
+        from_offset = sequences[row.sequence_id][row.offset * bpe.ID_BYTES :]
+        found[row.doc_id] += from_offset[: row.length * bpe.ID_BYTES]
+    encoded = bpe.encode(docs, bpe.Vocabulary.load(spark, jobs.BYTE_VOCABULARY, None)).collect()
+    end = pack_ids([jobs.END_OF_DOCUMENT])
+    assert found == {row.doc_id: (row.tokens or b"") + end for row in encoded}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, [], LABELS).write.parquet(str(tmp_path / "labels.parquet"))
