@@ -124,7 +124,7 @@ def pseudonymized_documents(spark: SparkSession, folder: str, key: str = TRIAL_K
 
 
 def near_duplicate_components(
-    spark: SparkSession, folder: str, width: int = 3, percent: int = 90, all_links: bool = False
+    spark: SparkSession, folder: str, width: int = 3, percent: int = 90, all_links: bool = True
 ) -> DataFrame:
     """Each document's group of near copies and, with ``all_links``, its number of direct links."""
     docs = read_table(spark, folder, "documents")

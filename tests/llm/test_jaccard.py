@@ -99,6 +99,14 @@ def test_no_documents_give_no_rows(spark):
     assert jaccard.jaccard_components(documents(spark, [])).isEmpty()
 
 
+def test_the_job_counts_the_links_of_each_document(spark, tmp_path):
+    rows = families(random.Random(12))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.near_duplicate_components(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert rows_of(found) == all_pairs(rows, 3, 90)
+
+
 def test_the_sample_agrees_with_sql(spark, sample):
     columns, expected = sql_rows(sample, jobs.statement("near_duplicate_components"))
     found = jobs.near_duplicate_components(spark, sample)
