@@ -43,12 +43,15 @@ HARMLESS_PATHS = r"test|spec|fixture|example|sample|mock|docs?/|readme|[.-]lock|
 SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.(?:ya?ml|ini|properties|pem)\z"
 
 _KEY_LINE = "[A-Z ]{0,24}PRIVATE KEY-----"
+# A body stops at the next key's first line too, so that an unclosed block swallows nothing.
+_KEY_BODY = rf"(?:[^-]++|-(?!----(?:BEGIN|END) {_KEY_LINE}))*+"
+_KEY_MATERIAL = r"(?:(?:\s|\\[nr])++(?:[A-Za-z0-9+/=]{16,}+|(?:Proc-Type|DEK-Info): [\w,-]++))++"
 _TOKEN = "[A-Za-z0-9+/_-]"
 _CANDIDATE_FORMS = (
-    # A private key block
-    rf"-----BEGIN {_KEY_LINE}(?s:.{{0,16384}}?)-----END {_KEY_LINE}",
+    # A private key block or, where its last line is missing, the encoded lines that are there
+    rf"-----BEGIN {_KEY_LINE}(?:{_KEY_BODY}-----END {_KEY_LINE}|{_KEY_MATERIAL})",
     # The password in a URL
-    r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,256}+(?=@)",
+    r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{4,}+(?=@)",
     # A value that is assigned to some name, unless it is a URL, whose parts are looked at instead
     r"""(?<=[=:] ?["']?)(?!(?:[\w+]++:)?//)[^\s"'`,;&=()<>]{8,}+={0,2}""",
     # A long run of token characters that is no plain word
