@@ -35,12 +35,6 @@ def convert(
     return converted.selectExpr("inline(array(struct(*)))")
 
 
-def with_text(rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """Give converted rows their ``raw`` text back, from the staged rows that they came from."""
-    text = ", ".join(quoted(column) for column in staged.columns if column != ROW_NO)
-    return rows.join(staged.selectExpr(ROW_NO, f"struct({text}) AS {RAW}"), ROW_NO)
-
-
 def valid_rows(staged: DataFrame, table: Table, zone: str = "UTC") -> DataFrame:
     """``row_no`` and the typed columns of the rows that break no row rule. Works on streams."""
     no_rule_broken = " AND ".join(f"NOT {rule.broken}" for rule in table.rules)

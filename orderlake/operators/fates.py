@@ -22,10 +22,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.execution import spread_if_small
 from orderlake.functions.sql_text import literal, quoted
 from orderlake.model import RAW, ROW_NO, Rule, Table
-from orderlake.operators.cleaning import convert, valid_rows
+from orderlake.operators.cleaning import convert, converted_value, valid_rows
 from orderlake.operators.dedupe import first_per_key, mark_repeats, mark_stored_repeats
+from orderlake.operators.id_sets import IdSet, Marker
 from orderlake.operators.joins import mark_matched, splittable_join
 from orderlake.sources.scratch import Scratch
 
@@ -66,19 +68,8 @@ def screen(
 
     Without ``parent``, the parent's core rows, no row is an orphan.
     """
-    rows = convert(staged, table, zone=zone).selectExpr(
-        "*", f"{literal(LOADED)} AS {FATE}", f"'' AS {VIOLATIONS}"
-    )
-    drops = {}
-    if parent is not None:
-        rows = mark_matched(rows, parent, table.parent.key, "_has_parent")
-        drops[table.parent.key] = _Step(ORPHAN, "NOT _has_parent")
-    if column := table.drop_unless_positive:
-        drops[column] = _Step(f"no_{column}", f"({quoted(column)} > 0) IS NOT TRUE")
-
-    needed_to_drop = [rule for rule in table.rules_named("cast") if rule.column in drops]
-    steps = [_refusal(INVALID, needed_to_drop), *drops.values(), _refusal(INVALID, table.rules)]
-    return _apply(rows, steps).drop("_has_parent")
+    has_parent = None if parent is None else _matcher(staged, table, parent, table.parent.key)
+    return _screen(staged, table, has_parent, zone)
 
 
 def judge(
@@ -93,33 +84,29 @@ def judge(
     ``loaded`` holds the core rows of the tables that this one depends on. If it also holds rows
     of the table itself, they count as earlier than every staged row, as in an insert.
 
-    A job that wants all columns should give a ``scratch``. The rows are then stored there without
-    their ``raw`` text, and repeats are found from keys and positions alone.
+    A job on a whole export should give a ``scratch``, which must outlive the result. The keys are
+    then looked at first, and only the rows that may share one with another row are ever shuffled.
     """
-    rows = screen(staged, table, loaded[table.parent] if table.parent else None, zone)
-    mark = mark_repeats
+    matchers = {
+        other: _matcher(staged, table, loaded[other], other.key, scratch)
+        for other in table.depends_on
+    }
+    screened = partial(_screen, table=table, has_parent=matchers.get(table.parent), zone=zone)
+    settled = partial(_settle_keys, table=table, existing=loaded.get(table))
     if scratch:
-        rows, mark = scratch.keep(rows.drop(RAW)), partial(mark_stored_repeats, scratch=scratch)
-    kept_columns = rows.columns
-    existing = loaded.get(table)
-
-    if column := table.drop_repeats_of:
-        rows = _mark_taken(rows, column, existing, mark)
-        rows = _apply(rows, [_Step(f"repeated_{column}", quoted(_taken(column)))])
-
-    key_rules = []
-    for column in (table.key, *table.unique):
-        rows = _mark_taken(rows, column, existing, mark)
-        name = "primary_key" if column == table.key else "unique"
-        key_rules.append(Rule(name, column, f"NOT {quoted(_taken(column))}"))
-    steps = [_refusal(REPEATED_KEY, key_rules)]
-
-    if table.lookup:
-        column = table.lookup.key
-        rows = mark_matched(rows, loaded[table.lookup], column, "_known")
-        fate = f"unknown_{column.removesuffix('_id')}"
-        steps.append(_refusal(fate, [Rule("foreign_key", column, "_known")]))
-    return _apply(rows, steps).select(*kept_columns)
+        alone, rivals = _split_off_rivals(staged, table, scratch)
+        mark = partial(mark_stored_repeats, scratch=scratch)
+        rivals = settled(scratch.keep(screened(rivals)), mark=mark)
+        rows = settled(screened(alone), mark=_mark_none).unionByName(rivals)
+    else:
+        rows = settled(screened(staged), mark=mark_repeats)
+
+    if not table.lookup:
+        return rows
+    column = table.lookup.key
+    fate = f"unknown_{column.removesuffix('_id')}"
+    unknown = _refusal(fate, [Rule("foreign_key", column, "_known")])
+    return _apply(matchers[table.lookup](rows, "_known"), [unknown]).drop("_known")
 
 
 def loaded_rows(
@@ -191,6 +178,81 @@ def explode_violations(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _matcher(
+    staged: DataFrame, table: Table, other: DataFrame, key: str, scratch: Scratch | None = None
+) -> Marker:
+    """Marks the converted rows whose foreign ``key`` occurs in ``other``."""
+    if not (scratch and _is_integer(table, key)):
+        return lambda rows, flag: mark_matched(rows, other, key, flag)
+    references = staged.select(ROW_NO, converted_value(table, key).alias(key))
+    return IdSet.of(other, F.col(key), scratch).marker(references, F.col(key), scratch)
+
+
+def _screen(staged: DataFrame, table: Table, has_parent: Marker | None, zone: str) -> DataFrame:
+    rows = convert(staged, table, zone=zone).selectExpr(
+        "*", f"{literal(LOADED)} AS {FATE}", f"'' AS {VIOLATIONS}"
+    )
+    drops = {}
+    if has_parent:
+        rows = has_parent(rows, "_has_parent")
+        drops[table.parent.key] = _Step(ORPHAN, "NOT _has_parent")
+    if column := table.drop_unless_positive:
+        drops[column] = _Step(f"no_{column}", f"({quoted(column)} > 0) IS NOT TRUE")
+
+    needed_to_drop = [rule for rule in table.rules_named("cast") if rule.column in drops]
+    steps = [_refusal(INVALID, needed_to_drop), *drops.values(), _refusal(INVALID, table.rules)]
+    return _apply(rows, steps).drop("_has_parent")
+
+
+def _split_off_rivals(
+    staged: DataFrame, table: Table, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The staged rows that are sure to share no key with another row, and the others.
+
+    Keys that are no integers go by their hashes. A collision only adds a row to the others.
+    """
+
+    def number(column: str) -> Column:
+        value = converted_value(table, column)
+        return value.cast("bigint") if _is_integer(table, column) else F.xxhash64(value)
+
+    keys = [number(column) for column in (table.key, *table.alternate_keys)]
+    shared = IdSet.possibly_repeated(staged, F.explode(F.array(*keys)), scratch)
+    markers = {f"_shares_{n}": shared.marker(staged, key, scratch) for n, key in enumerate(keys)}
+
+    def part(rows: DataFrame, are_rivals: bool) -> DataFrame:
+        for flag, mark in markers.items():
+            rows = mark(rows, flag)
+        return rows.where(F.expr(" OR ".join(markers)) == are_rivals).drop(*markers)
+
+    return part(spread_if_small(staged, ROW_NO), False), part(staged, True)
+
+
+def _is_integer(table: Table, column: str) -> bool:
+    return table.field(column).conversion.sql_type in ("int", "bigint")
+
+
+def _settle_keys(
+    rows: DataFrame, table: Table, existing: DataFrame | None, mark: Callable[..., DataFrame]
+) -> DataFrame:
+    """Screened rows after steps 5 and 6. ``mark`` flags the repeats among them."""
+    kept_columns = rows.columns
+    if column := table.drop_repeats_of:
+        rows = _mark_taken(rows, column, existing, mark)
+        rows = _apply(rows, [_Step(f"repeated_{column}", quoted(_taken(column)))])
+
+    key_rules = []
+    for column in (table.key, *table.unique):
+        rows = _mark_taken(rows, column, existing, mark)
+        name = "primary_key" if column == table.key else "unique"
+        key_rules.append(Rule(name, column, f"NOT {quoted(_taken(column))}"))
+    return _apply(rows, [_refusal(REPEATED_KEY, key_rules)]).select(*kept_columns)
+
+
+def _mark_none(rows: DataFrame, _key: Column, flag: str) -> DataFrame:
+    return rows.withColumn(flag, F.lit(False))
+
+
 def _taken(column: str) -> str:
     return f"_{column}_taken"
 

@@ -2,15 +2,15 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.execution import side_by_side
+from orderlake.execution import session_settings, side_by_side
 from orderlake.model import Table
-from orderlake.operators.cleaning import converted_value, with_text
+from orderlake.operators.cleaning import converted_value
 from orderlake.operators.fates import (
     FATE,
     LOADED,
@@ -28,7 +28,7 @@ from orderlake.plans.totals import id_sum, row_counts
 from orderlake.schema import LOAD_WAVES, TABLES
 from orderlake.shop import Shop, Source, Warehouse, open_shop
 from orderlake.sources.layers import Draft, Layer, Snapshot
-from orderlake.sources.scratch import Scratch, target_or_scratch
+from orderlake.sources.scratch import COMPACT, Scratch, target_or_scratch
 
 _log = logging.getLogger(__name__)
 
@@ -36,6 +36,8 @@ CORE_SCHEMAS = {
     **{table.name: table.core_schema for table in TABLES},
     **{quarantine_name(table): quarantine_schema(table) for table in TABLES},
 }
+# Lets a task write loaded and unloaded rows as they come, instead of sorting them apart first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 class LoadCancelled(Exception):
@@ -71,16 +73,14 @@ def origins_name(table: Table) -> str:
 def write_table(shop: Shop, table: Table, draft: Draft) -> None:
     """Replace a core table and its quarantine, unless the draft has them from an earlier attempt.
 
-    Rows are judged once, without their text. The few that do not load fetch it afterwards, which
-    is cheaper than carrying every row's text through each shuffle of the judging.
+    Rows are converted, judged and written in one pass. Only those that do not load keep their text.
     """
 
     def write() -> None:
-        with Scratch(shop.spark) as scratch:
+        with Scratch(shop.spark, COMPACT) as scratch:
             judged = shop.judged(table, scratch)
             unloaded = draft.write_matching(table.name, judged, is_loaded(), table.columns)
-        quarantine = quarantined_rows(with_text(unloaded, shop.staged(table)), table)
-        draft.write(quarantine_name(table), quarantine)
+        draft.write(quarantine_name(table), quarantined_rows(unloaded, table))
 
     draft.step([table.name, quarantine_name(table)], write)
     # What merges and streams remember about the old contents no longer holds.
@@ -88,6 +88,13 @@ def write_table(shop: Shop, table: Table, draft: Draft) -> None:
         draft.tables.pop(ledger, None)
 
 
+def write_wave(shop: Shop, tables: Sequence[Table], draft: Draft) -> Shop:
+    """Write tables that do not depend on each other. Returns the shop, reading them from there."""
+    with session_settings(shop.spark, _UNSORTED_WRITES):
+        side_by_side(shop.spark, partial(write_table, shop, draft=draft), tables)
+    return shop.with_stored({table: draft.table(table.name) for table in tables})
+
+
 def store_missing(shop: Shop, layer: Layer, *tables: Table) -> Shop:
     """Store the core tables that the layer lacks. Returns the shop, reading them from there."""
     draft = layer.draft()
@@ -124,8 +131,7 @@ def load_core(
     layer.create(CORE_SCHEMAS)
     draft = layer.draft(_resume_key(shop))
     for wave in LOAD_WAVES:
-        side_by_side(shop.spark, partial(write_table, shop, draft=draft), wave)
-        shop = shop.with_stored({table: draft.table(table.name) for table in wave})
+        shop = write_wave(shop, wave, draft)
         for table in wave:
             on_written(table)
     if strict and (counts := violation_counts(draft)):

@@ -6,14 +6,12 @@ so no foreign key ever dangles. Like a full load, that replaces whatever was mer
 """
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.execution import side_by_side
 from orderlake.model import Table
 from orderlake.plans.arrangement import publish_core
-from orderlake.plans.migration import write_table
+from orderlake.plans.migration import write_wave
 from orderlake.schema import (
     CUSTOMERS,
     LOAD_WAVES,
@@ -40,8 +38,7 @@ def load_with_dependents(shop: Shop, table: Table, layer: Layer) -> Snapshot:
     shop = shop.with_stored({other: draft.table(other.name) for other in present})
     for wave in LOAD_WAVES:
         due = [other for other in wave if other in (table, *present) and table in other.lineage]
-        side_by_side(shop.spark, partial(write_table, shop, draft=draft), due)
-        shop = shop.with_stored({other: draft.table(other.name) for other in due})
+        shop = write_wave(shop, due, draft)
         draft.notes |= shop.origin_notes(draft, due)
     return publish_core(draft)
 

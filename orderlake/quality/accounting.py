@@ -21,7 +21,7 @@ from orderlake.schema import (
     PAYMENTS,
 )
 from orderlake.shop import Shop, Source, open_shop
-from orderlake.sources.scratch import materialize
+from orderlake.sources.scratch import COMPACT, Scratch, materialize
 
 
 def fate_ledger(shop: Shop) -> DataFrame:
@@ -29,9 +29,10 @@ def fate_ledger(shop: Shop) -> DataFrame:
 
     Each table is judged once. The entries of parents are stored, for their children to use too.
     """
+    scratch = Scratch(shop.spark, COMPACT)
 
     def entries(table: Table) -> DataFrame:
-        rows = shop.judged(table).selectExpr(
+        rows = shop.judged(table, scratch).selectExpr(
             f"{literal(table.name)} AS table_name",
             ROW_NO,
             f"{RAW}.{table.key} AS raw_id",
@@ -39,7 +40,7 @@ def fate_ledger(shop: Shop) -> DataFrame:
             FATE,
             VIOLATIONS,
         )
-        return rows if table in ORDER_CHILDREN else materialize(rows)
+        return rows if table in ORDER_CHILDREN else scratch.keep(rows)
 
     ledger = {}
     for wave in LOAD_WAVES:

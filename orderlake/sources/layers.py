@@ -20,6 +20,7 @@ from orderlake.functions.sql_text import literal, quoted
 from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.joins import union_all
 from orderlake.sources.files import Files
+from orderlake.sources.scratch import COMPACT
 
 # A table that grows by appends or upserts has its newest parts merged beyond this many.
 MAX_PARTS = 16
@@ -132,7 +133,9 @@ class Draft(Snapshot):
 
         The other rows are written beside them in the same pass, and returned with all columns.
         """
-        part = self._write_part(name, rows.withColumn("kept", condition), partitionBy="kept")
+        extras = {c: F.when(~F.col("kept"), rows[c]) for c in rows.columns if c not in columns}
+        sorted_out = rows.withColumn("kept", condition).withColumns(extras)
+        part = self._write_part(name, sorted_out, partitionBy="kept")
         kept, others = (
             [folder] if self.layer.files.exists(self.layer.path(folder)) else []
             for folder in (f"{part}/kept=true", f"{part}/kept=false")
@@ -207,7 +210,8 @@ class Draft(Snapshot):
 
     def _write_part(self, name: str, rows: DataFrame, **options) -> str:
         part = self._new_part(name)
-        rows.write.save(self.layer.path(part), format="parquet", **options)
+        writer = rows.write.option("compression", COMPACT)
+        writer.save(self.layer.path(part), format="parquet", **options)
         return part
 
 

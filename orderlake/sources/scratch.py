@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Makes files of order data about a third smaller than the default codec does.
+COMPACT = "zstd"
 
 
 class Scratch:
@@ -18,8 +20,9 @@ class Scratch:
     It lasts until the application ends or, used in a ``with`` statement, until the block does.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str | None = None):
         self._spark = spark
+        self._compression = compression
         shared = _shared_folder(spark)
         self._folder = Files(spark, shared).temporary_folder(shared, "orderlake")
         self.path = self._folder.path
@@ -33,7 +36,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows and read them back: cuts their lineage and tells Spark their true size."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=self._compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

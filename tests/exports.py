@@ -126,3 +126,9 @@ def one_of_each() -> dict[str, list[dict]]:
     """Exports that load strictly, with one row in every table."""
     makers = (customer, product, order, item, payment, status_change, audit)
     return {table.name: [make(1)] for table, make in zip(TABLES, makers, strict=True)}
+
+
+def write_long_history(folder: Path, n_changes: int) -> str:
+    """A landing folder that loads strictly, in which nearly all rows are status changes."""
+    history = [status_change(n, status="paid") for n in range(1, n_changes + 1)]
+    return write_landing(folder, **one_of_each() | {"order_status_history": history})

@@ -4,12 +4,16 @@ from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import crosscheck
+from orderlake.execution import needs_exchange, session_settings
+from orderlake.sources.layers import Draft
+from orderlake.sources.scratch import Scratch
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -90,3 +94,25 @@ def plan_metric(frame: DataFrame, metric: str, node_name: str = "") -> int:
 
     frame.collect()
     return below(frame._jdf.queryExecution().executedPlan())
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The rows that a job shuffles for all it stores and returns, if no table counts as small."""
+    counts = []
+    keep, write_part = Scratch.keep, Draft._write_part
+
+    def counted(rows: DataFrame) -> DataFrame:
+        if needs_exchange(rows):
+            counts.append(plan_metric(rows, "shuffleRecordsWritten"))
+        return rows
+
+    def write_counted(draft: Draft, name: str, rows: DataFrame, **options) -> str:
+        return write_part(draft, name, counted(rows), **options)
+
+    with (
+        session_settings(spark, NO_BROADCASTS),
+        patch.object(Scratch, "keep", lambda scratch, rows: keep(scratch, counted(rows))),
+        patch.object(Draft, "_write_part", write_counted),
+    ):
+        counted(job())
+    return sum(counts)
