@@ -1,6 +1,8 @@
 """Control totals, by which a load can be compared with another or with its source."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,17 +44,19 @@ def core_changes(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per table, ``n_loaded`` afterwards, the ids added, removed and changed, and ``id_sum``."""
 
     def compared(table: Table) -> DataFrame:
-        old, new = (
-            core.table(table.name).select(table.key, F.struct(*table.columns).alias(side))
-            for core, side in ((before, "old"), (after, "new"))
-        )
-        return old.join(new, table.key, "full").select(
+        # Flat columns: a struct would add a header and a second key to each shuffled row.
+        old, new = ([f"{side}_{column}" for column in table.columns] for side in ("old", "new"))
+        old_id, new_id = F.col(old[0]), F.col(new[0])
+        old_rows = before.table(table.name).select(*table.columns).toDF(*old)
+        new_rows = after.table(table.name).select(*table.columns).toDF(*new)
+        same = reduce(and_, (F.equal_null(*both) for both in zip(old, new, strict=True)))
+        return old_rows.join(new_rows, old_id == new_id, "full").select(
             F.lit(table.name).alias("table_name"),
-            F.expr("count(new) AS n_loaded"),
-            F.expr("count_if(old IS NULL) AS n_added"),
-            F.expr("count_if(new IS NULL) AS n_removed"),
-            F.expr("count_if(old != new) AS n_changed"),
-            id_sum(F.col("new")[table.key]),
+            F.count(new_id).alias("n_loaded"),
+            F.count_if(old_id.isNull()).alias("n_added"),
+            F.count_if(new_id.isNull()).alias("n_removed"),
+            F.count_if((old_id == new_id) & ~same).alias("n_changed"),
+            id_sum(new_id),
         )
 
     return union_all(map(compared, TABLES))
