@@ -20,7 +20,7 @@ from orderlake.sources.csv_exports import (
     write_export,
 )
 from orderlake.sources.layers import Layer, Snapshot
-from orderlake.sources.scratch import Scratch
+from orderlake.sources.scratch import COMPACT, Scratch
 
 STAGING_SCHEMAS = {table.name: table.staging_schema for table in TABLES}
 
@@ -43,7 +43,7 @@ def stage_exports(
     layer as it was, if any record cannot be read.
     """
     load_time = load_time or f"{datetime.now(timezone.utc):%Y-%m-%d %H:%M:%S}"
-    with Scratch(layer.spark) as scratch:
+    with Scratch(layer.spark, COMPACT) as scratch:
 
         def read(table: Table) -> DataFrame:
             path = _export_path(folder, table)
@@ -59,13 +59,13 @@ def stage_exports(
             raise
 
 
-def export_staging(shop: Shop, folder: str) -> None:
+def export_staging(shop: Shop, folder: str, compression: str | None = None) -> None:
     """Write the staged tables back out as the seven CSV exports that ``stage_exports`` reads."""
-    side_by_side(
-        shop.spark,
-        lambda table: write_export(shop.staged(table), table, _export_path(folder, table)),
-        TABLES,
-    )
+
+    def write(table: Table) -> None:
+        write_export(shop.staged(table), table, _export_path(folder, table), compression)
+
+    side_by_side(shop.spark, write, TABLES)
 
 
 def _export_path(folder: str, table: Table) -> str:

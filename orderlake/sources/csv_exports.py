@@ -32,11 +32,17 @@ class MalformedExport(ValueError):
     """An export cannot be read as the table it is meant for."""
 
 
-def write_export(staged: DataFrame, table: Table, folder: str) -> None:
-    """Write staged rows to a new folder of CSV files that read back unchanged and in order."""
+def write_export(
+    staged: DataFrame, table: Table, folder: str, compression: str | None = None
+) -> None:
+    """Write staged rows to a new folder of CSV files that read back unchanged and in order.
+
+    With a ``compression``, such as ``"gzip"``, each of the files is read by a single task.
+    """
     ordered = staged.orderBy(ROW_NO).select(*table.columns)
     ordered.write.csv(
         folder,
+        compression=compression,
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

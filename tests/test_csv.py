@@ -83,6 +83,16 @@ def test_written_exports_read_back_unchanged_and_in_order(spark, tmp_path):
     assert in_order(read_export(spark, str(tmp_path / "export"), STATUS_HISTORY)) == records
 
 
+def test_compressed_exports_read_back_unchanged_and_in_order(spark, tmp_path):
+    records = [[str(n), 'a "line",\r\nmore', "", None, " 5 ", "6\r"] for n in range(300)]
+    staged = frame_of(spark, [(n, *r) for n, r in enumerate(records)], "row_no", *COLUMNS)
+    staged = staged.withColumn(COLUMNS[3], staged[COLUMNS[3]].cast("string"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_export(staged, STATUS_HISTORY, str(tmp_path / "export"), compression="gzip")
+    assert {path.suffix for path in (tmp_path / "export").glob("part-*")} == {".gz"}
+    assert in_order(read_export(spark, str(tmp_path / "export"), STATUS_HISTORY)) == records
+
+
 def test_a_value_may_have_any_number_of_lines(spark, tmp_path):
     records = [["1", 'a "line",\r\n' * 150_000, "3", "4", "5", "6"]]
     staged = frame_of(spark, [(1, *records[0])], "row_no", *COLUMNS)
