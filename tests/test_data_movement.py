@@ -3,12 +3,14 @@
 import pytest
 
 from orderlake.plans import recovery
+from orderlake.reports import suite
 from tests.exports import write_long_history
 from tests.helpers import rows_shuffled
 
 N_ROWS = 4_000
 JOBS = [
     recovery.restart_interrupted_refresh,
+    suite.run_report_suite,
 ]
 
 
