@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from orderlake.execution import side_by_side
 from orderlake.model import Table
-from orderlake.operators.cleaning import valid_rows
+from orderlake.operators.cleaning import converted_value, valid_rows
 from orderlake.operators.dedupe import first_per_key
 from orderlake.operators.fates import FATE, quarantine_name
+from orderlake.operators.id_sets import IdSet
 from orderlake.operators.joins import keep_matched, keep_unmatched, splittable_join
 from orderlake.plans.arrangement import publish_core
 from orderlake.plans.migration import origins_name
@@ -16,7 +17,7 @@ from orderlake.plans.totals import with_child_counts
 from orderlake.schema import CUSTOMERS, ORDER_CHILDREN, ORDERS
 from orderlake.shop import Source, Warehouse, open_shop
 from orderlake.sources.layers import Snapshot
-from orderlake.sources.scratch import target_or_scratch
+from orderlake.sources.scratch import COMPACT, Scratch, target_or_scratch
 
 
 def account_owners(core: Snapshot) -> DataFrame:
@@ -43,28 +44,34 @@ def adopt_orphans(warehouse: Warehouse) -> DataFrame:
     Returns the inserted orders with their numbers of inserted children.
     """
     shop, draft = warehouse.shop(), warehouse.core.draft()
+    scratch = Scratch(shop.spark, COMPACT)
 
-    def valid(table: Table) -> DataFrame:
-        return valid_rows(shop.staged(table), table, shop.zone)
+    def valid(table: Table, parents: IdSet) -> DataFrame:
+        """The valid staged rows of these parents. No other row is converted or shuffled."""
+        staged = shop.staged(table)
+        mark = parents.marker(staged, converted_value(table, table.parent.key), scratch)
+        return valid_rows(mark(staged, "_wanted").where("_wanted"), table, shop.zone)
 
     def insert(table: Table, candidates: DataFrame, *noted: str) -> DataFrame:
-        unknown = keep_unmatched(candidates, draft.table(table.name), table.key)
-        new = first_per_key(unknown, [table.key])
+        known = IdSet.of(draft.table(table.name), F.col(table.key), scratch)
+        new = first_per_key(known.without(candidates, F.col(table.key)), [table.key])
         if table.lookup:
             new = keep_matched(new, draft.table(table.lookup.name), table.lookup.key)
         # A stream's ledger would not know these ids; it is rebuilt from core when next needed.
         draft.tables.pop(origins_name(table), None)
         return draft.append(table.name, new.select(*table.columns, *noted))
 
-    owned = splittable_join(valid(ORDERS), account_owners(draft), "customer_id").withColumns(
-        {"skipped_customer_id": F.col("customer_id"), "customer_id": F.col("owner_id")}
-    )
-    orders = insert(ORDERS, owned, "skipped_customer_id")
-    children = side_by_side(
-        shop.spark,
-        lambda child: insert(child, keep_matched(valid(child), orders, ORDERS.key)),
-        ORDER_CHILDREN,
-    )
+    with scratch:
+        owners = scratch.keep(account_owners(draft))
+        orphans = valid(ORDERS, IdSet.of(owners, F.col("customer_id"), scratch))
+        owned = splittable_join(orphans, owners, "customer_id").withColumns(
+            {"skipped_customer_id": F.col("customer_id"), "customer_id": F.col("owner_id")}
+        )
+        orders = insert(ORDERS, owned, "skipped_customer_id")
+        inserted = IdSet.of(orders, F.col(ORDERS.key), scratch)
+        children = side_by_side(
+            shop.spark, lambda child: insert(child, valid(child, inserted)), ORDER_CHILDREN
+        )
     if not orders.isEmpty():
         publish_core(draft)
     adopted = orders.select("order_id", "skipped_customer_id", "customer_id")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlake.plans import recovery
+from orderlake.plans import orphans, recovery
 from orderlake.reports import suite
 from tests.exports import write_long_history
 from tests.helpers import rows_shuffled
@@ -11,6 +11,7 @@ N_ROWS = 4_000
 JOBS = [
     recovery.restart_interrupted_refresh,
     suite.run_report_suite,
+    orphans.recover_orphan_orders,
 ]
 
 
