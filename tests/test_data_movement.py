@@ -3,6 +3,7 @@
 import pytest
 
 from orderlake.plans import orphans, recovery
+from orderlake.quality import accounting
 from orderlake.reports import suite
 from tests.exports import write_long_history
 from tests.helpers import rows_shuffled
@@ -12,6 +13,7 @@ JOBS = [
     recovery.restart_interrupted_refresh,
     suite.run_report_suite,
     orphans.recover_orphan_orders,
+    accounting.unloaded_rows,
 ]
 
 
