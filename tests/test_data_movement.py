@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlake.plans import orphans, recovery
+from orderlake.plans import migration, orphans, recovery
 from orderlake.quality import accounting
 from orderlake.reports import suite
 from tests.exports import write_long_history
@@ -14,6 +14,7 @@ JOBS = [
     suite.run_report_suite,
     orphans.recover_orphan_orders,
     accounting.unloaded_rows,
+    migration.migrate_staging_to_core,
 ]
 
 
