@@ -15,6 +15,7 @@ JOBS = [
     orphans.recover_orphan_orders,
     accounting.unloaded_rows,
     migration.migrate_staging_to_core,
+    migration.migrate_with_quarantine,
 ]
 
 
