@@ -5,25 +5,33 @@ between products and their buyers (Barber and Clark, 2009). Every purchase votes
 no two purchases are ever paired, so the work is linear even for a customer who bought everything.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import wall_clock
 from orderlake.operators.dedupe import first_per_key, top_per_key
-from orderlake.operators.joins import splittable_join
+from orderlake.operators.joins import mark_matched, splittable_join, union_all
 from orderlake.operators.pairs import repeat_rows
 from orderlake.operators.sequences import GroupSum, RunningSum, Sequences
 from orderlake.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.layers import Layer
-from orderlake.sources.scratch import Scratch, target_or_scratch
+from orderlake.sources.scratch import COMPACT, Scratch, target_or_scratch
 
 # A taste's votes count by how far they exceed what this many times its overall odds would bring,
 # which keeps one taste from swallowing the catalogue.
 RESOLUTION = 10
+# The votes for a customer or product with more purchases than this are counted by many tasks.
+CROWD = 20_000
+# Charts are joined in pages of this many places.
+PAGE = 16
 
 # Decimals add up to the same total in any order, which keeps the model repeatable.
 _WEIGHT = "decimal(9,6)"
+# Votes are counted in whole millionths, which is as exact and cheaper.
+_UNITS = 1_000_000
 
 
 def purchases_before(shop: Shop, cutoff: str) -> DataFrame:
@@ -38,18 +46,36 @@ def purchases_before(shop: Shop, cutoff: str) -> DataFrame:
 
 def product_tastes(purchases: DataFrame, rounds: int, scratch: Scratch) -> DataFrame:
     """Each product's ``taste``, named by a product, its ``weight`` there and ``n_purchases``."""
-    buyers = purchases.groupBy("product_id", "is_active").agg(F.count("*").alias("n_purchases"))
+    counted = purchases.groupBy("product_id", "is_active").agg(F.count("*").alias("n_purchases"))
+    buyers = scratch.keep(counted)
     products = buyers.withColumns(
         {"taste": F.col("product_id"), "weight": F.expr("ln(n_purchases + 2)").cast(_WEIGHT)}
     )
+    of_customers = _by_crowding(purchases, "customer_id", scratch)
+    of_products = _by_crowding(purchases, "product_id", scratch)
     for _ in range(rounds):
-        customers = scratch.keep(_vote(purchases, products, "product_id", "customer_id"))
-        products = scratch.keep(_vote(purchases, customers, "customer_id", "product_id"))
+        customers = scratch.keep(_vote(of_customers, products, "product_id", "customer_id"))
+        products = scratch.keep(_vote(of_products, customers, "customer_id", "product_id"))
     return products.select("product_id", "taste", "weight").join(buyers, "product_id")
 
 
-def _vote(purchases: DataFrame, voters: DataFrame, voter: str, chooser: str) -> DataFrame:
-    """Each chooser takes the taste that stands out among its voters, weighted by how clearly."""
+def _by_crowding(purchases: DataFrame, chooser: str, scratch: Scratch) -> dict[bool, DataFrame]:
+    """The purchases, by whether their chooser has more of them than one task should get."""
+    crowded = scratch.keep(purchases.groupBy(chooser).count().where(F.col("count") > CROWD))
+    if crowded.isEmpty():
+        return {False: purchases}
+    marked = scratch.keep(mark_matched(purchases, crowded, chooser, "crowded"))
+    return {flag: marked.where(F.col("crowded") == flag) for flag in (False, True)}
+
+
+def _vote(
+    purchases: Mapping[bool, DataFrame], voters: DataFrame, voter: str, chooser: str
+) -> DataFrame:
+    """Each chooser takes the taste that stands out among its voters, weighted by how clearly.
+
+    A chooser's ballots are shuffled once, then counted and decided where they land. Those of a
+    crowded chooser are counted by many tasks instead.
+    """
     turnout = F.sum(F.col("weight") * F.col("n_purchases")).cast("double")
     others = voters.agg(turnout).scalar() - F.col("own")
     hurdles = (
@@ -57,19 +83,30 @@ def _vote(purchases: DataFrame, voters: DataFrame, voter: str, chooser: str) ->
         .agg(turnout.alias("own"))
         .select("taste", (F.col("own") / (F.col("own") + others / RESOLUTION)).alias("hurdle"))
     )
-    votes = (
-        splittable_join(purchases, voters[[voter, "taste", "weight"]], voter)
-        .groupBy(chooser, "taste")
-        .agg(F.sum("weight").alias("votes"), F.count("*").alias("n"))
+    opinions = splittable_join(voters, hurdles, "taste").selectExpr(
+        voter, "taste", "hurdle", f"bigint(weight * {_UNITS}) AS units"
     )
-    totals = votes.groupBy(chooser).agg(
-        F.sum("votes").alias("all_votes"), F.sum("n").alias("n_purchases")
-    )
-    tallies = splittable_join(splittable_join(votes, totals, chooser), hurdles, "taste")
-    lead = F.expr("votes - all_votes * hurdle")
-    winners = first_per_key(tallies, [chooser], [lead.desc(), F.xxhash64("taste")])
-    weight = F.greatest(lead / (F.col("all_votes") + 1), F.lit(1e-6)).cast(_WEIGHT)
-    return winners.select(chooser, "taste", weight.alias("weight"), "n_purchases")
+    totals = {"all_votes": F.sum("votes"), "n_purchases": F.sum("n")}
+    lead = F.col("votes") / _UNITS - F.col("all_votes") / _UNITS * F.col("hurdle")
+    weight = F.greatest(lead / ((F.col("all_votes") + _UNITS) / _UNITS), F.lit(1e-6)).cast(_WEIGHT)
+
+    def choices(crowded: bool) -> DataFrame:
+        ballots = splittable_join(purchases[crowded], opinions, voter)
+        votes = (
+            (ballots if crowded else ballots.repartition(chooser))
+            .groupBy(chooser, "taste")
+            .agg(*map(F.expr, ["sum(units) AS votes", "count(*) AS n", "max(hurdle) AS hurdle"]))
+        )
+        if crowded:
+            sums = votes.groupBy(chooser).agg(*(sum_.alias(name) for name, sum_ in totals.items()))
+            tallies = splittable_join(votes, sums, chooser)
+        else:
+            own = Window.partitionBy(chooser)
+            tallies = votes.withColumns({name: sum_.over(own) for name, sum_ in totals.items()})
+        winners = first_per_key(tallies, [chooser], [lead.desc(), F.xxhash64("taste")])
+        return winners.select(chooser, "taste", weight.alias("weight"), "n_purchases")
+
+    return union_all(map(choices, purchases))
 
 
 def best_sellers(tastes: DataFrame) -> DataFrame:
@@ -96,15 +133,32 @@ def interests(purchases: DataFrame, tastes: DataFrame) -> DataFrame:
 
 
 def recommend(
-    purchases: DataFrame, followed: DataFrame, charts: DataFrame, limit: int
+    purchases: DataFrame, followed: DataFrame, charts: DataFrame, limit: int, scratch: Scratch
 ) -> DataFrame:
     """For each customer, the ``limit`` products new to them with the best affinity times share.
 
     Looking as far down each chart as the list is long, plus one place for each product that the
-    customer has from it, misses none of them.
+    customer has from it, misses none of them. And as that stretch of one chart fills the list by
+    itself, nothing that scores below its last place has to be ranked.
     """
     depths = followed.withColumn("depth", F.col("n_owned") + limit)
-    offered = splittable_join(repeat_rows(depths, "depth", "place"), charts, ["chart", "place"])
+    floors = (
+        splittable_join(depths, charts.withColumnRenamed("place", "depth"), ["chart", "depth"])
+        .groupBy("customer_id")
+        .agg(F.expr("max(affinity * share) AS lowest"))
+    )
+    searches = splittable_join(depths, floors, "customer_id", "left").selectExpr(
+        "customer_id", "chart", "depth", "double(affinity) AS affinity", "lowest"
+    )
+    searches = scratch.keep(searches).withColumn("n_pages", F.ceil(F.col("depth") / PAGE))
+    pages = charts.groupBy("chart", F.ceil(F.col("place") / PAGE).alias("page")).agg(
+        F.expr("collect_list(struct(place, product_id, share)) AS entries")
+    )
+    offered = (
+        splittable_join(repeat_rows(searches, "n_pages", "page"), pages, ["chart", "page"])
+        .selectExpr("customer_id", "depth", "affinity", "lowest", "inline(entries)")
+        .where("place <= depth AND (lowest IS NULL OR affinity * share >= lowest)")
+    )
     pair = ["customer_id", "product_id"]
     scores = offered.groupBy(pair).agg(F.expr("max(affinity * share) AS score"))
     new = scores.join(purchases, pair, "left_anti")
@@ -125,12 +179,12 @@ def recommend_products(
     The model and the table ``recommendations`` are published in ``<target>/recommendations``.
     """
     draft = Layer(spark, f"{target_or_scratch(spark, target)}/recommendations").draft()
-    with Scratch(spark) as scratch:
+    with Scratch(spark, COMPACT) as scratch:
         purchases = scratch.keep(purchases_before(open_shop(spark, source), cutoff))
         draft.write("product_tastes", product_tastes(purchases, rounds, scratch))
         tastes = draft.table("product_tastes")
         draft.write("best_sellers", best_sellers(tastes))
         followed = scratch.keep(interests(purchases, tastes))
-        lists = recommend(purchases, followed, draft.table("best_sellers"), limit)
+        lists = recommend(purchases, followed, draft.table("best_sellers"), limit, scratch)
         draft.write("recommendations", lists)
     return draft.publish().table("recommendations")
