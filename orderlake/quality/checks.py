@@ -10,11 +10,13 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.execution import side_by_side
 from orderlake.functions.sql_text import literal
 from orderlake.model import RAW, ROW_NO, Field, Table
 from orderlake.operators.cleaning import convert, converted_value
 from orderlake.operators.dedupe import rows_sharing_key
-from orderlake.operators.joins import keep_unmatched, union_all
+from orderlake.operators.id_sets import IdSet
+from orderlake.operators.joins import union_all
 from orderlake.schema import (
     LINE_TOTAL,
     ORDER_ITEMS,
@@ -24,6 +26,7 @@ from orderlake.schema import (
     TABLES,
 )
 from orderlake.shop import Shop, Source, open_shop
+from orderlake.sources.scratch import COMPACT, Scratch
 
 Tables = Iterable[Table]
 
@@ -136,16 +139,22 @@ def check_unique(spark: SparkSession, source: Source, tables: Tables = TABLES) -
 
 def check_foreign_key(spark: SparkSession, source: Source, tables: Tables = TABLES) -> DataFrame:
     """Ids of customers, products or orders that no staged row of that table has, valid or not."""
-    shop = open_shop(spark, source)
+    shop, scratch = open_shop(spark, source), Scratch(spark, COMPACT)
+    references = [(table, other) for table in tables for other in table.depends_on]
+    referenced = list({other for _, other in references})
+
+    def own_ids(table: Table) -> IdSet:
+        return IdSet.of(shop.staged(table), converted_value(table, table.key), scratch)
+
+    existing = dict(zip(referenced, side_by_side(spark, own_ids, referenced), strict=True))
 
     def dangling(table: Table, other: Table) -> DataFrame:
         named = convert(shop.staged(table), table, [other.key]).where(F.isnotnull(other.key))
-        existing = convert(shop.staged(other), other, [other.key]).select(other.key).distinct()
-        return keep_unmatched(named, existing, other.key).selectExpr(
+        return existing[other].without(named, F.col(other.key)).selectExpr(
             _table_name(table), ROW_NO, _column_name(other.key), f"{other.key} AS missing_id"
         )
 
-    return union_all(dangling(table, other) for table in tables for other in table.depends_on)
+    return union_all(dangling(table, other) for table, other in references)
 
 
 def _column_violations(

@@ -3,7 +3,7 @@
 import pytest
 
 from orderlake.plans import migration, orphans, recovery
-from orderlake.quality import accounting
+from orderlake.quality import accounting, checks
 from orderlake.reports import suite
 from tests.exports import write_long_history
 from tests.helpers import rows_shuffled
@@ -16,6 +16,7 @@ JOBS = [
     accounting.unloaded_rows,
     migration.migrate_staging_to_core,
     migration.migrate_with_quarantine,
+    checks.check_foreign_key,
 ]
 
 
