@@ -69,7 +69,7 @@ def screen(
     Without ``parent``, the parent's core rows, no row is an orphan.
     """
     has_parent = None if parent is None else _matcher(staged, table, parent, table.parent.key)
-    return _screen(staged, table, has_parent, zone)
+    return _screen(spread_if_small(staged, ROW_NO), table, has_parent, zone)
 
 
 def judge(
@@ -99,7 +99,7 @@ def judge(
         rivals = settled(scratch.keep(screened(rivals)), mark=mark)
         rows = settled(screened(alone), mark=_mark_none).unionByName(rivals)
     else:
-        rows = settled(screened(staged), mark=mark_repeats)
+        rows = settled(screened(spread_if_small(staged, ROW_NO)), mark=mark_repeats)
 
     if not table.lookup:
         return rows
@@ -189,7 +189,8 @@ def _matcher(
 
 
 def _screen(staged: DataFrame, table: Table, has_parent: Marker | None, zone: str) -> DataFrame:
-    rows = convert(staged, table, zone=zone).selectExpr(
+    # Naming the columns leaves spreading to the callers, who know the size ahead of any join.
+    rows = convert(staged, table, table.columns, zone).selectExpr(
         "*", f"{literal(LOADED)} AS {FATE}", f"'' AS {VIOLATIONS}"
     )
     drops = {}
