@@ -17,6 +17,7 @@ JOBS = [
     migration.migrate_staging_to_core,
     migration.migrate_with_quarantine,
     checks.check_foreign_key,
+    accounting.load_violations,
 ]
 
 
