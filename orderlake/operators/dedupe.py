@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.model import ROW_NO
+from orderlake.operators.id_sets import IdSet
 from orderlake.operators.joins import splittable_join
 from orderlake.sources.scratch import Scratch
 
@@ -53,13 +54,11 @@ def mark_repeats(rows: DataFrame, key: Column, flag: str) -> DataFrame:
 def mark_stored_repeats(rows: DataFrame, key: Column, flag: str, scratch: Scratch) -> DataFrame:
     """As ``mark_repeats``, for rows that are cheap to read twice; shuffles only key and position.
 
-    The keys that repeat are stored and joined back, which needs no shuffle while they are few.
+    The positions of the repeats are stored as bitmaps, which go to the rows however many repeat.
     """
-    keyed = rows.withColumn("_key", key)
-    repeated = scratch.keep(shared_keys(keyed, "_key").drop("n_sharing"))
-    is_repeat = F.expr(f"({ROW_NO} > first_row_no) IS TRUE")
-    marked = splittable_join(keyed, repeated, "_key", "left").withColumn(flag, is_repeat)
-    return marked.drop("_key", "first_row_no")
+    keyed = rows.select(ROW_NO, key.alias("_key")).where("_key IS NOT NULL")
+    repeats = rows_sharing_key(keyed, "_key").where(f"{ROW_NO} > first_row_no")
+    return IdSet.of(repeats, F.col(ROW_NO), scratch).mark(rows, F.col(ROW_NO), flag)
 
 
 def shared_keys(rows: DataFrame, key: str, *figures: Column) -> DataFrame:

@@ -1,12 +1,16 @@
 """Jobs over whole exports leave the bulk of the rows where they are read."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlake.execution import session_settings
+from orderlake.operators.dedupe import mark_stored_repeats
 from orderlake.plans import migration, orphans, recovery
 from orderlake.quality import accounting, checks
 from orderlake.reports import suite
+from orderlake.sources.scratch import Scratch
 from tests.exports import write_long_history
-from tests.helpers import rows_shuffled
+from tests.helpers import NO_BROADCASTS, mapping_of, plan_metric, rows_shuffled
 
 N_ROWS = 4_000
 JOBS = [
@@ -25,3 +29,11 @@ JOBS = [
 def test_rows_with_a_key_of_their_own_are_not_shuffled(spark, tmp_path, job):
     landing = write_long_history(tmp_path, N_ROWS)
     assert rows_shuffled(spark, lambda: job(spark, landing)) < N_ROWS / 4
+
+
+def test_repeats_are_marked_without_moving_their_rows(spark):
+    with session_settings(spark, NO_BROADCASTS), Scratch(spark) as scratch:
+        rows = scratch.keep(spark.range(N_ROWS).selectExpr("id AS row_no", "id div 2 AS key"))
+        marked = mark_stored_repeats(rows, F.col("key"), "repeat", scratch)
+        assert mapping_of(marked, "row_no", "repeat") == {n: n % 2 == 1 for n in range(N_ROWS)}
+        assert plan_metric(marked, "shuffleRecordsWritten") == 0
