@@ -1,6 +1,7 @@
 """Staged rows that did not reach core. They are shown as untouched text, one row per staged row."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.model import Table
 from orderlake.operators.cleaning import converted_value
@@ -8,6 +9,9 @@ from orderlake.operators.joins import keep_unmatched, not_in
 from orderlake.schema import CUSTOMERS, ORDER_AUDIT, ORDERS, PAYMENTS
 from orderlake.shop import Shop, Source, open_shop
 
+# The core tables in which these reports look up the ids of staged rows.
+LOOKED_UP = (CUSTOMERS, ORDER_AUDIT)
+
 
 def rejected_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The id and phone of the staged customers whose id is not in core.
@@ -23,7 +27,7 @@ def orphan_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The staged orders whose customer is not in core, or who name no readable customer."""
     shop = open_shop(spark, source)
     staged = _staged_with_id(shop, ORDERS, "customer_id")
-    orphans = keep_unmatched(staged, _loaded_ids(shop, CUSTOMERS), "id")
+    orphans = _without_loaded(staged, shop, CUSTOMERS)
     return orphans.select("order_id", "customer_id")
 
 
@@ -31,7 +35,7 @@ def rejected_audits(spark: SparkSession, source: Source) -> DataFrame:
     """The staged audit records whose id is not in core, whatever kept them out."""
     shop = open_shop(spark, source)
     staged = _staged_with_id(shop, ORDER_AUDIT, "audit_id")
-    rejected = keep_unmatched(staged, _loaded_ids(shop, ORDER_AUDIT), "id")
+    rejected = _without_loaded(staged, shop, ORDER_AUDIT)
     return rejected.select("audit_id", "old_value", "new_value")
 
 
@@ -50,3 +54,10 @@ def _staged_with_id(shop: Shop, table: Table, column: str) -> DataFrame:
 
 def _loaded_ids(shop: Shop, table: Table) -> DataFrame:
     return shop.core(table).select(table.key).toDF("id")
+
+
+def _without_loaded(rows: DataFrame, shop: Shop, table: Table) -> DataFrame:
+    """The rows whose ``id`` is not in a core table. Gathered ids spare them the shuffle."""
+    if table in shop.id_sets:
+        return shop.id_sets[table].without(rows, F.col("id"))
+    return keep_unmatched(rows, _loaded_ids(shop, table), "id")

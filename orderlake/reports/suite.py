@@ -1,6 +1,7 @@
 """Running all standing reports against one load and storing their results."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from orderlake.reports import business, integrity, reconciliation
 from orderlake.schema import TABLES
 from orderlake.shop import Shop, Source, Warehouse, open_shop
 from orderlake.sources.layers import Layer, Snapshot
-from orderlake.sources.scratch import target_or_scratch
+from orderlake.sources.scratch import COMPACT, Scratch, target_or_scratch
 
 REPORTS = (
     business.high_value_lines,
@@ -48,11 +49,13 @@ def store_reports(
         raise ValueError(f"No such report: {', '.join(sorted(unknown))}")
     draft = layer.draft()
 
-    def store(report: Callable[..., DataFrame]) -> None:
+    def store(source: Shop, report: Callable[..., DataFrame]) -> None:
         name = report.__name__
-        draft.write(name, report(shop.spark, shop, **parameters.get(name, {})))
+        draft.write(name, report(shop.spark, source, **parameters.get(name, {})))
 
-    side_by_side(shop.spark, store, REPORTS)
+    with Scratch(shop.spark, COMPACT) as scratch:
+        with_ids = shop.with_id_sets(scratch, *reconciliation.LOOKED_UP)
+        side_by_side(shop.spark, partial(store, with_ids), REPORTS)
     return draft.publish()
 
 

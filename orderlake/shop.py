@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.execution import side_by_side
 from orderlake.model import Table
 from orderlake.operators.fates import judge, loaded_rows
+from orderlake.operators.id_sets import IdSet
 from orderlake.operators.joins import splittable_join
 from orderlake.schema import LOAD_WAVES, ORDERS, TABLES
 from orderlake.sources.landing import Landing
@@ -37,6 +38,7 @@ class Shop:
         fingerprint: Gives a text that changes whenever the staged rows do, if that can be known.
         staging: The published snapshot that each table's staged rows come from, if they do.
         by_order: The stored tables that are bucketed alike by order id.
+        id_sets: The loaded ids of the tables for which they have been gathered.
     """
 
     spark: SparkSession
@@ -46,6 +48,7 @@ class Shop:
     fingerprint: Callable[[], str] | None = None
     staging: Mapping[Table, Snapshot] = field(default_factory=dict)
     by_order: frozenset[Table] = frozenset()
+    id_sets: Mapping[Table, IdSet] = field(default_factory=dict)
 
     @classmethod
     def from_landing(cls, spark: SparkSession, folder: str, zone: str = "UTC") -> Shop:
@@ -116,7 +119,17 @@ class Shop:
 
     def with_stored(self, tables: Mapping[Table, DataFrame]) -> Shop:
         """The same shop, taking these core tables as given."""
-        return replace(self, stored={**self.stored, **tables}, by_order=self.by_order - set(tables))
+        stored = {**self.stored, **tables}
+        return replace(self, stored=stored, by_order=self.by_order - set(tables), id_sets={})
+
+    def with_id_sets(self, scratch: Scratch, *tables: Table) -> Shop:
+        """The same shop with these tables' loaded ids gathered, while ``scratch`` lasts."""
+
+        def gather(table: Table) -> IdSet:
+            return IdSet.of(self.core(table), F.col(table.key), scratch)
+
+        gathered = dict(zip(tables, side_by_side(self.spark, gather, tables), strict=True))
+        return replace(self, id_sets={**self.id_sets, **gathered})
 
     def staging_version(self, table: Table, core: Layer) -> int | None:
         """The version that a table's staged rows have in the warehouse of ``core``, if any."""

@@ -8,8 +8,9 @@ from orderlake.operators.dedupe import mark_stored_repeats
 from orderlake.plans import migration, orphans, recovery
 from orderlake.quality import accounting, checks
 from orderlake.reports import suite
+from orderlake.sources.layers import Layer
 from orderlake.sources.scratch import Scratch
-from tests.exports import write_long_history
+from tests.exports import audit, one_of_each, write_landing, write_long_history
 from tests.helpers import NO_BROADCASTS, mapping_of, plan_metric, rows_shuffled
 
 N_ROWS = 4_000
@@ -37,3 +38,12 @@ def test_repeats_are_marked_without_moving_their_rows(spark):
         marked = mark_stored_repeats(rows, F.col("key"), "repeat", scratch)
         assert mapping_of(marked, "row_no", "repeat") == {n: n % 2 == 1 for n in range(N_ROWS)}
         assert plan_metric(marked, "shuffleRecordsWritten") == 0
+
+
+def test_the_suite_finds_rejected_rows_without_shuffling_the_others(spark, tmp_path):
+    audits = [audit(0, order_id=99), *map(audit, range(1, N_ROWS))]
+    landing = write_landing(tmp_path / "landing", **one_of_each() | {"order_audit": audits})
+    target = str(tmp_path / "warehouse")
+    assert rows_shuffled(spark, lambda: suite.run_report_suite(spark, landing, target)) < N_ROWS / 4
+    rejected = Layer(spark, f"{target}/reports").snapshot().table("rejected_audits")
+    assert mapping_of(rejected, "audit_id", "old_value") == {"0": "AAAAAA"}
