@@ -1,6 +1,6 @@
 """Accounting for what a load leaves out: which rows, why, and what goes with them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.execution import side_by_side
@@ -24,30 +24,36 @@ from orderlake.shop import Shop, Source, open_shop
 from orderlake.sources.scratch import COMPACT, Scratch, materialize
 
 
-def fate_ledger(shop: Shop) -> DataFrame:
+def fate_ledger(shop: Shop, wanted: Column | None = None) -> DataFrame:
     """Every staged row of all tables: ``table_name``, ``row_no``, ``raw_id``, fate and violations.
 
-    Each table is judged once. The entries of parents are stored, for their children to use too.
+    With ``wanted``, a condition on fate and violations, only the rows that meet it are listed.
+    Each table is judged once. Parents are stored, for their children to use too; those that are
+    not listed leave only their id and outcome.
     """
     scratch = Scratch(shop.spark, COMPACT)
+    listed = F.lit(True) if wanted is None else wanted
 
     def entries(table: Table) -> DataFrame:
-        rows = shop.judged(table, scratch).selectExpr(
-            f"{literal(table.name)} AS table_name",
-            ROW_NO,
-            f"{RAW}.{table.key} AS raw_id",
-            f"{table.key} AS id",
+        rows = shop.judged(table, scratch).select(
+            F.lit(table.name).alias("table_name"),
+            F.when(listed, F.col(ROW_NO)).alias(ROW_NO),
+            F.when(listed, F.col(RAW)[table.key]).alias("raw_id"),
+            F.col(table.key).alias("id"),
             FATE,
             VIOLATIONS,
         )
-        return rows if table in ORDER_CHILDREN else scratch.keep(rows)
+        if table in ORDER_CHILDREN:
+            # Without the generator, a filter on the fate would get its own copy of every rule.
+            return rows.selectExpr("inline(array(struct(*)))")
+        return scratch.keep(rows)
 
     ledger = {}
     for wave in LOAD_WAVES:
         ledger.update(zip(wave, side_by_side(shop.spark, entries, wave), strict=True))
         loaded_ids = {t: ledger[t].where(is_loaded()).selectExpr(f"id AS {t.key}") for t in wave}
         shop = shop.with_stored(loaded_ids)
-    return union_all(ledger.values()).drop("id")
+    return union_all(ledger.values()).where(listed).drop("id")
 
 
 def unloaded_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,7 +62,7 @@ def unloaded_rows(spark: SparkSession, source: Source) -> DataFrame:
     ``refused`` marks those that would cancel a strict load. Together with core, these rows make
     up all of staging.
     """
-    unloaded = fate_ledger(open_shop(spark, source)).where(~is_loaded())
+    unloaded = fate_ledger(open_shop(spark, source), ~is_loaded())
     return unloaded.withColumn("refused", is_refused()).drop(VIOLATIONS)
 
 

@@ -10,7 +10,7 @@ from orderlake.quality import accounting, checks
 from orderlake.reports import suite
 from orderlake.sources.layers import Layer
 from orderlake.sources.scratch import Scratch
-from tests.exports import audit, one_of_each, write_landing, write_long_history
+from tests.exports import audit, one_of_each, order, write_landing, write_long_history
 from tests.helpers import NO_BROADCASTS, mapping_of, plan_metric, rows_shuffled
 
 N_ROWS = 4_000
@@ -47,3 +47,28 @@ def test_the_suite_finds_rejected_rows_without_shuffling_the_others(spark, tmp_p
     assert rows_shuffled(spark, lambda: suite.run_report_suite(spark, landing, target)) < N_ROWS / 4
     rejected = Layer(spark, f"{target}/reports").snapshot().table("rejected_audits")
     assert mapping_of(rejected, "audit_id", "old_value") == {"0": "AAAAAA"}
+
+
+@pytest.fixture
+def ids_stored_as_text(spark, tmp_path, monkeypatch):
+    """Runs a job on a loaded, an orphaned and an invalid order, all made up for the test."""
+    orders = [order(1), order(2, customer_id=99), order(3, channel="pigeon")]
+    landing = write_landing(tmp_path, **one_of_each() | {"orders": orders})
+    keep, found = Scratch.keep, set()
+
+    def keep_and_look(scratch, rows):
+        kept = keep(scratch, rows)
+        if "raw_id" in kept.columns:
+            found.update(row.raw_id for row in kept.collect())
+        return kept
+
+    def run(job):
+        job(spark, landing)
+        return found - {None}
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_look)
+    return run
+
+
+def test_listing_unloaded_rows_stores_no_text_of_loaded_ones(ids_stored_as_text):
+    assert ids_stored_as_text(accounting.unloaded_rows) == {"2", "3"}
