@@ -73,7 +73,8 @@ def origins_name(table: Table) -> str:
 def write_table(shop: Shop, table: Table, draft: Draft) -> None:
     """Replace a core table and its quarantine, unless the draft has them from an earlier attempt.
 
-    Rows are converted, judged and written in one pass. Only those that do not load keep their text.
+    Rows are converted, judged and written in one pass. Those that do not load keep their text in
+    place of their converted values.
     """
 
     def write() -> None:

@@ -131,17 +131,17 @@ class Draft(Snapshot):
     ) -> DataFrame:
         """Replace a table's contents with ``columns`` of the rows that meet a condition.
 
-        The other rows are written beside them in the same pass, and returned with all columns.
+        The other columns of the other rows are written beside them in the same pass, and returned.
         """
-        extras = {c: F.when(~F.col("kept"), rows[c]) for c in rows.columns if c not in columns}
-        sorted_out = rows.withColumn("kept", condition).withColumns(extras)
+        one_sided = {c: F.when(F.col("kept") == (c in columns), rows[c]) for c in rows.columns}
+        sorted_out = rows.withColumn("kept", condition).withColumns(one_sided)
         part = self._write_part(name, sorted_out, partitionBy="kept")
         kept, others = (
             [folder] if self.layer.files.exists(self.layer.path(folder)) else []
             for folder in (f"{part}/kept=true", f"{part}/kept=false")
         )
         self.tables[name] = StoredTable(schema_of(rows.select(*columns)), kept)
-        return self._scan(schema_of(rows), others)
+        return self._scan(schema_of(rows.drop(*columns)), others)
 
     def write_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> None:
         """Replace a table's contents, hashed into buckets and sorted by ``key``."""

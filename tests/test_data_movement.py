@@ -11,7 +11,7 @@ from orderlake.reports import suite
 from orderlake.sources.layers import Layer
 from orderlake.sources.scratch import Scratch
 from tests.exports import audit, one_of_each, order, write_landing, write_long_history
-from tests.helpers import NO_BROADCASTS, mapping_of, plan_metric, rows_shuffled
+from tests.helpers import NO_BROADCASTS, mapping_of, plan_metric, rows_of, rows_shuffled
 
 N_ROWS = 4_000
 JOBS = [
@@ -72,3 +72,12 @@ def ids_stored_as_text(spark, tmp_path, monkeypatch):
 
 def test_listing_unloaded_rows_stores_no_text_of_loaded_ones(ids_stored_as_text):
     assert ids_stored_as_text(accounting.unloaded_rows) == {"2", "3"}
+
+
+def test_a_row_is_written_as_values_or_as_text_but_not_both(spark, tmp_path):
+    draft = Layer(spark, str(tmp_path)).draft()
+    rows = spark.range(2).selectExpr("id AS value", "string(id) AS text")
+    others = draft.write_matching("numbers", rows, F.col("value") == 0, ["value"])
+    written = spark.read.parquet(str(tmp_path / "data"), recursiveFileLookup=True)
+    assert rows_of(written) == {(0, None): 1, (None, "1"): 1}
+    assert (rows_of(draft.table("numbers")), rows_of(others)) == ({(0,): 1}, {("1",): 1})
