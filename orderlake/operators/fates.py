@@ -27,7 +27,7 @@ from orderlake.functions.sql_text import literal, quoted
 from orderlake.model import RAW, ROW_NO, Rule, Table
 from orderlake.operators.cleaning import convert, converted_value, valid_rows
 from orderlake.operators.dedupe import first_per_key, mark_repeats, mark_stored_repeats
-from orderlake.operators.id_sets import IdSet, Marker
+from orderlake.operators.id_sets import IdSet, Marker, hashed_id
 from orderlake.operators.joins import mark_matched, splittable_join
 from orderlake.sources.scratch import Scratch
 
@@ -215,7 +215,7 @@ def _split_off_rivals(
 
     def number(column: str) -> Column:
         value = converted_value(table, column)
-        return value.cast("bigint") if _is_integer(table, column) else F.xxhash64(value)
+        return value.cast("bigint") if _is_integer(table, column) else hashed_id(value)
 
     keys = [number(column) for column in (table.key, *table.alternate_keys)]
     shared = IdSet.possibly_repeated(staged, F.explode(F.array(*keys)), scratch)

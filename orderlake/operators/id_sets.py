@@ -85,6 +85,16 @@ class IdSet:
         return lambda rows, flag: members.mark(rows, F.col(ROW_NO), flag)
 
 
+def hashed_id(value: Column) -> Column:
+    """An id for a value of any type. Different values may get the same one.
+
+    These ids are negative, out of the way of serial ids, and lie close enough together that a set
+    of any number of them can be broadcast, with a quarter of the room left for other ids.
+    """
+    blocks = max(1, MAX_BROADCAST_BLOCKS * 3 // 4)
+    return -1 - F.pmod(F.xxhash64(value), F.lit(blocks << 11))
+
+
 def _words(rows: DataFrame, ids: Column, *figures: Column) -> DataFrame:
     """For each ``word`` of 64 neighbouring ids, the ``bits`` of those that occur."""
     # Null is dropped after grouping; a filter would evaluate ``ids`` a second time.

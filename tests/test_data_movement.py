@@ -4,13 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.execution import session_settings
+from orderlake.operators import id_sets
 from orderlake.operators.dedupe import mark_stored_repeats
 from orderlake.plans import migration, orphans, recovery
 from orderlake.quality import accounting, checks
 from orderlake.reports import suite
+from orderlake.schema import PRODUCTS
+from orderlake.shop import open_shop
 from orderlake.sources.layers import Layer
 from orderlake.sources.scratch import Scratch
-from tests.exports import audit, one_of_each, order, write_landing, write_long_history
+from tests.exports import audit, one_of_each, order, product, write_landing, write_long_history
 from tests.helpers import NO_BROADCASTS, mapping_of, plan_metric, rows_of, rows_shuffled
 
 N_ROWS = 4_000
@@ -81,3 +84,14 @@ def test_a_row_is_written_as_values_or_as_text_but_not_both(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "data"), recursiveFileLookup=True)
     assert rows_of(written) == {(0, None): 1, (None, "1"): 1}
     assert (rows_of(draft.table("numbers")), rows_of(others)) == ({(0,): 1}, {("1",): 1})
+
+
+def test_many_repeated_text_keys_cost_no_further_shuffle_of_all_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_sets, "MAX_BROADCAST_BLOCKS", 100)
+    n_skus = N_ROWS - 200
+    products = [product(n, sku=f"SKU-{n % n_skus:010d}") for n in range(N_ROWS)]
+    shop = open_shop(spark, write_landing(tmp_path, products=products))
+    with Scratch(spark) as scratch:
+        assert rows_shuffled(spark, lambda: shop.judged(PRODUCTS, scratch)) < 2 * N_ROWS
+        fates = mapping_of(shop.judged(PRODUCTS, scratch), "product_id", "fate")
+    assert fates == {n: "loaded" if n < n_skus else "repeated_key" for n in range(N_ROWS)}
