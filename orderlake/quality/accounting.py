@@ -71,7 +71,8 @@ def load_violations(spark: SparkSession, source: Source) -> DataFrame:
 
     It is a dry run: nothing is published, and it is empty exactly if the load would succeed.
     """
-    return explode_violations(fate_ledger(open_shop(spark, source)), "table_name", ROW_NO)
+    refused = fate_ledger(open_shop(spark, source), is_refused())
+    return explode_violations(refused, "table_name", ROW_NO)
 
 
 def phone_conflict_winners(spark: SparkSession, source: Source) -> DataFrame:

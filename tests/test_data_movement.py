@@ -77,6 +77,10 @@ def test_listing_unloaded_rows_stores_no_text_of_loaded_ones(ids_stored_as_text)
     assert ids_stored_as_text(accounting.unloaded_rows) == {"2", "3"}
 
 
+def test_listing_violations_stores_no_text_of_loaded_or_dropped_rows(ids_stored_as_text):
+    assert ids_stored_as_text(accounting.load_violations) == {"3"}
+
+
 def test_a_row_is_written_as_values_or_as_text_but_not_both(spark, tmp_path):
     draft = Layer(spark, str(tmp_path)).draft()
     rows = spark.range(2).selectExpr("id AS value", "string(id) AS text")
