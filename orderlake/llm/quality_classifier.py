@@ -6,10 +6,13 @@ labels that neither was trained on, each is then calibrated and the two are weig
 
 The models are fitted in memory on at most ``max_labelled`` labelled rows and
 ``rounds * per_round`` pseudo-labelled ones each. Choosing those, and scoring, cover every document.
+Views stay one byte per entry: only the lessons being fitted are held as floats, and only once.
 """
 
 from __future__ import annotations
 
+import mmap
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,13 +22,15 @@ from pyspark.sql import functions as F
 
 from orderlake.execution import shuffle_width
 from orderlake.llm.expressions import with_fields
-from orderlake.llm.quality_views import VIEWS, as_matrix, document_views
+from orderlake.llm.quality_views import FULL_SCALE, N_ENTRIES, VIEWS, as_matrix, document_views
 from orderlake.operators.dedupe import first_per_key, top_per_key
 from orderlake.sources.scratch import Scratch, materialize
 
 _VIEW_RIDGE = 0.1
 _CALIBRATION_RIDGE = 1.0
 _NEWTON_STEPS = 30
+# Scoring takes twelve bytes for each stored one, so it goes through this many rows at a time.
+_BLOCK_ROWS = 256
 _SCORES = [f"{view}_score" for view in VIEWS] + ["quality_score"]
 
 
@@ -65,7 +70,7 @@ class QualityModel:
 
         @F.arrow_udf(", ".join(f"{name} double" for name in _SCORES))
         def scores(stored: pa.Array) -> pa.Array:
-            logits = _view_logits(view_weights, as_matrix(stored.drop_null().to_pylist()))
+            logits = _view_logits(view_weights, as_matrix(stored.drop_null()))
             found = np.zeros((len(_SCORES), len(stored)))
             has_words = stored.is_valid().to_numpy(zero_copy_only=False)
             found[:, has_words] = _sigmoid(np.vstack([logits.T, _linear(logits, combination)]))
@@ -117,9 +122,7 @@ def _viewed(docs: DataFrame, *more: Column) -> DataFrame:
 
 
 def _co_train(pool: DataFrame, examples: DataFrame, settings: CoTraining) -> QualityModel:
-    labelled = examples.select("text_key", "views", "label").toArrow().sort_by("text_key")
-    matrix, labels = as_matrix(labelled["views"].to_pylist()), labelled["label"].to_numpy()
-    used_keys = labelled["text_key"].to_numpy()
+    used_keys, matrix, labels = _collected(examples)
     if len(set(labels)) < 2:
         undecided = {view: np.zeros(at.stop - at.start + 1) for view, at in VIEWS.items()}
         return QualityModel(undecided, np.zeros(len(VIEWS) + 1), settings.threshold)
@@ -128,9 +131,11 @@ def _co_train(pool: DataFrame, examples: DataFrame, settings: CoTraining) -> Qua
     held_out = used_keys % settings.held_out_every == 0
     held_out[[labels.argmin(), labels.argmax()]] = False
     lessons = {view: [(matrix[~held_out, at], labels[~held_out])] for view, at in VIEWS.items()}
+    unseen = matrix[held_out]
+    del matrix
 
     def fit(n_pseudo_labels: int) -> QualityModel:
-        weights, combination = _fit_views(lessons, matrix[held_out], labels[held_out])
+        weights, combination = _fit_views(lessons, unseen, labels[held_out])
         return QualityModel(weights, combination, settings.threshold, n_pseudo_labels)
 
     model = fit(0)
@@ -140,13 +145,26 @@ def _co_train(pool: DataFrame, examples: DataFrame, settings: CoTraining) -> Qua
             break
         for pupil, at in VIEWS.items():
             taught = [pick for pick in picks if pick.teacher != pupil]
-            views, verdicts = [pick.views for pick in taught], [pick.label for pick in taught]
-            lessons[pupil].append((as_matrix(views)[:, at], np.array(verdicts, bool)))
+            views = as_matrix(pa.array([pick.views for pick in taught], pa.binary()))
+            lessons[pupil].append((views[:, at], np.array([pick.label for pick in taught], bool)))
         used_keys = np.concatenate([used_keys, [pick.text_key for pick in picks]])
         model = fit(model.n_pseudo_labels + len(picks))
     return model
 
 
+def _collected(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text keys, stored views and labels of the examples, in the order of the keys."""
+    labelled = examples.select("text_key", "views", "label").toArrow()
+    keys, labels = labelled["text_key"].to_numpy(), labelled["label"].to_numpy()
+    order = np.argsort(keys, kind="stable")
+    places = np.argsort(order)
+    matrix = _working_matrix(len(keys), N_ENTRIES, np.dtype(np.uint8))
+    for part in labelled["views"].chunks:
+        matrix[places[: len(part)]] = as_matrix(part)
+        places = places[len(part) :]
+    return keys[order], matrix, labels[order]
+
+
 def _surest(
     pool: DataFrame,
     model: QualityModel,
@@ -187,35 +205,51 @@ def _fit_views(
     """Fit each view on its own lessons; calibrate (Platt, 1999) and combine on held-out rows."""
     calibrated = {}
     for view, at in VIEWS.items():
-        inputs, targets = map(np.concatenate, zip(*lessons[view], strict=True))
-        weights = _fit_logistic(inputs, targets, _VIEW_RIDGE, np.zeros(inputs.shape[1] + 1))
-        raw = _linear(held_out[:, at], weights)[:, None]
-        slope, shift = _fit_logistic(raw, labels, _CALIBRATION_RIDGE, np.array([1.0, 0.0]))
+        parts, targets = zip(*lessons[view], strict=True)
+        prior = np.zeros(at.stop - at.start + 1)
+        weights = _fit_logistic(parts, np.concatenate(targets), _VIEW_RIDGE, prior, FULL_SCALE)
+        raw = _stored_logits(held_out[:, at], weights)[:, None]
+        slope, shift = _fit_logistic([raw], labels, _CALIBRATION_RIDGE, np.array([1.0, 0.0]))
         calibrated[view] = np.append(slope * weights[:-1], slope * weights[-1] + shift)
     average = np.append(np.full(len(VIEWS), 1 / len(VIEWS)), 0)
     logits = _view_logits(calibrated, held_out)
-    return calibrated, _fit_logistic(logits, labels, _CALIBRATION_RIDGE, average)
+    return calibrated, _fit_logistic([logits], labels, _CALIBRATION_RIDGE, average)
 
 
 def _fit_logistic(
-    inputs: np.ndarray, labels: np.ndarray, ridge: float, prior: np.ndarray
+    parts: Sequence[np.ndarray],
+    labels: np.ndarray,
+    ridge: float,
+    prior: np.ndarray,
+    scale: float = 1.0,
 ) -> np.ndarray:
-    """Damped Newton steps on the log loss, with a penalty that pulls the weights to ``prior``."""
-    design = np.hstack([inputs, np.ones((len(inputs), 1), inputs.dtype)])
+    """Damped Newton steps on the log loss, with a penalty that pulls the weights to ``prior``.
+
+    The inputs are the rows of all ``parts``, divided by ``scale``. Each step weighs the rows of the
+    design matrix in place and then fills it anew, which saves a second matrix of its size.
+    """
+    design = _working_matrix(len(labels), len(prior), np.result_type(parts[0], scale))
+
+    def fill() -> None:
+        np.concatenate(parts, out=design[:, :-1])
+        design[:, :-1] /= scale
+        design[:, -1] = 1
 
     def loss(weights: np.ndarray) -> float:
         logits = design @ weights.astype(design.dtype)
         misfit = np.logaddexp(0, np.where(labels, -logits, logits)).sum(dtype=np.float64)
         return misfit + ridge / 2 * np.square(weights - prior).sum()
 
+    fill()
     weights = prior
     for _ in range(_NEWTON_STEPS):
         chances = _sigmoid(design @ weights.astype(design.dtype))
         gradient = design.T @ (chances - labels) + ridge * (weights - prior)
-        scaled = design * np.sqrt(chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(prior)), gradient)
+        design *= np.sqrt(chances * (1 - chances))[:, None]
+        step = np.linalg.solve(design.T @ design + ridge * np.eye(len(prior)), gradient)
         if gradient @ step < 1e-3:
             break
+        fill()
         before = loss(weights)
         while loss(weights - step) > before:
             step /= 2
@@ -223,8 +257,19 @@ def _fit_logistic(
     return weights
 
 
+def _working_matrix(n_rows: int, n_columns: int, dtype: np.dtype) -> np.ndarray:
+    """A matrix whose memory returns to the system with it; the usual allocator would keep it."""
+    pages = mmap.mmap(-1, max(n_rows * n_columns * dtype.itemsize, 1), access=mmap.ACCESS_COPY)
+    return np.ndarray((n_rows, n_columns), dtype, pages)
+
+
 def _view_logits(weights: dict[str, np.ndarray], matrix: np.ndarray) -> np.ndarray:
-    return np.column_stack([_linear(matrix[:, at], weights[view]) for view, at in VIEWS.items()])
+    return np.column_stack([_stored_logits(matrix[:, at], weights[v]) for v, at in VIEWS.items()])
+
+
+def _stored_logits(stored: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    blocks = np.split(stored, range(_BLOCK_ROWS, len(stored), _BLOCK_ROWS))
+    return np.concatenate([_linear(block / FULL_SCALE, weights) for block in blocks])
 
 
 def _linear(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -12,8 +12,16 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import hashed_words, slice_bounds, sorted_distinct, window_hashes
+from orderlake.llm.batches import (
+    hashed_words,
+    raw_bytes,
+    slice_bounds,
+    sorted_distinct,
+    window_hashes,
+)
 
+# A stored entry divided by this is a number from 0 to 1.
+FULL_SCALE = np.float32(255)
 WORD_BUCKETS = 256
 REPEAT_WIDTHS = (1, 2, 5)
 # Bytes outside these classes, those of letters beyond ASCII above all, make one more.
@@ -45,9 +53,9 @@ _CLASS_OF = np.array(
 )
 _LEVELS = np.array(list(FACT_LEVELS.values()))
 _N_CONTENT = _N_CLASSES + _N_CLASSES**2 + WORD_BUCKETS + len(REPEAT_WIDTHS) + 1
-_N_ENTRIES = _N_CONTENT + sum(FACT_LEVELS.values())
 
-VIEWS = {"content": slice(0, _N_CONTENT), "metadata": slice(_N_CONTENT, _N_ENTRIES)}
+N_ENTRIES = _N_CONTENT + sum(FACT_LEVELS.values())
+VIEWS = {"content": slice(0, _N_CONTENT), "metadata": slice(_N_CONTENT, N_ENTRIES)}
 
 
 def document_views() -> Column:
@@ -71,9 +79,9 @@ def document_views() -> Column:
     return views.asNondeterministic()("text", "source", "lang", "n_chars")
 
 
-def as_matrix(views: list[bytes]) -> np.ndarray:
-    """Stored views as rows of numbers from 0 to 1."""
-    return np.frombuffer(b"".join(views), np.uint8).reshape(-1, _N_ENTRIES) / np.float32(255)
+def as_matrix(views: pa.Array) -> np.ndarray:
+    """Stored views without nulls as rows of bytes, which are not copied."""
+    return raw_bytes(views)[0].reshape(-1, N_ENTRIES)
 
 
 def _content(body: bytes, words: np.ndarray) -> bytes:

@@ -4,13 +4,12 @@ All of them are made up: random strings in the shapes that credentials and their
 have, in the surroundings where each tends to stand. None is or was a working credential.
 """
 
-import json
 import random
 import string
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.llm.secret_features import DICTIONARY
 
@@ -49,8 +48,8 @@ def starter_findings(spark: SparkSession, n_each: int = 300, seed: int = 0) -> D
         (False, [make.word, make.identifier], [make.as_secret], _ANYWHERE),
     ]
     findings = [make.finding(*situation) for situation in situations for _ in range(n_each)]
-    listed = F.from_json(F.lit(json.dumps(findings)), f"array<struct<{FINDING}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(listed))
+    # As a literal, the rows would be spelled out in every description of a plan that Spark keeps.
+    return spark.createDataFrame(pa.Table.from_pylist(findings) if findings else [], FINDING)
 
 
 class _Maker(random.Random):

@@ -1,9 +1,11 @@
 """The co-trained classifier, judged on labels it never saw. The junk is made up for the tests."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from orderlake.llm.quality_classifier import (
     co_train,
     labelled_examples,
 )
+from orderlake.llm.quality_views import VIEWS
 from tests.helpers import mapping_of, rows_of
 from tests.llm.corpora import DOCUMENTS, documents, frame, prose
 
@@ -66,6 +69,24 @@ def test_labels_vote_and_the_sample_is_bounded(spark):
     assert labelled_examples(docs, labels, settings=CoTraining(max_labelled=1)).count() <= 1
 
 
+def test_fitting_makes_no_float_copies_of_the_examples(spark):
+    rng = np.random.default_rng(8)
+    views = rng.integers(0, 256, (12_000, VIEWS["metadata"].stop), np.uint8)
+    columns = {"text_key": rng.permutation(len(views)), "label": views[:, 0] > 127}
+    examples = spark.createDataFrame(pa.table(columns | {"views": list(map(bytes, views))}))
+    docs = documents(spark, [])
+
+    tracemalloc.start()
+    try:
+        fitted = co_train(docs, examples, CoTraining(rounds=0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.view_weights["content"][:-1].argmax() == 0
+    # The one design matrix is mapped, and so not traced. A further float copy would take this much.
+    assert peak < 4 * views.nbytes
+
+
 def test_odd_rows_and_clashing_columns(spark, tables, model):
     good = tables[0].join(tables[1], "doc_id").where("quality = 1 AND n_chars > 2000").first().text
     rows = [(1, None, None, None, None), (2, " \n", "", "", 0)]
