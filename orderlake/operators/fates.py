@@ -39,6 +39,8 @@ LOADED = "loaded"
 INVALID = "invalid"
 ORPHAN = "orphan"
 REPEATED_KEY = "repeated_key"
+# Stands in for the fate of a row that has passed steps 1 to 4 and waits for ``settle_rivals``.
+_HELD = "held"
 
 _STILL_IN = f"{FATE} = {literal(LOADED)}"
 
@@ -56,6 +58,11 @@ def is_loaded() -> Column:
     return F.expr(_STILL_IN)
 
 
+def is_held() -> Column:
+    """Whether a judged row has yet to meet the rows with which it may share a key."""
+    return F.col(FATE) == _HELD
+
+
 def is_refused() -> Column:
     """Whether a judged row would cancel a strict load."""
     return F.col(VIOLATIONS) != ""
@@ -75,9 +82,10 @@ def screen(
 def judge(
     staged: DataFrame,
     table: Table,
-    loaded: Mapping[Table, DataFrame],
+    loaded: Mapping[Table, DataFrame | IdSet],
     zone: str = "UTC",
     scratch: Scratch | None = None,
+    hold_rivals: bool = False,
 ) -> DataFrame:
     """Every staged row, converted, with its ``fate`` and ``violations``.
 
@@ -86,6 +94,10 @@ def judge(
 
     A job on a whole export should give a ``scratch``, which must outlive the result. The keys are
     then looked at first, and only the rows that may share one with another row are ever shuffled.
+    The tables that this one depends on may then be given as sets of ids.
+
+    Fetching those rivals takes a second pass over the export. A job that writes the result anyway
+    saves it with ``hold_rivals``, and hands the held rows, as written, to ``settle_rivals``.
     """
     matchers = {
         other: _matcher(staged, table, loaded[other], other.key, scratch)
@@ -93,20 +105,30 @@ def judge(
     }
     screened = partial(_screen, table=table, has_parent=matchers.get(table.parent), zone=zone)
     settled = partial(_settle_keys, table=table, existing=loaded.get(table))
-    if scratch:
+    if scratch and hold_rivals:
+        rows = screened(spread_if_small(staged, ROW_NO))
+        rows = settled(_hold_rivals(rows, staged, table, scratch), mark=_mark_none)
+    elif scratch:
         alone, rivals = _split_off_rivals(staged, table, scratch)
         mark = partial(mark_stored_repeats, scratch=scratch)
         rivals = settled(scratch.keep(screened(rivals)), mark=mark)
         rows = settled(screened(alone), mark=_mark_none).unionByName(rivals)
     else:
         rows = settled(screened(spread_if_small(staged, ROW_NO)), mark=mark_repeats)
+    return _refuse_unknown(rows, table.lookup, matchers[table.lookup]) if table.lookup else rows
 
+
+def settle_rivals(
+    held: DataFrame, table: Table, loaded: Mapping[Table, DataFrame | IdSet], scratch: Scratch
+) -> DataFrame:
+    """All the rows that ``judge`` held, with their fates. They must be cheap to read again."""
+    mark = partial(mark_stored_repeats, scratch=scratch)
+    rows = _settle_keys(held.withColumn(FATE, F.lit(LOADED)), table, loaded.get(table), mark)
     if not table.lookup:
         return rows
-    column = table.lookup.key
-    fate = f"unknown_{column.removesuffix('_id')}"
-    unknown = _refusal(fate, [Rule("foreign_key", column, "_known")])
-    return _apply(matchers[table.lookup](rows, "_known"), [unknown]).drop("_known")
+    staged = held.select(ROW_NO, f"{RAW}.*")
+    is_known = _matcher(staged, table, loaded[table.lookup], table.lookup.key, scratch)
+    return _refuse_unknown(rows, table.lookup, is_known)
 
 
 def loaded_rows(
@@ -179,13 +201,18 @@ def explode_violations(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def _matcher(
-    staged: DataFrame, table: Table, other: DataFrame, key: str, scratch: Scratch | None = None
+    staged: DataFrame,
+    table: Table,
+    other: DataFrame | IdSet,
+    key: str,
+    scratch: Scratch | None = None,
 ) -> Marker:
     """Marks the converted rows whose foreign ``key`` occurs in ``other``."""
     if not (scratch and _is_integer(table, key)):
         return lambda rows, flag: mark_matched(rows, other, key, flag)
     references = staged.select(ROW_NO, converted_value(table, key).alias(key))
-    return IdSet.of(other, F.col(key), scratch).marker(references, F.col(key), scratch)
+    ids = other if isinstance(other, IdSet) else IdSet.of(other, F.col(key), scratch)
+    return ids.marker(references, F.col(key), scratch)
 
 
 def _screen(staged: DataFrame, table: Table, has_parent: Marker | None, zone: str) -> DataFrame:
@@ -208,25 +235,46 @@ def _screen(staged: DataFrame, table: Table, has_parent: Marker | None, zone: st
 def _split_off_rivals(
     staged: DataFrame, table: Table, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """The staged rows that are sure to share no key with another row, and the others.
+    """The staged rows that are sure to share no key with another row, and the others."""
+    mark = _rival_marker(staged, table, partial(converted_value, table), scratch)
 
-    Keys that are no integers go by their hashes. A collision only adds a row to the others.
+    def part(rows: DataFrame, are_rivals: bool) -> DataFrame:
+        return mark(rows, "_rival").where(F.col("_rival") == are_rivals).drop("_rival")
+
+    return part(spread_if_small(staged, ROW_NO), False), part(staged, True)
+
+
+def _hold_rivals(rows: DataFrame, staged: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
+    """Hold those of the screened rows that are still in and may share a key with another."""
+    columns = (table.key, *table.alternate_keys)
+    keys = staged.select(ROW_NO, *(converted_value(table, key).alias(key) for key in columns))
+    mark = _rival_marker(keys, table, F.col, scratch)
+    return _apply(mark(rows, "_rival"), [_Step(_HELD, "_rival")]).drop("_rival")
+
+
+def _rival_marker(
+    source: DataFrame, table: Table, value_of: Callable[[str], Column], scratch: Scratch
+) -> Marker:
+    """Marks the rows that may share a key with another row of ``source``.
+
+    ``value_of`` gives a key's typed value, both there and in the rows. Keys that are no integers
+    go by their hashes. A collision only marks one more row.
     """
 
     def number(column: str) -> Column:
-        value = converted_value(table, column)
+        value = value_of(column)
         return value.cast("bigint") if _is_integer(table, column) else hashed_id(value)
 
     keys = [number(column) for column in (table.key, *table.alternate_keys)]
-    shared = IdSet.possibly_repeated(staged, F.explode(F.array(*keys)), scratch)
-    markers = {f"_shares_{n}": shared.marker(staged, key, scratch) for n, key in enumerate(keys)}
+    shared = IdSet.possibly_repeated(source, F.explode(F.array(*keys)), scratch)
+    markers = {f"_shares_{n}": shared.marker(source, key, scratch) for n, key in enumerate(keys)}
 
-    def part(rows: DataFrame, are_rivals: bool) -> DataFrame:
-        for flag, mark in markers.items():
-            rows = mark(rows, flag)
-        return rows.where(F.expr(" OR ".join(markers)) == are_rivals).drop(*markers)
+    def mark_rivals(rows: DataFrame, flag: str) -> DataFrame:
+        for shares_key, mark in markers.items():
+            rows = mark(rows, shares_key)
+        return rows.withColumn(flag, F.expr(" OR ".join(markers))).drop(*markers)
 
-    return part(spread_if_small(staged, ROW_NO), False), part(staged, True)
+    return mark_rivals
 
 
 def _is_integer(table: Table, column: str) -> bool:
@@ -250,6 +298,13 @@ def _settle_keys(
     return _apply(rows, [_refusal(REPEATED_KEY, key_rules)]).select(*kept_columns)
 
 
+def _refuse_unknown(rows: DataFrame, lookup: Table, is_known: Marker) -> DataFrame:
+    """Settled rows after step 7."""
+    fate = f"unknown_{lookup.key.removesuffix('_id')}"
+    unknown = _refusal(fate, [Rule("foreign_key", lookup.key, "_known")])
+    return _apply(is_known(rows, "_known"), [unknown]).drop("_known")
+
+
 def _mark_none(rows: DataFrame, _key: Column, flag: str) -> DataFrame:
     return rows.withColumn(flag, F.lit(False))
 

@@ -16,6 +16,7 @@ from orderlake.operators.fates import (
     LOADED,
     VIOLATIONS,
     explode_violations,
+    is_held,
     is_loaded,
     is_refused,
     quarantine_name,
@@ -74,13 +75,17 @@ def write_table(shop: Shop, table: Table, draft: Draft) -> None:
     """Replace a core table and its quarantine, unless the draft has them from an earlier attempt.
 
     Rows are converted, judged and written in one pass. Those that do not load keep their text in
-    place of their converted values.
+    place of their converted values. Valid rows that may share a key are put aside in that pass,
+    and settled from there.
     """
 
     def write() -> None:
         with Scratch(shop.spark, COMPACT) as scratch:
-            judged = shop.judged(table, scratch)
-            unloaded = draft.write_matching(table.name, judged, is_loaded(), table.columns)
+            source = shop.with_id_sets(scratch, *table.depends_on)
+            judged = source.judged(table, scratch, hold_rivals=True)
+            loads = F.when(~is_held(), is_loaded())
+            settle = partial(source.settled, table, scratch)
+            unloaded = draft.write_matching(table.name, judged, loads, table.columns, settle)
         draft.write(quarantine_name(table), quarantined_rows(unloaded, table))
 
     draft.step([table.name, quarantine_name(table)], write)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlake.execution import side_by_side
 from orderlake.model import Table
-from orderlake.operators.fates import judge, loaded_rows
+from orderlake.operators.fates import judge, loaded_rows, settle_rivals
 from orderlake.operators.id_sets import IdSet
 from orderlake.operators.joins import splittable_join
 from orderlake.schema import LOAD_WAVES, ORDERS, TABLES
@@ -103,10 +103,16 @@ class Shop:
             return left.join(right, ORDERS.key).select(*dict.fromkeys(left.columns + right.columns))
         return splittable_join(left, right, ORDERS.key)
 
-    def judged(self, table: Table, scratch: Scratch | None = None) -> DataFrame:
+    def judged(
+        self, table: Table, scratch: Scratch | None = None, hold_rivals: bool = False
+    ) -> DataFrame:
         """Every staged row of a table, converted, with its fate, as ``judge`` gives it."""
-        loaded = {other: self.core(other) for other in table.depends_on}
-        return judge(self.staged(table), table, loaded, self.zone, scratch)
+        loaded = self._referenced(table, scratch)
+        return judge(self.staged(table), table, loaded, self.zone, scratch, hold_rivals)
+
+    def settled(self, table: Table, scratch: Scratch, held: DataFrame) -> DataFrame:
+        """The rows that ``judged`` held, with their fates, as ``settle_rivals`` gives them."""
+        return settle_rivals(held, table, self._referenced(table, scratch), scratch)
 
     def keeping(self, *tables: Table) -> Shop:
         """The same shop with these core tables computed now, for a job that reads them twice."""
@@ -143,6 +149,11 @@ class Shop:
         noted = core.notes.get(_STAGING_VERSIONS, {})
         return {_STAGING_VERSIONS: noted | versions, _ZONE: self.zone}
 
+    def _referenced(self, table: Table, scratch: Scratch | None) -> dict[Table, DataFrame | IdSet]:
+        """What a table's foreign keys must match. Gathered ids serve only with a ``scratch``."""
+        gathered = self.id_sets if scratch else {}
+        return {other: gathered.get(other) or self.core(other) for other in table.depends_on}
+
     def _materialize(self, table: Table) -> DataFrame:
         return materialize(self.core(table))
 

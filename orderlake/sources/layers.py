@@ -26,6 +26,8 @@ from orderlake.sources.scratch import COMPACT
 MAX_PARTS = 16
 # Bucketed rows with a column of this name are split into subfolders by it. Readers do not see it.
 FOLDER = "subfolder"
+# What Spark puts in a folder's name for a null in the column that it is split by.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentPublish(RuntimeError):
@@ -127,19 +129,24 @@ class Draft(Snapshot):
         self.tables[name] = StoredTable(schema_of(rows), [part])
 
     def write_matching(
-        self, name: str, rows: DataFrame, condition: Column, columns: Sequence[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        condition: Column,
+        columns: Sequence[str],
+        decide: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Replace a table's contents with ``columns`` of the rows that meet a condition.
 
         The other columns of the other rows are written beside them in the same pass, and returned.
+        Rows for which the condition is null are written whole. If there are any, ``decide`` gets
+        them as stored, and the rows that it returns are sorted out in their place.
         """
-        one_sided = {c: F.when(F.col("kept") == (c in columns), rows[c]) for c in rows.columns}
-        sorted_out = rows.withColumn("kept", condition).withColumns(one_sided)
-        part = self._write_part(name, sorted_out, partitionBy="kept")
-        kept, others = (
-            [folder] if self.layer.files.exists(self.layer.path(folder)) else []
-            for folder in (f"{part}/kept=true", f"{part}/kept=false")
-        )
+        kept, others, undecided = self._sort_out(name, rows, condition, columns)
+        if undecided and decide:
+            decided = decide(self._scan(schema_of(rows), undecided))
+            more_kept, more_others, _ = self._sort_out(name, decided, condition, columns)
+            kept, others = kept + more_kept, others + more_others
         self.tables[name] = StoredTable(schema_of(rows.select(*columns)), kept)
         return self._scan(schema_of(rows.drop(*columns)), others)
 
@@ -189,6 +196,17 @@ class Draft(Snapshot):
     def _encoded(self, names: Iterable[str]) -> dict[str, dict]:
         return {name: asdict(self.tables[name]) for name in names}
 
+    def _sort_out(
+        self, name: str, rows: DataFrame, condition: Column, columns: Sequence[str]
+    ) -> list[list[str]]:
+        """Write rows apart by a condition. Returns the parts where it is true, false and null."""
+        kept, undecided = F.col("kept"), F.isnull("kept")
+        needed = {c: F.when(undecided | (kept == (c in columns)), rows[c]) for c in rows.columns}
+        sorted_out = rows.withColumn("kept", condition).withColumns(needed)
+        part = self._write_part(name, sorted_out, partitionBy="kept")
+        folders = (f"{part}/kept={value}" for value in ("true", "false", _NULL_PARTITION))
+        return [[f] if self.layer.files.exists(self.layer.path(f)) else [] for f in folders]
+
     def _extend(self, name: str, stored: StoredTable, rows: DataFrame) -> DataFrame:
         part = self._write_part(name, rows)
         grown = StoredTable(stored.schema, [*stored.parts, part], stored.key)

@@ -116,3 +116,27 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
     ):
         counted(job())
     return sum(counts)
+
+
+def scanned_paths(job: Callable[[], object]) -> list[str]:
+    """The path behind each file scan in the plans of all that a job stores and returns."""
+    paths = []
+    keep, write_part = Scratch.keep, Draft._write_part
+
+    def noted(rows: DataFrame) -> DataFrame:
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                paths.append(leaf.relation().location().rootPaths().mkString(" "))
+        return rows
+
+    def write_noted(draft: Draft, name: str, rows: DataFrame, **options) -> str:
+        return write_part(draft, name, noted(rows), **options)
+
+    with (
+        patch.object(Scratch, "keep", lambda scratch, rows: keep(scratch, noted(rows))),
+        patch.object(Draft, "_write_part", write_noted),
+    ):
+        if isinstance(result := job(), DataFrame):
+            noted(result)
+    return paths
