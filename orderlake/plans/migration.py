reload_table_with_dependents: gather order ids once for all children

Symptom: Each of the four child tables scanned the loaded orders and built the same set of ids again.
Evidence: At sf0.01, publishing and reloading scanned the order ids 8 times (54,036 rows) for 2 different sets.
Fix: Tables that load side by side share one set of their common parent's ids, in dry runs too. The set is dropped as soon as any table is replaced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3032 -> 2020 s, shuffle 4.28 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 6.68 -> 4.96 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10037 -> 7244 s, shuffle 26.14 -> 26.00 GB, spill 0.00 -> 0.00 GB, read 40.05 -> 29.68 GB, longest task 61 -> 49 s, peak JVM execution memory of a task 300 -> 300 MB; with hot keys, at 1 GB of input CPU 2776 -> 2411 s, shuffle 3.14 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.96 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -96,7 +96,8 @@ def write_table(shop: Shop, table: Table, draft: Draft) -> None:
 
 def write_wave(shop: Shop, tables: Sequence[Table], draft: Draft) -> Shop:
     """Write tables that do not depend on each other. Returns the shop, reading them from there."""
-    with session_settings(shop.spark, _UNSORTED_WRITES):
+    with session_settings(shop.spark, _UNSORTED_WRITES), Scratch(shop.spark, COMPACT) as scratch:
+        shop = shop.with_shared_parents(scratch, tables)
         side_by_side(shop.spark, partial(write_table, shop, draft=draft), tables)
     return shop.with_stored({table: draft.table(table.name) for table in tables})
 

@@ -50,6 +50,7 @@ def fate_ledger(shop: Shop, wanted: Column | None = None) -> DataFrame:
 
     ledger = {}
     for wave in LOAD_WAVES:
+        shop = shop.with_shared_parents(scratch, wave)
         ledger.update(zip(wave, side_by_side(shop.spark, entries, wave), strict=True))
         loaded_ids = {t: ledger[t].where(is_loaded()).selectExpr(f"id AS {t.key}") for t in wave}
         shop = shop.with_stored(loaded_ids)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -134,9 +135,15 @@ class Shop:
         def gather(table: Table) -> IdSet:
             return IdSet.of(self.core(table), F.col(table.key), scratch)
 
-        gathered = dict(zip(tables, side_by_side(self.spark, gather, tables), strict=True))
+        missing = [table for table in tables if table not in self.id_sets]
+        gathered = dict(zip(missing, side_by_side(self.spark, gather, missing), strict=True))
         return replace(self, id_sets={**self.id_sets, **gathered})
 
+    def with_shared_parents(self, scratch: Scratch, tables: Iterable[Table]) -> Shop:
+        """As ``with_id_sets``, for the tables that more than one of these depend on."""
+        uses = Counter(other for table in tables for other in table.depends_on)
+        return self.with_id_sets(scratch, *(other for other, n in uses.items() if n > 1))
+
     def staging_version(self, table: Table, core: Layer) -> int | None:
         """The version that a table's staged rows have in the warehouse of ``core``, if any."""
         source = self.staging.get(table)

@@ -1,14 +1,19 @@
 """Loads read their input no more often than they must. The bad values are made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
 
 from orderlake.operators import id_sets
 from orderlake.operators.fates import core_rows, quarantine_name, quarantined_rows
+from orderlake.operators.id_sets import IdSet
 from orderlake.plans.migration import core_layer, write_wave
-from orderlake.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from orderlake.plans.table_loads import load_with_dependents
+from orderlake.quality.accounting import unloaded_rows
+from orderlake.schema import CUSTOMERS, ORDER_CHILDREN, ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from orderlake.shop import open_shop
 from orderlake.sources.scratch import Scratch
-from tests.exports import customer, item, product, write_landing
+from tests.exports import customer, item, one_of_each, payment, product, write_landing
 from tests.helpers import mapping_of, rows_of, scanned_paths
 
 CLASHING = {
@@ -79,3 +84,28 @@ def test_an_upsert_replaces_held_rows_like_any_others(spark, tmp_path):
     draft.upsert("products", renamed, ["product_id"])
     brands = mapping_of(draft.table("products"), "product_id", "brand")
     assert brands == {1: "Nova", 2: "Sol", 3: "Sol", 4: "Nova"}
+
+
+def test_the_children_of_reloaded_orders_share_one_reading_of_the_new_ids(spark, tmp_path):
+    layer = core_layer(spark, None)
+    layer.create({table.name: table.core_schema for table in ORDER_CHILDREN})
+    payments = [payment(1), payment(2, order_id=None), payment(3, order_id=99)]
+    shop = open_shop(spark, write_landing(tmp_path, **one_of_each() | {"payments": payments}))
+    with Scratch(spark) as scratch:
+        ids = {CUSTOMERS: 1, PRODUCTS: 1, ORDERS: 99}
+        stored = {table: spark.range(n, n + 1).toDF(table.key) for table, n in ids.items()}
+        outdated = shop.with_stored(stored).with_id_sets(scratch, ORDERS)
+        paths = scanned_paths(lambda: load_with_dependents(outdated, ORDERS, layer))
+    core = layer.snapshot()
+    assert sum(path.endswith(core.tables["orders"].parts[0]) for path in paths) == 1
+    assert all(rows_of(core.table(t.name), t.key) == {(1,): 1} for t in ORDER_CHILDREN)
+    fates = mapping_of(core.table(quarantine_name(PAYMENTS)), "payment_id", "fate")
+    assert fates == {"2": "orphan", "3": "orphan"}
+
+
+def test_a_dry_run_gathers_order_ids_once_even_if_there_are_none(spark, tmp_path):
+    landing = write_landing(tmp_path, **one_of_each() | {"orders": []})
+    with patch.object(IdSet, "of", wraps=IdSet.of) as gather:
+        fates = mapping_of(unloaded_rows(spark, landing), "table_name", "fate")
+    assert [call.args[0].columns for call in gather.call_args_list].count(["order_id"]) == 1
+    assert fates == {table.name: "orphan" for table in ORDER_CHILDREN}
