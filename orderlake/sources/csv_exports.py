@@ -8,6 +8,7 @@ where it lies, and only the lines of multi-line records are shuffled.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ class MalformedExport(ValueError):
     """An export cannot be read as the table it is meant for."""
 
 
+class _Lines(NamedTuple):
+    """An export's lines: those that are a whole record, and those of multi-line records."""
+
+    whole: DataFrame
+    in_spans: DataFrame
+
+
 def write_export(
     staged: DataFrame, table: Table, folder: str, compression: str | None = None
 ) -> None:
@@ -86,14 +94,15 @@ def read_export_by_header(
         raise MalformedExport(f"{MALFORMED}: {lack}") from lack
 
 
-def _numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> _Lines:
     """Every line with its place and, if it is part of a multi-line record, that one's ``span_no``.
 
     The lines are stored first, because two scans need not split a file at the same places.
+    Those of multi-line records are needed twice, so they are picked out once, if there are any.
     """
     lines = scratch.keep(_scanned_lines(spark, path))
-    offsets = broadcast_if_small(scratch.keep(_split_offsets(lines)), _MAX_OFFSET_BYTES)
-    placed = lines.join(offsets, _SPLIT).selectExpr(
+    offsets = scratch.keep(_split_offsets(lines))
+    placed = lines.join(broadcast_if_small(offsets, _MAX_OFFSET_BYTES), _SPLIT).selectExpr(
         "*",
         f"scan_no + to_row_no AS {ROW_NO}",
         "scan_no + to_line_in_file AS line_in_file",
@@ -102,13 +111,16 @@ def _numbered_lines(spark: SparkSession, path: str, scratch: Scratch) -> DataFra
     starts_quoted = "(toggles_before % 2 = 1)"
     ends_record = f"{starts_quoted} = toggles AND line_in_file <= n_line_feeds"
     has_crlf = f"{ends_record} AND endswith(text, '\\r')"
-    return placed.selectExpr(
+    numbered = placed.selectExpr(
         *_PLACE,
         "toggles",
         f"{starts_quoted} AS starts_quoted",
         f"IF(toggles OR {starts_quoted}, toggles_before DIV 2, NULL) AS span_no",
         f"IF({has_crlf}, left(text, length(text) - 1), text) AS text",
     )
+    whole, in_spans = numbered.where("span_no IS NULL"), numbered.where("span_no IS NOT NULL")
+    has_spans = not offsets.where("n_toggles > 0").isEmpty()
+    return _Lines(whole, scratch.keep(in_spans) if has_spans else in_spans.limit(0))
 
 
 def _scanned_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -152,6 +164,7 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
     lacks_final_lf = (F.col("file_size") - F.sum("n_bytes").over(whole_file)).isin(-1, 2)
     return splits.select(
         *_SPLIT,
+        "n_toggles",
         (before("n_lines", in_export) + 1 - F.col("first_scan_no")).alias("to_row_no"),
         (before("n_lines", in_file) + 1 - F.col("first_scan_no")).alias("to_line_in_file"),
         (before("n_toggles", in_file) - F.col("first_toggles")).alias("to_toggles_before"),
@@ -159,30 +172,27 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
     )
 
 
-def _spans(lines: DataFrame) -> DataFrame:
+def _spans(lines: _Lines) -> DataFrame:
     """The place and ``n_fields`` of each multi-line record, found without gathering its lines."""
     n_fields = F.sum(separators(F.col("text"), F.col("starts_quoted"))) + 1
-    spans = (
-        lines.where("span_no IS NOT NULL")
-        .groupBy(*_SPAN)
-        .agg(
-            F.min(ROW_NO).alias(ROW_NO),
-            F.min("line_in_file").alias("line_in_file"),
-            F.when(F.count_if("toggles") == 2, n_fields).alias("n_fields"),
-        )
+    spans = lines.in_spans.groupBy(*_SPAN).agg(
+        F.min(ROW_NO).alias(ROW_NO),
+        F.min("line_in_file").alias("line_in_file"),
+        F.when(F.count_if("toggles") == 2, n_fields).alias("n_fields"),
     )
     return _require(spans, F.isnotnull("n_fields"), F.lit("a quote is left open"))
 
 
-def _records(lines: DataFrame, spans: DataFrame) -> DataFrame:
+def _records(lines: _Lines, spans: DataFrame) -> DataFrame:
     """The records of one line, and those of the given spans, each placed by its first line."""
-    pieces = lines.select(*_SPAN, F.struct(ROW_NO, "text").alias("piece")).join(spans, _SPAN)
+    piece = F.struct(ROW_NO, "text").alias("piece")
+    pieces = lines.in_spans.select(*_SPAN, piece).join(spans, _SPAN)
     whole = F.array_join(F.sort_array(F.collect_list("piece"))["text"], "\n")
     gathered = pieces.groupBy("span_no", *_PLACE).agg(whole.alias("text")).drop("span_no")
-    return lines.where("span_no IS NULL").select(*_PLACE, "text").union(gathered)
+    return lines.whole.select(*_PLACE, "text").union(gathered)
 
 
-def _bind(lines: DataFrame, layout: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _bind(lines: _Lines, layout: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The data records as ``row_no`` and ``columns``, given the names of their fields in order.
 
     Stray quotes fail on the number of fields before all lines between them are gathered.

@@ -22,7 +22,14 @@ from orderlake.sources.delivered_files import (
     read_exports_by_header,
 )
 from tests.exports import write_landing
-from tests.helpers import NO_BROADCASTS, assert_agrees_with_sql, frame_of, plan_metric, rows_of
+from tests.helpers import (
+    NO_BROADCASTS,
+    assert_agrees_with_sql,
+    frame_of,
+    plan_metric,
+    rows_of,
+    scanned_paths,
+)
 
 COLUMNS = STATUS_HISTORY.columns
 HEADER = ",".join(COLUMNS)
@@ -119,6 +126,25 @@ def test_only_the_lines_of_multi_line_records_are_shuffled(spark, tmp_path, code
         assert in_order(staged) == parse(content)[1:]
 
 
+@pytest.mark.parametrize(
+    ("records", "passes"),
+    [("", 2), ('1,2,3,"a,""b",5,6\n,,,,,\n' * 2, 2), ('1,2,3,"a\n\nb",5,6\n,,,,,\n' * 2, 3)],
+    ids=["empty", "one line each", "multi-line"],
+)
+def test_lines_are_searched_once_for_multi_line_records_if_any(spark, tmp_path, records, passes):
+    content = f"{HEADER}\n{records}"
+    (tmp_path / "export.csv").write_text(content)
+
+    def read():
+        staged = read_export(spark, str(tmp_path), STATUS_HISTORY)
+        assert in_order(staged) == parse(content)[1:]
+        return staged
+
+    _export, *later = scanned_paths(read)
+    stored_lines = later[0]
+    assert later.count(stored_lines) == passes
+
+
 @pytest.mark.parametrize(
     ("record", "problem"),
     [
